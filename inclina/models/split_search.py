@@ -1,0 +1,228 @@
+"""One pass over the training table: the best split of every open leaf of many trees at once.
+
+The table is cut into *bands* of a bounded number of users. Each task sums gradients and hessians
+over its band, per leaf and candidate split. Spark adds the sums of the bands, a bounded number at a
+time, and only each leaf's winning split is collected. With fewer bands than cores, the trees are
+also divided among *lanes*, so that no core idles.
+
+Gradients are rounded to whole multiples of a small unit. Their sums are then exact, and a model is
+the same however the table is partitioned and whichever tasks are run again.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import cache
+from itertools import groupby
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from inclina.functions.arrow import to_matrix
+from inclina.models.binning import BINS
+from inclina.models.recipes import Recipe
+from inclina.models.trees import Block, Split, Tree
+from inclina.schema import FLAG
+from inclina.session import shuffle_partitions
+
+# A block's sums stay below 2 ** 24, where single precision is exact.
+_UNITS, _BLOCK_ROWS = 4096, 4096
+_LEAVES_AT_ONCE = 256
+_FAN_IN = 64
+
+_SUMS_SCHEMA = "request int, band int, sums binary"
+_FINDINGS_SCHEMA = (
+    "request int, leaf int, gradient double, hessian double, gain double, input_no int, cut int"
+)
+
+
+class Fit(NamedTuple):
+    """One model to fit: its recipe, and the parts of the table that it learns and stops on."""
+
+    recipe: Recipe
+    learn_on: Sequence[int] = (0,)
+    stop_on: Sequence[int] = ()
+
+
+class Request(NamedTuple):
+    """Leaves of one unfinished tree to be measured and, if ``search``, tried for splits."""
+
+    fit_no: int
+    round_no: int
+    splits: Sequence[Split]
+    leaves: Sequence[int]
+    search: bool
+
+
+class Finding(NamedTuple):
+    """A leaf's totals and its best split. ``gain`` is not positive if there is none."""
+
+    leaf: int
+    gradient: float
+    hessian: float
+    gain: float
+    input_no: int
+    cut: int
+
+
+# A request's number, a band, and sums by gradient or hessian, leaf and candidate. The last
+# candidate sends everybody right, so it holds the leaf's totals.
+_Sums = Iterator[tuple[int, int, np.ndarray]]
+
+
+@dataclass(frozen=True)
+class SplitSearch:
+    """What one pass asks. ``recent`` holds the trees that the stored margins do not include yet."""
+
+    fits: Sequence[Fit]
+    recent: Sequence[Sequence[Tree]]
+    requests: Sequence[Request]
+    inputs: np.ndarray
+    cuts: np.ndarray
+    categorical: np.ndarray
+
+    def run(self, tiles: DataFrame, bands: int, lanes: int) -> list[list[Finding]]:
+        """The findings of each request. ``tiles`` has one partition per band and lane."""
+        stage, read = tiles, lambda batches: self._sum_band(batches, lanes)
+        while bands > 1:
+            partial = stage.mapInArrow(_then(read, _to_records), _SUMS_SCHEMA)
+            partitions = shuffle_partitions(tiles.sparkSession)
+            stage = partial.repartition(partitions, "request", "band")
+            stage, read = stage.sortWithinPartitions("request", "band"), _add_records
+            bands = math.ceil(bands / _FAN_IN)
+        found = stage.mapInArrow(_then(read, self._choose), _FINDINGS_SCHEMA).toArrow()
+        findings = [[] for _ in self.requests]
+        for request, *finding in zip(*found.to_pydict().values()):
+            findings[request].append(Finding(*finding))
+        return findings
+
+    def _sum_band(self, batches: Iterator[pa.RecordBatch], lanes: int) -> _Sums:
+        batches = list(batches)
+        if not batches:
+            return
+        band = pa.Table.from_batches(batches)
+        band_no, lane = divmod(band["tile"][0].as_py(), lanes)
+        slices = (band.slice(start, _BLOCK_ROWS) for start in range(0, len(band), _BLOCK_ROWS))
+        blocks = [_TrainingBlock(rows, self) for rows in slices]
+        for search, numbers in self._workload(lane, lanes):
+            requests = [self.requests[number] for number in numbers]
+            sums = sum(block.sums(requests, search).astype(np.float64) for block in blocks)
+            ends = np.cumsum([len(request.leaves) for request in requests])
+            for number, own in zip(numbers, np.split(sums, ends[:-1], axis=1)):
+                yield number, band_no, own
+
+    def _workload(self, lane: int, lanes: int) -> Iterator[tuple[bool, np.ndarray]]:
+        """A lane's share of the requests, in groups of one kind that are summed together."""
+        searches = np.array([request.search for request in self.requests])
+        leaves = np.array([len(request.leaves) for request in self.requests])
+        effort = np.cumsum(1 + searches * leaves)
+        in_lane = (effort - 1) * lanes // effort[-1] == lane
+        for search in (True, False):
+            numbers = np.flatnonzero(in_lane & (searches == search))
+            groups = np.cumsum(leaves[numbers]) // _LEAVES_AT_ONCE
+            for group in np.unique(groups):
+                yield search, numbers[groups == group]
+
+    def _choose(self, summed: _Sums) -> Iterator[pa.RecordBatch]:
+        columns_of = cache(self._candidates_of)
+        rows = []
+        for number, _, sums in summed:
+            request = self.requests[number]
+            recipe = self.fits[request.fit_no].recipe
+            gradient, hessian = sums.reshape(2, len(request.leaves), -1) / _UNITS
+            gains = _gains(gradient, hessian, recipe)
+            if request.search:
+                gains[:, :-1] *= columns_of(recipe.seed, request.round_no, recipe.column_share)
+            best = gains.argmax(axis=1) % len(self.inputs)
+            totals = gradient[:, -1], hessian[:, -1]
+            choice = gains.max(axis=1), self.inputs[best], self.cuts[best]
+            rows.append((np.full(len(best), number), request.leaves, *totals, *choice))
+        if rows:
+            columns = [np.concatenate(column) for column in zip(*rows)]
+            typed = [c if c.dtype.kind == "f" else c.astype(np.int32) for c in columns]
+            yield pa.record_batch(typed, ["request", *Finding._fields])
+
+    def _candidates_of(self, seed: int, round_no: int, column_share: float) -> np.ndarray:
+        """Which candidates lie on the inputs that one round may use."""
+        width = len(self.categorical)
+        order = np.random.default_rng([seed, round_no]).permutation(width)
+        return (order < math.ceil(column_share * width))[self.inputs]
+
+
+class _TrainingBlock(Block):
+    """Some users of a band, with their flags and their margins under each model."""
+
+    def __init__(self, rows: pa.Table, search: SplitSearch):
+        super().__init__(rows[BINS], search.categorical)
+        self._search = search
+        self._flags, self._parts = rows[FLAG].to_numpy(), rows["part"].to_numpy()
+        self._draws = rows["draw"].to_numpy().view(np.uint64)
+        self._margins = to_matrix(rows["margins"])
+        self._derivatives_of = (None, None)
+
+    def sums(self, requests: Sequence[Request], search: bool) -> np.ndarray:
+        """Sums over the users that each candidate sends right, as one matrix product."""
+        weights = np.concatenate([self._leaf_weights(request) for request in requests], axis=1)
+        if not search:
+            return weights.sum(axis=2, keepdims=True)
+        product = weights.reshape(-1, weights.shape[2]) @ self._sides().T
+        return product.reshape(2, weights.shape[1], -1)
+
+    def _sides(self) -> np.ndarray:
+        inputs, cuts = self._search.inputs, self._search.cuts
+        sides = np.ones((len(inputs) + 1, self.bins.shape[1]), bool)
+        np.greater(self.bins[inputs], cuts.astype(np.uint8)[:, None], out=sides[:-1])
+        for candidate in np.flatnonzero(self.categorical[inputs]):
+            sides[candidate] = self.goes_right(inputs[candidate], cuts[candidate])
+        return sides.view(np.uint8).astype(np.float32)
+
+    def _leaf_weights(self, request: Request) -> np.ndarray:
+        leaves = self.leaves(request.splits)
+        members = leaves == np.array(request.leaves, leaves.dtype)[:, None]
+        members &= drawn_rows(self._draws, self._search.fits[request.fit_no].recipe, request.round_no)
+        return members.view(np.uint8).astype(np.float32) * self._derivatives(request.fit_no)[:, None]
+
+    def _derivatives(self, fit_no: int) -> np.ndarray:
+        """Gradient and hessian of the logistic loss; zero for users the model must not see."""
+        if self._derivatives_of[0] != fit_no:
+            margins = self.advance(self._margins[:, fit_no], self._search.recent[fit_no])
+            chance = 1 / (1 + np.exp(-margins))
+            units = np.rint(np.array([chance - self._flags, chance * (1 - chance)]) * _UNITS)
+            units *= np.isin(self._parts, self._search.fits[fit_no].learn_on)
+            self._derivatives_of = fit_no, units.astype(np.float32)
+        return self._derivatives_of[1]
+
+
+def drawn_rows(draws: np.ndarray, recipe: Recipe, round_no: int) -> np.ndarray:
+    """Which users, given by their 64 random bits, take part in a round."""
+    sample_no = (round_no - 1) // recipe.redraw_rows_every
+    scrambler = np.random.SeedSequence([recipe.seed, sample_no]).generate_state(1, np.uint64) | 1
+    return draws * scrambler <= np.uint64(int(recipe.row_share * 2**64) - 1)
+
+
+def _gains(gradient: np.ndarray, hessian: np.ndarray, recipe: Recipe) -> np.ndarray:
+    """Twice the second-order drop in loss from each split (Chen and Guestrin, 2016)."""
+    left_gradient, left_hessian = gradient[:, -1:] - gradient, hessian[:, -1:] - hessian
+    right = gradient**2 / (hessian + recipe.l2)
+    gains = right + left_gradient**2 / (left_hessian + recipe.l2) - right[:, -1:]
+    return gains * (np.minimum(hessian, left_hessian) >= recipe.min_child_weight)
+
+
+def _to_records(summed: _Sums) -> Iterator[pa.RecordBatch]:
+    for request, band, sums in summed:
+        columns = [np.int32([request]), np.int32([band // _FAN_IN]), [sums.tobytes()]]
+        yield pa.record_batch(columns, ["request", "band", "sums"])
+
+
+def _add_records(batches: Iterator[pa.RecordBatch]) -> _Sums:
+    records = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for (request, band), group in groupby(records, key=lambda record: record[:2]):
+        yield request, band, sum(np.frombuffer(record[2]) for record in group)
+
+
+def _then(first: Callable, second: Callable) -> Callable:
+    return lambda batches: second(first(batches))
