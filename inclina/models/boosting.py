@@ -18,16 +18,18 @@ from contextlib import closing
 from dataclasses import replace
 from itertools import takewhile
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inclina.functions.literals import constant_array
 from inclina.functions.randomness import seeded_hash
 from inclina.models.binning import BINS, Binning
+from inclina.models.forest import NO_SPLITS, NO_VALUES, Forest, Tree
 from inclina.models.recipes import Recipe
 from inclina.models.split_search import Finding, Fit, Request, SplitSearch
 from inclina.models.training_table import TrainingTable
-from inclina.models.trees import BoostedTrees, Split, Tree
+from inclina.models.trees import BoostedTrees
 from inclina.operators.crosses import Feature
 from inclina.operators.splits import is_held_out
 from inclina.schema import FLAG, USER
@@ -37,10 +39,12 @@ from inclina.sources.store import Table
 log = logging.getLogger(__name__)
 
 BAND_ROWS = 32_768
-CANDIDATES_PER_PASS = 2_700
+CANDIDATES_PER_PASS = 1_500
 _MAX_CANDIDATES_PER_INPUT = 16
 # Passes replay recent trees on the fly; past this many splits, storing the margins is cheaper.
-_MAX_RECENT_SPLITS = 10_000
+_MAX_RECENT_SPLITS = 20_000
+# Users times candidates times new trees that make one more task in a pass worthwhile.
+_WORK_PER_LANE = 15_000_000
 # Leaf values are multiples of this, so a margin is the same in whatever order they are added.
 _VALUE_UNIT = 2.0**-32
 
@@ -145,16 +149,20 @@ def _boost(
     )
     runs = [_Run(number, fit, model) for number, (fit, model) in enumerate(zip(fits, models))]
     candidates = min(CANDIDATES_PER_PASS, _MAX_CANDIDATES_PER_INPUT * len(binning.inputs))
+    count = users.count()
+    bands = math.ceil(count / band_rows)
+    work = count * candidates * sum(fit.recipe.trees_per_pass for fit in fits)
+    tasks = min(users.sparkSession.sparkContext.defaultParallelism, 2 + work // _WORK_PER_LANE)
 
-    with closing(TrainingTable(rows, users.count(), band_rows, binning.categorical)) as table:
+    with closing(TrainingTable(rows, bands, max(1, tasks // bands), binning.categorical)) as table:
         pass_no = 0
         while asked := [sapling for run in runs for sapling in run.next_saplings()]:
             pass_no += 1
             search = SplitSearch(
                 fits,
-                [run.recent() for run in runs],
+                Forest([run.recent() for run in runs]),
                 [sapling.request() for sapling in asked],
-                *binning.draw_candidates(candidates, [len(models[0].trees), pass_no]),
+                binning.draw_candidates(candidates, [len(models[0].trees), pass_no]),
                 binning.categorical,
             )
             for sapling, findings in zip(asked, table.search(search)):
@@ -170,16 +178,15 @@ def _boost(
 
 def _settle_if_due(table: TrainingTable, runs: Sequence[_Run]) -> None:
     """Now and then, judge the recent trees for early stopping and add them to the margins."""
-    recent = [run.recent() for run in runs]
-    replayed = sum(1 + len(tree.splits) for trees in recent for tree in trees)
-    costly = replayed > _MAX_RECENT_SPLITS * min(table.lanes, len(runs))
+    recent = Forest([run.recent() for run in runs])
+    costly = len(recent.splits) > _MAX_RECENT_SPLITS * min(table.lanes, len(runs))
     if not costly and not any(run.awaits_verdict() for run in runs):
         return
     watched = [run for run in runs if run.recipe.patience is not None and run.recent()]
     if watched:
         areas = table.areas(recent, {run.number: run.stop_on for run in watched})
         for run in watched:
-            run.judge([areas.get((run.number, i)) for i in range(len(recent[run.number]))])
+            run.judge([areas.get((run.number, i)) for i in range(len(run.recent()))])
     if not all(run.finished() for run in runs):
         table.advance(recent)
     for run in runs:
@@ -218,7 +225,7 @@ class _Run:
         return self._saplings[:due] + [sapling for sapling in self._saplings if sapling.open_leaves]
 
     def collect_finished(self) -> None:
-        while self._saplings and self._saplings[0].tree:
+        while self._saplings and self._saplings[0].finished():
             self.trees.append(self._saplings.pop(0).tree)
 
     def awaits_verdict(self) -> bool:
@@ -241,21 +248,24 @@ class _Sapling:
 
     def __init__(self, fit_no: int, recipe: Recipe, round_no: int):
         self._fit_no, self._recipe, self._round_no = fit_no, recipe, round_no
-        self._splits: list[Split] = []
         self._depths = [0]
         self._offers: list[Finding] = []
         self.open_leaves = [0]
-        self.tree: Tree | None = None
+        self.tree = Tree(NO_SPLITS, NO_VALUES)
+
+    def finished(self) -> bool:
+        return len(self.tree.values) > 0
 
     def request(self) -> Request:
         leaves = self.open_leaves or range(len(self._depths))
-        return Request(self._fit_no, self._round_no, self._splits, leaves, bool(self.open_leaves))
+        return Request(self._fit_no, self._round_no, self.tree, leaves, bool(self.open_leaves))
 
     def learn(self, findings: Sequence[Finding]) -> None:
         recipe = self._recipe
         if not self.open_leaves:
             steps = (-found.gradient / (found.hessian + recipe.l2) for found in findings)
-            self.tree = Tree(self._splits, [_in_units(recipe.learning_rate * s) for s in steps])
+            values = np.array([_in_units(recipe.learning_rate * step) for step in steps])
+            self.tree = Tree(self.tree.splits, values)
             return
         self._offers += [found for found in findings if found.gain > 1e-9]
         self._offers.sort(key=lambda offer: -offer.gain)
@@ -274,8 +284,9 @@ class _Sapling:
         if self._recipe.max_leaves:
             count = min(math.ceil(len(self._depths) / 2), self._room())
         taken, self._offers = self._offers[:count], self._offers[count:]
+        splits = np.array([(offer.leaf, offer.input_no, offer.cut) for offer in taken], np.int32)
+        self.tree = Tree(np.concatenate([self.tree.splits, splits]), NO_VALUES)
         for offer in taken:
-            self._splits.append((offer.leaf, offer.input_no, offer.cut))
             self._depths[offer.leaf] += 1
             self._depths.append(self._depths[offer.leaf])
             if self._depths[-1] < (self._recipe.max_depth or math.inf):

@@ -13,9 +13,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import cache
-from itertools import groupby
+from functools import cache, partial
+from itertools import chain, groupby, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -24,19 +23,19 @@ from pyspark.sql import DataFrame
 
 from inclina.functions.arrow import to_matrix
 from inclina.models.binning import BINS
+from inclina.models.forest import Block, Forest, Tree
 from inclina.models.recipes import Recipe
-from inclina.models.trees import Block, Split, Tree
 from inclina.schema import FLAG
 from inclina.session import shuffle_partitions
 
-# A block's sums stay below 2 ** 24, where single precision is exact.
-_UNITS, _BLOCK_ROWS = 4096, 4096
-_LEAVES_AT_ONCE = 256
-_FAN_IN = 64
+# A block's sums stay within 2 ** 24, where single precision is exact.
+GRADIENT_UNITS, _BLOCK_ROWS = 4096, 4096
+_LEAVES_PER_CHUNK = 256
+_FAN_IN = 32
 
-_SUMS_SCHEMA = "request int, band int, sums binary"
+_SUMS_SCHEMA = "chunk long, band long, sums binary"
 _FINDINGS_SCHEMA = (
-    "request int, leaf int, gradient double, hessian double, gain double, input_no int, cut int"
+    "place long, leaf long, gradient double, hessian double, gain double, input_no long, cut long"
 )
 
 
@@ -53,7 +52,7 @@ class Request(NamedTuple):
 
     fit_no: int
     round_no: int
-    splits: Sequence[Split]
+    tree: Tree
     leaves: Sequence[int]
     search: bool
 
@@ -69,88 +68,80 @@ class Finding(NamedTuple):
     cut: int
 
 
-# A request's number, a band, and sums by gradient or hessian, leaf and candidate. The last
+# A chunk of leaves, a band, and sums by gradient or hessian, leaf and candidate. The last
 # candidate sends everybody right, so it holds the leaf's totals.
 _Sums = Iterator[tuple[int, int, np.ndarray]]
 
 
-@dataclass(frozen=True)
 class SplitSearch:
     """What one pass asks. ``recent`` holds the trees that the stored margins do not include yet."""
 
-    fits: Sequence[Fit]
-    recent: Sequence[Sequence[Tree]]
-    requests: Sequence[Request]
-    inputs: np.ndarray
-    cuts: np.ndarray
-    categorical: np.ndarray
-
-    def run(self, tiles: DataFrame, bands: int, lanes: int) -> list[list[Finding]]:
+    def __init__(
+        self,
+        fits: Sequence[Fit],
+        recent: Forest,
+        requests: Sequence[Request],
+        candidates: tuple[np.ndarray, np.ndarray],
+        categorical: np.ndarray,
+    ):
+        self.fits, self.recent, self.categorical = fits, recent, categorical
+        self.inputs, self.cuts = candidates
+        self.fit_nos, self.round_nos, trees, leaves, searches = zip(*requests)
+        self.growing = Forest([trees])
+        # One entry per requested leaf.
+        self.trees = np.repeat(np.arange(len(trees)), list(map(len, leaves)))
+        self.leaves = np.fromiter(chain.from_iterable(leaves), np.uint16)
+        self.searches = np.array(searches)[self.trees]
+
+    def run(self, tiles: DataFrame, bands: int, lanes: int) -> Iterator[list[Finding]]:
         """The findings of each request. ``tiles`` has one partition per band and lane."""
-        stage, read = tiles, lambda batches: self._sum_band(batches, lanes)
+        chunks = list(self._chunks(lanes))
+        stage, read = tiles, partial(self._sum_band, chunks, lanes)
         while bands > 1:
-            partial = stage.mapInArrow(_then(read, _to_records), _SUMS_SCHEMA)
-            partitions = shuffle_partitions(tiles.sparkSession)
-            stage = partial.repartition(partitions, "request", "band")
-            stage, read = stage.sortWithinPartitions("request", "band"), _add_records
+            records = stage.mapInArrow(_then(read, _to_records), _SUMS_SCHEMA)
+            stage = records.repartition(shuffle_partitions(tiles.sparkSession), "chunk", "band")
+            stage, read = stage.sortWithinPartitions("chunk", "band"), _add_records
             bands = math.ceil(bands / _FAN_IN)
-        found = stage.mapInArrow(_then(read, self._choose), _FINDINGS_SCHEMA).toArrow()
-        findings = [[] for _ in self.requests]
-        for request, *finding in zip(*found.to_pydict().values()):
-            findings[request].append(Finding(*finding))
-        return findings
-
-    def _sum_band(self, batches: Iterator[pa.RecordBatch], lanes: int) -> _Sums:
-        batches = list(batches)
-        if not batches:
+        found = stage.mapInArrow(_then(read, partial(self._choose, chunks)), _FINDINGS_SCHEMA)
+        columns = found.toArrow().sort_by("place").drop_columns("place").columns
+        findings = map(Finding, *(column.to_numpy().tolist() for column in columns))
+        return (list(islice(findings, count)) for count in np.bincount(self.trees))
+
+    def _chunks(self, lanes: int) -> Iterator[tuple[int, np.ndarray]]:
+        """The requested leaves in equal chunks of one kind, each with the lane that sums it."""
+        for kind in (True, False):
+            places = np.flatnonzero(self.searches == kind)
+            per_lane = 1 + len(places) // (lanes * _LEAVES_PER_CHUNK)
+            for number, chunk in enumerate(np.array_split(places, lanes * per_lane)):
+                if len(chunk):
+                    yield number // per_lane, chunk
+
+    def _sum_band(self, chunks: list, lanes: int, batches: Iterator[pa.RecordBatch]) -> _Sums:
+        if not (batches := list(batches)):
             return
         band = pa.Table.from_batches(batches)
-        band_no, lane = divmod(band["tile"][0].as_py(), lanes)
+        band_no, own_lane = divmod(band["tile"][0].as_py(), lanes)
         slices = (band.slice(start, _BLOCK_ROWS) for start in range(0, len(band), _BLOCK_ROWS))
         blocks = [_TrainingBlock(rows, self) for rows in slices]
-        for search, numbers in self._workload(lane, lanes):
-            requests = [self.requests[number] for number in numbers]
-            sums = sum(block.sums(requests, search).astype(np.float64) for block in blocks)
-            ends = np.cumsum([len(request.leaves) for request in requests])
-            for number, own in zip(numbers, np.split(sums, ends[:-1], axis=1)):
-                yield number, band_no, own
-
-    def _workload(self, lane: int, lanes: int) -> Iterator[tuple[bool, np.ndarray]]:
-        """A lane's share of the requests, in groups of one kind that are summed together."""
-        searches = np.array([request.search for request in self.requests])
-        leaves = np.array([len(request.leaves) for request in self.requests])
-        effort = np.cumsum(1 + searches * leaves)
-        in_lane = (effort - 1) * lanes // effort[-1] == lane
-        for search in (True, False):
-            numbers = np.flatnonzero(in_lane & (searches == search))
-            groups = np.cumsum(leaves[numbers]) // _LEAVES_AT_ONCE
-            for group in np.unique(groups):
-                yield search, numbers[groups == group]
-
-    def _choose(self, summed: _Sums) -> Iterator[pa.RecordBatch]:
-        columns_of = cache(self._candidates_of)
-        rows = []
+        for number, (lane, places) in enumerate(chunks):
+            if lane == own_lane:
+                yield number, band_no, sum(block.sums(places).astype(float) for block in blocks)
+
+    def _choose(self, chunks: list, summed: _Sums) -> Iterator[pa.RecordBatch]:
+        usable = cache(lambda *draw: drawn_inputs(len(self.categorical), *draw)[self.inputs])
         for number, _, sums in summed:
-            request = self.requests[number]
-            recipe = self.fits[request.fit_no].recipe
-            gradient, hessian = sums.reshape(2, len(request.leaves), -1) / _UNITS
-            gains = _gains(gradient, hessian, recipe)
-            if request.search:
-                gains[:, :-1] *= columns_of(recipe.seed, request.round_no, recipe.column_share)
-            best = gains.argmax(axis=1) % len(self.inputs)
-            totals = gradient[:, -1], hessian[:, -1]
+            places = chunks[number][1]
+            trees = self.trees[places].tolist()
+            recipes = [self.fits[self.fit_nos[tree]].recipe for tree in trees]
+            gradient, hessian = sums.reshape(2, len(places), -1) / GRADIENT_UNITS
+            gains = _gains(gradient, hessian, recipes)
+            if self.searches[places[0]]:
+                rounds = (self.round_nos[tree] for tree in trees)
+                gains[:, :-1] *= [usable(r.seed, n, r.column_share) for r, n in zip(recipes, rounds)]
+            best = np.minimum(gains.argmax(axis=1), len(self.inputs) - 1)
+            totals = self.leaves[places].astype(int), gradient[:, -1], hessian[:, -1]
             choice = gains.max(axis=1), self.inputs[best], self.cuts[best]
-            rows.append((np.full(len(best), number), request.leaves, *totals, *choice))
-        if rows:
-            columns = [np.concatenate(column) for column in zip(*rows)]
-            typed = [c if c.dtype.kind == "f" else c.astype(np.int32) for c in columns]
-            yield pa.record_batch(typed, ["request", *Finding._fields])
-
-    def _candidates_of(self, seed: int, round_no: int, column_share: float) -> np.ndarray:
-        """Which candidates lie on the inputs that one round may use."""
-        width = len(self.categorical)
-        order = np.random.default_rng([seed, round_no]).permutation(width)
-        return (order < math.ceil(column_share * width))[self.inputs]
+            yield pa.record_batch([places, *totals, *choice], ["place", *Finding._fields])
 
 
 class _TrainingBlock(Block):
@@ -160,68 +151,65 @@ class _TrainingBlock(Block):
         super().__init__(rows[BINS], search.categorical)
         self._search = search
         self._flags, self._parts = rows[FLAG].to_numpy(), rows["part"].to_numpy()
-        self._draws = rows["draw"].to_numpy().view(np.uint64)
         self._margins = to_matrix(rows["margins"])
-        self._derivatives_of = (None, None)
-
-    def sums(self, requests: Sequence[Request], search: bool) -> np.ndarray:
-        """Sums over the users that each candidate sends right, as one matrix product."""
-        weights = np.concatenate([self._leaf_weights(request) for request in requests], axis=1)
-        if not search:
-            return weights.sum(axis=2, keepdims=True)
-        product = weights.reshape(-1, weights.shape[2]) @ self._sides().T
-        return product.reshape(2, weights.shape[1], -1)
-
-    def _sides(self) -> np.ndarray:
-        inputs, cuts = self._search.inputs, self._search.cuts
-        sides = np.ones((len(inputs) + 1, self.bins.shape[1]), bool)
-        np.greater(self.bins[inputs], cuts.astype(np.uint8)[:, None], out=sides[:-1])
-        for candidate in np.flatnonzero(self.categorical[inputs]):
-            sides[candidate] = self.goes_right(inputs[candidate], cuts[candidate])
-        return sides.view(np.uint8).astype(np.float32)
-
-    def _leaf_weights(self, request: Request) -> np.ndarray:
-        leaves = self.leaves(request.splits)
-        members = leaves == np.array(request.leaves, leaves.dtype)[:, None]
-        members &= drawn_rows(self._draws, self._search.fits[request.fit_no].recipe, request.round_no)
-        return members.view(np.uint8).astype(np.float32) * self._derivatives(request.fit_no)[:, None]
-
-    def _derivatives(self, fit_no: int) -> np.ndarray:
-        """Gradient and hessian of the logistic loss; zero for users the model must not see."""
-        if self._derivatives_of[0] != fit_no:
-            margins = self.advance(self._margins[:, fit_no], self._search.recent[fit_no])
+        self._drawn = cache(partial(drawn_rows, rows["draw"].to_numpy()))
+        self._derivatives = {}
+        everybody = np.ones((1, self.users), bool)
+        self._sides = np.concatenate([self.goes_right(search.inputs, search.cuts), everybody])
+
+    def sums(self, places: np.ndarray) -> np.ndarray:
+        """For some leaves, sums over the users whom each candidate sends right."""
+        search = self._search
+        trees, tree_of_leaf = np.unique(search.trees[places], return_inverse=True)
+        weights = np.stack([self._weights(tree) for tree in trees], axis=1).take(tree_of_leaf, 1)
+        weights *= self.leaves(search.growing, trees)[tree_of_leaf] == search.leaves[places, None]
+        sides = self._sides if search.searches[places[0]] else self._sides[-1:]
+        product = weights.reshape(-1, self.users) @ sides.view(np.uint8).astype(np.float32).T
+        return product.reshape(2, len(places), -1)
+
+    def _weights(self, tree: int) -> np.ndarray:
+        """Gradient and hessian of the logistic loss; zero for users whom the tree must not see."""
+        fit_no = self._search.fit_nos[tree]
+        recipe, learn_on, _ = self._search.fits[fit_no]
+        if fit_no not in self._derivatives:
+            margins = self._margins[:, fit_no] + self.total(self._search.recent, fit_no)
             chance = 1 / (1 + np.exp(-margins))
-            units = np.rint(np.array([chance - self._flags, chance * (1 - chance)]) * _UNITS)
-            units *= np.isin(self._parts, self._search.fits[fit_no].learn_on)
-            self._derivatives_of = fit_no, units.astype(np.float32)
-        return self._derivatives_of[1]
+            exact = np.array([chance - self._flags, chance * (1 - chance)])
+            units = np.rint(exact * GRADIENT_UNITS) * np.isin(self._parts, learn_on)
+            self._derivatives[fit_no] = units.astype(np.float32)
+        sample_no = (self._search.round_nos[tree] - 1) // recipe.redraw_rows_every
+        return self._derivatives[fit_no] * self._drawn(recipe.seed, sample_no, recipe.row_share)
+
+
+def drawn_rows(draws: np.ndarray, seed: int, sample_no: int, share: float) -> np.ndarray:
+    """Which users, given by their 64 random bits, are in one row sample."""
+    scrambler = np.random.SeedSequence([seed, sample_no]).generate_state(1, np.uint64) | 1
+    return draws.view(np.uint64) * scrambler <= np.uint64(int(share * 2**64) - 1)
 
 
-def drawn_rows(draws: np.ndarray, recipe: Recipe, round_no: int) -> np.ndarray:
-    """Which users, given by their 64 random bits, take part in a round."""
-    sample_no = (round_no - 1) // recipe.redraw_rows_every
-    scrambler = np.random.SeedSequence([recipe.seed, sample_no]).generate_state(1, np.uint64) | 1
-    return draws * scrambler <= np.uint64(int(recipe.row_share * 2**64) - 1)
+def drawn_inputs(width: int, seed: int, round_no: int, share: float) -> np.ndarray:
+    """Which inputs the tree of one round may split on."""
+    return np.random.default_rng([seed, round_no]).permutation(width) < math.ceil(share * width)
 
 
-def _gains(gradient: np.ndarray, hessian: np.ndarray, recipe: Recipe) -> np.ndarray:
+def _gains(gradient: np.ndarray, hessian: np.ndarray, recipes: Sequence[Recipe]) -> np.ndarray:
     """Twice the second-order drop in loss from each split (Chen and Guestrin, 2016)."""
+    l2, least = np.array([(r.l2, r.min_child_weight) for r in recipes]).T[:, :, None]
     left_gradient, left_hessian = gradient[:, -1:] - gradient, hessian[:, -1:] - hessian
-    right = gradient**2 / (hessian + recipe.l2)
-    gains = right + left_gradient**2 / (left_hessian + recipe.l2) - right[:, -1:]
-    return gains * (np.minimum(hessian, left_hessian) >= recipe.min_child_weight)
+    right = gradient**2 / (hessian + l2)
+    gains = right + left_gradient**2 / (left_hessian + l2) - right[:, -1:]
+    return gains * (np.minimum(hessian, left_hessian) >= least)
 
 
 def _to_records(summed: _Sums) -> Iterator[pa.RecordBatch]:
-    for request, band, sums in summed:
-        columns = [np.int32([request]), np.int32([band // _FAN_IN]), [sums.tobytes()]]
-        yield pa.record_batch(columns, ["request", "band", "sums"])
+    for chunk, band, sums in summed:
+        yield pa.record_batch({"chunk": [chunk], "band": [band // _FAN_IN], "sums": [sums.tobytes()]})
 
 
 def _add_records(batches: Iterator[pa.RecordBatch]) -> _Sums:
     records = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for (request, band), group in groupby(records, key=lambda record: record[:2]):
-        yield request, band, sum(np.frombuffer(record[2]) for record in group)
+    for (chunk, band), group in groupby(records, key=lambda record: record[:2]):
+        yield chunk, band, sum(np.frombuffer(record[2]) for record in group)
 
 
 def _then(first: Callable, second: Callable) -> Callable:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack
 
@@ -14,8 +13,8 @@ from pyspark.sql import functions as F
 
 from inclina.functions.arrow import from_matrix, to_matrix
 from inclina.models.binning import BINS
+from inclina.models.forest import Block, Forest
 from inclina.models.split_search import Finding, SplitSearch
-from inclina.models.trees import Block, Tree
 from inclina.operators.roc import roc_auc
 from inclina.schema import FLAG
 from inclina.sources import files
@@ -28,12 +27,10 @@ class TrainingTable:
     of its bands, never a replay of earlier rounds. Each rewrite drops the copy before it.
     """
 
-    def __init__(self, rows: DataFrame, users: int, band_rows: int, categorical: np.ndarray):
+    def __init__(self, rows: DataFrame, bands: int, lanes: int, categorical: np.ndarray):
+        self.bands, self.lanes = bands, lanes
         self._spark = rows.sparkSession
         self._categorical = categorical
-        cores = self._spark.sparkContext.defaultParallelism
-        self.bands = math.ceil(users / band_rows)
-        self.lanes = max(1, cores // self.bands)
         self._held = ExitStack()
         self._store(rows)
 
@@ -41,23 +38,24 @@ class TrainingTable:
         """Release the cache and the stored rows."""
         self._held.close()
 
-    def search(self, search: SplitSearch) -> list[list[Finding]]:
+    def search(self, search: SplitSearch) -> Iterator[list[Finding]]:
         """Make one pass."""
         return search.run(self._tiles, self.bands, self.lanes)
 
-    def advance(self, recent: Sequence[Sequence[Tree]]) -> None:
+    def advance(self, recent: Forest) -> None:
         """Add each model's recent trees to the stored margins."""
         categorical = self._categorical
 
         @F.arrow_udf("array<double>")
         def advanced(margins: pa.Array, bins: pa.Array) -> pa.Array:
             block = Block(bins, categorical)
-            return from_matrix(np.column_stack(list(map(block.advance, to_matrix(margins).T, recent))))
+            totals = [block.total(recent, fit_no) for fit_no in range(len(recent.of_model))]
+            return from_matrix(to_matrix(margins) + np.column_stack(totals))
 
         self._store(self._rows.withColumn("margins", advanced("margins", BINS)))
 
     def areas(
-        self, recent: Sequence[Sequence[Tree]], parts: Mapping[int, Sequence[int]]
+        self, recent: Forest, parts: Mapping[int, Sequence[int]]
     ) -> dict[tuple[int, int], float | None]:
         """The ROC area after each recent tree, by ``(model, tree)``, on the model's ``parts``."""
         categorical = self._categorical
@@ -67,7 +65,7 @@ class TrainingTable:
                 for fit_no, own_parts in parts.items():
                     rows = batch.filter(np.isin(batch["part"], own_parts))
                     if len(rows):
-                        yield _trace(rows, Block(rows[BINS], categorical), fit_no, recent[fit_no])
+                        yield _trace(rows, Block(rows[BINS], categorical), recent, fit_no)
 
         watched = self._rows.where(F.col("part").isin(sorted(set().union(*parts.values()))))
         traced = watched.mapInArrow(trace, f"fit_no long, tree_no long, {FLAG} int, margin double")
@@ -90,13 +88,13 @@ class TrainingTable:
             self._held = held.pop_all()
 
 
-def _trace(rows: pa.RecordBatch, block: Block, fit_no: int, trees: Sequence[Tree]) -> pa.RecordBatch:
-    margins = to_matrix(rows["margins"])[:, fit_no] + np.cumsum(list(map(block.step, trees)), axis=0)
+def _trace(rows: pa.RecordBatch, block: Block, recent: Forest, fit_no: int) -> pa.RecordBatch:
+    margins = to_matrix(rows["margins"])[:, fit_no] + block.running_total(recent, fit_no)
     return pa.record_batch(
         {
             "fit_no": np.full(margins.size, fit_no),
-            "tree_no": np.repeat(np.arange(len(trees)), len(rows)),
-            FLAG: np.tile(rows[FLAG], len(trees)),
+            "tree_no": np.repeat(np.arange(len(margins)), len(rows)),
+            FLAG: np.tile(rows[FLAG], len(margins)),
             "margin": margins.ravel(),
         }
     )

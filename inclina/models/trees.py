@@ -6,62 +6,22 @@ import json
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inclina.functions.arrow import from_matrix, unpack_rows
+from inclina.functions.arrow import from_matrix
 from inclina.functions.literals import constant_table
 from inclina.models.binning import BINS, Binning
+from inclina.models.forest import Block, Forest, Tree
 from inclina.models.recipes import Recipe
 from inclina.operators.crosses import Cross, names_of
 from inclina.schema import TARGET
 from inclina.session import spread
 from inclina.sources.store import Table
 
-# (leaf, input, cut): the n-th split moves the users of that leaf who go right into leaf n.
-Split = tuple[int, int, int]
-
-
-class Tree(NamedTuple):
-    """The splits in the order they were made, and what each leaf adds to the log-odds."""
-
-    splits: Sequence[Split]
-    values: Sequence[float]
-
-
-class Block:
-    """The bins of some users within a task, laid out input by input."""
-
-    def __init__(self, packed: pa.Array | pa.ChunkedArray, categorical: np.ndarray):
-        self.bins = np.ascontiguousarray(unpack_rows(packed, np.uint8).T)
-        self.categorical = categorical
-
-    def goes_right(self, input_no: int, cut: int) -> np.ndarray:
-        """Which users a cut sends right."""
-        if self.categorical[input_no]:
-            return (np.uint16(cut) >> self.bins[input_no]) & 1 == 1
-        return self.bins[input_no] > cut
-
-    def leaves(self, splits: Sequence[Split]) -> np.ndarray:
-        """The leaf that each user ends in."""
-        leaves = np.zeros(self.bins.shape[1], np.min_scalar_type(len(splits)))
-        for new, (old, input_no, cut) in enumerate(splits, 1):
-            moved = (leaves == old) & self.goes_right(input_no, cut)
-            leaves += moved.view(np.uint8) * leaves.dtype.type(new - old)
-        return leaves
-
-    def step(self, tree: Tree) -> np.ndarray:
-        """What one tree adds to each user's log-odds."""
-        return np.asarray(tree.values).take(self.leaves(tree.splits))
-
-    def advance(self, margins: np.ndarray | float, trees: Sequence[Tree]) -> np.ndarray:
-        """The users' log-odds after further trees."""
-        return sum(map(self.step, trees), margins)
-
 
 def probability(margin: Column) -> Column:
     """The probability that log-odds stand for."""
@@ -92,12 +52,11 @@ class BoostedTrees:
 
     def score_by_round(self, users: DataFrame) -> DataFrame:
         """One row per user and ``round_no``, with the ``target`` after that round."""
-        trees, base, categorical = self.trees, self.base_margin, self.binning.categorical
+        forest, base, categorical = Forest([self.trees]), self.base_margin, self.binning.categorical
 
         @F.arrow_udf("array<double>")
         def margins(bins: pa.Array) -> pa.Array:
-            steps = map(Block(bins, categorical).step, trees)
-            return from_matrix(base + np.column_stack(list(steps)).cumsum(axis=1))
+            return from_matrix(base + Block(bins, categorical).running_total(forest, 0).T)
 
         traced = F.posexplode(margins(BINS)).alias("_at", "_margin")
         by_round = self.binning.with_bins(spread(users)).select(*users.columns, traced)
@@ -109,7 +68,7 @@ class BoostedTrees:
 
     def input_usage(self, spark: SparkSession) -> DataFrame:
         """``(position, input, splits)``: the inputs in order, and how often the trees split on each."""
-        used = Counter(i for tree in self.trees[: self.best_round] for _, i, _ in tree.splits)
+        used = Counter(Forest([self.trees[: self.best_round]]).splits[:, 1].tolist())
         rows = [(i, name, used[i]) for i, name in enumerate(names_of(self.binning.inputs))]
         return constant_table(spark, rows, "position int, input string, splits int")
 
@@ -121,16 +80,13 @@ class BoostedTrees:
             "base_margin": self.base_margin,
             "best_round": self.best_round,
         }
-        numbers = pa.list_(pa.list_(pa.float64()))
         row = {
             "description": [json.dumps(description)],
             "input_names": [names_of(self.binning.inputs)],
             "categorical": [self.binning.categorical],
             "points": [self.binning.points],
-            "splits": pa.array(
-                [[tree.splits for tree in self.trees]], pa.list_(pa.list_(pa.list_(pa.int32())))
-            ),
-            "leaf_values": pa.array([[tree.values for tree in self.trees]], numbers),
+            "splits": [[tree.splits.ravel() for tree in self.trees]],
+            "leaf_values": [[tree.values for tree in self.trees]],
         }
         table.write(table.spark.createDataFrame(pa.table(row)))
 
@@ -140,8 +96,12 @@ class BoostedTrees:
         (row,) = table.read().toArrow().to_pylist()
         description = json.loads(row["description"])
         inputs = [i if isinstance(i, str) else Cross(*i) for i in description["inputs"]]
-        binning = Binning(inputs, list(map(np.float32, row["points"])), np.array(row["categorical"]))
-        trees = [Tree(list(map(tuple, s)), v) for s, v in zip(row["splits"], row["leaf_values"])]
+        points = [np.array(own, np.float32) for own in row["points"]]
+        binning = Binning(inputs, points, np.array(row["categorical"]))
+        trees = [
+            Tree(np.array(splits, np.int32).reshape(-1, 3), np.array(values))
+            for splits, values in zip(row["splits"], row["leaf_values"])
+        ]
         recipe = Recipe(**description["recipe"])
         return cls(recipe, binning, description["base_margin"], trees, description["best_round"])
 
@@ -152,16 +112,17 @@ def score_by_part(
     """Add ``targets``: the probabilities from ``models[part]``, which were fitted together."""
     binning = models[0][0].binning
     categorical = binning.categorical
-    ensembles = [[(m.base_margin, m.trees[: m.best_round]) for m in own] for own in models]
+    bases = np.array([[model.base_margin for model in own] for own in models])
+    forests = [Forest([model.trees[: model.best_round] for model in own]) for own in models]
 
     @F.arrow_udf("array<double>")
     def margins(bins: pa.Array, parts: pa.Array) -> pa.Array:
-        result = np.empty((len(bins), len(ensembles[0])))
+        result = bases[parts.to_numpy()]
         for part_no in np.unique(parts):
             rows = np.flatnonzero(parts.to_numpy() == part_no)
             block = Block(bins.take(rows), categorical)
-            for column, (base, trees) in enumerate(ensembles[part_no]):
-                result[rows, column] = block.advance(base, trees)
+            for model_no in range(result.shape[1]):
+                result[rows, model_no] += block.total(forests[part_no], model_no)
         return from_matrix(result)
 
     # Unmarked, the function would be copied into every later filter on its result and run again.

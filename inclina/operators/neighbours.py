@@ -1,8 +1,9 @@
 """Nearest neighbours by Euclidean distance, exact or approximate.
 
 Users with equal profiles are searched for once. The distinct profiles are divided into cells around
-k-means centres, and each first searches the cells nearest to it; that is the approximate answer.
-For the exact one, it then visits every other cell that the triangle inequality cannot rule out.
+k-means centres. For the exact answer, a profile first searches its own cell, and then every other
+cell that the triangle inequality cannot rule out. For the approximate one, it searches only as many
+of the nearest cells as a trial on a few profiles shows to be enough.
 
 Cells are cut into tiles with a bounded number of profiles on either side, so no task grows with the
 data or with a crowded cell. A tile emits only the best few matches of each profile, never pairs.
@@ -10,19 +11,19 @@ data or with a crowded cell. A tile emits only the best few matches of each prof
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from inclina.functions.arrow import to_matrix
 from inclina.functions.literals import constant_array
-from inclina.operators.profiling import preview
+from inclina.operators.ordering import first_rows
 from inclina.schema import USER
 from inclina.session import checkpoint, shuffle_partitions, spread
 
@@ -31,40 +32,33 @@ NEIGHBOUR = "neighbour_usrid"
 
 # Every task holds all centres, so their number is bounded; beyond that, cells get more tiles.
 _MIN_CELLS, _MAX_CELLS, _POINTS_PER_CELL = 16, 4096, 2048
-_BLOCK_ROWS = 512
+_TRIAL_PROFILES = 512
+_BLOCK_ROWS = 128
 # Relative room for rounding, wherever a distance rules something out.
-_SLACK = 1e-9
+_SLACK = 1e-12
 
 
 def nearest_neighbours(
-    points: DataFrame, k: int = 5, exact: bool = True, tile_rows: int = 8192
+    points: DataFrame, k: int = 5, exact: bool = True, recall: float = 0.9, tile_rows: int = 8192
 ) -> DataFrame:
     """Each user's ``k`` nearest others among ``(usrid, point)``; ties go to the smaller id.
 
-    Returns ``(usrid, neighbour_no, neighbour_usrid, distance)``. Without ``exact``, a few of the
-    neighbours are near but not nearest; their distances are true either way.
+    Returns ``(usrid, neighbour_no, neighbour_usrid, distance)``. Without ``exact``, only about the
+    share ``recall`` of the neighbours are among the nearest; their distances are true either way.
     """
     users = checkpoint(points.select(USER, F.transform(POINT, lambda x: x + 0.0).alias(POINT)))
     # A user's list is its profile's best k + 1 matches, less itself. Ties go to the smaller id, so
     # of users with equal profiles only the first k + 1 can be among anybody's.
     wanted = k + 1
-    candidates = checkpoint(spread(preview(users, wanted, [USER], within=[POINT])))
-    centres = _centres(candidates)
-    placed = checkpoint(candidates.withColumn("cell", _home_cell(centres)))
-    sizes = _rows_per_cell(placed, len(centres))
-
-    profiles = candidates.where("row_no = 1").select(F.col(USER).alias("profile"), POINT)
-    near = checkpoint(profiles.withColumn("cells", _near_cells(centres, sizes, wanted)))
-    matches = _search_tiles(near, placed, sizes, wanted, tile_rows)
+    cells = _Cells.build(first_rows(users, wanted, [USER], within=[POINT]), wanted, tile_rows)
+    profiles = cells.residents.where("row_no = 1").select(F.col(USER).alias("profile"), POINT)
     if exact:
-        matches = checkpoint(_best(matches, wanted))
-        reaches = matches.groupBy("profile").agg(F.max("distance").alias("reach"))
-        remaining = F.array_except(_reachable_cells(centres), "cells")
-        far = checkpoint(near.join(reaches, "profile").withColumn("cells", remaining))
-        matches = matches.union(_search_tiles(far, placed, sizes, wanted, tile_rows))
+        matches = _exact_matches(cells, profiles)
+    else:
+        matches = cells.search(profiles, cells.nearest(_enough_cells(cells, profiles, recall)))
 
     ranked = F.sort_array(F.collect_list(F.struct("distance", NEIGHBOUR))).alias("matches")
-    lists = _best(matches, wanted).groupBy("profile").agg(ranked).join(profiles, "profile")
+    lists = matches.groupBy("profile").agg(ranked).join(profiles, "profile")
     others = F.slice(F.filter("matches", lambda match: match[NEIGHBOUR] != F.col(USER)), 1, k)
     return (
         users.join(lists, POINT)
@@ -75,72 +69,137 @@ def nearest_neighbours(
     )
 
 
-def _best(matches: DataFrame, wanted: int) -> DataFrame:
-    return preview(matches, wanted, ["distance", NEIGHBOUR], within=["profile"]).drop("row_no")
-
-
-def _centres(candidates: DataFrame) -> np.ndarray:
-    rows = candidates.count()
-    if rows == 0:
-        return np.zeros((1, 1))
-    count = min(max(rows // _POINTS_PER_CELL, _MIN_CELLS), _MAX_CELLS)
-    vectors = candidates.select(array_to_vector(POINT).alias("features"))
-    clustering = KMeans(k=count, initMode="random", maxIter=5, seed=0).fit(vectors)
-    return np.array(clustering.clusterCenters())
-
+def _exact_matches(cells: _Cells, profiles: DataFrame) -> DataFrame:
+    near = _route(profiles, cells.nearest(1))
+    matches = checkpoint(cells.search(near))
+    reaches = matches.groupBy("profile").agg(F.max("distance").alias("reach"))
+    remaining = F.array_except(cells.within(F.col("reach")), "cells")
+    return matches.union(cells.search(_route(near.join(reaches, "profile"), remaining)))
+
+
+def _enough_cells(cells: _Cells, profiles: DataFrame, recall: float) -> int:
+    """How many of its nearest cells a profile must search, judged by a full search for a few."""
+    everywhere = F.sequence(F.lit(0), F.lit(len(cells.centres) - 1))
+    trial = _route(profiles.orderBy(F.xxhash64("profile")).limit(_TRIAL_PROFILES), everywhere)
+    truth = cells.search(trial).where(F.col(NEIGHBOUR) != F.col("profile"))
+    found = truth.join(trial, "profile").select(POINT, "cell").toArrow()
+    if not len(found):
+        return 1
+    order = _by_nearness(to_matrix(found[POINT]), cells.centres)
+    places = (order == found["cell"].to_numpy()[:, None]).argmax(axis=1)
+    return 1 + int(np.quantile(places, recall, method="higher"))
+
+
+def _route(profiles: DataFrame, cells: Column) -> DataFrame:
+    return checkpoint(profiles.select("profile", POINT, cells.alias("cells")))
+
+
+class _Cells(NamedTuple):
+    """The candidates for neighbours, each a resident of the ``cell`` of its nearest centre."""
+
+    residents: DataFrame
+    centres: np.ndarray
+    sizes: np.ndarray
+    wanted: int
+    tile_rows: int
+
+    @classmethod
+    def build(cls, candidates: DataFrame, wanted: int, tile_rows: int) -> _Cells:
+        candidates, centres = checkpoint(spread(candidates)), np.zeros((1, 1))
+        if rows := candidates.count():
+            count = min(max(rows // _POINTS_PER_CELL, _MIN_CELLS), _MAX_CELLS)
+            k_means = KMeans(featuresCol=POINT, k=count, initMode="random", maxIter=5, seed=0)
+            vectors = candidates.select(array_to_vector(POINT).alias(POINT))
+            centres = np.array(k_means.fit(vectors).clusterCenters())
+
+        def home(points: np.ndarray, _: np.ndarray) -> np.ndarray:
+            return _by_nearness(points, centres)[:, :1] == np.arange(len(centres))
+
+        residents = checkpoint(candidates.withColumn("cell", _chosen_cells(home, F.lit(0.0))[0]))
+        return cls(residents, centres, _rows_per_cell(residents, len(centres)), wanted, tile_rows)
+
+    def nearest(self, count: int) -> Column:
+        """The ``count`` cells nearest to a point, or more if those have too few residents."""
+        centres, sizes, wanted = self.centres, self.sizes, self.wanted
+
+        def choose(points: np.ndarray, _: np.ndarray) -> np.ndarray:
+            order = _by_nearness(points, centres)
+            seen_before = sizes[order].cumsum(axis=1) - sizes[order]
+            needed = (np.arange(len(centres)) < count) | (seen_before < wanted)
+            return np.take_along_axis(needed, order.argsort(axis=1), axis=1)
+
+        return _chosen_cells(choose, F.lit(0.0))
+
+    def within(self, reach: Column) -> Column:
+        """The cells that may have a resident within ``reach`` of a point.
+
+        A cell lies beyond the plane halfway between its centre and the point's nearest one.
+        """
+        centres = self.centres
+
+        def choose(points: np.ndarray, reaches: np.ndarray) -> np.ndarray:
+            low, high = _squared_distance_bounds(points, centres)
+            apart = np.sqrt(_squared_distance_bounds(centres[high.argmin(axis=1)], centres)[1])
+            excess = low - high.min(axis=1, keepdims=True) - (high - low)
+            return ~(excess > 2 * apart * reaches[:, None])
+
+        return _chosen_cells(choose, reach)
+
+    def search(self, routed: DataFrame) -> DataFrame:
+        """Each profile's best matches among the residents of the ``cells`` it is routed to."""
+        queries = routed.withColumnRenamed(POINT, "query")
+        visits = queries.select("profile", "query", F.explode("cells").alias("cell"))
+        xs, ys = self._strips(self.sizes), self._strips(_rows_per_cell(visits, len(self.sizes)))
+        visitors = _in_tiles(visits, x=_every_strip(xs), y=F.pmod(F.xxhash64("profile"), ys))
+        residents = _in_tiles(self.residents, x=F.pmod(F.xxhash64(USER), xs), y=_every_strip(ys))
+        wanted = self.wanted
+        matches = visitors.cogroup(residents).applyInArrow(
+            lambda left, right: _match_tile(left, right, wanted),
+            f"profile bigint, {NEIGHBOUR} bigint, distance double, cell int",
+        )
+        return first_rows(matches, wanted, ["distance", NEIGHBOUR], within=["profile"])
 
-def _rows_per_cell(df: DataFrame, cells: int) -> np.ndarray:
-    counts = dict(df.groupBy("cell").count().collect())
-    return np.array([counts.get(cell, 0) for cell in range(cells)])
+    def _strips(self, rows_per_cell: np.ndarray) -> Column:
+        counts = np.maximum(np.ceil(rows_per_cell / self.tile_rows), 1).astype(int)
+        return F.get(constant_array(counts.tolist(), "bigint"), "cell")
 
 
-def _search_tiles(
-    routed: DataFrame, placed: DataFrame, sizes: np.ndarray, wanted: int, tile_rows: int
-) -> DataFrame:
-    """Match each profile with the candidates of the cells that it is routed to."""
-    visits = routed.select("profile", POINT, F.explode("cells").alias("cell"))
+def _every_strip(strips: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), strips - 1))
 
-    def strips(rows: np.ndarray) -> Column:
-        counts = np.maximum(-(-rows // tile_rows), 1)
-        return F.get(constant_array(counts.tolist(), "bigint"), "cell")
 
-    across, down = strips(sizes), strips(_rows_per_cell(visits, len(sizes)))
-    visitors = visits.withColumn("y", F.pmod(F.xxhash64("profile"), down)).withColumn(
-        "x", F.explode(F.sequence(F.lit(0), across - 1))
-    )
-    residents = placed.withColumn("x", F.pmod(F.xxhash64(USER), across)).withColumn(
-        "y", F.explode(F.sequence(F.lit(0), down - 1))
-    )
+def _in_tiles(side: DataFrame, x: Column, y: Column) -> GroupedData:
+    placed, tile = side.withColumn("x", x).withColumn("y", y), ("cell", "x", "y")
+    return placed.repartition(shuffle_partitions(side.sparkSession), *tile).groupBy(*tile)
 
-    def by_tile(side: DataFrame):
-        tile = ("cell", "x", "y")
-        return side.repartition(shuffle_partitions(side.sparkSession), *tile).groupBy(*tile)
 
-    return (
-        by_tile(visitors.withColumnRenamed(POINT, "query"))
-        .cogroup(by_tile(residents))
-        .applyInArrow(
-            lambda left, right: _match_tile(left, right, wanted),
-            f"profile bigint, {NEIGHBOUR} bigint, distance double",
-        )
-    )
+def _rows_per_cell(df: DataFrame, cells: int) -> np.ndarray:
+    counts = dict(df.groupBy("cell").count().collect())
+    return np.array([counts.get(cell, 0) for cell in range(cells)])
 
 
 def _match_tile(visitors: pa.Table, residents: pa.Table, wanted: int) -> pa.Table:
     """Shortlist by a matrix product, then measure the shortlist term by term."""
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    profiles, users = visitors["profile"].to_numpy(), residents[USER].to_numpy()
     queries, points = to_matrix(visitors["query"]), to_matrix(residents[POINT])
-    last = min(wanted, len(users)) - 1
-    for start in range(0, len(profiles) if len(users) else 0, _BLOCK_ROWS):
+    users, last = residents[USER].to_numpy(), min(wanted, len(points)) - 1
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    for start in range(0, len(queries) if len(points) else 0, _BLOCK_ROWS):
         block = queries[start : start + _BLOCK_ROWS]
         low, high = _squared_distance_bounds(block, points)
         rows, columns = np.nonzero(~(low > np.partition(high, last, axis=1)[:, [last]]))
         distances = np.sqrt(np.cumsum((block[rows] - points[columns]) ** 2, axis=1)[:, -1])
         order = np.lexsort((users[columns], distances, rows))
         best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < wanted]
-        found.append((profiles[start + rows[best]], users[columns[best]], distances[best]))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["profile", NEIGHBOUR, "distance"])
+        found.append((start + rows[best], columns[best], distances[best]))
+    rows, columns, distances = map(np.concatenate, zip(*found))
+    return pa.table(
+        {
+            "profile": visitors["profile"].take(rows),
+            NEIGHBOUR: users[columns],
+            "distance": distances,
+            "cell": residents["cell"].take(columns),
+        }
+    )
 
 
 def _squared_distance_bounds(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -150,42 +209,8 @@ def _squared_distance_bounds(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray,
     return norms * (1 - _SLACK) - overlap, norms * (1 + _SLACK) - overlap
 
 
-def _home_cell(centres: np.ndarray) -> Column:
-    def nearest_centre(points: np.ndarray, _: np.ndarray) -> np.ndarray:
-        nearest = _squared_distance_bounds(points, centres)[1].argmin(axis=1)
-        return nearest[:, None] == np.arange(len(centres))
-
-    return _chosen_cells(nearest_centre, F.lit(0.0))[0]
-
-
-def _near_cells(centres: np.ndarray, sizes: np.ndarray, wanted: int) -> Column:
-    """The nearest cells: a share that shrinks as cells multiply, but never too few candidates."""
-    probes = math.ceil(1.5 * math.sqrt(len(centres)))
-
-    def nearest(points: np.ndarray, _: np.ndarray) -> np.ndarray:
-        order = _squared_distance_bounds(points, centres)[1].argsort(axis=1)
-        seen_before = sizes[order].cumsum(axis=1) - sizes[order]
-        chosen = np.zeros(order.shape, bool)
-        needed = (np.arange(order.shape[1]) < probes) | (seen_before < wanted)
-        np.put_along_axis(chosen, order, needed, axis=1)
-        return chosen
-
-    return _chosen_cells(nearest, F.lit(0.0))
-
-
-def _reachable_cells(centres: np.ndarray) -> Column:
-    """The cells that may hold a point within a profile's ``reach``.
-
-    A cell lies beyond the plane halfway between its centre and the profile's nearest one.
-    """
-
-    def within_reach(points: np.ndarray, reach: np.ndarray) -> np.ndarray:
-        low, high = _squared_distance_bounds(points, centres)
-        apart = np.sqrt(_squared_distance_bounds(centres[high.argmin(axis=1)], centres)[1])
-        excess = low - high.min(axis=1, keepdims=True) - (high - low)
-        return ~(excess > 2 * apart * reach[:, None])
-
-    return _chosen_cells(within_reach, F.col("reach"))
+def _by_nearness(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return _squared_distance_bounds(points, centres)[1].argsort(axis=1)
 
 
 def _chosen_cells(choose: Callable[[np.ndarray, np.ndarray], np.ndarray], reach: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Getting to know tables: shapes, previews, value domains, cardinalities and consistency."""
+"""Getting to know tables: shapes, value domains, cardinalities and consistency."""
 
 from __future__ import annotations
 
@@ -21,17 +21,6 @@ def table_shape(df: DataFrame) -> tuple[int, int]:
     return df.count(), len(df.columns)
 
 
-def preview(
-    df: DataFrame, rows: int, order_by: Sequence[Column | str], within: Sequence[str] = ()
-) -> DataFrame:
-    """The first rows in the given order, overall or ``within`` each group, numbered by ``row_no``.
-
-    Spark cuts every partition down to its own first rows before the shuffle.
-    """
-    place = F.row_number().over(Window.partitionBy(*within).orderBy(*order_by))
-    return df.withColumn("row_no", place).where(F.col("row_no") <= rows)
-
-
 def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(field_name, field_value)`` for every value, null included, of columns of one type."""
     return df.unpivot([], list(map(quoted, columns)), "field_name", "field_value").distinct()

@@ -20,6 +20,7 @@ from inclina.operators.feature_tables import (
     weighted_buckets,
     with_bucket_lists,
 )
+from inclina.operators.ordering import first_rows
 from inclina.operators.quantiles import approx_describe_by_class, describe_by_class
 from inclina.plans import datasets
 from inclina.schema import FLAG, LOG_FEATURES, NUMERIC_FEATURES, PROFILE_COLUMNS, USER
@@ -38,7 +39,7 @@ def input_audit(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def class_preview(spark: SparkSession, input_dir: str, *, rows: int = 10) -> DataFrame:
     """The first users of each class, with the six chosen features."""
-    first = profiling.preview(datasets.training_baseline(spark, input_dir), rows, [USER], [FLAG])
+    first = first_rows(datasets.training_baseline(spark, input_dir), rows, [USER], [FLAG])
     return first.select(FLAG, "row_no", USER, *CHOSEN_FEATURES)
 
 

@@ -21,6 +21,7 @@ def get_session(
         map={
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
             **(settings or {}),
