@@ -169,7 +169,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             flag, nargs="+", type=_recipe_setting, default=[], metavar="NAME=VALUE", help=shown
         )
     elif isinstance(default, bool):
-        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default, help=shown)
+        switch = argparse.BooleanOptionalAction
+        command.add_argument(flag, action=switch, default=default, help=shown)
     else:
         parse = json.loads if isinstance(default, dict) else type(default)
         command.add_argument(flag, type=parse, default=default, help=shown)

@@ -31,7 +31,7 @@ def constant_records(rows: Iterable[Sequence], schema: str) -> Column:
 
 
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A small table of settings or names that, unlike ``createDataFrame``, starts no Python task."""
+    """A small table of names or results that, unlike ``createDataFrame``, needs no Python."""
     return spark.range(0, 1, 1, 1).select(F.inline(constant_records(rows, schema)))
 
 

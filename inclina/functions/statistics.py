@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from inclina.schema import summary_names
 
 
-def summarize(value: Column | str, prefix: str) -> list[Column]:
-    """Mean, sample standard deviation, minimum and maximum of the non-null values."""
-    aggregates = (F.avg, F.stddev_samp, F.min, F.max)
-    return [agg(value).alias(name) for agg, name in zip(aggregates, summary_names(prefix))]
+def summarize(expression: str, prefix: str) -> list[Column]:
+    """Mean, sample deviation, minimum and maximum of a SQL expression's non-null values."""
+    aggregates = zip(("avg", "stddev_samp", "min", "max"), summary_names(prefix))
+    return [F.expr(f"{aggregate}({expression}) AS {name}") for aggregate, name in aggregates]
 
 
 def varies(value: Column | str) -> Column:

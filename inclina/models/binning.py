@@ -27,8 +27,8 @@ class Binning:
     """The ``inputs`` of a model, in order, and the ascending ``points`` that divide each.
 
     The bin of a number is the count of points below it, and a cut sends the higher bins right. The
-    points of a ``categorical`` input are its levels, numbered from 1, and a cut is a bit mask of the
-    levels that go right. An unseen level has bin 0 and goes left.
+    points of a ``categorical`` input are its levels, numbered from 1, and a cut is a bit mask of
+    the levels that go right. An unseen level has bin 0 and goes left.
     """
 
     inputs: list[Feature]
@@ -91,5 +91,4 @@ class Binning:
 
 def _input_values(inputs: Sequence[Feature], parents: np.ndarray) -> Iterator[np.ndarray]:
     """Single precision hides the last-digit noise of sums that Spark adds in varying order."""
-    by_name = dict(zip(parents_of(inputs), np.ascontiguousarray(parents.T)))
-    return (feature_values(feature, by_name).astype(np.float32) for feature in inputs)
+    return (values.astype(np.float32) for values in feature_values(inputs, parents))

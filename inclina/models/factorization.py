@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from inclina.operators.encoding import OneHot, ProfileEncoder, Scaler
 from inclina.operators.oversampling import synthetic_rows
 from inclina.schema import FEATURES, FLAG, TARGET
-from inclina.session import checkpoint
+from inclina.session import checkpoint, spread
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +50,7 @@ def fit_factorization_machine(
     one_hot = OneHot.fit(users, columns)
     real = users.select(FLAG, one_hot.encoded().alias(FEATURES))
     added = synthetic_rows(users, columns, one_hot.encoded(), exact=exact_neighbours)
-    balanced = checkpoint(real.union(added.select(FLAG, FEATURES)))
+    balanced = checkpoint(spread(real.union(added.select(FLAG, FEATURES))))
     scaler = Scaler.fit(balanced, balanced[FEATURES])
     log.info("Categorical columns: %s", ", ".join(dict(one_hot.indicators)) or "none")
     log.info("Model inputs: %d balanced rows, %d columns", balanced.count(), len(scaler.moments))

@@ -13,7 +13,7 @@ from inclina.functions.arrow import unpack_rows
 NO_SPLITS = np.empty((0, 3), np.int32)
 NO_VALUES = np.empty(0)
 
-_TREES_AT_ONCE = 32
+_TREES_AT_ONCE = 128
 
 
 class Tree(NamedTuple):
@@ -59,19 +59,20 @@ class Block:
 
     def leaves(self, forest: Forest, trees: np.ndarray) -> np.ndarray:
         """The leaf of each tree that the users end in."""
-        sizes, starts = forest.sizes[trees], forest.starts[trees]
-        leaves = np.zeros((len(trees), self.users), np.min_scalar_type(sizes.max()))
-        for split_no in range(sizes.max()):
-            active = np.flatnonzero(sizes > split_no)
-            old, inputs, cuts = forest.splits[starts[active] + split_no].T
-            old, current = old.astype(leaves.dtype)[:, None], leaves[active]
-            moved = (current == old) & self.goes_right(inputs, cuts)
-            leaves[active] = current + moved.view(np.uint8) * (split_no + 1 - old)
-        return leaves
+        largest_first = np.argsort(-forest.sizes[trees])
+        sizes, starts = forest.sizes[trees[largest_first]], forest.starts[trees[largest_first]]
+        leaves = np.zeros((len(trees), self.users), np.min_scalar_type(sizes[0]))
+        for split_no in range(sizes[0]):
+            old, inputs, cuts = forest.splits[starts[sizes > split_no] + split_no].T
+            old, current = old.astype(leaves.dtype)[:, None], leaves[: len(old)]
+            moved = self.goes_right(inputs, cuts) & (current == old)
+            current += moved.view(np.uint8) * (split_no + 1 - old)
+        return leaves[np.argsort(largest_first)]
 
     def total(self, forest: Forest, model: int) -> np.ndarray:
         """What all trees of one model add to each user's log-odds."""
-        return sum((steps.sum(axis=0) for steps in self._steps(forest, model)), np.zeros(self.users))
+        subtotals = (steps.sum(axis=0) for steps in self._steps(forest, model))
+        return sum(subtotals, np.zeros(self.users))
 
     def running_total(self, forest: Forest, model: int) -> np.ndarray:
         """:meth:`total` after each of the model's trees."""

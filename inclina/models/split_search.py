@@ -136,8 +136,10 @@ class SplitSearch:
             gradient, hessian = sums.reshape(2, len(places), -1) / GRADIENT_UNITS
             gains = _gains(gradient, hessian, recipes)
             if self.searches[places[0]]:
-                rounds = (self.round_nos[tree] for tree in trees)
-                gains[:, :-1] *= [usable(r.seed, n, r.column_share) for r, n in zip(recipes, rounds)]
+                gains[:, :-1] *= [
+                    usable(recipe.seed, self.round_nos[tree], recipe.column_share)
+                    for tree, recipe in zip(trees, recipes)
+                ]
             best = np.minimum(gains.argmax(axis=1), len(self.inputs) - 1)
             totals = self.leaves[places].astype(int), gradient[:, -1], hessian[:, -1]
             choice = gains.max(axis=1), self.inputs[best], self.cuts[best]
@@ -203,7 +205,8 @@ def _gains(gradient: np.ndarray, hessian: np.ndarray, recipes: Sequence[Recipe])
 
 def _to_records(summed: _Sums) -> Iterator[pa.RecordBatch]:
     for chunk, band, sums in summed:
-        yield pa.record_batch({"chunk": [chunk], "band": [band // _FAN_IN], "sums": [sums.tobytes()]})
+        merged_band = band // _FAN_IN
+        yield pa.record_batch({"chunk": [chunk], "band": [merged_band], "sums": [sums.tobytes()]})
 
 
 def _add_records(batches: Iterator[pa.RecordBatch]) -> _Sums:

@@ -67,7 +67,7 @@ class BoostedTrees:
         )
 
     def input_usage(self, spark: SparkSession) -> DataFrame:
-        """``(position, input, splits)``: the inputs in order, and how often the trees split on each."""
+        """``(position, input, splits)``: the inputs in order, and the splits made on each."""
         used = Counter(Forest([self.trees[: self.best_round]]).splits[:, 1].tolist())
         rows = [(i, name, used[i]) for i, name in enumerate(names_of(self.binning.inputs))]
         return constant_table(spark, rows, "position int, input string, splits int")

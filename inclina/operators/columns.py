@@ -6,7 +6,6 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from inclina.functions.event_labels import code_number
 from inclina.functions.literals import double_array, quoted
@@ -70,4 +69,5 @@ def name_entries(df: DataFrame, array: str, names: Sequence[str]) -> DataFrame:
 def gather(df: DataFrame, names: Sequence[str], array: str) -> DataFrame:
     """Replace the named columns by one list, which takes the place of the first."""
     kept = [name for name in df.columns if name not in names[1:]]
-    return df.select(*(F.array(*names).alias(array) if n == names[0] else n for n in kept))
+    listed = f"array({', '.join(map(quoted, names))}) AS {quoted(array)}"
+    return df.selectExpr(*(listed if name == names[0] else quoted(name) for name in kept))

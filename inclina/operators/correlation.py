@@ -14,22 +14,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inclina.functions.arrow import from_matrix, to_matrix
-from inclina.functions.literals import constant_records, constant_table, name_at
-from inclina.functions.statistics import as_correlation, pearson, varies
+from inclina.functions.literals import constant_records, constant_table, double_array, name_at
+from inclina.functions.statistics import as_correlation, pearson
 from inclina.operators.crosses import (
     Cross,
     Feature,
-    feature_list,
     feature_rows,
+    feature_values,
     name_positions,
     names_of,
+    parents_of,
 )
-from inclina.schema import FEATURES, FLAG
+from inclina.schema import FLAG
 from inclina.session import checkpoint, spread
 
 
 class Matrix(NamedTuple):
-    """A square matrix: ``rows`` holds ``(name, cells)``, with cells in the order of ``names``."""
+    """A labelled matrix: ``rows`` holds ``(name, cells)``, with cells in the order of ``names``."""
 
     names: list[str]
     rows: DataFrame
@@ -44,44 +45,38 @@ class Matrix(NamedTuple):
             "correlation",
         )
 
+    def of_crosses(self, crosses: Sequence[Cross]) -> DataFrame:
+        """``(cross_name, corr_left, corr_right, corr_flag)``. Case does not matter in names."""
+        place = {name.lower(): position for position, name in enumerate(self.names)}
+        lookups = []
+        for cross in crosses:
+            needed = (cross.left.lower(), cross.right.lower(), FLAG)
+            if absent := [name for name in needed if name not in place]:
+                raise ValueError(f"The matrix has {cross.name} but lacks {', '.join(absent)}")
+            lookups.append((cross.name, *(place[name] for name in needed)))
+        schema = "name string, left int, right int, flag int"
+        places = constant_table(self.rows.sparkSession, lookups, schema)
+        return self.rows.join(places, "name").select(
+            F.col("name").alias("cross_name"),
+            *(F.get("cells", role).alias(f"corr_{role}") for role in ("left", "right", "flag")),
+        )
+
 
 def label_correlation(df: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """``(feature, corr_flag)``: each feature against the flag, over the rows that have it."""
-    value = F.nanvl("value", F.lit(None))
-    flag = F.when(value.isNotNull(), F.col(FLAG))
-    found = (
-        feature_rows(df.where(F.col(FLAG).isNotNull()), features, keep=[FLAG])
-        .groupBy("position")
-        .agg(pearson(value, flag).alias("corr_flag"))
-    )
+    """``(feature, corr_flag)``: each feature against the flag, over the rows that have both."""
+    present = feature_rows(df, features, keep=[FLAG]).dropna(subset=["value", FLAG])
+    found = present.groupBy("position").agg(pearson("value", FLAG).alias("corr_flag"))
     return name_positions(found, features)
 
 
-def cross_correlations(df: DataFrame, crosses: Sequence[Cross]) -> DataFrame:
-    """Each cross of null-free columns against its two parents and the flag.
-
-    That is all that pruning needs, and it grows with the number of crosses, not with its square.
-    """
-    found = (
-        feature_rows(df, crosses, keep=[FLAG])
-        .groupBy("position")
-        .agg(*(pearson("value", other).alias(f"corr_{other}") for other in ("left", "right", FLAG)))
-    )
-    return name_positions(found, crosses, "cross_name")
-
-
 def correlations_with_gaps(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(col_a, col_b, users, correlation)``, each pair over the rows that have both values."""
-    pairs = [Cross("", a, b, "mul") for a, b in combinations_with_replacement(columns, 2)]
+    pairs = [Cross(f"{a}_{b}", a, b, "mul") for a, b in combinations_with_replacement(columns, 2)]
     found = (
         feature_rows(df, pairs)
         .dropna(subset=["left", "right"])
         .groupBy("position")
-        .agg(
-            F.count("*").alias("users"),
-            pearson("left", "right").alias("correlation"),
-            varies("left").alias("varies"),
-        )
+        .agg(F.count("*").alias("users"), pearson("left", "right").alias("correlation"))
     )
     cells = [
         (position, a, b)
@@ -89,79 +84,91 @@ def correlations_with_gaps(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         for a, b in sorted({(pair.left, pair.right), (pair.right, pair.left)})
     ]
     layout = constant_table(df.sparkSession, cells, "position int, col_a string, col_b string")
-    on_diagonal = (F.col("col_a") == F.col("col_b")) & F.col("varies")
     return layout.join(found, "position", "left").select(
         "col_a",
         "col_b",
         F.zeroifnull("users").alias("users"),
-        F.when(on_diagonal, 1.0).otherwise(F.col("correlation")).alias("correlation"),
+        F.expr("if(col_a = col_b, round(correlation), correlation) AS correlation"),
     )
 
 
+def cross_correlations(df: DataFrame, crosses: Sequence[Cross]) -> DataFrame:
+    """Each cross of null-free columns against its two parents and the flag.
+
+    That is all that pruning needs, and it grows with the number of crosses, not with its square.
+    """
+    plain = [FLAG, *parents_of(crosses)]
+    return correlation_matrix(df, plain, extra_rows=crosses).of_crosses(crosses)
+
+
 def correlation_matrix(
-    df: DataFrame, features: Sequence[Feature], weight: str | None = None
+    df: DataFrame,
+    features: Sequence[Feature],
+    extra_rows: Sequence[Feature] = (),
+    weight: str | None = None,
 ) -> Matrix:
-    """The full matrix of null-free features, optionally with rows that count ``weight`` times.
+    """The square matrix of null-free ``features``, with any ``extra_rows`` of features below it.
 
-    Each task multiplies its own block of rows, and Spark adds the products matrix row by matrix
-    row. Values are first shifted by one arbitrary row. That keeps the sums small enough to subtract
-    accurately, and makes the scatter of a constant column exactly zero.
+    A user's row may count ``weight`` times. Each task multiplies its own block of users, and Spark
+    adds up the products matrix row by matrix row. Values are first shifted by those of one user.
+    That keeps the sums small enough to subtract accurately, and makes them exactly zero for a
+    constant column.
     """
-    names = names_of(features)
-    weighted = df.withColumn("_weight", (F.col(weight) if weight else F.lit(1)).cast("double"))
-    values = checkpoint(spread(weighted)).select(feature_list(features).alias(FEATURES), "_weight")
-    origin = values.first()
+    names, stacked = names_of(features), [*features, *extra_rows]
+    name = name_at(names_of(stacked), "position").alias("name")
+    parents = double_array(parents_of(stacked)).alias("parents")
+    weights = (F.col(weight) if weight else F.lit(1)).cast("double").alias("weight")
+    users = checkpoint(spread(df.select(parents, weights)))
+    origin = users.first()
     if origin is None:
         undefined = F.array_repeat(F.lit(None).cast("double"), len(names)).alias("cells")
-        positions = df.sparkSession.range(len(names))
-        return Matrix(names, positions.select(name_at(names, "id").alias("name"), undefined))
+        positions = df.sparkSession.range(len(stacked)).toDF("position")
+        return Matrix(names, positions.select(name, undefined))
 
-    products = checkpoint(_product_sums(values, np.array(origin[FEATURES])))
-    own_square = F.get("products", "position")
-    moments = products.select(
-        "position", "total", (own_square - F.col("total") ** 2 / F.col("rows")).alias("scatter")
-    )
-    per_feature = sorted(moments.collect())
-    columns = constant_records(per_feature, "position int, total double, scatter double")
+    sums = checkpoint(_product_sums(users, stacked, len(names), np.array([origin.parents])))
+    moments = sums.where(F.col("position") < len(names)).select("position", "total", "scatter")
+    columns = constant_records(sorted(moments.collect()), moments.schema.simpleString())
+
+    def ratio(product: Column, column: Column) -> Column:
+        shared = product - F.col("total") * column["total"] / F.col("users")
+        on_diagonal = (F.col("position") == column["position"]) & (F.col("scatter") > 0)
+        quotient = F.try_divide(shared, F.sqrt("scatter") * F.sqrt(column["scatter"]))
+        return F.when(on_diagonal, 1.0).otherwise(quotient)
 
-    def cell(product: Column, other: Column) -> Column:
-        own = F.get(columns, "position")
-        shared = product - own["total"] * other["total"] / F.col("rows")
-        ratio = F.try_divide(shared, F.sqrt(own["scatter"]) * F.sqrt(other["scatter"]))
-        on_diagonal = (other["position"] == F.col("position")) & (own["scatter"] > 0)
-        return F.when(on_diagonal, 1.0).otherwise(ratio)
+    cells = F.transform(F.zip_with("products", columns, ratio), as_correlation)
+    return Matrix(names, sums.select(name, cells.alias("cells")))
 
-    cells = F.transform(F.zip_with("products", columns, cell), lambda ratio: as_correlation(ratio))
-    name = name_at(names, "position").alias("name")
-    return Matrix(names, products.select(name, cells.alias("cells")))
 
+def _product_sums(
+    users: DataFrame, features: Sequence[Feature], width: int, origin: np.ndarray
+) -> DataFrame:
+    """Per feature: its ``total``, its ``scatter`` and its ``products`` with the first ``width``."""
 
-def _product_sums(values: DataFrame, origin: np.ndarray) -> DataFrame:
-    """Per feature: the weighted number of ``rows``, its ``total`` and its ``products`` with all."""
-    width = len(origin)
+    def values_of(parents: np.ndarray) -> np.ndarray:
+        return np.array(list(feature_values(features, parents)))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, totals, products = 0.0, np.zeros(width), np.zeros((width, width))
+        sums, shift = np.zeros((len(features), 3 + width)), values_of(origin)
         for batch in batches:
-            block = to_matrix(batch[FEATURES]) - origin
-            weights = batch["_weight"].to_numpy()
-            rows += weights.sum()
-            totals += weights @ block
-            products += (block.T * weights) @ block
-        sums = np.column_stack([np.full(width, rows), totals, (products + products.T) / 2])
-        if sums.any():
-            yield pa.record_batch(
-                {"position": np.arange(width, dtype=np.int32), "sums": from_matrix(sums)}
-            )
+            block = values_of(to_matrix(batch["parents"])) - shift
+            weights = batch["weight"].to_numpy()
+            sums[:, 0] += weights.sum()
+            sums[:, 1] += block @ weights
+            sums[:, 2] += block**2 @ weights
+            sums[:, 3:] += block @ (block[:width] * weights).T
+        sums[:width, 3:] = (sums[:width, 3:] + sums[:width, 3:].T) / 2
+        positions = np.arange(len(features), dtype=np.int32)
+        yield pa.record_batch({"position": positions, "sums": from_matrix(sums)})
 
     return (
-        values.mapInArrow(multiply, "position int, sums array<double>")
+        users.mapInArrow(multiply, "position int, sums array<double>")
         .groupBy("position")
         .agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
-        .select(
+        .selectExpr(
             "position",
-            F.col("sums")[0].alias("rows"),
-            F.col("sums")[1].alias("total"),
-            F.slice("sums", 3, width).alias("products"),
+            "sums[0] AS users",
+            "sums[1] AS total",
+            "sums[2] - sums[1] * sums[1] / sums[0] AS scatter",
+            f"slice(sums, 4, {width}) AS products",
         )
     )

@@ -92,12 +92,13 @@ def feature_list(features: Sequence[Feature]) -> Column:
     return F.transform(F.array(parents), from_parents)[0]
 
 
-def feature_values(feature: Feature, parents: Mapping[str, np.ndarray]) -> np.ndarray:
-    """The values of one feature within a task, from those of its parents."""
-    if isinstance(feature, str):
-        return parents[feature]
-    combine = {"plus": np.add, "sub": np.subtract, "mul": np.multiply}[feature.operation]
-    return combine(parents[feature.left], parents[feature.right])
+def feature_values(features: Sequence[Feature], parents: np.ndarray) -> Iterator[np.ndarray]:
+    """Within a task, the values of each feature, from rows of the :func:`parents_of` columns."""
+    columns = dict(zip(parents_of(features), np.ascontiguousarray(parents.T)))
+    combine = {"plus": np.add, "sub": np.subtract, "mul": np.multiply}
+    for feature in features:
+        left, right = (columns[name] for name in _operands(feature))
+        yield left if isinstance(feature, str) else combine[feature.operation](left, right)
 
 
 def feature_rows(df: DataFrame, features: Sequence[Feature], keep: Sequence[str] = ()) -> DataFrame:

@@ -3,7 +3,7 @@
 Raw events are never shuffled. Each scan task first reduces them to two summaries:
 
 * *label counts*: per user and event label, the events in all and on each channel;
-* *active minutes*: per user and clock minute, the events and a bit mask of the seconds they fell on.
+* *active minutes*: per user and clock minute, the events and a bit mask of their seconds.
 
 Every feature follows exactly from these, the gaps between events included. However many events an
 account has, it has at most 1,440 active minutes a day, and that is all that is ever sorted for one
@@ -21,17 +21,49 @@ from inclina.functions.event_labels import SEPARATOR
 from inclina.functions.statistics import summarize
 from inclina.operators.events import channel_tallies, time_bucket_counts, timed
 from inclina.operators.population import combine_blocks
-from inclina.schema import CHANNELS, GAP_FEATURES, LABEL, LEVELS, LOG_FEATURES, TIME, USER
+from inclina.schema import (
+    CHANNELS,
+    GAP_FEATURES,
+    LABEL,
+    LEVELS,
+    LOG_FEATURES,
+    TEXT_FEATURES,
+    TIME,
+    USER,
+    summary_names,
+)
 
 CALENDAR_GRAINS = ("day", "hour", "minute")
 
 _EVENT_TOTALS = ("events", *CHANNELS)
-_GAP_MOMENTS = {"gap_sum": F.sum, "gap_squares": F.sum, "gap_min": F.min, "gap_max": F.max}
-
-
-def user_log_features(log: DataFrame) -> DataFrame:
-    """All 37 features, one row per user with events."""
-    return features_from_summaries(label_counts(log), active_minutes(log))
+_GAP_MOMENTS = {
+    "events": "sum",
+    "gap_sum": "sum",
+    "gap_squares": "sum",
+    "gap_min": "min",
+    "gap_max": "max",
+}
+# Gaps are whole seconds, so their sums are exact and a deviation needs no running mean.
+_GAP_FEATURES = (
+    "try_divide(gap_sum, events - 1) AS next_time_mean",
+    """sqrt(try_divide(greatest((events - 1) * gap_squares - gap_sum * gap_sum, 0),
+                       (events - 1D) * (events - 2))) AS next_time_std""",
+    "gap_min AS next_time_min",
+    "gap_max AS next_time_max",
+)
+
+
+def user_log_features(log: DataFrame, max_labels_per_task: int = 1_000_000) -> DataFrame:
+    """All 37 features, one row per user with events.
+
+    No user has more label counts than the log has labels. If a quick scan shows those to be few,
+    one shuffle by user serves all later aggregations. Otherwise each shuffles by its own keys,
+    which moves more data but divides even a single user's labels among tasks.
+    """
+    labels = label_counts(log)
+    if log.select(LABEL).distinct().count() <= max_labels_per_task:
+        labels = labels.repartition(USER)
+    return features_from_summaries(labels, active_minutes(log))
 
 
 def features_from_summaries(labels: DataFrame, minutes: DataFrame) -> DataFrame:
@@ -80,32 +112,35 @@ def label_features(labels: DataFrame) -> DataFrame:
     """:func:`activity_counts`, and per level the statistics of events per code and the top code.
 
     Level 0 stands for the whole label. It has a single empty code, so that the user's totals ride
-    through the same two aggregations as the real levels.
+    through the same aggregations as the real levels.
     """
     path = F.concat_ws(SEPARATOR, F.lit(""), LABEL)
     codes = F.slice(F.split(path, SEPARATOR), 1, 1 + len(LEVELS))
-    per_code = (
+    per_level = (
         labels.select("*", F.posexplode(codes).alias("level", "code"))
         .groupBy(USER, "level", "code")
         .agg(*_sums(*_EVENT_TOTALS), *_label_variety())
+        .groupBy(USER, "level")
+        .agg(
+            *_sums("evt_lbl_set_len", "max_accur", *CHANNELS),
+            *summarize("events", "events"),
+            F.expr("min(struct(-events, code)).code AS commonest"),
+        )
     )
-
-    def at(level: int, value: Column) -> Column:
-        return F.when(F.col("level") == level, value)
-
-    commonest_first = F.struct(-F.col("events"), "code")
-    return per_code.groupBy(USER).agg(
-        F.max(at(0, F.col("events"))).alias("evt_lbl_len"),
-        *(F.max(at(0, F.col(n))).alias(n) for n in ("evt_lbl_set_len", "max_accur", *CHANNELS)),
-        *(stat for k in LEVELS for stat in summarize(at(k, F.col("events")), f"evt_lbl_{k}")),
-        *(F.min(at(k, commonest_first))["code"].alias(f"evt_lbl_{k}_max_accur") for k in LEVELS),
+    sources = {name: (0, name) for name in ("evt_lbl_set_len", "max_accur", *CHANNELS)}
+    sources["evt_lbl_len"] = (0, "events_max")
+    for level, top_code in zip(LEVELS, TEXT_FEATURES):
+        statistics = zip(summary_names(f"{LABEL}_{level}"), summary_names("events"))
+        sources |= {top_code: (level, "commonest"), **{a: (level, b) for a, b in statistics}}
+    return per_level.groupBy(USER).agg(
+        *(F.expr(f"max(if(level = {k}, {x}, NULL)) AS {name}") for name, (k, x) in sources.items())
     )
 
 
 def gap_stats(minutes: DataFrame) -> DataFrame:
     """Per user, the number and statistics of the gaps between consecutive events, in seconds."""
-    moments = _with_gap_moments(minutes).groupBy(USER).agg(*_gap_totals(F.lit(True)))
-    return moments.select(USER, (F.col("events") - 1).alias("gaps"), *_gap_features())
+    moments = _with_gap_moments(minutes).groupBy(USER).agg(*_gap_totals())
+    return moments.selectExpr(USER, "events - 1 AS gaps", *_GAP_FEATURES)
 
 
 def time_features(minutes: DataFrame) -> DataFrame:
@@ -114,22 +149,23 @@ def time_features(minutes: DataFrame) -> DataFrame:
     A day is a day of the month, so months are pooled. An hour lies within such a day. A minute is
     a minute of the hour, pooled over all days and hours. Empty buckets do not count.
     """
-    minute = F.col("epoch_minute")
-    day = F.dayofmonth(F.date_from_unix_date(F.floor(minute / 1440).cast("int")))
-    buckets = F.array(day, day * 24 + F.pmod(F.floor(minute / 60), 24), F.pmod(minute, 60))
-    per_bucket = (
-        _with_gap_moments(minutes)
-        .select("*", F.posexplode(buckets).alias("grain", "bucket"))
-        .groupBy(USER, "grain", "bucket")
-        .agg(*_gap_totals(F.lit(True)))
-    )
+    day = "dayofmonth(date_from_unix_date(int(floor(epoch_minute / 1440))))"
+    hour, minute = f"{day} * 24 + pmod(floor(epoch_minute / 60), 24)", "pmod(epoch_minute, 60)"
     calendar = (
         statistic
         for number, grain in enumerate(CALENDAR_GRAINS)
-        for statistic in summarize(F.when(F.col("grain") == number, F.col("events")), grain)
+        for statistic in summarize(f"if(grain = {number}, events, NULL)", grain)
+    )
+    return (
+        _with_gap_moments(minutes)
+        .selectExpr("*", f"posexplode(array({day}, {hour}, {minute})) AS (grain, bucket)")
+        .groupBy(USER, "grain", "bucket")
+        .agg(*_gap_totals())
+        .groupBy(USER)
+        .agg(*_gap_totals(where="grain = 0"), *calendar)
+        .selectExpr("*", *_GAP_FEATURES)
+        .drop(*_GAP_MOMENTS)
     )
-    per_user = per_bucket.groupBy(USER).agg(*_gap_totals(F.col("grain") == 0), *calendar)
-    return per_user.select("*", *_gap_features()).drop("events", *_GAP_MOMENTS)
 
 
 def bucket_features(log: DataFrame) -> DataFrame:
@@ -151,57 +187,42 @@ def bucket_features(log: DataFrame) -> DataFrame:
 
 
 def _sums(*names: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in names]
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
 
 
 def _label_variety() -> list[Column]:
-    labelled_events = F.when(F.col(LABEL).isNotNull(), F.col("events")).otherwise(0)
-    return [F.count(LABEL).alias("evt_lbl_set_len"), F.max(labelled_events).alias("max_accur")]
+    return [
+        F.expr(f"count({LABEL}) AS evt_lbl_set_len"),
+        F.expr(f"max(if({LABEL} IS NULL, 0, events)) AS max_accur"),
+    ]
 
 
 def _with_gap_moments(minutes: DataFrame) -> DataFrame:
     """Add the sum, squares and extremes of the gaps that begin in each active minute.
 
-    Written in binary, the mask runs from the minute's last active second down to second 0. So the
-    runs of zeros between its ones are the idle seconds between events.
+    Written in binary, the mask runs from the minute's last active second down to second 0, so the
+    runs of zeros between its ones are the idle seconds between events. Events that share a second
+    add gaps of 0, of which one stands for all. The last gap reaches into the next active minute.
     """
-    start, mask = F.col("epoch_minute") * 60, F.col("seconds")
-    first = start + F.bit_count(mask.bitwiseXOR(mask - 1)) - 1
-    last = start + F.length(F.bin(mask)) - 1
+    first = "epoch_minute * 60 + bit_count(seconds ^ (seconds - 1)) - 1"
+    last = "epoch_minute * 60 + length(bin(seconds)) - 1"
+    idle_runs = "slice(split(bin(seconds), '1'), 2, bit_count(seconds) - 1)"
+    gaps = f"""concat(
+        transform({idle_runs}, idle -> length(idle) + 1D),
+        array_compact(array(if(events > bit_count(seconds), 0D, NULL), next_first - ({last}))))"""
     in_order = Window.partitionBy(USER).orderBy("epoch_minute")
-    idle_runs = F.slice(F.split(F.bin(mask), "1"), 2, F.bit_count(mask) - 1)
-    same_second = F.when(F.col("events") > F.bit_count(mask), 0.0)
-    gaps = F.concat(
-        F.transform(idle_runs, lambda idle: F.length(idle) + 1.0),
-        F.array_compact(F.array(same_second, F.col("next_first") - last)),
-    )
     return (
-        minutes.withColumn("next_first", F.lead(first).over(in_order))
-        .withColumn("gaps", gaps)
-        .select(
-            USER,
-            "epoch_minute",
-            "events",
-            F.aggregate("gaps", F.lit(0.0), lambda total, gap: total + gap).alias("gap_sum"),
-            F.aggregate("gaps", F.lit(0.0), lambda total, g: total + g * g).alias("gap_squares"),
-            F.array_min("gaps").alias("gap_min"),
-            F.array_max("gaps").alias("gap_max"),
+        minutes.withColumn("next_first", F.lead(F.expr(first)).over(in_order))
+        .selectExpr(USER, "epoch_minute", "events", f"{gaps} AS gaps")
+        .selectExpr(
+            "* EXCEPT (gaps)",
+            "aggregate(gaps, 0D, (total, gap) -> total + gap) AS gap_sum",
+            "aggregate(gaps, 0D, (total, gap) -> total + gap * gap) AS gap_squares",
+            "array_min(gaps) AS gap_min",
+            "array_max(gaps) AS gap_max",
         )
     )
 
 
-def _gap_totals(counted: Column) -> list[Column]:
-    totals = {"events": F.sum, **_GAP_MOMENTS}
-    return [total(F.when(counted, F.col(name))).alias(name) for name, total in totals.items()]
-
-
-def _gap_features() -> list[Column]:
-    """Gaps are whole seconds, so their sums are exact and need no running mean."""
-    gaps, total = F.col("events") - 1.0, F.col("gap_sum")
-    scatter = F.greatest(gaps * F.col("gap_squares") - total * total, F.lit(0.0))
-    return [
-        F.try_divide(total, gaps).alias("next_time_mean"),
-        F.sqrt(F.try_divide(scatter, gaps * (gaps - 1))).alias("next_time_std"),
-        F.col("gap_min").alias("next_time_min"),
-        F.col("gap_max").alias("next_time_max"),
-    ]
+def _gap_totals(where: str = "true") -> list[Column]:
+    return [F.expr(f"{total}(if({where}, {x}, NULL)) AS {x}") for x, total in _GAP_MOMENTS.items()]

@@ -55,7 +55,8 @@ def nearest_neighbours(
     if exact:
         matches = _exact_matches(cells, profiles)
     else:
-        matches = cells.search(profiles, cells.nearest(_enough_cells(cells, profiles, recall)))
+        enough = cells.nearest(_enough_cells(cells, profiles, recall))
+        matches = cells.search(_route(profiles, enough))
 
     ranked = F.sort_array(F.collect_list(F.struct("distance", NEIGHBOUR))).alias("matches")
     lists = matches.groupBy("profile").agg(ranked).join(profiles, "profile")

@@ -78,27 +78,30 @@ def number_shuffled(
 def _accumulate(
     ranged: DataFrame, groups: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
 ) -> DataFrame:
-    part = F.struct(RANGE, *groups).alias("_part")
+    """Each range of a group opens with an extra row that carries the balance brought forward."""
     whole_group = Window.partitionBy(*groups)
     earlier = whole_group.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
+    openings = (
         ranged.groupBy(*groups, RANGE)
         .agg(*(F.sum(name).alias(name) for name in amounts))
         .select(
-            part,
-            *(F.zeroifnull(F.sum(name).over(earlier)).alias(f"{name}_before") for name in amounts),
+            *groups,
+            RANGE,
+            F.lit(True).alias("_opening"),
+            *(F.sum(name).over(earlier).alias(name) for name in amounts),
             *(F.sum(name).over(whole_group).alias(f"{name}_total") for name in amounts),
         )
     )
-    within = (
+    so_far = (
         Window.partitionBy(RANGE, *groups)
-        .orderBy(*order)
+        .orderBy(F.asc_nulls_last("_opening"), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    running = {f"{name}_so_far": F.sum(name).over(so_far) for name in amounts}
+    totals = {f"{name}_total": F.first(f"{name}_total").over(so_far) for name in amounts}
     return (
-        one_task_per_range(ranged)
-        .select("*", part, *(F.sum(name).over(within).alias(f"{name}_so_far") for name in amounts))
-        .join(offsets, "_part")
-        .withColumns({f"{n}_so_far": F.col(f"{n}_so_far") + F.col(f"{n}_before") for n in amounts})
-        .drop(RANGE, "_part", *(f"{name}_before" for name in amounts))
+        one_task_per_range(ranged.unionByName(openings, allowMissingColumns=True))
+        .withColumns(running | totals)
+        .where(F.isnull("_opening"))
+        .drop(RANGE, "_opening")
     )

@@ -31,7 +31,9 @@ class Minority(NamedTuple):
 def find_minority(users: DataFrame) -> Minority:
     """The smaller of classes 0 and 1; class 1 on a tie."""
     negatives, positives = users.agg(*(F.count_if(F.col(FLAG) == flag) for flag in (0, 1))).first()
-    return Minority(int(positives <= negatives), min(positives, negatives), abs(positives - negatives))
+    if positives <= negatives:
+        return Minority(1, positives, negatives - positives)
+    return Minority(0, negatives, positives - negatives)
 
 
 def class_points(users: DataFrame, flag: int, columns: Sequence[str]) -> DataFrame:
@@ -87,5 +89,5 @@ def smote(
 ) -> DataFrame:
     """All users, unlabelled ones included, plus :func:`synthetic_rows` without an id."""
     added = name_entries(synthetic_rows(users, columns, None, k, seed, exact), FEATURES, columns)
-    both = stack(users.withColumn("synthetic", F.lit(False)), added.withColumn("synthetic", F.lit(True)))
+    both = stack(users, added).withColumn("synthetic", F.col(BASE).isNotNull())
     return both.select(USER, FLAG, "synthetic", BASE, NEIGHBOUR, "mix", *columns)

@@ -71,7 +71,8 @@ def audit_inputs(tables: Mapping[str, DataFrame]) -> DataFrame:
     Each is scanned once and reduced to a row per user before the tables meet.
     """
     per_user = stack_named("table_name", **{n: _flaws_by_user(t) for n, t in tables.items()})
-    met = per_user.withColumn("found_in", F.collect_set("table_name").over(Window.partitionBy(USER)))
+    found_in = F.collect_set("table_name").over(Window.partitionBy(USER))
+    met = per_user.withColumn("found_in", found_in)
     side = F.substring_index("table_name", "_", 1)
 
     def lacks(content: str) -> Column:

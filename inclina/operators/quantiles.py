@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import add, or_
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inclina.functions.literals import name_at
@@ -18,62 +18,71 @@ from inclina.session import checkpoint
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 _GROUP = [FLAG, "position"]
+_BUCKETS_PER_DOUBLING = 16
 
 
 def approx_describe_by_class(
     df: DataFrame, features: Sequence[Feature], rank_error: float = 0.0005
 ) -> DataFrame:
     """Per class and feature: count, extremes, and quartiles within ``rank_error``, in one pass."""
-    sketched = _sketch(_values(df, features), list(QUARTILES.values()), rank_error)
-    return sketched.select(
-        FLAG,
-        name_at(names_of(features), "position").alias("feature"),
-        "users",
-        "min_value",
-        *(F.col("estimates")[i].alias(name) for i, name in enumerate(QUARTILES)),
-        "max_value",
+    estimates = F.percentile_approx("value", list(QUARTILES.values()), round(1 / rank_error))
+    described = _values(df, features).groupBy(*_GROUP).agg(
+        F.count("*").alias("users"),
+        F.min("value").alias("min_value"),
+        *(estimates[i].alias(name) for i, name in enumerate(QUARTILES)),
+        F.max("value").alias("max_value"),
     )
+    return _named(described, features)
 
 
-def describe_by_class(
-    df: DataFrame, features: Sequence[Feature], rank_error: float = 0.0005
-) -> DataFrame:
-    """Per class and feature: count, mean, sample deviation, extremes and exact quartiles.
+def describe_by_class(df: DataFrame, features: Sequence[Feature]) -> DataFrame:
+    """Per class and feature: count, mean, sample deviation, extremes and exact quartiles."""
+    values = _values(df, features)
+    moments = values.groupBy(*_GROUP).agg(
+        F.count("*").alias("users"),
+        F.avg("value").alias("mean_value"),
+        F.stddev_samp("value").alias("std_value"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    )
+    described = moments.join(_exact_quartiles(values), _GROUP)
+    return _named(described.select(*moments.columns[:-1], *QUARTILES, "max_value"), features)
+
 
-    The built-in ``percentile`` would hold a whole class in one task's memory. Instead a sketch
-    brackets each quartile, and a second pass keeps the values inside the brackets and only counts
-    the rest. ``rank_error`` sets how wide the brackets are; it does not affect the result. The
-    sketches have one row per class and feature, which bounds their broadcast.
+def _exact_quartiles(values: DataFrame) -> DataFrame:
+    """Select the quartiles without holding a group in one task, as ``percentile`` would.
+
+    A histogram over logarithmic buckets, of which doubles span a bounded number, shows which
+    buckets hold the wanted ranks: at most six per group. Only their values are then sorted.
     """
-    values = _values(df, features)
-    margins = (-3 * rank_error, 3 * rank_error)
-    fences = [min(max(p + margin, 0.0), 1.0) for p in QUARTILES.values() for margin in margins]
-    sketched = checkpoint(_sketch(values, fences, rank_error))
-
-    value = F.col("value")
-    brackets = [(F.col("estimates")[i], F.col("estimates")[i + 1]) for i in (0, 2, 4)]
-    bracketed = reduce(or_, (value.between(low, high) for low, high in brackets))
-    brackets_passed = reduce(add, ((value > high).cast("int") for _, high in brackets))
-    runs = (
-        values.join(F.broadcast(sketched.select(*_GROUP, "estimates")), _GROUP)
-        .groupBy(*_GROUP, brackets_passed, F.when(bracketed, value))
-        .agg(F.count("*").alias("n"), F.min(value).alias("low"), F.max(value).alias("high"))
-        .select(*_GROUP, "n", "low", "high")
+    size = F.rint((F.log2(F.abs("value")) + 1075) * _BUCKETS_PER_DOUBLING)
+    bucketed = values.withColumn("bucket", F.zeroifnull(F.signum("value") * size))
+    group = Window.partitionBy(*_GROUP)
+    places = [quantile * (F.col("users") - 1) for quantile in QUARTILES.values()]
+
+    def holds(rank: Column) -> Column:
+        return (F.col("before") <= rank) & (rank < F.col("before") + F.col("count"))
+
+    def interpolate(place: Column) -> Column:
+        ranks = F.floor(place), F.ceil(place)
+        below, above = (F.max(F.when(holds(rank), F.col("value"))) for rank in ranks)
+        return below + F.max(place - ranks[0]) * (above - below)
+
+    wanted = checkpoint(
+        bucketed.groupBy(*_GROUP, "bucket")
+        .count()
+        .withColumn("users", F.sum("count").over(group))
+        .withColumn("before", F.sum("count").over(group.orderBy("bucket")) - F.col("count"))
+        .where(reduce(or_, (holds(rank(p)) for p in places for rank in (F.floor, F.ceil))))
+        .drop("count")
     )
-    quartiles = (
-        running_totals(runs, _GROUP, ["low"], ["n"])
+    inside = bucketed.join(F.broadcast(wanted), [*_GROUP, "bucket"])
+    tallies = inside.groupBy(*wanted.columns, "value").count()
+    return (
+        running_totals(tallies, [*_GROUP, "bucket"], ["value"], ["count"])
+        .withColumn("before", F.col("before") + F.col("count_so_far") - F.col("count"))
         .groupBy(*_GROUP)
-        .agg(*(_interpolate(p).alias(name) for name, p in QUARTILES.items()))
-    )
-    return sketched.join(quartiles, _GROUP).select(
-        FLAG,
-        name_at(names_of(features), "position").alias("feature"),
-        "users",
-        "mean_value",
-        "std_value",
-        "min_value",
-        *QUARTILES,
-        "max_value",
+        .agg(*(interpolate(place).alias(name) for name, place in zip(QUARTILES, places)))
     )
 
 
@@ -82,29 +91,6 @@ def _values(df: DataFrame, features: Sequence[Feature]) -> DataFrame:
     return rows.select(*_GROUP, (F.col("value") + 0.0).alias("value"))
 
 
-def _sketch(values: DataFrame, quantiles: list[float], rank_error: float) -> DataFrame:
-    return values.groupBy(*_GROUP).agg(
-        F.count("*").alias("users"),
-        F.avg("value").alias("mean_value"),
-        F.stddev_samp("value").alias("std_value"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.percentile_approx("value", quantiles, round(1 / rank_error)).alias("estimates"),
-    )
-
-
-def _interpolate(quantile: float) -> Column:
-    """The quantile of a group, from its runs of sorted values and their running counts."""
-
-    def value_at(rank: Column) -> Column:
-        first, last = F.col("n_so_far") - F.col("n"), F.col("n_so_far") - 1
-        within_run = (
-            F.when((rank == first) | (F.col("low") == F.col("high")), F.col("low"))
-            .when(rank == last, F.col("high"))
-            .otherwise(F.raise_error("A quartile lies outside the bracket of its sketch"))
-        )
-        return F.max(F.when(rank.between(first, last), within_run))
-
-    place = quantile * (F.col("n_total") - 1)
-    below, above = value_at(F.floor(place)), value_at(F.ceil(place))
-    return below + F.max(place - F.floor(place)) * (above - below)
+def _named(described: DataFrame, features: Sequence[Feature]) -> DataFrame:
+    named = described.withColumn("position", name_at(names_of(features), "position"))
+    return named.withColumnRenamed("position", "feature")

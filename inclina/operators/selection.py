@@ -11,9 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inclina.functions.literals import constant_table
-from inclina.operators.correlation import Matrix, cross_correlations, label_correlation
-from inclina.operators.crosses import Cross, Feature, parse_cross
+from inclina.operators.correlation import cross_correlations, label_correlation
+from inclina.operators.crosses import Cross, Feature
 from inclina.schema import FLAG
 
 # A cross is redundant above the first correlation with a parent, and weak up to the second with
@@ -50,24 +49,6 @@ def surviving_crosses(labelled: DataFrame, crosses: Sequence[Cross], **rule) ->
     return [cross for cross in crosses if cross.name in kept]
 
 
-def cross_correlations_in(matrix: Matrix) -> DataFrame:
-    """Look up what pruning needs in a full matrix. A cross's parents come from its name."""
-    place = {name.lower(): position for position, name in enumerate(matrix.names)}
-    lookups = []
-    for cross in filter(None, map(parse_cross, matrix.names)):
-        needed = (cross.left.lower(), cross.right.lower(), FLAG)
-        absent = [name for name in needed if name not in place]
-        if absent:
-            raise ValueError(f"The matrix has {cross.name} but lacks {', '.join(absent)}")
-        lookups.append((cross.name, *(place[name] for name in needed)))
-    schema = "name string, left int, right int, flag int"
-    layout = constant_table(matrix.rows.sparkSession, lookups, schema)
-    return matrix.rows.join(layout, "name").select(
-        F.col("name").alias("cross_name"),
-        *(F.get("cells", role).alias(f"corr_{role}") for role in ("left", "right", "flag")),
-    )
-
-
 def screen_by_label(
     df: DataFrame, features: Sequence[Feature], threshold: float = 0.1
 ) -> DataFrame:

@@ -56,6 +56,7 @@ def sorted_event_log(
     """Store the log so that its files, in name order, hold it sorted by user and time.
 
     ``row_no`` is read off the stored files: the rows of earlier files plus the place in its own.
+    There is one file per shuffle partition, which bounds the broadcast of their starts.
     """
     ordered = events.sort_events(read_input(spark, input_dir, "train_log"))
     (folder,) = Output(spark, output_dir).table("sorted_event_log").write(ordered).folders()
@@ -63,7 +64,7 @@ def sorted_event_log(
     rows_before = F.sum("count").over(Window.orderBy("file_name")) - F.col("count")
     starts = stored.groupBy("file_name").count().select("file_name", rows_before.alias("start"))
     row_no = (F.col("start") + F.col("row_index") + 1).alias("row_no")
-    return stored.join(starts, "file_name").select(row_no, *EVENT_COLUMNS)
+    return stored.join(F.broadcast(starts), "file_name").select(row_no, *EVENT_COLUMNS)
 
 
 def level_counts(spark: SparkSession, input_dir: str) -> DataFrame:

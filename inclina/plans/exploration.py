@@ -69,7 +69,7 @@ def categorical_columns(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def approx_column_cardinality(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimated numbers of values of profile columns and crosses, and exactly which have under ten."""
+    """Estimated cardinalities of profile columns and crosses, and exactly which are under ten."""
     users = checkpoint(datasets.labelled_profiles(spark, input_dir))
     return profiling.approx_cardinality(users, PROFILE_COLUMNS + PROFILE_CROSSES, max_distinct=9)
 

@@ -18,7 +18,8 @@ from inclina.schema import EVENT_COUNTS, LOG_FEATURES, NUMERIC_FEATURES, PROFILE
 
 def _audit(table: str, columns: int, incomplete: str) -> str:
     side = table.partition("_")[0]
-    others = ("test_agg", "test_log") if side == "train" else ("train_flg", "train_agg", "train_log")
+    tables = ("train_flg", "train_agg", "train_log", "test_agg", "test_log")
+    others = [name for name in tables if not name.startswith(side)]
     users = "count(DISTINCT usrid)"
     unlabelled = f"{users} FILTER (usrid NOT IN (SELECT usrid FROM train_flg))"
     return f"""

@@ -94,7 +94,8 @@ INFER_FILE_SCHEMAS = each(
 
 FEATURE_TABLE_FROM_FILES = compact_feature_table(
     f"""(SELECT usrid, flag FROM ({INGEST_LABELS}) WHERE status = 'ok')
-    LEFT JOIN (SELECT usrid, {PROFILE} FROM ({INGEST_PROFILES}) WHERE status = 'ok') USING (usrid)""",
+    LEFT JOIN (SELECT usrid, {PROFILE} FROM ({INGEST_PROFILES}) WHERE status = 'ok')
+        USING (usrid)""",
     "usrid, flag",
     f"FROM ({INGEST_EVENT_LOG}) WHERE status = 'ok'",
 )

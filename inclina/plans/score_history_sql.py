@@ -11,7 +11,8 @@ ROC_POINTS = f"""
            sum(flag) OVER from_top / nullif(sum(flag) OVER run, 0) AS tpr,
            sum(1 - flag) OVER from_top / nullif(sum(1 - flag) OVER run, 0) AS fpr
     FROM ({_LABELLED_SCORES})
-    WINDOW run AS (PARTITION BY run_name), from_top AS (PARTITION BY run_name ORDER BY score DESC)"""
+    WINDOW run AS (PARTITION BY run_name),
+           from_top AS (PARTITION BY run_name ORDER BY score DESC)"""
 
 RUN_AUC = f"""
     SELECT run_name, sum(flag)::BIGINT AS positives, sum(1 - flag)::BIGINT AS negatives,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from inclina.operators import selection
 from inclina.operators.columns import drop_features, fill_missing
 from inclina.operators.correlation import correlation_matrix, cross_correlations
-from inclina.operators.crosses import feature_list, with_crosses
+from inclina.operators.crosses import feature_list, parse_cross, with_crosses
 from inclina.operators.feature_tables import BASELINE_PRODUCTS, CHOSEN_FEATURES, PROFILE_CROSSES
 from inclina.operators.population import stack_sides
 from inclina.operators.selection import REDUNDANT_ABOVE, WEAK_UP_TO
@@ -41,7 +41,7 @@ def cross_pruning(
 def cross_pruning_from_matrix(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the full correlation matrix of profiles, crosses and flag, then prune from that file."""
+    """Write the full correlation matrix of profiles, crosses and flag, then prune from it."""
     output = Output(spark, output_dir)
     users = datasets.labelled_profiles(spark, input_dir)
     path = output.new_path("cross_correlations", ".csv")
@@ -58,8 +58,9 @@ def prune_matrix_file(
     weak_up_to: float = WEAK_UP_TO,
     absolute: bool = False,
 ) -> DataFrame:
-    """List the crosses to drop, from a stored correlation matrix alone."""
-    correlations = selection.cross_correlations_in(read_matrix(spark, matrix_file))
+    """List the crosses to drop, from a stored correlation matrix and the names in it alone."""
+    matrix = read_matrix(spark, matrix_file)
+    correlations = matrix.of_crosses([cross for cross in map(parse_cross, matrix.names) if cross])
     verdicts = selection.prune_crosses(correlations, redundant_above, weak_up_to, absolute)
     stored = _store_verdicts(Output(spark, output_dir), verdicts)
     return stored.where("dropped").select("cross_name", "redundant", "weak")

@@ -7,10 +7,9 @@ a ``status``, which is ``ok``, ``superseded``, or the name of the first check th
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inclina.schema import CHANNEL, FLAG, LABEL, PROFILE_COLUMNS, TIME, USER
@@ -33,43 +32,41 @@ class Rule(NamedTuple):
     pattern: str
     missing: tuple[str, ...] = ()
 
-    def parse(self, text: Column) -> Column:
-        """The typed value; null if it is missing or malformed."""
-        value = text.try_cast(self.data_type)
-        usable = _matches(text, self.pattern)
-        if self.data_type == "double":
-            usable &= F.abs(value) < float("inf")
-        return F.when(usable, value)
+    def value(self, text: str) -> str:
+        """SQL for the typed value of a field; null if it is missing or malformed."""
+        value = f"try_cast({text} AS {self.data_type})"
+        finite = f"abs({value}) < double('inf')" if self.data_type == "double" else "true"
+        return f"if({_matches(text, self.pattern)} AND {finite}, {value}, NULL)"
+
+    def is_missing(self, text: str) -> str:
+        """SQL for whether a field is left out in one of the permitted ways."""
+        tests = " OR ".join(f"{text} = '{token}'" for token in self.missing)
+        return f"({tests or 'false'})"
 
 
 class Layout(NamedTuple):
-    """The columns of one kind of file, by rule and in the order in which they are checked."""
+    """The columns of one kind of file, in the order they are checked. Headers use upper case."""
 
-    rules: dict[Rule, tuple[str, ...]]
+    rules: dict[str, Rule]
     one_line_per_user: bool
 
-    @property
-    def columns(self) -> list[str]:
-        """The column names. Headers spell them in upper case."""
-        return [name for names in self.rules.values() for name in names]
-
 
 _ID = Rule("usrid", "bigint", "[0-9]{1,18}")
+_NUMBER = Rule("number", "double", _DECIMAL, MISSING_NUMBERS)
 
 EVENT_FILES = Layout(
     {
-        _ID: (USER,),
-        Rule("label", "string", "(?s).+", missing=("",)): (LABEL,),
-        Rule("time", "timestamp_ntz", _TIMESTAMP, missing=("",)): (TIME,),
-        Rule("channel", "int", "-?[0-9]{1,9}", missing=("",)): (CHANNEL,),
+        USER: _ID,
+        LABEL: Rule("label", "string", "(?s).+", missing=("",)),
+        TIME: Rule("time", "timestamp_ntz", _TIMESTAMP, missing=("",)),
+        CHANNEL: Rule("channel", "int", "-?[0-9]{1,9}", missing=("",)),
     },
     one_line_per_user=False,
 )
 PROFILE_FILES = Layout(
-    {_ID: (USER,), Rule("number", "double", _DECIMAL, MISSING_NUMBERS): PROFILE_COLUMNS},
-    one_line_per_user=True,
+    {USER: _ID, **dict.fromkeys(PROFILE_COLUMNS, _NUMBER)}, one_line_per_user=True
 )
-LABEL_FILES = Layout({_ID: (USER,), Rule("flag", "int", "[01]"): (FLAG,)}, one_line_per_user=True)
+LABEL_FILES = Layout({USER: _ID, FLAG: Rule("flag", "int", "[01]")}, one_line_per_user=True)
 
 
 def check_lines(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -77,34 +74,26 @@ def check_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 
     The result is checkpointed, because the accepted and the rejected lines are both wanted.
     """
-    places = F.transform(
-        F.lit([name.upper() for name in layout.columns]),
-        lambda name: F.array_position("header", name).cast("int"),
+    rules = layout.rules
+    places = ", ".join(f"int(array_position(header, '{name.upper()}')) - 1" for name in rules)
+    headers = _headers(lines).selectExpr(
+        "file_name", "size(header) AS width", f"array({places}) AS places"
     )
-    headers = _headers(lines).select(
-        "file_name", F.size("header").alias("width"), places.alias("places")
-    )
-    texts = F.transform("places", lambda place: F.get("fields", place - 1))
-    located = _records(lines).join(headers, "file_name", "left").withColumn("texts", texts)
-
-    status = F.when(F.isnull("places") | F.array_contains("places", 0), "header")
-    status = status.when(F.size("fields") != F.col("width"), "fields")
-    parsed, values = {}, []
-    for rule, names in layout.rules.items():
-        own = F.slice("texts", len(values) + 1, len(names))
-        typed = f"{rule.status}_values"
-        parsed[typed] = F.transform(own, rule.parse)
-        status = status.when(F.array_contains(F.zip_with(own, typed, _breaks(rule)), True), rule.status)
-        values += [F.col(typed)[i] for i in range(len(names))]
-
-    valid = F.col("status").isin(*VALID)
-    judged = located.withColumns(parsed).withColumn("status", status.otherwise("ok"))
+    failures = [
+        ("places IS NULL OR array_contains(places, -1)", "header"),
+        ("size(fields) != width", "fields"),
+    ]
+    for name, rule in rules.items():
+        failures.append((f"{name} IS NULL AND NOT {rule.is_missing(f'{name}_text')}", rule.status))
+    cases = " ".join(f"WHEN {test} THEN '{status}'" for test, status in failures)
     checked = checkpoint(
-        judged.select(
-            *LINE_KEY,
-            "raw_line",
-            "status",
-            *(F.when(valid, value).alias(name) for name, value in zip(layout.columns, values)),
+        _records(lines)
+        .join(headers, "file_name", "left")
+        .selectExpr("*", *(f"get(fields, places[{i}]) {name}_text" for i, name in enumerate(rules)))
+        .selectExpr("*", *(f"{rule.value(f'{name}_text')} {name}" for name, rule in rules.items()))
+        .selectExpr("*", f"CASE {cases} ELSE 'ok' END status")
+        .selectExpr(
+            *LINE_KEY, "raw_line", "status", *(f"if(status = 'ok', {n}, NULL) {n}" for n in rules)
         )
     )
     return checkpoint(_mark_superseded(checked)) if layout.one_line_per_user else checked
@@ -124,10 +113,12 @@ def rejected(checked: DataFrame) -> DataFrame:
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """Name, narrowest type and counts of present and missing values, per file and header field."""
     headers = _headers(lines)
-    text = F.col("text")
-    present = ~text.isin(*MISSING_NUMBERS)
-    types = ("bigint", "double", "string")
-    narrowest = F.when(_matches(text, _INTEGER), 0).when(_matches(text, _DECIMAL), 1).otherwise(2)
+    present = ~F.expr(_NUMBER.is_missing("text"))
+    # Each type holds all values of those before it, which is also their alphabetical order.
+    narrowest = F.expr(
+        f"""CASE WHEN {_matches("text", _INTEGER)} THEN 'bigint'
+                 WHEN {_matches("text", _DECIMAL)} THEN 'double' ELSE 'string' END"""
+    )
     observed = (
         _records(lines)
         .withColumn("width", F.size("fields"))
@@ -135,7 +126,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
         .select("file_name", F.posexplode("fields").alias("position", "text"))
         .groupBy("file_name", "position")
         .agg(
-            F.max(F.when(present, narrowest)).alias("type_no"),
+            F.max(F.when(present, narrowest)).alias("inferred_type"),
             F.count_if(present).alias("present_values"),
             F.count_if(~present).alias("missing_values"),
         )
@@ -147,18 +138,14 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
             "file_name",
             (F.col("position") + 1).alias("field_no"),
             "field_name",
-            F.coalesce(F.get(F.lit(list(types)), "type_no"), F.lit("string")).alias("inferred_type"),
+            F.coalesce("inferred_type", F.lit("string")).alias("inferred_type"),
             *(F.zeroifnull(name).alias(name) for name in ("present_values", "missing_values")),
         )
     )
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A(?:{pattern})\z")
-
-
-def _breaks(rule: Rule) -> Callable[[Column, Column], Column]:
-    return lambda text, value: value.isNull() & ~text.isin(list(rule.missing))
+def _matches(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'\A(?:{pattern})\z'"
 
 
 def _headers(lines: DataFrame) -> DataFrame:
@@ -168,7 +155,8 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 def _records(lines: DataFrame) -> DataFrame:
     records = lines.where((F.col("line_no") > 1) & ~F.col("raw_line").isin("", "\r"))
-    return records.withColumn("fields", F.split(F.regexp_replace("raw_line", r"\r\z", ""), "\t"))
+    text = F.expr(r"if(endswith(raw_line, '\r'), left(raw_line, length(raw_line) - 1), raw_line)")
+    return records.withColumn("fields", F.split(text, "\t"))
 
 
 def _mark_superseded(checked: DataFrame) -> DataFrame:

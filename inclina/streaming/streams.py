@@ -44,7 +44,7 @@ def event_stream(spark: SparkSession, path: str) -> DataFrame:
 
 
 def line_stream(spark: SparkSession, path: str, text: bool = False) -> DataFrame:
-    """The files that arrive whole under ``path``: Parquet tables of lines, or the ``text`` itself."""
+    """The files that arrive whole under ``path``, as Parquet tables of lines or as ``text``."""
     if text:
         return text_splits(spark.readStream, path)
     return spark.readStream.schema(LINE_SCHEMA).parquet(path, recursiveFileLookup=True)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from inclina.models.boosting import fit_boosted_trees, fit_resumably, fit_together
 from inclina.models.recipes import Recipe
 from inclina.models.split_search import GRADIENT_UNITS, Fit, drawn_inputs, drawn_rows
+from inclina.models.training_table import TrainingTable
 from inclina.models.trees import BoostedTrees
 from inclina.models.validation import cross_validate
 from inclina.operators.crosses import pairwise_crosses
@@ -53,7 +54,7 @@ def textbook_boosting(x, y, recipe):
             return g[side].sum() ** 2 / (h[side].sum() + recipe.l2)
 
         sides = [(rows & (v <= cut), rows & (v > cut)) for v in x.T for cut in np.unique(v)]
-        allowed = [pair for pair in sides if min(h[s].sum() for s in pair) >= recipe.min_child_weight]
+        allowed = [two for two in sides if min(h[s].sum() for s in two) >= recipe.min_child_weight]
         best = max(allowed, key=lambda pair: sum(map(worth, pair)), default=None)
         if depth < recipe.max_depth and best and sum(map(worth, best)) > worth(rows):
             return sum(grow(side, depth + 1) for side in best)
@@ -90,6 +91,18 @@ def test_the_model_does_not_depend_on_the_partitioning(users, band_rows):
     assert as_lists(banded.trees) == as_lists(whole.trees)
 
 
+def test_losing_every_cached_block_changes_nothing(spark, users, monkeypatch):
+    undisturbed, search = fit_boosted_trees(users, INPUTS, SMALL), TrainingTable.search
+
+    def lose_and_search(table, question):
+        spark.catalog.clearCache()
+        return search(table, question)
+
+    monkeypatch.setattr(TrainingTable, "search", lose_and_search)
+    monkeypatch.setattr("inclina.models.boosting._MAX_RECENT_SPLITS", 0)
+    assert as_lists(fit_boosted_trees(users, INPUTS, SMALL).trees) == as_lists(undisturbed.trees)
+
+
 def test_models_that_share_passes_do_not_affect_each_other(spark, users):
     leafy = replace(SMALL, max_depth=None, max_leaves=7, learning_rate=0.05, seed=3)
     together = fit_together(users, INPUTS, [Fit(SMALL), Fit(leafy)], F.lit(0))
@@ -128,7 +141,7 @@ def test_a_single_class_stops_at_the_first_round(users):
 
 def test_categories_are_unordered_and_unseen_ones_are_scored(users, frame):
     stump = Recipe(rounds=1, learning_rate=1.0, max_depth=1)
-    alternating = users.withColumn("c", F.col("c") % 4).withColumn("flag", (F.col("c") % 2).cast("int"))
+    alternating = users.selectExpr("usrid", "c % 4 AS c", "int(c % 2) AS flag")
     model = fit_boosted_trees(alternating, ["c"], stump, levels={"c": [0.0, 1.0, 2.0, 3.0]})
     assert pairwise_auc(frame.c % 2, scores(model, alternating)) == 1
     assert set(scores(model, users)) == set(scores(model, alternating))

@@ -18,8 +18,9 @@ def test_every_job_explains_itself(job, capsys):
 
 
 def test_options_reach_the_job_and_reports_the_log(spark, small_dir, tmp_path, caplog):
+    keep_all = ["--redundant-above=2", "--weak-up-to=-2"]
     with caplog.at_level(logging.INFO, "inclina"):
-        cli.main(["cross_pruning", small_dir, str(tmp_path), "--redundant-above=2", "--weak-up-to=-2"])
+        cli.main(["cross_pruning", small_dir, str(tmp_path), *keep_all])
     assert "1305 rows, 7 columns" in caplog.text and "Crosses to drop: 0" in caplog.text
 
 

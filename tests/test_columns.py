@@ -39,7 +39,7 @@ def test_filling_and_assembling(users):
     assembled = columns.assemble_features(filled)
     assert assembled.columns == ["usrid", "flag", "features"]
     named = columns.name_entries(assembled, "features", ["a", "b", "c"])
-    assert [(row.a, row.b, row.c) for row in named.collect()] == [(1, 2, 38), (3, 0, 0), (0, 0.5, 0)]
+    assert named.select("a", "b", "c").collect() == [(1, 2, 38), (3, 0, 0), (0, 0.5, 0)]
 
 
 def test_null_counts_as_a_value(users):
@@ -63,7 +63,8 @@ def test_cross_names_give_their_parents():
 def test_the_first_table_of_a_join_decides_the_users(spark, users):
     profiles = users.select("usrid", "v1")
     labels = spark.createDataFrame([(1, 1), (9, 0)], "usrid long, flag int")
-    assert sorted(population.attach_profile(labels, profiles).collect()) == [(1, 1, 1), (9, 0, None)]
+    labelled = population.attach_profile(labels, profiles)
+    assert sorted(labelled.collect()) == [(1, 1, 1), (9, 0, None)]
     flags = population.attach_labels(profiles, labels).select("usrid", "flag")
     assert dict(flags.collect()) == {1: 1, 2: None, 3: None}
 

@@ -1,5 +1,6 @@
 """Per-user features and row-level views of the event log."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import pairwise
@@ -17,7 +18,7 @@ from inclina.plans import event_log
 from inclina.schema import EVENT_COLUMNS, EVENT_SCHEMA, LOG_FEATURES, summary_names
 from inclina.sources.inputs import read_input
 from tests.awkward_inputs import EVENTS, write_inputs
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, physical_plan, run_sql
 
 START = datetime(2023, 3, 1)
 
@@ -67,6 +68,12 @@ def test_fused_features_equal_the_single_operators(log):
     assert_same_rows(log_features.user_log_features(log).select(single.columns), single)
 
 
+def test_a_log_with_very_many_labels_is_not_gathered_by_user(log):
+    divided = log_features.user_log_features(log, max_labels_per_task=3)
+    assert re.search(r"hashpartitioning\(usrid#\w+, level#\w+, code#", physical_plan(divided))
+    assert_same_rows(divided, log_features.user_log_features(log))
+
+
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.integers(-130, 130), min_size=3, max_size=40), min_size=8, max_size=12))
 def test_gap_statistics_survive_any_division_into_batches(spark, users):
@@ -133,7 +140,8 @@ def test_sorted_log_is_numbered_and_stored_in_order(spark, skewed_events, tmp_pa
 
 def test_distinct_label_estimates(spark, tmp_path):
     heavy = [(8, f"1-2-{i}", None, 0) for i in range(30_000)]
-    folder = write_inputs(tmp_path, train_log=[*EVENTS, *heavy], test_log=[(9, "", None, 0), *heavy])
+    empty_label = (9, "", None, 0)
+    folder = write_inputs(tmp_path, train_log=[*EVENTS, *heavy], test_log=[empty_label, *heavy])
     truth = run_sql(
         """SELECT usrid, count(*) AS events, count(DISTINCT evt_lbl) AS labels
            FROM (FROM train_log UNION ALL FROM test_log) GROUP BY 1 ORDER BY 1""",

@@ -96,7 +96,7 @@ def test_balanced_population(spark, medium_dir, population, minority):
     assert np.bincount(drawn)[1:] / len(drawn) == pytest.approx([0.2] * 5, abs=0.04)
     assert added.base_usrid.nunique() > 0.98 * len(minority)
     assert np.quantile(added.mix, [0, 0.5, 1]) == pytest.approx([0, 0.5, 1], abs=0.04)
-    base, other = (np.stack(added[name].map(minority)) for name in ("base_usrid", "neighbour_usrid"))
+    base, other = (np.stack(ids.map(minority)) for ids in (added.base_usrid, added.neighbour_usrid))
     np.testing.assert_array_equal(added[PROFILE], base + added[["mix"]].values * (other - base))
 
 

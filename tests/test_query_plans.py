@@ -21,8 +21,8 @@ def test_the_log_is_scanned_twice_narrowly_and_reduced_before_any_shuffle(spark,
     for number in scans:
         above = (line for line in lines[number::-1] if "Exchange" in line or "Aggregate" in line)
         assert re.search(r"HashAggregate.*partial_count", next(above))
-    # Five for the log features, and one each for labels and profiles; the joins add none.
-    assert sum("Exchange" in line for line in lines) == 7
+    # Four for the log features, and one each for labels and profiles; the joins add none.
+    assert sum("Exchange" in line for line in lines) == 6
 
 
 def test_a_lookup_filters_in_the_scan(spark, small_dir):

@@ -59,7 +59,8 @@ def test_a_cluster_must_name_its_shared_folder(spark):
 def test_tab_separated_inputs_are_matched_by_header(spark, tmp_path):
     (tmp_path / "train").mkdir()
     path = tmp_path / "train" / "train_log.csv"
-    path.write_text('TCH_TYP\tUSRID\tOCC_TIM\tEVT_LBL\n0\t7\t2023-03-12 02:30:00\t"1-2\nNA\t8\t\t\n')
+    header = "TCH_TYP\tUSRID\tOCC_TIM\tEVT_LBL"
+    path.write_text(f'{header}\n0\t7\t2023-03-12 02:30:00\t"1-2\nNA\t8\t\t\n')
     expected = [(7, '"1-2', datetime(2023, 3, 12, 2, 30), 0), (8, None, None, None)]
     assert read_event_log(spark, str(path)).collect() == expected
     assert read_input(spark, str(tmp_path), "train_log").collect() == expected
@@ -111,7 +112,8 @@ def test_score_files_round_trip_and_are_never_replaced(spark, tmp_path):
     (tmp_path / "2022-01-01_00-00-00.csv").write_text("USRID\ttarget\n5\t0.5\n")
 
     assert first == f"{folder}/2023-05-01_08-00-59.csv" and len(list(tmp_path.iterdir())) == 3
-    assert {part.read_text().split("\n")[0] for part in tmp_path.glob("*/part-*")} == {"USRID\ttarget"}
+    headers = {part.read_text().split("\n")[0] for part in tmp_path.glob("*/part-*")}
+    assert headers == {"USRID\ttarget"}
     assert set(read_runs(spark, folder).collect()) == {
         ("2022-01-01_00-00-00", 5, 0.5),
         ("2023-05-01_08-00-59", 2**62 + 1, 0.1 + 0.2),

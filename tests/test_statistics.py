@@ -71,8 +71,7 @@ def test_pruning_rule_at_its_borders(spark):
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-@pytest.mark.parametrize("rank_error", [0.0005, 0.03])
-def test_quartiles_are_exact_for_any_class_size_and_sketch(spark, rank_error):
+def test_quartiles_are_exact_for_any_class_size_and_distribution(spark):
     rng = np.random.default_rng(1)
     flags = np.repeat(np.arange(14), [*range(1, 12), 333, 2001, 9000])
     frame = pd.DataFrame(
@@ -80,13 +79,15 @@ def test_quartiles_are_exact_for_any_class_size_and_sketch(spark, rank_error):
             "flag": flags,
             "long_tail": rng.standard_cauchy(len(flags)),
             "ties": rng.choice([0.0, -0.0, 1.0, 2.0], len(flags)),
+            "crowded": -5 + 1e-9 * rng.random(len(flags)),
+            "all_sizes": rng.choice([-1, 1], len(flags)) * 10 ** rng.uniform(-323, 99, len(flags)),
         }
     )
-    rows = describe_by_class(spark.createDataFrame(frame), ["long_tail", "ties"], rank_error).collect()
-    assert len(rows) == 28
+    rows = describe_by_class(spark.createDataFrame(frame), list(frame)[1:]).collect()
+    assert len(rows) == 14 * 4
     for row in rows:
         expected = frame[frame.flag == row.flag][row.feature].quantile([0.25, 0.5, 0.75])
-        assert [row.q25, row.q50, row.q75] == pytest.approx(expected.tolist(), rel=1e-12)
+        assert [row.q25, row.q50, row.q75] == pytest.approx(expected.tolist(), rel=1e-12, abs=0)
 
 
 def test_estimated_quartiles_keep_their_rank_bound(spark, medium_dir):
