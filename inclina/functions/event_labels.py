@@ -21,4 +21,4 @@ def label_suffix(label: Column | str) -> Column:
 def code_number(code: str) -> Column:
     """A piece as a model input: its number if it is one to nine ASCII digits, otherwise 0."""
     is_number = F.col(code).rlike(r"\A[0-9]{1,9}\z")
-    return F.when(is_number, F.col(code).cast("double")).otherwise(0.0)
+    return F.when(is_number, F.col(code).try_cast("double")).otherwise(0.0)

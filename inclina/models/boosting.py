@@ -6,7 +6,8 @@ serves many trees: consecutive trees of a model overlap, each a level behind the
 models of a validation or search share the pass. The main recipe takes about a hundred.
 
 Every split is chosen on the sums over all users, under the trees finished at that moment. Leaf
-values are set last, when a tree finishes, and trees finish in order.
+values are set last, when a tree finishes. Trees finish in order; those that finish in the same pass
+do not see each other, which is why their summed learning rate, the recipe's ``overlap``, is small.
 """
 
 from __future__ import annotations
@@ -16,18 +17,17 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import closing
 from dataclasses import replace
-from itertools import takewhile
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inclina.functions.literals import constant_array
 from inclina.functions.randomness import seeded_hash
 from inclina.models.binning import BINS, Binning
-from inclina.models.forest import NO_SPLITS, NO_VALUES, Forest, Tree
+from inclina.models.forest import Forest
+from inclina.models.growth import GrowingModel, as_exact_summand
 from inclina.models.recipes import Recipe
-from inclina.models.split_search import Finding, Fit, Request, SplitSearch
+from inclina.models.split_search import Fit, SplitSearch
 from inclina.models.training_table import TrainingTable
 from inclina.models.trees import BoostedTrees
 from inclina.operators.crosses import Feature
@@ -45,8 +45,6 @@ _MAX_CANDIDATES_PER_INPUT = 16
 _MAX_RECENT_SPLITS = 10_000
 # Users times candidates times new trees that make one more task in a pass worthwhile.
 _WORK_PER_LANE = 15_000_000
-# Leaf values are multiples of this, so a margin is the same in whatever order they are added.
-_VALUE_UNIT = 2.0**-32
 
 
 def fit_boosted_trees(
@@ -126,7 +124,7 @@ def _empty_models(
 
     def log_odds(parts: Sequence[int]) -> float:
         sizes = [0.5 + sum(n for p, f, n in counts if p in parts and f == flag) for flag in (0, 1)]
-        return _in_units(math.log(sizes[1] / sizes[0]))
+        return as_exact_summand(math.log(sizes[1] / sizes[0]))
 
     return [BoostedTrees(fit.recipe, binning, log_odds(fit.learn_on), []) for fit in fits]
 
@@ -135,163 +133,58 @@ def _boost(
     users: DataFrame,
     part: Column,
     fits: Sequence[Fit],
-    models: Sequence[BoostedTrees],
+    starts: Sequence[BoostedTrees],
     band_rows: int,
     after_pass: Callable[[list[BoostedTrees]], None] | None = None,
 ) -> list[BoostedTrees]:
-    binning = models[0].binning
+    """Grow each model in ``starts`` until its fit is complete."""
+    binning, count = starts[0].binning, users.count()
     rows = binning.with_bins(spread(users)).select(
         seeded_hash(0, USER).alias("draw"),
         F.col(FLAG).cast("int"),
         part.cast("int").alias("part"),
-        constant_array((model.base_margin for model in models), "double").alias("margins"),
+        constant_array((start.base_margin for start in starts), "double").alias("margins"),
         BINS,
     )
-    runs = [_Run(number, fit, model) for number, (fit, model) in enumerate(zip(fits, models))]
+    models = [GrowingModel(number, *pair) for number, pair in enumerate(zip(fits, starts))]
     candidates = min(CANDIDATES_PER_PASS, _MAX_CANDIDATES_PER_INPUT * len(binning.inputs))
-    count = users.count()
-    bands = math.ceil(count / band_rows)
     work = count * candidates * sum(fit.recipe.trees_per_pass for fit in fits)
     tasks = min(users.sparkSession.sparkContext.defaultParallelism, 2 + work // _WORK_PER_LANE)
+    bands = math.ceil(count / band_rows)
 
     with closing(TrainingTable(rows, bands, max(1, tasks // bands), binning.categorical)) as table:
-        pass_no = 0
-        while asked := [sapling for run in runs for sapling in run.next_saplings()]:
-            pass_no += 1
+        passes = 0
+        while trees := [tree for model in models for tree in model.trees_for_next_pass()]:
+            passes += 1
             search = SplitSearch(
                 fits,
-                Forest([run.recent() for run in runs]),
-                [sapling.request() for sapling in asked],
-                binning.draw_candidates(candidates, [len(models[0].trees), pass_no]),
+                Forest([model.recent() for model in models]),
+                [tree.request() for tree in trees],
+                binning.draw_candidates(candidates, seed=[len(starts[0].trees), passes]),
                 binning.categorical,
             )
-            for sapling, findings in zip(asked, table.search(search)):
-                sapling.learn(findings)
-            for run in runs:
-                run.collect_finished()
-            _settle_if_due(table, runs)
+            for tree, findings in zip(trees, table.search(search)):
+                tree.learn(findings)
+            for model in models:
+                model.take_finished_trees()
+            _settle_if_due(table, models)
             if after_pass:
-                after_pass([run.model() for run in runs])
-    log.info("Grew %d trees in %d passes", sum(len(run.trees) for run in runs), pass_no)
-    return [run.model() for run in runs]
+                after_pass([model.snapshot() for model in models])
+    log.info("%d trees after %d passes", sum(len(model.trees) for model in models), passes)
+    return [model.snapshot() for model in models]
 
 
-def _settle_if_due(table: TrainingTable, runs: Sequence[_Run]) -> None:
+def _settle_if_due(table: TrainingTable, models: Sequence[GrowingModel]) -> None:
     """Now and then, judge the recent trees for early stopping and add them to the margins."""
-    recent = Forest([run.recent() for run in runs])
-    costly = len(recent.splits) > _MAX_RECENT_SPLITS * min(table.lanes, len(runs))
-    if not costly and not any(run.awaits_verdict() for run in runs):
+    recent = Forest([model.recent() for model in models])
+    costly = len(recent.splits) > _MAX_RECENT_SPLITS * min(table.lanes, len(models))
+    if not costly and not any(model.needs_judging() for model in models):
         return
-    watched = [run for run in runs if run.recipe.patience is not None and run.recent()]
-    if watched:
-        areas = table.areas(recent, {run.number: run.stop_on for run in watched})
-        for run in watched:
-            run.judge([areas.get((run.number, i)) for i in range(len(run.recent()))])
-    if not all(run.finished() for run in runs):
+    if unjudged := [model for model in models if model.has_unjudged_rounds()]:
+        areas = table.areas(recent, {model.number: model.stop_on for model in unjudged})
+        for model in unjudged:
+            model.judge([areas.get((model.number, i)) for i in range(len(model.recent()))])
+    if not all(model.finished() for model in models):
         table.advance(recent)
-    for run in runs:
-        run.settled = len(run.trees)
-
-
-class _Run:
-    """The progress of one model: its finished trees and the saplings that follow them."""
-
-    def __init__(self, number: int, fit: Fit, start: BoostedTrees):
-        self.number, self.recipe, self.stop_on = number, fit.recipe, fit.stop_on
-        self.trees = list(start.trees)
-        self.settled = 0
-        self._start = start
-        self._saplings: list[_Sapling] = []
-        self._last_round = fit.recipe.rounds
-        self._best_round, self._best_area = None, None
-
-    def model(self) -> BoostedTrees:
-        return replace(self._start, trees=list(self.trees), best_round=self._best_round)
-
-    def recent(self) -> list[Tree]:
-        return self.trees[self.settled :]
-
-    def finished(self) -> bool:
-        return len(self.trees) >= self._last_round
-
-    def next_saplings(self) -> list[_Sapling]:
-        """Start new trees, and list those that this pass grows or finishes."""
-        pace = self.recipe.trees_per_pass
-        if self.recipe.overlap or not self._saplings:
-            started = len(self.trees) + len(self._saplings)
-            rounds = range(started + 1, min(started + pace, self._last_round) + 1)
-            self._saplings += [_Sapling(self.number, self.recipe, number) for number in rounds]
-        due = len(list(takewhile(lambda sapling: not sapling.open_leaves, self._saplings[:pace])))
-        return self._saplings[:due] + [sapling for sapling in self._saplings if sapling.open_leaves]
-
-    def collect_finished(self) -> None:
-        while self._saplings and self._saplings[0].finished():
-            self.trees.append(self._saplings.pop(0).tree)
-
-    def awaits_verdict(self) -> bool:
-        if self.recipe.patience is None or not self.recent():
-            return False
-        return self.finished() or len(self.recent()) >= 2 * self.recipe.patience
-
-    def judge(self, areas: Sequence[float | None]) -> None:
-        """Follow the areas of the recent rounds, and cut the model where patience runs out."""
-        for round_no, area in enumerate(areas, self.settled + 1):
-            if self._best_round is None or (area is not None and area > self._best_area):
-                self._best_round, self._best_area = round_no, area
-            if round_no - self._best_round >= self.recipe.patience:
-                self.trees, self._saplings, self._last_round = self.trees[:round_no], [], round_no
-                return
-
-
-class _Sapling:
-    """A tree that is still growing. Once no leaf is open, one more pass gives its values."""
-
-    def __init__(self, fit_no: int, recipe: Recipe, round_no: int):
-        self._fit_no, self._recipe, self._round_no = fit_no, recipe, round_no
-        self._depths = [0]
-        self._offers: list[Finding] = []
-        self.open_leaves = [0]
-        self.tree = Tree(NO_SPLITS, NO_VALUES)
-
-    def finished(self) -> bool:
-        return len(self.tree.values) > 0
-
-    def request(self) -> Request:
-        leaves = self.open_leaves or range(len(self._depths))
-        return Request(self._fit_no, self._round_no, self.tree, leaves, bool(self.open_leaves))
-
-    def learn(self, findings: Sequence[Finding]) -> None:
-        recipe = self._recipe
-        if not self.open_leaves:
-            steps = (-found.gradient / (found.hessian + recipe.l2) for found in findings)
-            values = np.array([_in_units(recipe.learning_rate * step) for step in steps])
-            self.tree = Tree(self.tree.splits, values)
-            return
-        self._offers += [found for found in findings if found.gain > 1e-9]
-        self._offers.sort(key=lambda offer: -offer.gain)
-        self.open_leaves = []
-        while self._offers and not self.open_leaves and self._room():
-            self._split_best()
-        if not self._room():
-            self.open_leaves = []
-
-    def _room(self) -> float:
-        return (self._recipe.max_leaves or math.inf) - len(self._depths)
-
-    def _split_best(self) -> None:
-        """Take every offer or, under a limit on leaves, those of the better half of the leaves."""
-        count = len(self._offers)
-        if self._recipe.max_leaves:
-            count = min(math.ceil(len(self._depths) / 2), self._room())
-        taken, self._offers = self._offers[:count], self._offers[count:]
-        splits = np.array([(offer.leaf, offer.input_no, offer.cut) for offer in taken], np.int32)
-        self.tree = Tree(np.concatenate([self.tree.splits, splits]), NO_VALUES)
-        for offer in taken:
-            self._depths[offer.leaf] += 1
-            self._depths.append(self._depths[offer.leaf])
-            if self._depths[-1] < (self._recipe.max_depth or math.inf):
-                self.open_leaves += [offer.leaf, len(self._depths) - 1]
-
-
-def _in_units(value: float) -> float:
-    return round(value / _VALUE_UNIT) * _VALUE_UNIT
+    for model in models:
+        model.settled = len(model.trees)

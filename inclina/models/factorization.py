@@ -37,8 +37,8 @@ def fit_factorization_machine(
     columns: Sequence[str],
     factors: int = 10,
     iterations: int = 100,
-    step_size: float = 0.01,
-    weight_decay: float = 0.02,
+    step_size: float = 0.5,
+    l2: float = 0.1,
     seed: int = 2018,
     exact_neighbours: bool = True,
 ) -> FactorizationMachine:
@@ -46,6 +46,9 @@ def fit_factorization_machine(
 
     Levels come from the real users, and a synthetic user mixes the indicators of two real ones.
     Mixing first would turn every categorical column into a continuous one.
+
+    The solver is plain gradient descent. MLlib's default, AdamW, grows the pairwise factors as fast
+    as the linear weights and so learns the synthetic users by heart.
     """
     one_hot = OneHot.fit(users, columns)
     real = users.select(FLAG, one_hot.encoded().alias(FEATURES))
@@ -62,7 +65,8 @@ def fit_factorization_machine(
         factorSize=factors,
         maxIter=iterations,
         stepSize=step_size,
-        regParam=weight_decay,
+        regParam=l2,
+        solver="gd",
         tol=0.0,
         seed=seed,
     ).fit(balanced.withColumn(FEATURES, scaled))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from inclina.functions.literals import constant_records, constant_table, double_array, quoted
 from inclina.functions.statistics import varies
+from inclina.operators.columns import name_entries
 from inclina.operators.ordering import number_rows
 from inclina.operators.profiling import categorical_levels
 from inclina.sources.store import Table
@@ -45,6 +46,12 @@ class OneHot:
         """Numbers, then indicators, as one list."""
         return F.concat(self.number_list(), self.indicator_list())
 
+    def as_columns(self, df: DataFrame) -> DataFrame:
+        """Replace each categorical column by indicator columns named ``column_level``."""
+        names = [f"{name}_{level}" for name, level in self.indicators]
+        listed = df.withColumn("_indicators", self.indicator_list()).drop(*dict(self.indicators))
+        return name_entries(listed, "_indicators", names)
+
 
 @dataclass(frozen=True)
 class Scaler:

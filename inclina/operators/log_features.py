@@ -53,21 +53,22 @@ _GAP_FEATURES = (
 )
 
 
-def user_log_features(log: DataFrame, max_labels_per_task: int = 1_000_000) -> DataFrame:
-    """All 37 features, one row per user with events.
+def user_log_features(log: DataFrame) -> DataFrame:
+    """All 37 features, one row per user with events."""
+    return features_from_summaries(label_counts(log), active_minutes(log))
 
-    No user has more label counts than the log has labels. If a quick scan shows those to be few,
-    one shuffle by user serves all later aggregations. Otherwise each shuffles by its own keys,
-    which moves more data but divides even a single user's labels among tasks.
-    """
-    labels = label_counts(log)
-    if log.select(LABEL).distinct().count() <= max_labels_per_task:
-        labels = labels.repartition(USER)
-    return features_from_summaries(labels, active_minutes(log))
 
+def features_from_summaries(
+    labels: DataFrame, minutes: DataFrame, max_labels_per_task: int = 1_000_000
+) -> DataFrame:
+    """All 37 features, from the users' label counts and active minutes.
 
-def features_from_summaries(labels: DataFrame, minutes: DataFrame) -> DataFrame:
-    """All 37 features, from the users' label counts and active minutes."""
+    No user has more label counts than there are labels. If a scan of that one column shows them to
+    be few, one shuffle by user serves all later aggregations. Otherwise each shuffles by its own
+    keys, which moves more data but divides even a single user's labels among tasks.
+    """
+    if labels.select(LABEL).distinct().count() <= max_labels_per_task:
+        labels = labels.repartition(USER)
     joined = combine_blocks(label_features(labels), time_features(minutes))
     return joined.select(USER, *LOG_FEATURES)
 

@@ -17,6 +17,9 @@ from inclina.session import checkpoint, shuffle_partitions
 
 RANGE = "_range"
 
+# Part files are numbered with five digits; beyond that, their names would not sort in range order.
+_MAX_RANGES = 100_000
+
 
 def first_rows(
     df: DataFrame, rows: int, order_by: Sequence[Column | str], within: Sequence[str] = ()
@@ -32,7 +35,8 @@ def first_rows(
 def sort_into_ranges(df: DataFrame, *order: Column | str) -> DataFrame:
     """Range-partition by ``order``. Equal rows are divided too, by the split they were read in."""
     marked = df.withColumn("_origin", F.spark_partition_id())
-    return marked.repartitionByRange(*order, "_origin").drop("_origin")
+    at_most = [_MAX_RANGES] if shuffle_partitions(df.sparkSession) > _MAX_RANGES else []
+    return marked.repartitionByRange(*at_most, *order, "_origin").drop("_origin")
 
 
 def with_ranges(df: DataFrame, *order: Column | str) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from inclina.operators.correlation import cross_correlations, label_correlation
 from inclina.operators.crosses import Cross, Feature
-from inclina.schema import FLAG
 
 # A cross is redundant above the first correlation with a parent, and weak up to the second with
 # the flag.

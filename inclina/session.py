@@ -1,4 +1,4 @@
-"""The Spark session, and the shared folder in which jobs keep intermediate results."""
+"""The Spark session, its shared folder for intermediate results, and how work is divided."""
 
 from __future__ import annotations
 
@@ -6,12 +6,19 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+from urllib.parse import unquote, urlsplit
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+T = TypeVar("T")
+
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -23,6 +30,8 @@ def get_session(
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
             **(settings or {}),
         }
@@ -39,11 +48,11 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _on_one_machine(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="inclina-")
         atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    if context.getCheckpointDir() is None:
+    if f"{urlsplit(folder).path.rstrip('/')}/" not in unquote(context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -59,9 +68,18 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Count ``df``, and mark it for broadcast if it is small; otherwise leave it to a shuffle.
+
+    Spark would find the size out by itself, but only after shuffling the other side as well.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session wants for a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks to divide heavy work among; on one machine, no more than its cores."""
+    wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(wanted, spark.sparkContext.defaultParallelism) if _on_one_machine(spark) else wanted
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -71,3 +89,14 @@ def spread(df: DataFrame) -> DataFrame:
     numbers into more than a thousand.
     """
     return df.repartition(shuffle_partitions(df.sparkSession))
+
+
+def side_by_side(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+    """Run independent steps at once, so that the jobs of one fill the pauses of another."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = {n: pool.submit(inheritable_thread_target(spark)(s)) for n, s in steps.items()}
+        return {name: future.result() for name, future in started.items()}
+
+
+def _on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

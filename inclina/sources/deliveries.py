@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inclina.schema import CHANNEL, FLAG, LABEL, PROFILE_COLUMNS, TIME, USER
-from inclina.session import checkpoint
+from inclina.session import broadcast_if_small, checkpoint
 from inclina.sources.inputs import MISSING_NUMBERS
 
 LINE_KEY = ("file_name", "line_no")
 VALID = ("ok", "superseded")
 
+# With more files, lines are shuffled to their headers, and Spark's skew join divides a long file.
+_MAX_BROADCAST_HEADERS = 200_000
+
 _INTEGER = r"-?[0-9]{1,18}"
 _DECIMAL = r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 _TIMESTAMP = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -88,7 +91,7 @@ def check_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     cases = " ".join(f"WHEN {test} THEN '{status}'" for test, status in failures)
     checked = checkpoint(
         _records(lines)
-        .join(headers, "file_name", "left")
+        .join(broadcast_if_small(headers, _MAX_BROADCAST_HEADERS), "file_name", "left")
         .selectExpr("*", *(f"get(fields, places[{i}]) {name}_text" for i, name in enumerate(rules)))
         .selectExpr("*", *(f"{rule.value(f'{name}_text')} {name}" for name, rule in rules.items()))
         .selectExpr("*", f"CASE {cases} ELSE 'ok' END status")
@@ -113,6 +116,7 @@ def rejected(checked: DataFrame) -> DataFrame:
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """Name, narrowest type and counts of present and missing values, per file and header field."""
     headers = _headers(lines)
+    widths = headers.select("file_name", F.size("header").alias("width"))
     present = ~F.expr(_NUMBER.is_missing("text"))
     # Each type holds all values of those before it, which is also their alphabetical order.
     narrowest = F.expr(
@@ -122,7 +126,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     observed = (
         _records(lines)
         .withColumn("width", F.size("fields"))
-        .join(headers.select("file_name", F.size("header").alias("width")), ["file_name", "width"])
+        .join(broadcast_if_small(widths, _MAX_BROADCAST_HEADERS), ["file_name", "width"])
         .select("file_name", F.posexplode("fields").alias("position", "text"))
         .groupBy("file_name", "position")
         .agg(

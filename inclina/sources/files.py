@@ -28,7 +28,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # One string for the whole listing spares several calls into the JVM per entry.
+    apache = spark._jvm.org.apache
+    paths = apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    if not len(paths):
+        return []
+    listing = apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    return sorted(f",{listing}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:])
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

@@ -14,8 +14,12 @@ from pyspark.sql import DataFrame
 
 from inclina.operators import log_features
 from inclina.schema import USER
+from inclina.session import broadcast_if_small
 from inclina.sources.store import Merge, Output, newest_by
 
+# Up to this many users, a batch picks their summaries out during the scan, without a shuffle.
+_MAX_BROADCAST_USERS = 5_000_000
+
 
 class Summary(NamedTuple):
     """A reduction of events whose results for separate batches can be merged."""
@@ -40,8 +44,13 @@ class UserTable:
         self.rows = output.table(name, merge or newest_by(USER))
         self._stores = {s: output.table(f"{name}_state/{s.name}", s.merge) for s in summaries}
 
-    def apply(self, batch: str, events: DataFrame, derive: Callable[..., DataFrame]) -> None:
-        """Apply a batch exactly once. ``derive`` turns its users' summaries into their rows.
+    def apply(
+        self, batch: str, events: DataFrame, derive: Callable[..., DataFrame], *fixed: DataFrame
+    ) -> None:
+        """Apply a batch exactly once.
+
+        ``derive`` gets the summaries of the batch's users, then their rows of any ``fixed``
+        per-user tables, and returns their new rows.
 
         Every table remembers the batches it holds. So a batch that was stopped halfway adds only
         what is missing when it comes again, and a finished one changes nothing.
@@ -50,5 +59,6 @@ class UserTable:
             return
         for summary, store in self._stores.items():
             store.add(batch, summary.of_events(events))
-        users = events.select(USER).distinct()
-        self.rows.add(batch, derive(*(store.read(among=users) for store in self._stores.values())))
+        users = broadcast_if_small(events.select(USER).distinct(), _MAX_BROADCAST_USERS)
+        summaries = [store.read(among=users) for store in self._stores.values()]
+        self.rows.add(batch, derive(*summaries, *(df.join(users, USER, "semi") for df in fixed)))

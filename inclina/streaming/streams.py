@@ -8,7 +8,7 @@ exactly once. There is no watermark, because no event is too late to count.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,7 @@ from inclina.schema import EVENT_COUNTS, EVENT_SCHEMA, LINE_SCHEMA, TARGET, USER
 from inclina.sources.deliveries import EVENT_FILES, accepted, check_lines, rejected
 from inclina.sources.lines import number_lines, text_splits
 from inclina.sources.store import Output, Table, newest_by
-from inclina.streaming.incremental import ACTIVE_MINUTES, LABEL_COUNTS, Summary, UserTable
+from inclina.streaming.incremental import ACTIVE_MINUTES, LABEL_COUNTS, UserTable
 
 
 class StreamJob(NamedTuple):
@@ -77,23 +77,24 @@ def keep_hourly_activity(events: DataFrame, output: Output) -> StreamJob:
 
 def keep_user_activity(events: DataFrame, output: Output) -> StreamJob:
     """Keep each user's event, label and channel counts."""
-    return _keep(events, output, "user_activity", [LABEL_COUNTS], activity_counts)
+    return _keep(events, UserTable(output, "user_activity", [LABEL_COUNTS]), activity_counts)
 
 
 def keep_gap_stats(events: DataFrame, output: Output) -> StreamJob:
     """Keep the statistics of each user's gaps. A late event splits the gap that it falls into."""
-    return _keep(events, output, "gap_stats", [ACTIVE_MINUTES], gap_stats)
+    return _keep(events, UserTable(output, "gap_stats", [ACTIVE_MINUTES]), gap_stats)
 
 
 def keep_feature_table(events: DataFrame, output: Output, profiles: DataFrame) -> StreamJob:
     """Keep the scoring table: every profile, with the log features of the events so far."""
-    profiles = nan_as_null(profiles)
 
-    def derive(labels: DataFrame, minutes: DataFrame) -> DataFrame:
-        return profiles.join(features_from_summaries(labels, minutes), USER)
+    def derive(labels: DataFrame, minutes: DataFrame, own_profiles: DataFrame) -> DataFrame:
+        return nan_as_null(own_profiles).join(features_from_summaries(labels, minutes), USER)
 
-    start = feature_table(profiles, _no_events(output.spark))
-    return _keep(events, output, "live_features", [LABEL_COUNTS, ACTIVE_MINUTES], derive, start)
+    table = UserTable(output, "live_features", [LABEL_COUNTS, ACTIVE_MINUTES])
+    if not table.rows.exists():
+        table.rows.write(feature_table(profiles, _no_events(output.spark)))
+    return _keep(events, table, derive, profiles)
 
 
 def keep_scores(
@@ -104,11 +105,13 @@ def keep_scores(
     def scores_of(users: DataFrame) -> DataFrame:
         return model.score(fill_missing(users)).select(USER, *EVENT_COUNTS, TARGET)
 
-    def derive(labels: DataFrame) -> DataFrame:
-        return scores_of(profiles.join(activity_counts(labels), USER))
+    def derive(labels: DataFrame, own_profiles: DataFrame) -> DataFrame:
+        return scores_of(own_profiles.join(activity_counts(labels), USER))
 
-    start = scores_of(baseline_table(profiles, _no_events(output.spark)))
-    return _keep(events, output, "live_scores", [LABEL_COUNTS], derive, start)
+    table = UserTable(output, "live_scores", [LABEL_COUNTS])
+    if not table.rows.exists():
+        table.rows.write(scores_of(baseline_table(profiles, _no_events(output.spark))))
+    return _keep(events, table, derive, profiles)
 
 
 def _no_events(spark: SparkSession) -> DataFrame:
@@ -116,17 +119,9 @@ def _no_events(spark: SparkSession) -> DataFrame:
 
 
 def _keep(
-    events: DataFrame,
-    output: Output,
-    name: str,
-    summaries: Sequence[Summary],
-    derive: Callable[..., DataFrame],
-    start: DataFrame | None = None,
+    events: DataFrame, table: UserTable, derive: Callable[..., DataFrame], *fixed: DataFrame
 ) -> StreamJob:
-    table = UserTable(output, name, summaries)
-    if start is not None and not table.rows.exists():
-        table.rows.write(start)
-    return _job(events, lambda batch, arrived: table.apply(batch, arrived, derive), table.rows)
+    return _job(events, lambda batch, rows: table.apply(batch, rows, derive, *fixed), table.rows)
 
 
 def _job(stream: DataFrame, handle: Callable[[str, DataFrame], None], table: Table) -> StreamJob:

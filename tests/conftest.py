@@ -5,6 +5,7 @@ import pytest
 
 from inclina.session import get_session
 from tests.awkward_inputs import write_awkward_inputs, write_empty_inputs
+from tests.support import LIKE_A_CLUSTER
 
 
 @pytest.fixture(scope="session")
@@ -26,15 +27,10 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Keep every shuffle partition and broadcast nothing unasked, as with large data."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for key, value in settings.items():
+    for key, value in LIKE_A_CLUSTER.items():
         spark.conf.set(key, value)
     yield
-    for key in settings:
+    for key in LIKE_A_CLUSTER:
         spark.conf.unset(key)
 
 

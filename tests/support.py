@@ -7,6 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Keep every shuffle partition and broadcast nothing unasked, as happens with large data.
+LIKE_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the inputs in ``folder``."""

@@ -11,6 +11,7 @@ from inclina.operators.crosses import (
     parse_cross,
     with_crosses,
 )
+from inclina.operators.encoding import OneHot
 from inclina.operators.ordering import first_rows
 from inclina.operators.profiling import column_cardinality, table_shape
 
@@ -46,6 +47,12 @@ def test_null_counts_as_a_value(users):
     assert dict(column_cardinality(users, ["v2", "code"]).collect()) == {"v2": 3, "code": 3}
 
 
+def test_indicator_columns_leave_unseen_and_missing_values_at_zero(users):
+    one_hot = OneHot.fit(users.where("usrid = 1"), ["v2"])
+    encoded = one_hot.as_columns(users.select("usrid", "v2"))
+    assert encoded.columns == ["usrid", "v2_2.0"] and encoded.collect() == [(1, 1), (2, 0), (3, 0)]
+
+
 def test_the_three_forms_of_crosses_agree(users):
     crosses, first = pairwise_crosses(["v1", "v2"]), users.where("usrid = 1")
     wide = with_crosses(first, crosses)

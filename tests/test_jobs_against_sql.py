@@ -2,11 +2,12 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from inclina import plans
-from tests.support import assert_same_table, run_sql
+from tests.support import LIKE_A_CLUSTER, assert_same_table, run_sql
 
 
 def jobs_with_sql():
@@ -22,22 +23,6 @@ def jobs_with_sql():
 
 JOBS = list(jobs_with_sql())
 
-
-def test_jobs_are_found():
-    assert len(JOBS) >= 45
-
-
-@pytest.mark.parametrize(("job", "sql"), JOBS)
-def test_on_generated_data(spark, medium_dir, job, sql):
-    assert_same_table(job(spark, medium_dir).toArrow(), run_sql(sql, medium_dir))
-
-
-@pytest.mark.usefixtures("like_a_cluster")
-@pytest.mark.parametrize(("job", "sql"), JOBS)
-def test_on_awkward_rows(spark, awkward_dir, job, sql):
-    assert_same_table(job(spark, awkward_dir).toArrow(), run_sql(sql, awkward_dir))
-
-
 # These jobs describe columns or tables, so they have rows even when there are no users.
 ROWS_WITHOUT_DATA = {
     "input_audit": 5,
@@ -52,8 +37,41 @@ ROWS_WITHOUT_DATA = {
 }
 
 
+@pytest.fixture(scope="module")
+def folders(medium_dir, awkward_dir, empty_dir):
+    return {"generated": medium_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(spark, folders, request):
+    """The selected tests' results. Small jobs mostly wait for Spark, so several run at once."""
+    sessions = {"generated": spark, "awkward": spark.newSession(), "empty": spark}
+    for key, value in LIKE_A_CLUSTER.items():
+        sessions["awkward"].conf.set(key, value)
+
+    def run(job, inputs):
+        return job(sessions[inputs], folders[inputs]).toArrow()
+
+    selected = [i.callspec.params for i in request.session.items if "results" in i.fixturenames]
+    cases = [(parameters["job"], parameters["inputs"]) for parameters in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+def test_jobs_are_found():
+    assert len(JOBS) >= 50
+
+
+@pytest.mark.parametrize("inputs", ["generated", "awkward"])
+@pytest.mark.parametrize(("job", "sql"), JOBS)
+def test_result_equals_sql(results, folders, inputs, job, sql):
+    assert_same_table(results[job, inputs].result(), run_sql(sql, folders[inputs]))
+
+
+@pytest.mark.parametrize("inputs", ["empty"])
 @pytest.mark.parametrize(("job", "sql"), JOBS)
-def test_on_empty_inputs(spark, empty_dir, job, sql):
-    result = job(spark, empty_dir).toArrow()
-    assert result.column_names == run_sql(sql, empty_dir).column_names
+def test_result_keeps_its_shape(results, folders, inputs, job, sql):
+    result = results[job, inputs].result()
+    assert result.column_names == run_sql(sql, folders[inputs]).column_names
     assert result.num_rows == ROWS_WITHOUT_DATA.get(job.__name__, 0)

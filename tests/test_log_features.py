@@ -69,7 +69,8 @@ def test_fused_features_equal_the_single_operators(log):
 
 
 def test_a_log_with_very_many_labels_is_not_gathered_by_user(log):
-    divided = log_features.user_log_features(log, max_labels_per_task=3)
+    summaries = log_features.label_counts(log), log_features.active_minutes(log)
+    divided = log_features.features_from_summaries(*summaries, max_labels_per_task=3)
     assert re.search(r"hashpartitioning\(usrid#\w+, level#\w+, code#", physical_plan(divided))
     assert_same_rows(divided, log_features.user_log_features(log))
 

@@ -153,8 +153,8 @@ def test_pruning_from_a_matrix_made_elsewhere(spark, tmp_path):
     frame = pd.DataFrame(0.5, names, names)
     frame.loc["V1_V2_plus", "V2"], frame.loc["V1_V2", "FLAG"] = 0.9, -0.4
     frame.loc["V1_V2_sub"] = None
-    frame.to_csv(tmp_path / "corr.csv")
-    dropped = selection.prune_matrix_file(spark, str(tmp_path / "corr.csv"))
+    frame.to_csv(tmp_path / "matrix.csv")
+    dropped = selection.prune_matrix_file(spark, str(tmp_path / "matrix.csv"))
     assert sorted(dropped.collect()) == [("V1_V2", False, True), ("V1_V2_plus", True, False)]
 
 
