@@ -106,12 +106,8 @@ class _Cells(NamedTuple):
 
     @classmethod
     def build(cls, candidates: DataFrame, wanted: int, tile_rows: int) -> _Cells:
-        candidates, centres = checkpoint(spread(candidates)), np.zeros((1, 1))
-        if rows := candidates.count():
-            count = min(max(rows // _POINTS_PER_CELL, _MIN_CELLS), _MAX_CELLS)
-            k_means = KMeans(featuresCol=POINT, k=count, initMode="random", maxIter=5, seed=0)
-            vectors = candidates.select(array_to_vector(POINT).alias(POINT))
-            centres = np.array(k_means.fit(vectors).clusterCenters())
+        candidates = checkpoint(spread(candidates))
+        centres = _centres(candidates.where("row_no = 1").select(POINT))
 
         def home(points: np.ndarray, _: np.ndarray) -> np.ndarray:
             return _by_nearness(points, centres)[:, :1] == np.arange(len(centres))
@@ -165,6 +161,17 @@ class _Cells(NamedTuple):
         return F.get(constant_array(counts.tolist(), "bigint"), "cell")
 
 
+def _centres(distinct: DataFrame) -> np.ndarray:
+    """K-means centres. MLlib fails if it draws fewer distinct starting points than it wants."""
+    rows = distinct.count()
+    if rows <= _MIN_CELLS:
+        return np.array([row[POINT] for row in distinct.collect()] or [[0.0]])
+    count = min(max(rows // _POINTS_PER_CELL, _MIN_CELLS), _MAX_CELLS)
+    k_means = KMeans(featuresCol=POINT, k=count, initMode="random", maxIter=5, seed=0)
+    vectors = distinct.withColumn(POINT, array_to_vector(POINT))
+    return np.array(k_means.fit(vectors).clusterCenters())
+
+
 def _every_strip(strips: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), strips - 1))
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-T = TypeVar("T")
+Key = TypeVar("Key")
+Result = TypeVar("Result")
 
 
 def get_session(
@@ -91,9 +92,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(shuffle_partitions(df.sparkSession))
 
 
-def side_by_side(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:
-    """Run independent steps at once, so that the jobs of one fill the pauses of another."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+def side_by_side(
+    spark: SparkSession, steps: Mapping[Key, Callable[[], Result]], at_once: int = 4
+) -> dict[Key, Result]:
+    """Run independent steps together, so that the jobs of one fill the pauses of another."""
+    with ThreadPoolExecutor(at_once) as pool:
         started = {n: pool.submit(inheritable_thread_target(spark)(s)) for n, s in steps.items()}
         return {name: future.result() for name, future in started.items()}
 

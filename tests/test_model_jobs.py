@@ -120,3 +120,11 @@ def test_comparisons_share_one_holdout(spark, medium_dir, labelled, job):
     assert len(rows) == 4 * len(labelled) and (rows.groupby("usrid").held_out.nunique() == 1).all()
     for _, own in rows.groupby(rows.columns[0]):
         assert_holdout_area(own, 0.7)
+
+
+@pytest.mark.parametrize(
+    "job", [scoring.factorization_machine_scores, scoring.early_stopped_scores]
+)
+def test_a_handful_of_awkward_users_still_gets_scores(spark, awkward_dir, job):
+    rows = job(spark, awkward_dir).toPandas()
+    assert (rows.side == "test").sum() == 4 and rows.target.between(0, 1).all()

@@ -70,6 +70,15 @@ def test_classes_smaller_than_k(spark, values):
     assert sorted(found.collect()) == all_pairs_neighbours(points)
 
 
+@pytest.mark.parametrize("exact", [True, False])
+@pytest.mark.parametrize("distinct", [10, 17])
+def test_few_distinct_profiles_with_many_copies_each(spark, distinct, exact):
+    profiles = np.random.default_rng(8).normal(size=(distinct, 30))
+    points = dict(enumerate(np.tile(profiles, (7, 1))))
+    found = nearest_neighbours(as_table(spark, points), exact=exact)
+    assert sorted(found.collect()) == all_pairs_neighbours(points)
+
+
 def test_approximate_search_on_data_without_clusters(spark):
     points = dict(enumerate(np.random.default_rng(4).normal(size=(3000, 30))))
     found = sorted(nearest_neighbours(as_table(spark, points), exact=False).collect())
