@@ -15,6 +15,7 @@ from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame
 
+import inclina
 from inclina.models.recipes import Recipe
 from inclina.plans import (
     evaluation,
@@ -120,7 +121,7 @@ RETURNING_JOBS: tuple[Job, ...] = (
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job."""
-    parser = argparse.ArgumentParser(prog="inclina", description=__doc__)
+    parser = argparse.ArgumentParser(prog="inclina", description=inclina.__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in sorted(STORING_JOBS + RETURNING_JOBS, key=lambda job: job.__name__):
         about = inspect.getdoc(job)

@@ -42,7 +42,10 @@ class Binning:
         inputs: Sequence[Feature],
         levels: Mapping[Feature, Sequence[float]] | None = None,
     ) -> Binning:
-        """Take as points the values of 255 random users, which fall at random quantiles."""
+        """Take as points the values of 255 random users, which fall at random quantiles.
+
+        They only say where cuts may lie. Every user counts when a cut is chosen.
+        """
         levels = levels or {}
         if any(len(values) > _MAX_LEVELS for values in levels.values()):
             raise ValueError(f"A categorical input can have at most {_MAX_LEVELS} levels")

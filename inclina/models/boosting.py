@@ -175,15 +175,15 @@ def _boost(
 
 
 def _settle_if_due(table: TrainingTable, models: Sequence[GrowingModel]) -> None:
-    """Now and then, judge the recent trees for early stopping and add them to the margins."""
+    """Now and then, assess the recent trees for early stopping and add them to the margins."""
     recent = Forest([model.recent() for model in models])
     costly = len(recent.splits) > _MAX_RECENT_SPLITS * min(table.lanes, len(models))
-    if not costly and not any(model.needs_judging() for model in models):
+    if not costly and not any(model.needs_assessment() for model in models):
         return
-    if unjudged := [model for model in models if model.has_unjudged_rounds()]:
-        areas = table.areas(recent, {model.number: model.stop_on for model in unjudged})
-        for model in unjudged:
-            model.judge([areas.get((model.number, i)) for i in range(len(model.recent()))])
+    if unassessed := [model for model in models if model.has_unassessed_rounds()]:
+        areas = table.areas(recent, {model.number: model.stop_on for model in unassessed})
+        for model in unassessed:
+            model.assess([areas.get((model.number, i)) for i in range(len(model.recent()))])
     if not all(model.finished() for model in models):
         table.advance(recent)
     for model in models:

@@ -122,17 +122,17 @@ class GrowingModel:
         while self._growing and self._growing[0].finished():
             self.trees.append(self._growing.pop(0).tree)
 
-    def has_unjudged_rounds(self) -> bool:
+    def has_unassessed_rounds(self) -> bool:
         """Whether the model stops early and has rounds whose ROC area is unknown."""
         return self.recipe.patience is not None and len(self.trees) > self.settled
 
-    def needs_judging(self) -> bool:
+    def needs_assessment(self) -> bool:
         """Whether those rounds are the last ones, or enough to be worth a job."""
-        return self.has_unjudged_rounds() and (
+        return self.has_unassessed_rounds() and (
             self.finished() or len(self.recent()) >= 2 * self.recipe.patience
         )
 
-    def judge(self, areas: Sequence[float | None]) -> None:
+    def assess(self, areas: Sequence[float | None]) -> None:
         """Follow the areas of the recent rounds, and cut the model where patience runs out."""
         for round_no, area in enumerate(areas, self.settled + 1):
             if self._best_round is None or (area is not None and area > self._best_area):

@@ -33,7 +33,7 @@ GRADIENT_UNITS, _BLOCK_ROWS = 4096, 4096
 _LEAVES_PER_CHUNK = 256
 _FAN_IN = 32
 
-_SUMS_SCHEMA = "chunk long, band long, sums binary"
+_SUMS_SCHEMA = "chunk long, band long, width long, sums binary"
 _FINDINGS_SCHEMA = (
     "place long, leaf long, gradient double, hessian double, gain double, input_no long, cut long"
 )
@@ -204,15 +204,19 @@ def _gains(gradient: np.ndarray, hessian: np.ndarray, recipes: Sequence[Recipe])
 
 
 def _to_records(summed: _Sums) -> Iterator[pa.RecordBatch]:
+    """Pack sums for the shuffle, under the number of the merged band that they go into."""
     for chunk, band, sums in summed:
-        merged_band = band // _FAN_IN
-        yield pa.record_batch({"chunk": [chunk], "band": [merged_band], "sums": [sums.tobytes()]})
+        width = 4 if np.abs(sums).max() < 2**31 else 8
+        record = (chunk, band // _FAN_IN, width, sums.astype(f"i{width}").tobytes())
+        yield pa.record_batch([[value] for value in record], ["chunk", "band", "width", "sums"])
 
 
 def _add_records(batches: Iterator[pa.RecordBatch]) -> _Sums:
+    """Add up sorted records one at a time, so that a task holds a single running sum."""
     records = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     for (chunk, band), group in groupby(records, key=lambda record: record[:2]):
-        yield chunk, band, sum(np.frombuffer(record[2]) for record in group)
+        unpacked = (np.frombuffer(sums, f"i{width}").astype(float) for _, _, width, sums in group)
+        yield chunk, band, sum(unpacked)
 
 
 def _then(first: Callable, second: Callable) -> Callable:

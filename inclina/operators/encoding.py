@@ -11,7 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inclina.functions.literals import constant_records, constant_table, double_array, quoted
+from inclina.functions.literals import (
+    constant_array,
+    constant_records,
+    constant_table,
+    double_array,
+    quoted,
+)
 from inclina.functions.statistics import varies
 from inclina.operators.columns import name_entries
 from inclina.operators.ordering import number_rows
@@ -133,21 +139,16 @@ def vectorize_records(
 
     A text value that the vocabulary lacks sets no entry.
     """
-    slots = {
-        term: F.lit(slot)
-        for term, slot in vocabulary.where(F.col("term").isin(list(numeric))).collect()
-    }
+    slot_of = dict(vocabulary.where(F.col("term").isin(list(numeric))).collect())
     located = records
     for name in text:
-        lookup = vocabulary.select(F.col("term").alias("_term"), F.col("slot").alias(f"_{name}"))
+        lookup = vocabulary.toDF("_term", f"_slot_{name}")
         located = located.withColumn("_term", _term(name)).join(lookup, "_term", "left")
-        slots[name] = F.col(f"_{name}")
 
-    def entry(name: str) -> Column:
-        value = F.lit(1.0) if name in text else F.col(name).cast("double")
-        return F.struct(slots[name].cast("int").alias("slot"), value.alias("value"))
-
-    entries = F.array(*map(entry, slots))
+    text_slots = F.array(*(f"_slot_{name}" for name in text)).cast("array<int>")
+    slots = F.concat(constant_array((slot_of[name] for name in numeric), "int"), text_slots)
+    values = F.concat(double_array(numeric), F.array_repeat(F.lit(1.0), len(text)))
+    entries = F.zip_with(slots, values, lambda s, v: F.struct(s.alias("slot"), v.alias("value")))
     non_zero = F.filter(entries, lambda e: e["slot"].isNotNull() & (e["value"] != 0))
     return located.withColumn("_entries", F.sort_array(non_zero)).select(
         *records.drop(*numeric, *text).columns,

@@ -1,7 +1,7 @@
 """Jobs that keep stored tables current: from daily batches, and from streams.
 
-The stream jobs here replay a stored input in several batches, as a backfill does, and return the
-final table. :mod:`inclina.streaming.streams` runs the same jobs on a folder that keeps filling.
+A stream job takes in the files that have arrived in its ``landing`` folder since the last run, and
+returns its table. Without such a folder it backfills: it replays the stored input in batches.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from inclina.sources.inputs import read_input
 from inclina.sources.store import Output, newest_by
 from inclina.streaming import streams
 from inclina.streaming.incremental import ACTIVE_MINUTES, LABEL_COUNTS, UserTable
-from inclina.streaming.replay import replay
+from inclina.streaming.replay import feed
 
 
 def log_features_refresh(
@@ -51,44 +51,44 @@ def log_features_refresh(
 
 
 def stream_log_ingest(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batches: int = 3
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, landing: str = ""
 ) -> DataFrame:
     """Add the valid events of arriving files to a stored log, exactly once."""
     output = Output(spark, output_dir)
-    return replay(input_dir, "log_lines", streams.keep_event_log, output, batches, ["file_name"])
+    return feed(streams.keep_event_log, output, input_dir, "log_lines", landing)
 
 
 def stream_user_activity(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batches: int = 3
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, landing: str = ""
 ) -> DataFrame:
     """Keep each user's event, label and channel counts current from a stream."""
     output = Output(spark, output_dir)
-    return replay(input_dir, "train_log", streams.keep_user_activity, output, batches)
+    return feed(streams.keep_user_activity, output, input_dir, "train_log", landing)
 
 
 def stream_hourly_activity(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batches: int = 3
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, landing: str = ""
 ) -> DataFrame:
     """Keep each user's events per clock hour current, correcting earlier hours for late events."""
     output = Output(spark, output_dir)
-    return replay(input_dir, "train_log", streams.keep_hourly_activity, output, batches)
+    return feed(streams.keep_hourly_activity, output, input_dir, "train_log", landing)
 
 
 def stream_gap_stats(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batches: int = 3
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, landing: str = ""
 ) -> DataFrame:
     """Keep the statistics of the time between events correct while they arrive out of order."""
     output = Output(spark, output_dir)
-    return replay(input_dir, "train_log", streams.keep_gap_stats, output, batches)
+    return feed(streams.keep_gap_stats, output, input_dir, "train_log", landing)
 
 
 def stream_feature_table(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batches: int = 3
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, landing: str = ""
 ) -> DataFrame:
     """Keep the stored scoring table, with all 37 log features, current from a stream."""
     output = Output(spark, output_dir)
     keep = partial(streams.keep_feature_table, profiles=read_input(spark, input_dir, "test_agg"))
-    return with_lists(replay(input_dir, "test_log", keep, output, batches))
+    return with_lists(feed(keep, output, input_dir, "test_log", landing))
 
 
 def stream_scores(
@@ -96,19 +96,22 @@ def stream_scores(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    batches: int = 3,
+    landing: str = "",
     recipe: Recipe = recipes.COMPACT,
 ) -> DataFrame:
-    """Rescore users as their events stream in; ``batch_target`` is the score from the whole log.
+    """Rescore users as their events stream in, and keep the newest score of each.
 
-    The model is stored beside the scores, so a restarted stream goes on with the same one.
+    The model is stored beside the scores, so a restarted stream goes on with the same one. As a
+    check, a backfill also returns ``batch_target``, the score from the whole log read at once.
     """
     output = Output(spark, output_dir)
     labelled = checkpoint(datasets.training_baseline(spark, input_dir))
     model = fit_resumably(labelled, BASELINE_INPUTS, recipe, output.table("live_model"))
     profiles = read_input(spark, input_dir, "test_agg")
     keep = partial(streams.keep_scores, profiles=profiles, model=model)
-    live = replay(input_dir, "test_log", keep, output, batches)
+    live = feed(keep, output, input_dir, "test_log", landing)
+    if landing:
+        return live
     at_once = model.score(datasets.scoring_baseline(spark, input_dir), "batch_target")
     return live.join(at_once.select(USER, "batch_target"), USER)
 

@@ -32,7 +32,7 @@ def cross_pruning(
     weak_up_to: float = WEAK_UP_TO,
     absolute: bool = False,
 ) -> DataFrame:
-    """Judge every profile cross: does it repeat a parent, or say too little about the flag?"""
+    """Assess every profile cross: does it repeat a parent, or say too little about the flag?"""
     correlations = cross_correlations(datasets.labelled_profiles(spark, input_dir), PROFILE_CROSSES)
     verdicts = selection.prune_crosses(correlations, redundant_above, weak_up_to, absolute)
     return _store_verdicts(Output(spark, output_dir), verdicts)

@@ -31,6 +31,7 @@ def get_session(
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            "spark.cleaner.periodicGC.interval": "5min",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -1,48 +1,55 @@
-"""Feeding a stored table through a streaming job, to backfill the job's tables."""
+"""Feeding a stream job: from a folder that files arrive in, or from a stored input to backfill."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inclina.schema import INPUT_SCHEMAS, LINE_SCHEMA
 from inclina.sources import files
 from inclina.sources.inputs import read_input
 from inclina.sources.store import Output
-from inclina.streaming.streams import StreamJob
+from inclina.streaming.streams import StreamJob, parquet_stream, text_stream
 
+Keep = Callable[[DataFrame, Output], StreamJob]
 
-def replay(
-    input_dir: str,
-    name: str,
-    keep: Callable[[DataFrame, Output], StreamJob],
-    output: Output,
-    batches: int = 3,
-    together: Sequence[str] | None = None,
-) -> DataFrame:
-    """Stream the named input through the job that ``keep`` builds, and return its final table.
 
-    Rows that agree in the columns ``together`` arrive in the same batch. A batch appears all at
-    once, and one that an earlier attempt delivered is not delivered again.
+def feed(keep: Keep, output: Output, input_dir: str, name: str, landing: str = "") -> DataFrame:
+    """Run the job that ``keep`` builds on rows like those of the named input; return its table.
+
+    With a ``landing`` folder, the job takes in the files that have arrived there since its last
+    run: Parquet files of events, or delivered text files. Without one, the input is replayed.
     """
-    spark, landing = output.spark, output.path(f"landing/{name}")
-    rows = read_input(spark, input_dir, name)
-    batch_no = F.pmod(F.xxhash64(*(together or rows.columns)), batches)
+    if not landing:
+        return replay(keep, output, read_input(output.spark, input_dir, name), name)
+    if INPUT_SCHEMAS[name] == LINE_SCHEMA:
+        job = keep(text_stream(output.spark, landing), output)
+    else:
+        job = keep(parquet_stream(output.spark, landing, INPUT_SCHEMAS[name]), output)
+    job.catch_up()
+    return job.table.read()
 
-    def deliver(number: int) -> None:
-        path = f"{landing}/batch-{number + 1}-of-{batches}"
-        if not files.exists(spark, path):
-            with files.staged(spark, path) as hidden:
-                rows.where(batch_no == number).write.parquet(hidden)
 
-    delivered = [name for name in files.children(spark, landing) if name.startswith("batch-")]
-    if not all(name.endswith(f"-of-{batches}") for name in delivered):
+def replay(keep: Keep, output: Output, rows: DataFrame, name: str, batches: int = 3) -> DataFrame:
+    """Stream all ``rows`` of the named input through a job in several batches; return its table.
+
+    A batch appears all at once, and holds whole delivered files. One that an earlier attempt
+    delivered is not delivered again.
+    """
+    spark, landing = output.spark, output.path(f"landing/{name}")
+    together = ["file_name"] if "file_name" in rows.columns else rows.columns
+    batch_no = F.pmod(F.xxhash64(*together), batches)
+    delivered = [child for child in files.children(spark, landing) if child.startswith("batch-")]
+    if not all(child.endswith(f"-of-{batches}") for child in delivered):
         raise ValueError(f"{landing} holds a replay with another number of batches")
-    deliver(0)
-    stream = spark.readStream.schema(rows.schema).parquet(landing, recursiveFileLookup=True)
-    job = keep(stream, output)
+
     for number in range(batches):
-        deliver(number)
+        batch = f"batch-{number + 1}-of-{batches}"
+        if batch not in delivered:
+            with files.staged(spark, f"{landing}/{batch}") as hidden:
+                rows.where(batch_no == number).write.parquet(hidden)
+        job = keep(parquet_stream(spark, landing, INPUT_SCHEMAS[name]), output)
         job.catch_up()
     return job.table.read()

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from inclina.functions.literals import constant_table
 from inclina.models.trees import BoostedTrees
@@ -20,7 +20,7 @@ from inclina.operators.columns import fill_missing, nan_as_null
 from inclina.operators.events import hourly_activity
 from inclina.operators.feature_tables import baseline_table, feature_table
 from inclina.operators.log_features import activity_counts, features_from_summaries, gap_stats
-from inclina.schema import EVENT_COUNTS, EVENT_SCHEMA, LINE_SCHEMA, TARGET, USER
+from inclina.schema import EVENT_COUNTS, EVENT_SCHEMA, TARGET, USER
 from inclina.sources.deliveries import EVENT_FILES, accepted, check_lines, rejected
 from inclina.sources.lines import number_lines, text_splits
 from inclina.sources.store import Output, Table, newest_by
@@ -38,16 +38,14 @@ class StreamJob(NamedTuple):
         self.writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def event_stream(spark: SparkSession, path: str) -> DataFrame:
-    """The events in the Parquet files that arrive under ``path``."""
-    return spark.readStream.schema(EVENT_SCHEMA).parquet(path, recursiveFileLookup=True)
+def parquet_stream(spark: SparkSession, path: str, schema: str = EVENT_SCHEMA) -> DataFrame:
+    """The rows, by default events, of the Parquet files that arrive under ``path``."""
+    return _reader(spark).schema(schema).parquet(path, recursiveFileLookup=True)
 
 
-def line_stream(spark: SparkSession, path: str, text: bool = False) -> DataFrame:
-    """The files that arrive whole under ``path``, as Parquet tables of lines or as ``text``."""
-    if text:
-        return text_splits(spark.readStream, path)
-    return spark.readStream.schema(LINE_SCHEMA).parquet(path, recursiveFileLookup=True)
+def text_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the text files that arrive, each whole, under ``path``."""
+    return text_splits(_reader(spark), path)
 
 
 def keep_event_log(lines: DataFrame, output: Output) -> StreamJob:
@@ -114,6 +112,11 @@ def keep_scores(
     return _keep(events, table, derive, profiles)
 
 
+def _reader(spark: SparkSession) -> DataStreamReader:
+    """Left alone, Spark would skip a file that is dated a week before the newest one it knows."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def _no_events(spark: SparkSession) -> DataFrame:
     return constant_table(spark, [], EVENT_SCHEMA).limit(0)
 

@@ -1,5 +1,6 @@
 """Incremental, streaming and staged jobs give the same result when they are stopped on the way."""
 
+import os
 from contextlib import contextmanager
 from dataclasses import replace
 
@@ -74,7 +75,7 @@ def test_stream_state_takes_in_a_batch_that_the_table_already_holds(spark, awkwa
 
 def test_a_batch_writes_only_its_own_users(spark, tmp_path):
     write_inputs(tmp_path / "landing" / "first", train_log=EVENTS)
-    events = streams.event_stream(spark, str(tmp_path / "landing"))
+    events = streams.parquet_stream(spark, str(tmp_path / "landing"))
     job = streams.keep_user_activity(events, Output(spark, str(tmp_path / "out")))
     job.catch_up()
     write_inputs(tmp_path / "landing" / "second", train_log=EVENTS[:1])
@@ -82,14 +83,14 @@ def test_a_batch_writes_only_its_own_users(spark, tmp_path):
     assert spark.read.parquet(job.table.folders()[-1]).collect() == [(1, 5, 3, 3, 3, 1, 1)]
 
 
-def test_text_files_can_be_streamed_as_they_are(spark, awkward_dir, tmp_path):
-    (tmp_path / "landing").mkdir()
-    lines = streams.line_stream(spark, str(tmp_path / "landing"), text=True)
-    job = streams.keep_event_log(lines, Output(spark, str(tmp_path / "out")))
-    for name in ("b.csv", "a.csv"):
-        (tmp_path / "landing" / name).write_bytes("\n".join(DELIVERIES["log_lines"][name]).encode())
-        job.catch_up()
-    assert_same_table(job.table.read().toArrow(), run_sql(live_sql.STREAM_LOG_INGEST, awkward_dir))
+def test_arriving_text_files_are_taken_in_however_old_they_are(spark, awkward_dir, tmp_path):
+    landing, output = tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+    for name, written_at in (("b.csv", 1_700_000_000), ("a.csv", 1_000_000_000)):
+        (landing / name).write_bytes("\n".join(DELIVERIES["log_lines"][name]).encode())
+        os.utime(landing / name, (written_at, written_at))
+        log = live.stream_log_ingest(spark, awkward_dir, output, landing=str(landing))
+    assert_same_table(log.toArrow(), run_sql(live_sql.STREAM_LOG_INGEST, awkward_dir))
 
 
 def test_streamed_scores_equal_batch_scores_after_a_stop(spark, medium_dir, tmp_path):
