@@ -103,4 +103,4 @@ def side_by_side(
 
 
 def _on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
