@@ -1,0 +1,47 @@
+"""Joins that stay even when one key holds much of a table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from inclina.session import broadcast_if_small, checkpoint, shuffle_partitions
+
+_ROWS_PER_SALT = 500
+_MAX_HOT_KEYS = 50_000
+_MAX_BROADCAST_IDS = 1_000_000
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, sizes: DataFrame | None = None, how: str = "inner"
+) -> DataFrame:
+    """Join many ``rows`` to a ``table`` that has about one row per ``key``.
+
+    The rows of a frequent key are dealt over several tasks, and its table row is copied to each.
+    ``sizes`` holds the ``count`` of rows per key, if that is known already. Only the 50,000 most
+    frequent keys are dealt, which bounds the broadcast; any other holds under 1/50,000 of the rows.
+    """
+    sizes = rows.groupBy(key).count() if sizes is None else sizes
+    tasks = F.lit(shuffle_partitions(rows.sparkSession))
+    hot = F.broadcast(
+        sizes.where(F.col("count") > _ROWS_PER_SALT)
+        .orderBy(F.desc("count"), key)
+        .limit(_MAX_HOT_KEYS)
+        .select(key, F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), tasks).alias("_salts"))
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = rows.join(hot, key, "left").select(
+        *rows.columns, F.pmod(F.xxhash64(*rows.columns), salts).alias("_salt")
+    )
+    copied = table.join(hot, key, "left").select(
+        *table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+    )
+    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def id_list(ids: DataFrame) -> DataFrame:
+    """Prepare narrow rows about documents for a join to their texts.
+
+    Up to a million rows are broadcast, so that the texts stay where they are. More are shuffled.
+    """
+    return broadcast_if_small(checkpoint(ids), _MAX_BROADCAST_IDS)
