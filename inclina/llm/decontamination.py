@@ -44,7 +44,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
     ``matched_tokens`` of the item were found, which is its ``coverage``, from token ``first_token``
     of the document on. The copy is ``reparameterised`` if a slot holds another value than in the
-    item. Case and punctuation do not matter, and a window that is mostly slots must match verbatim.
+    item. Case and punctuation do not matter, and a window that is mostly slots adds to the coverage
+    only if it matches verbatim.
 
     Null and empty texts match nothing. Rows that share an id, null included, count as one document
     or item. Other columns are ignored.
@@ -159,16 +160,17 @@ def _within_window(array: str) -> Column:
 
 
 def _token_pairs() -> Column:
-    """For each token of a matching window, its values on both sides; none if the match is void."""
+    """For each token of a matching window: its values on both sides and, if it counts, its place."""
     found = F.transform("tokens", lambda token: F.xxhash64(token))
     mostly_literal = 2 * F.size(F.array_remove("slots", True)) >= F.col("width")
+    counts = mostly_literal | (found == F.col("values"))
 
     def pair(value: Column, step: Column) -> Column:
         return F.struct(
-            (F.col("item_place") + step).alias("token_no"),
+            F.when(counts, F.col("item_place") + step).alias("token_no"),
             F.get("slots", step).alias("slot"),
             F.get("values", step).alias("expected"),
             value.alias("found"),
         )
 
-    return F.when(mostly_literal | (found == F.col("values")), F.transform(found, pair))
+    return F.transform(found, pair)
