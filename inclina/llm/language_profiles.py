@@ -46,9 +46,11 @@ class LanguageProfiles:
             _count_trigrams, "language string, bucket long, trigrams long"
         )
         names, buckets, totals = counted.groupBy("language", "bucket").sum("trigrams").toArrow()
-        counts = np.full((len(languages), 1 + _BUCKETS), 0.5)
+        counts = np.zeros((len(languages), 1 + _BUCKETS))
         rows = pc.index_in(names, pa.array(languages)).to_numpy()
-        counts[rows, buckets.to_numpy()] += totals.to_numpy()
+        counts[rows, buckets.to_numpy()] = totals.to_numpy()
+        # Witten-Bell smoothing: a new trigram is as likely as first sightings were in training.
+        counts += (1 + np.count_nonzero(counts, axis=1, keepdims=True)) / _BUCKETS
         log_chances = np.log(counts / counts[:, 1:].sum(axis=1, keepdims=True))
         log_chances[:, 0] = 0
         return cls(languages, log_chances.astype(np.float32))
