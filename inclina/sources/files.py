@@ -29,6 +29,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or under ``path``."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of one small file."""
     system, location = _locate(spark, path)
