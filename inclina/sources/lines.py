@@ -2,18 +2,32 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from inclina.session import checkpoint
+from inclina.sources import files
+
+_SCHEME_AND_HOST = "^[^:/]+:(?://[^/]*)?+"
+
 
+def text_splits(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str
+) -> DataFrame:
+    """The lines under ``path``, each with its file and the offset of the split it was read in.
 
-def text_splits(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The lines under ``path``, each with its file and the offset of the split it was read in."""
+    A file is named by its path below ``path``, so equal names in different folders stay apart.
+    """
+    depth = re.sub(_SCHEME_AND_HOST, "", files.qualified(spark, path)).rstrip("/").count("/")
+    below = F.regexp_replace(
+        "_metadata.file_path", f"{_SCHEME_AND_HOST}(?:/[^/]*){{0,{depth}}}/", ""
+    )
     return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
         "_metadata.file_path",
-        "_metadata.file_name",
+        F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("raw_line"),
     )
@@ -39,4 +53,4 @@ def number_lines(splits: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, line_no, raw_line)`` for the text files under ``path``."""
-    return number_lines(text_splits(spark.read, path))
+    return number_lines(text_splits(spark, spark.read, path))
