@@ -33,10 +33,9 @@ def approx_run_auc(spark: SparkSession, input_dir: str, *, error: float = 0.001)
 def export_score_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write each run as a time-named score file, and return what the score folder then holds."""
+    """Write each run as a time-named score file, and return these runs as read back."""
     folder = Output(spark, output_dir).path("scores")
-    write_runs(_scores(spark, input_dir), folder)
-    return read_runs(spark, folder)
+    return read_runs(spark, folder, write_runs(_scores(spark, input_dir), folder))
 
 
 def latest_scores_upsert(
