@@ -74,18 +74,9 @@ class Table:
         start = max((commit.version for commit in commits if not commit.batch), default=0)
         return [self._folder(commit.version) for commit in commits if commit.version >= start]
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, optionally only those whose keys appear in ``among``."""
-        folders = self.folders()
-        if not folders:
-            raise FileNotFoundError(f"No finished table at {self.path}")
-        reader = self.spark.read.option("basePath", self.path)
-        rows = (reader.schema(self._schema) if self._schema else reader).parquet(*folders)
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi").select(rows.columns)
-        if self._merge and len(folders) > 1:
-            rows = self._merge(rows)
-        return rows.drop(VERSION)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._read(self.folders())
 
     def write(self, rows: DataFrame) -> Table:
         """Make ``rows`` the whole table."""
@@ -99,16 +90,32 @@ class Table:
         if self.has_batch(batch):
             return False
         self._write(rows, batch)
-        if self._merge and len(self.folders()) >= self._compact_after:
-            self.compact()
+        if self._merge:
+            self._compact(self._compact_after)
         return True
 
     def compact(self) -> DataFrame:
-        """Store the merged rows as one folder, and return them."""
-        if len(self.folders()) > 1:
-            self.write(self.read())
+        """Store the merged rows in one write, and return them."""
+        self._compact(min_writes=2)
         return self.read()
 
+    def _compact(self, min_writes: int) -> None:
+        if len(self.folders()) >= min_writes:
+            self.write(self.read())
+
+    def _read(self, folders: list[str], among: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(folders)
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi").select(rows.columns)
+        writes = {folder.removeprefix(self.path).split("/")[1] for folder in folders}
+        return (self._merge(rows) if self._merge and len(writes) > 1 else rows).drop(VERSION)
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            raise FileNotFoundError(f"No finished table at {self.path}")
+        reader = self.spark.read.option("basePath", self.path)
+        return (reader.schema(self._schema) if self._schema else reader).parquet(*folders)
+
     def _folder(self, version: int) -> str:
         return f"{self.path}/{VERSION}={version}"
 
@@ -117,11 +124,17 @@ class Table:
         parts = (marker.partition("-") for marker in markers if marker[0].isdigit())
         return sorted(Commit(int(version), unquote(batch)) for version, _, batch in parts)
 
+    def _numbered(self, folder: str, name: str) -> list[int]:
+        """The numbers of the children ``name=number`` of a folder."""
+        children = (child.partition("=") for child in files.children(self.spark, folder))
+        return [int(number) for own, _, number in children if own == name]
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+
     def _write(self, rows: DataFrame, batch: str) -> None:
-        names = files.children(self.spark, self.path)
-        taken = [int(name.partition("=")[2]) for name in names if name.startswith(f"{VERSION}=")]
-        version = max(taken, default=0) + 1
-        rows.write.parquet(self._folder(version))
+        version = max(self._numbered(self.path, VERSION), default=0) + 1
+        self._save(rows, self._folder(version))
         files.create_marker(self.spark, f"{self.path}/_commits/{version}-{quote(batch, safe='')}")
         self._schema = rows.schema
 

@@ -2,7 +2,7 @@
 
 A batch is reduced to mergeable summaries, which are added to the stored ones. Then the rows of the
 batch's users are derived again from their summaries and upserted. Earlier events are never read
-again, and nothing is written for other users.
+again. Only the buckets of the batch's users are opened, and nothing is written for other users.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 
 from inclina.operators import log_features
 from inclina.schema import USER
-from inclina.session import broadcast_if_small
+from inclina.session import broadcast_if_small, checkpoint
+from inclina.sources.bucketed import BucketedTable
 from inclina.sources.store import Merge, Output, newest_by
 
 # Up to this many users, a batch picks their summaries out during the scan, without a shuffle.
@@ -41,8 +42,11 @@ class UserTable:
     def __init__(
         self, output: Output, name: str, summaries: Sequence[Summary], merge: Merge | None = None
     ):
-        self.rows = output.table(name, merge or newest_by(USER))
-        self._stores = {s: output.table(f"{name}_state/{s.name}", s.merge) for s in summaries}
+        self.rows = BucketedTable(output.spark, output.path(name), merge or newest_by(USER))
+        self._stores = {
+            kind: BucketedTable(output.spark, output.path(f"{name}_state/{kind.name}"), kind.merge)
+            for kind in summaries
+        }
 
     def apply(
         self, batch: str, events: DataFrame, derive: Callable[..., DataFrame], *fixed: DataFrame
@@ -59,6 +63,6 @@ class UserTable:
             return
         for summary, store in self._stores.items():
             store.add(batch, summary.of_events(events))
-        users = broadcast_if_small(events.select(USER).distinct(), _MAX_BROADCAST_USERS)
+        users = broadcast_if_small(checkpoint(events.select(USER).distinct()), _MAX_BROADCAST_USERS)
         summaries = [store.read(among=users) for store in self._stores.values()]
         self.rows.add(batch, derive(*summaries, *(df.join(users, USER, "semi") for df in fixed)))

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from inclina.functions.literals import constant_table
@@ -21,11 +22,15 @@ from inclina.operators.events import hourly_activity
 from inclina.operators.feature_tables import baseline_table, feature_table
 from inclina.operators.log_features import activity_counts, features_from_summaries, gap_stats
 from inclina.schema import EVENT_COUNTS, EVENT_SCHEMA, TARGET, USER
+from inclina.sources.bucketed import BucketedTable
 from inclina.sources.deliveries import EVENT_FILES, accepted, check_lines, rejected
 from inclina.sources.lines import number_lines, text_splits
-from inclina.sources.store import Output, Table, newest_by
+from inclina.sources.store import Output, Table
 from inclina.streaming.incremental import ACTIVE_MINUTES, LABEL_COUNTS, UserTable
 
+BATCH_BYTES_SETTING = "spark.inclina.stream.maxBytesPerTrigger"
+_BATCH_BYTES = 256 << 30
+
 
 class StreamJob(NamedTuple):
     """A stream that is ready to start, and the table that it maintains."""
@@ -45,7 +50,7 @@ def parquet_stream(spark: SparkSession, path: str, schema: str = EVENT_SCHEMA) -
 
 def text_stream(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the text files that arrive, each whole, under ``path``."""
-    return text_splits(_reader(spark), path)
+    return text_splits(spark, _reader(spark), path)
 
 
 def keep_event_log(lines: DataFrame, output: Output) -> StreamJob:
@@ -62,15 +67,13 @@ def keep_event_log(lines: DataFrame, output: Output) -> StreamJob:
 
 
 def keep_hourly_activity(events: DataFrame, output: Output) -> StreamJob:
-    """Count events per user and clock hour in Spark's state store, and upsert changed counts."""
-    table = output.table("hourly_activity", newest_by(USER, "hour_start"))
+    """Keep the events per user and clock hour, as stored counts per batch that add up when read."""
 
-    def upsert(batch: str, changed: DataFrame) -> None:
-        if not table.add(batch, changed):
-            # The state store only takes in a batch whose rows are all read.
-            changed.write.format("noop").mode("append").save()
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(USER, "hour_start").agg(F.sum("events").alias("events"))
 
-    return _job(hourly_activity(events), upsert, table)
+    table = BucketedTable(output.spark, output.path("hourly_activity"), add_up)
+    return _job(events, lambda batch, rows: table.add(batch, hourly_activity(rows)), table)
 
 
 def keep_user_activity(events: DataFrame, output: Output) -> StreamJob:
@@ -114,7 +117,8 @@ def keep_scores(
 
 def _reader(spark: SparkSession) -> DataStreamReader:
     """Left alone, Spark would skip a file that is dated a week before the newest one it knows."""
-    return spark.readStream.option("maxFileAge", "36500d")
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
 
 
 def _no_events(spark: SparkSession) -> DataFrame:

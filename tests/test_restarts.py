@@ -59,7 +59,7 @@ def test_no_row_is_lost_or_counted_twice(spark, awkward_dir, tmp_path, job, tabl
     assert commits(tmp_path) == finished
 
 
-def test_stream_state_takes_in_a_batch_that_the_table_already_holds(spark, awkward_dir, tmp_path):
+def test_a_repeated_batch_that_the_table_holds_counts_once(spark, awkward_dir, tmp_path):
     create_marker = files.create_marker
 
     def commit_then_stop(spark, path):
