@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from inclina.functions.clock import CALENDAR_PARTS, epoch_seconds, hour_start
 from inclina.functions.event_labels import SEPARATOR, label_level
 from inclina.functions.statistics import summarize
-from inclina.operators.ordering import RANGE, one_task_per_range, sort_into_ranges, with_ranges
+from inclina.operators.ordering import sort_into_ranges
 from inclina.schema import CHANNEL, CHANNELS, LABEL, LEVELS, TIME, USER
 
 
@@ -42,26 +42,24 @@ def sort_events(log: DataFrame) -> DataFrame:
 def next_event_gap(log: DataFrame) -> DataFrame:
     """Add ``next_time``, the seconds until the same user's next event.
 
-    The window runs within equal-sized ranges of the sorted log, never over a whole user. The last
-    event of a range looks ahead to the first of the following range. There is one such row per
-    partition, which bounds the broadcast.
+    The log is shuffled once, for a window over each user's clock hour, never over a whole user.
+    Each such hour closes with an extra row that holds the first time of the user's next active one.
     """
-    ranged = with_ranges(log, USER, TIME).withColumn("_second", epoch_seconds(TIME))
-    following = (
-        ranged.groupBy(RANGE, USER)
-        .agg(F.min("_second").alias("_second"))
-        .groupBy(RANGE)
-        .agg(F.min(F.struct(USER, "_second")).alias("_first"))
-        .select(RANGE, F.lead("_first").over(Window.orderBy(RANGE)).alias("_following"))
+    seconds = timed(log).withColumn("_second", epoch_seconds(TIME))
+    events = seconds.withColumn("_hour", F.floor(F.col("_second") / 3600))
+    closings = (
+        events.groupBy(USER, "_hour")
+        .agg(F.min("_second").alias("_second"), F.lit(True).alias("_closing"))
+        .withColumn("_hour", F.lag("_hour").over(Window.partitionBy(USER).orderBy("_hour")))
+        .dropna(subset=["_hour"])
     )
-    next_in_range = F.lead("_second").over(Window.partitionBy(RANGE, USER).orderBy("_second"))
-    next_beyond = F.when(F.col(f"_following.{USER}") == F.col(USER), F.col("_following._second"))
-    gap = F.coalesce("_next", next_beyond) - F.col("_second")
+    following = F.lead("_second").over(Window.partitionBy(USER, "_hour").orderBy("_second"))
     return (
-        one_task_per_range(ranged)
-        .withColumn("_next", next_in_range)
-        .join(F.broadcast(following), RANGE)
-        .select(*log.columns, gap.cast("double").alias("next_time"))
+        events.unionByName(closings, allowMissingColumns=True)
+        .withColumn("next_time", (following - F.col("_second")).cast("double"))
+        .where(F.isnull("_closing"))
+        .select(*log.columns, "next_time")
+        .unionByName(log.where(F.isnull(TIME)), allowMissingColumns=True)
     )
 
 
@@ -143,6 +141,6 @@ def activity_stats(log: DataFrame, *parts: str) -> DataFrame:
 
 
 def hourly_activity(log: DataFrame) -> DataFrame:
-    """Events per user and clock hour, date included. ``log`` may be a stream."""
+    """Events per user and clock hour, date included."""
     by_hour = timed(log).groupBy(USER, hour_start(TIME).alias("hour_start"))
     return by_hour.agg(F.count("*").alias("events"))

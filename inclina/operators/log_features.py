@@ -30,7 +30,6 @@ from inclina.schema import (
     TEXT_FEATURES,
     TIME,
     USER,
-    summary_names,
 )
 
 CALENDAR_GRAINS = ("day", "hour", "minute")
@@ -58,17 +57,8 @@ def user_log_features(log: DataFrame) -> DataFrame:
     return features_from_summaries(label_counts(log), active_minutes(log))
 
 
-def features_from_summaries(
-    labels: DataFrame, minutes: DataFrame, max_labels_per_task: int = 1_000_000
-) -> DataFrame:
-    """All 37 features, from the users' label counts and active minutes.
-
-    No user has more label counts than there are labels. If a scan of that one column shows them to
-    be few, one shuffle by user serves all later aggregations. Otherwise each shuffles by its own
-    keys, which moves more data but divides even a single user's labels among tasks.
-    """
-    if labels.select(LABEL).distinct().count() <= max_labels_per_task:
-        labels = labels.repartition(USER)
+def features_from_summaries(labels: DataFrame, minutes: DataFrame) -> DataFrame:
+    """All 37 features, from the users' label counts and active minutes."""
     joined = combine_blocks(label_features(labels), time_features(minutes))
     return joined.select(USER, *LOG_FEATURES)
 
@@ -113,29 +103,24 @@ def label_features(labels: DataFrame) -> DataFrame:
     """:func:`activity_counts`, and per level the statistics of events per code and the top code.
 
     Level 0 stands for the whole label. It has a single empty code, so that the user's totals ride
-    through the same aggregations as the real levels.
+    through the same aggregations as the real levels. Even one user's labels are divided among
+    tasks.
     """
     path = F.concat_ws(SEPARATOR, F.lit(""), LABEL)
     codes = F.slice(F.split(path, SEPARATOR), 1, 1 + len(LEVELS))
-    per_level = (
+    per_code = (
         labels.select("*", F.posexplode(codes).alias("level", "code"))
         .groupBy(USER, "level", "code")
         .agg(*_sums(*_EVENT_TOTALS), *_label_variety())
-        .groupBy(USER, "level")
-        .agg(
-            *_sums("evt_lbl_set_len", "max_accur", *CHANNELS),
-            *summarize("events", "events"),
-            F.expr("min(struct(-events, code)).code AS commonest"),
-        )
+        .withColumn("evt_lbl_len", F.col("events"))
     )
-    sources = {name: (0, name) for name in ("evt_lbl_set_len", "max_accur", *CHANNELS)}
-    sources["evt_lbl_len"] = (0, "events_max")
+    totals = ("evt_lbl_len", "evt_lbl_set_len", "max_accur", *CHANNELS)
+    features = [F.expr(f"max(if(level = 0, {name}, NULL)) AS {name}") for name in totals]
     for level, top_code in zip(LEVELS, TEXT_FEATURES):
-        statistics = zip(summary_names(f"{LABEL}_{level}"), summary_names("events"))
-        sources |= {top_code: (level, "commonest"), **{a: (level, b) for a, b in statistics}}
-    return per_level.groupBy(USER).agg(
-        *(F.expr(f"max(if(level = {k}, {x}, NULL)) AS {name}") for name, (k, x) in sources.items())
-    )
+        features += summarize(f"if(level = {level}, events, NULL)", f"{LABEL}_{level}")
+        commonest = f"min(if(level = {level}, struct(-events, code), NULL)).code"
+        features.append(F.expr(f"{commonest} AS {top_code}"))
+    return per_code.groupBy(USER).agg(*features)
 
 
 def gap_stats(minutes: DataFrame) -> DataFrame:

@@ -37,26 +37,42 @@ def approx_describe_by_class(
 
 def describe_by_class(df: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """Per class and feature: count, mean, sample deviation, extremes and exact quartiles."""
-    values = _values(df, features)
-    moments = values.groupBy(*_GROUP).agg(
-        F.count("*").alias("users"),
-        F.avg("value").alias("mean_value"),
-        F.stddev_samp("value").alias("std_value"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
+    size = F.rint((F.log2(F.abs("value")) + 1075) * _BUCKETS_PER_DOUBLING)
+    bucketed = _values(df, features).withColumn("bucket", F.zeroifnull(F.signum("value") * size))
+    measures = {"count": F.count, "mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
+    histogram = checkpoint(
+        bucketed.groupBy(*_GROUP, "bucket").agg(
+            *(of("value").alias(n) for n, of in measures.items())
+        )
     )
-    described = moments.join(_exact_quartiles(values), _GROUP)
+    moments = _moments(histogram)
+    described = moments.join(_exact_quartiles(bucketed, histogram), _GROUP)
     return _named(described.select(*moments.columns[:-1], *QUARTILES, "max_value"), features)
 
 
-def _exact_quartiles(values: DataFrame) -> DataFrame:
+def _moments(histogram: DataFrame) -> DataFrame:
+    """A group's scatter is that within its buckets plus that of their means."""
+    group, count, mean = Window.partitionBy(*_GROUP), F.col("count"), F.col("mean")
+    scatter = F.sum(count * (F.col("variance") + (mean - F.col("overall")) ** 2))
+    return (
+        histogram.withColumn("overall", F.sum(count * mean).over(group) / F.sum(count).over(group))
+        .groupBy(*_GROUP)
+        .agg(
+            F.sum(count).alias("users"),
+            F.first("overall").alias("mean_value"),
+            F.sqrt(F.try_divide(scatter, F.sum(count) - 1)).alias("std_value"),
+            F.min("low").alias("min_value"),
+            F.max("high").alias("max_value"),
+        )
+    )
+
+
+def _exact_quartiles(bucketed: DataFrame, histogram: DataFrame) -> DataFrame:
     """Select the quartiles without holding a group in one task, as ``percentile`` would.
 
-    A histogram over logarithmic buckets, of which doubles span a bounded number, shows which
+    The histogram over logarithmic buckets, of which doubles span a bounded number, shows which
     buckets hold the wanted ranks: at most six per group. Only their values are then sorted.
     """
-    size = F.rint((F.log2(F.abs("value")) + 1075) * _BUCKETS_PER_DOUBLING)
-    bucketed = values.withColumn("bucket", F.zeroifnull(F.signum("value") * size))
     group = Window.partitionBy(*_GROUP)
     places = [quantile * (F.col("users") - 1) for quantile in QUARTILES.values()]
 
@@ -68,9 +84,8 @@ def _exact_quartiles(values: DataFrame) -> DataFrame:
         below, above = (F.max(F.when(holds(rank), F.col("value"))) for rank in ranks)
         return below + F.max(place - ranks[0]) * (above - below)
 
-    wanted = checkpoint(
-        bucketed.groupBy(*_GROUP, "bucket")
-        .count()
+    wanted = (
+        histogram.select(*_GROUP, "bucket", "count")
         .withColumn("users", F.sum("count").over(group))
         .withColumn("before", F.sum("count").over(group.orderBy("bucket")) - F.col("count"))
         .where(reduce(or_, (holds(rank(p)) for p in places for rank in (F.floor, F.ceil))))

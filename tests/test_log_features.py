@@ -70,7 +70,7 @@ def test_fused_features_equal_the_single_operators(log):
 
 def test_a_log_with_very_many_labels_is_not_gathered_by_user(log):
     summaries = log_features.label_counts(log), log_features.active_minutes(log)
-    divided = log_features.features_from_summaries(*summaries, max_labels_per_task=3)
+    divided = log_features.features_from_summaries(*summaries)
     assert re.search(r"hashpartitioning\(usrid#\w+, level#\w+, code#", physical_plan(divided))
     assert_same_rows(divided, log_features.user_log_features(log))
 
@@ -95,7 +95,7 @@ def test_gap_statistics_survive_any_division_into_batches(spark, users):
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-def test_next_event_gaps_cross_range_borders(spark, skewed_events):
+def test_next_event_gaps_cross_hour_borders(spark, skewed_events):
     rows = events.next_event_gap(spark.createDataFrame(skewed_events, EVENT_SCHEMA)).collect()
     assert Counter(row[:4] for row in rows) == Counter(skewed_events)
 

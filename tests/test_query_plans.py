@@ -21,8 +21,23 @@ def test_the_log_is_scanned_twice_narrowly_and_reduced_before_any_shuffle(spark,
     for number in scans:
         above = (line for line in lines[number::-1] if "Exchange" in line or "Aggregate" in line)
         assert re.search(r"HashAggregate.*partial_count", next(above))
-    # Four for the log features, and one each for labels and profiles; the joins add none.
-    assert sum("Exchange" in line for line in lines) == 6
+    # Five for the log features, and one each for labels and profiles; the joins add none.
+    assert sum("Exchange" in line for line in lines) == 7
+
+
+def test_planning_the_log_features_starts_no_job(spark, small_dir):
+    spark.sparkContext.setJobGroup("planning", "")
+    try:
+        physical_plan(event_log.user_log_features(spark, small_dir))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+
+
+def test_event_gaps_shuffle_whole_events_once(spark, small_dir):
+    lines = physical_plan(event_log.next_event_gaps(spark, small_dir)).splitlines()
+    shuffled = [below for line, below in zip(lines, lines[1:]) if "Exchange" in line]
+    assert ["Aggregate" in below for below in shuffled] == [False, True, True]
 
 
 def test_a_lookup_filters_in_the_scan(spark, small_dir):
@@ -41,6 +56,7 @@ def test_a_preview_is_cut_before_its_shuffle(spark, small_dir):
         event_log.log_value_domains,
         features.design_matrix,
         exploration.input_audit,
+        event_log.next_event_gaps,
         exploration.approx_class_quartiles,
         exploration.feature_correlation_matrix,
         selection.product_screening,
