@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 
 from inclina.operators.encoding import OneHot, ProfileEncoder, Scaler
-from inclina.operators.oversampling import synthetic_rows
+from inclina.operators.oversampling import smote, synthetic_rows
 from inclina.schema import FEATURES, FLAG, TARGET
 from inclina.session import checkpoint, spread
 
@@ -41,19 +41,17 @@ def fit_factorization_machine(
     l2: float = 0.1,
     seed: int = 2018,
     exact_neighbours: bool = True,
+    encode_first: bool = False,
 ) -> FactorizationMachine:
     """Balance, encode, standardize and fit, on the given labelled users alone.
 
-    Levels come from the real users, and a synthetic user mixes the indicators of two real ones.
-    Mixing first would turn every categorical column into a continuous one.
+    Balancing mixes the values of two users, which leaves few columns categorical. With
+    ``encode_first``, levels come from the real users, and a synthetic user mixes their indicators.
 
     The solver is plain gradient descent. MLlib's default, AdamW, grows the pairwise factors as fast
     as the linear weights and so learns the synthetic users by heart.
     """
-    one_hot = OneHot.fit(users, columns)
-    real = users.select(FLAG, one_hot.encoded().alias(FEATURES))
-    added = synthetic_rows(users, columns, one_hot.encoded(), exact=exact_neighbours)
-    balanced = checkpoint(spread(real.union(added.select(FLAG, FEATURES))))
+    one_hot, balanced = balance_and_encode(users, columns, exact_neighbours, encode_first)
     scaler = Scaler.fit(balanced, balanced[FEATURES])
     log.info("Categorical columns: %s", ", ".join(dict(one_hot.indicators)) or "none")
     log.info("Model inputs: %d balanced rows, %d columns", balanced.count(), len(scaler.moments))
@@ -71,3 +69,17 @@ def fit_factorization_machine(
         seed=seed,
     ).fit(balanced.withColumn(FEATURES, scaled))
     return FactorizationMachine(ProfileEncoder(one_hot, scaler), classifier)
+
+
+def balance_and_encode(
+    users: DataFrame, columns: Sequence[str], exact: bool = True, encode_first: bool = False
+) -> tuple[OneHot, DataFrame]:
+    """The fitted encoding, and ``(flag, features)`` in equal classes, before scaling."""
+    if encode_first:
+        one_hot = OneHot.fit(users, columns)
+        real = users.select(FLAG, one_hot.encoded().alias(FEATURES))
+        added = synthetic_rows(users, columns, one_hot.encoded(), exact=exact)
+        return one_hot, checkpoint(spread(real.union(added.select(FLAG, FEATURES))))
+    balanced = checkpoint(spread(smote(users, columns, exact=exact).select(FLAG, *columns)))
+    one_hot = OneHot.fit(balanced, columns)
+    return one_hot, balanced.select(FLAG, one_hot.encoded().alias(FEATURES))
