@@ -1,97 +1,70 @@
-"""Model inputs as one byte each, and the splits that trees can make on them."""
+"""Where trees may cut each input, judged by the users that a model learns on and no others.
+
+An input with few values can be cut after each of them. Any other is cut at quantiles, which lie
+closer together toward both ends, so that rare extreme values get bins of their own.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inclina.functions.arrow import pack_rows, to_matrix
-from inclina.functions.literals import double_array
-from inclina.functions.randomness import seeded_hash
-from inclina.operators.crosses import Feature, feature_values, parents_of
-from inclina.schema import USER
-
-BINS = "bins"
-
-_CUT_POINTS = 255
-_MAX_LEVELS = 15
+from inclina.functions.literals import constant_array
+from inclina.models.model_inputs import ModelInputs
+from inclina.operators.crosses import feature_rows
+from inclina.operators.profiling import categorical_levels
 
 
 @dataclass(frozen=True)
 class Binning:
-    """The ``inputs`` of a model, in order, and the ascending ``points`` that divide each.
+    """One row of ``edges`` per input: the greatest value of each bin, filled up with infinity."""
+
+    inputs: ModelInputs
+    edges: np.ndarray
+
+    @classmethod
+    def of_sample(cls, inputs: ModelInputs, parents: np.ndarray, bins: int) -> Binning:
+        """From the exact quantiles of the users that a task holds."""
+        ranks = np.ceil(_quantiles(bins) * len(parents)).astype(int) - 1
+
+        def edges(values: np.ndarray) -> np.ndarray:
+            ordered = np.sort(values)
+            steps = np.flatnonzero(ordered[1:] != ordered[:-1])
+            return ordered[steps if len(steps) < bins else ranks]
 
-    The bin of a number is the count of points below it, and a cut sends the higher bins right. The
-    points of a ``categorical`` input are its levels, numbered from 1, and a cut is a bit mask of
-    the levels that go right. An unseen level has bin 0 and goes left.
-    """
+        return cls._padded(inputs, map(edges, inputs.values(parents)), bins)
 
-    inputs: list[Feature]
-    points: list[np.ndarray]
-    categorical: np.ndarray
+    @classmethod
+    def of_table(cls, inputs: ModelInputs, users: DataFrame, bins: int) -> Binning:
+        """From quantile sketches over all users of a table."""
+        sketch = F.percentile_approx("value", constant_array(_quantiles(bins).tolist(), "double"))
+        rows = feature_rows(users, inputs.features)
+        quantiles = dict(rows.groupBy("position").agg(sketch).collect())
+        few = categorical_levels(users, inputs.features, bins)
+        edges = (
+            few[feature][:-1] if feature in few else quantiles.get(position, [])
+            for position, feature in enumerate(inputs.features)
+        )
+        return cls._padded(inputs, edges, bins)
 
     @classmethod
-    def fit(
-        cls,
-        users: DataFrame,
-        inputs: Sequence[Feature],
-        levels: Mapping[Feature, Sequence[float]] | None = None,
-    ) -> Binning:
-        """Take as points the values of 255 random users, which fall at random quantiles.
-
-        They only say where cuts may lie. Every user counts when a cut is chosen.
-        """
-        levels = levels or {}
-        if any(len(values) > _MAX_LEVELS for values in levels.values()):
-            raise ValueError(f"A categorical input can have at most {_MAX_LEVELS} levels")
-        drawn = users.select(USER).orderBy(seeded_hash(1, USER)).limit(_CUT_POINTS).collect()
-        if not drawn:
-            raise ValueError("There are no users to fit a model on")
-        sample = users.where(f"{USER} IN ({', '.join(str(row[USER]) for row in drawn)})")
-        parents = to_matrix(sample.select(double_array(parents_of(inputs))).toArrow()[0])
-        columns = _input_values(inputs, parents)
-        points = [np.unique(np.float32(levels.get(i, seen))) for i, seen in zip(inputs, columns)]
-        return cls(list(inputs), points, np.array([name in levels for name in inputs]))
-
-    def with_bins(self, users: DataFrame) -> DataFrame:
-        """Add ``bins``, a binary value with one byte per input."""
-
-        @F.arrow_udf("binary")
-        def encode(parents: pa.Array) -> pa.Array:
-            return pack_rows(self.encode(to_matrix(parents)).T)
-
-        return users.withColumn(BINS, encode(double_array(parents_of(self.inputs))))
+    def _padded(cls, inputs: ModelInputs, edges: Iterable[Sequence[float]], bins: int) -> Binning:
+        table = np.full((len(inputs.features), bins), np.inf, np.float32)
+        for row, own, levels in zip(table, edges, inputs.levels):
+            own = np.unique(np.float32(own)) if levels is None else np.arange(len(levels))
+            row[: len(own)] = own
+        return cls(inputs, table)
 
     def encode(self, parents: np.ndarray) -> np.ndarray:
-        """Bins, inputs by users, from one row of parent columns per user."""
-        bins = np.empty((len(self.inputs), len(parents)), np.uint8)
-        for i, column in enumerate(_input_values(self.inputs, parents)):
-            bins[i] = np.searchsorted(self.points[i], column)
-            if self.categorical[i]:
-                bins[i] = (bins[i] + 1) * np.isin(column, self.points[i])
-        return bins
-
-    def draw_candidates(self, count: int, seed: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
-        """About ``count`` random splits, as ``(inputs, cuts)``, spread evenly over every input.
-
-        Fresh random cuts in each pass (Geurts et al., 2006) keep the shuffled sums small.
-        """
-        sizes = np.array([len(points) for points in self.points])
-        subsets = (1 << np.minimum(sizes - 1, _MAX_LEVELS)) - 1
-        choices = np.maximum(np.where(self.categorical, subsets, sizes - 1), 1)[:, None]
-        each = min(max(round(count / len(sizes)), 1), _CUT_POINTS)
-        strata = np.arange(each) + np.random.default_rng(seed).random((len(sizes), 1))
-        picks = (strata / each * choices).astype(np.int64)
-        inputs, places = np.nonzero(np.diff(picks, prepend=-1))
-        cuts = picks[inputs, places]
-        return inputs, np.where(self.categorical[inputs], (cuts + 1) << 1, cuts)
-
-
-def _input_values(inputs: Sequence[Feature], parents: np.ndarray) -> Iterator[np.ndarray]:
-    """Single precision hides the last-digit noise of sums that Spark adds in varying order."""
-    return (values.astype(np.float32) for values in feature_values(inputs, parents))
+        """The bins of some users, inputs by users."""
+        columns = zip(self.edges[:, :-1], self.inputs.values(parents))
+        return np.array([np.searchsorted(*column).astype(np.uint8) for column in columns])
+
+
+def _quantiles(bins: int) -> np.ndarray:
+    """The scale of the t-digest (Dunning, 2021): even steps along a half circle."""
+    return (1 - np.cos(np.pi * np.arange(1, bins) / bins)) / 2

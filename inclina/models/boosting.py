@@ -1,36 +1,41 @@
-"""Gradient-boosted trees with logistic loss, grown by repeated aggregation over a Spark table.
+"""Fitting gradient-boosted trees with logistic loss.
 
-MLlib's booster scans the data once per level of every tree, which is 12,000 scans for the main
-recipe. It also cannot stop on ROC area, limit leaves or hessian weight, or resume. Here one pass
-serves many trees: consecutive trees of a model overlap, each a level behind the one before, and all
-models of a validation or search share the pass. The main recipe takes about a hundred.
+MLlib's booster cannot stop on ROC area, limit leaves or hessian weight, or resume. And like any
+distributed booster, it needs a Spark job for each level of each tree: 12,000 for the main recipe.
 
-Every split is chosen on the sums over all users, under the trees finished at that moment. Leaf
-values are set last, when a tree finishes. Trees finish in order; those that finish in the same pass
-do not see each other, which is why their summed learning rate, the recipe's ``overlap``, is small.
+A recipe therefore has ``max_users``, a bound on the labelled users that it learns from. Spark draws
+that sample, evenly over the classes and with weights that undo the drawing, and broadcasts it. Each
+model of a validation or search then grows in a task of its own. With ``max_users=None``, the same
+algorithm runs on all labelled users, as one aggregation per level. Scoring always covers everybody.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
-from dataclasses import replace
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from inclina.functions.literals import constant_array
-from inclina.functions.randomness import seeded_hash
-from inclina.models.binning import BINS, Binning
-from inclina.models.forest import Forest
-from inclina.models.growth import GrowingModel, as_exact_summand
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from inclina.functions.arrow import to_matrix
+from inclina.functions.literals import constant_table
+from inclina.functions.randomness import seeded_hash, uniform
+from inclina.models.binning import Binning
+from inclina.models.growth import boost
+from inclina.models.model_inputs import ModelInputs
 from inclina.models.recipes import Recipe
-from inclina.models.split_search import Fit, SplitSearch
+from inclina.models.training_block import TrainingBlock
 from inclina.models.training_table import TrainingTable
-from inclina.models.trees import BoostedTrees
+from inclina.models.trees import TREES_SCHEMA, BoostedTrees
 from inclina.operators.crosses import Feature
+from inclina.operators.ordering import first_rows
 from inclina.operators.splits import is_held_out
 from inclina.schema import FLAG, USER
 from inclina.session import spread
@@ -38,13 +43,25 @@ from inclina.sources.store import Table
 
 log = logging.getLogger(__name__)
 
-BAND_ROWS = 32_768
-CANDIDATES_PER_PASS = 1_500
-_MAX_CANDIDATES_PER_INPUT = 16
-# Passes replay recent trees on the fly; past this many splits, storing the margins is cheaper.
-_MAX_RECENT_SPLITS = 10_000
-# Users times candidates times new trees that make one more task in a pass worthwhile.
-_WORK_PER_LANE = 15_000_000
+# Models that learn on the same users share a task and its bins, as long as this many remain per
+# core.
+_TASKS_PER_CORE = 24
+
+
+class Fit(NamedTuple):
+    """One model to fit: its recipe, and the parts of the table that it learns and stops on."""
+
+    recipe: Recipe
+    learn_on: tuple[int, ...] = (0,)
+    stop_on: tuple[int, ...] = ()
+
+
+class _Job(NamedTuple):
+    """A fit, the model that it goes on from, and the round that it goes to."""
+
+    fit: Fit
+    start: BoostedTrees
+    last_round: int
 
 
 def fit_boosted_trees(
@@ -60,10 +77,12 @@ def fit_boosted_trees(
     sets aside the users for whom ``stop_on`` holds, by default a random fifth. Inputs that have
     ``levels`` are unordered categories.
     """
-    part = F.lit(0)
-    if recipe.patience is not None:
-        part = is_held_out() if stop_on is None else stop_on
-    return fit_together(users, inputs, [Fit(recipe, [0], [1])], part, levels)[0]
+    if recipe.patience is None:
+        return fit_together(users, inputs, [Fit(recipe)], F.lit(0), levels)[0]
+    part = is_held_out() if stop_on is None else stop_on
+    (model,) = fit_together(users, inputs, [Fit(recipe, (0,), (1,))], part, levels)
+    log.info("Best round: %d of %d", model.best_round, len(model.trees))
+    return model
 
 
 def fit_together(
@@ -72,11 +91,13 @@ def fit_together(
     fits: Sequence[Fit],
     part: Column,
     levels: Mapping[Feature, Sequence[float]] | None = None,
-    band_rows: int = BAND_ROWS,
 ) -> list[BoostedTrees]:
-    """Fit several models in shared passes. ``part`` numbers the few parts that ``fits`` name."""
-    models = _empty_models(users, Binning.fit(users, inputs, levels), fits, part)
-    return _boost(users, part, fits, models, band_rows)
+    """Fit several models. ``part`` numbers the few parts of ``users`` that ``fits`` name.
+
+    Neither the features nor the flags of other parts have any effect on a model.
+    """
+    labelled = _Labelled(users, ModelInputs.of(inputs, levels), fits, part)
+    return labelled.grow([_Job(fit, labelled.empty_model(fit), fit.recipe.rounds) for fit in fits])
 
 
 def fit_resumably(
@@ -93,98 +114,110 @@ def fit_resumably(
     """
     if recipe.patience is not None:
         raise ValueError("Only a recipe with a fixed number of rounds can be resumed")
-    everybody = F.lit(0)
-    if store.exists():
-        model = BoostedTrees.load(store)
-        if (model.recipe, model.binning.inputs) != (recipe, list(inputs)):
-            raise ValueError(f"{store.path} holds a model with another recipe or other inputs")
-        log.info("%s holds %d of %d rounds", store.path, len(model.trees), recipe.rounds)
-    else:
-        (model,) = _empty_models(users, Binning.fit(users, inputs), [Fit(recipe)], everybody)
-
-    goal, saved = min(stop_after or recipe.rounds, recipe.rounds), len(model.trees)
-    if saved >= goal:
-        return model
-
-    def save_if_due(models: list[BoostedTrees]) -> None:
-        nonlocal saved
-        if len(models[0].trees) >= min(saved + save_every, goal):
-            models[0].save(store)
-            saved = len(models[0].trees)
-
-    fits = [Fit(replace(recipe, rounds=goal))]
-    return _boost(users, everybody, fits, [model], BAND_ROWS, save_if_due)[0]
-
-
-def _empty_models(
-    users: DataFrame, binning: Binning, fits: Sequence[Fit], part: Column
-) -> list[BoostedTrees]:
-    """Models without trees, which give the share of positives among the users they learn on."""
-    counts = users.groupBy(part.cast("int"), FLAG).count().collect()
-
-    def log_odds(parts: Sequence[int]) -> float:
-        sizes = [0.5 + sum(n for p, f, n in counts if p in parts and f == flag) for flag in (0, 1)]
-        return as_exact_summand(math.log(sizes[1] / sizes[0]))
-
-    return [BoostedTrees(fit.recipe, binning, log_odds(fit.learn_on), []) for fit in fits]
-
-
-def _boost(
-    users: DataFrame,
-    part: Column,
-    fits: Sequence[Fit],
-    starts: Sequence[BoostedTrees],
-    band_rows: int,
-    after_pass: Callable[[list[BoostedTrees]], None] | None = None,
-) -> list[BoostedTrees]:
-    """Grow each model in ``starts`` until its fit is complete."""
-    binning, count = starts[0].binning, users.count()
-    rows = binning.with_bins(spread(users)).select(
-        seeded_hash(0, USER).alias("draw"),
-        F.col(FLAG).cast("int"),
-        part.cast("int").alias("part"),
-        constant_array((start.base_margin for start in starts), "double").alias("margins"),
-        BINS,
-    )
-    models = [GrowingModel(number, *pair) for number, pair in enumerate(zip(fits, starts))]
-    candidates = min(CANDIDATES_PER_PASS, _MAX_CANDIDATES_PER_INPUT * len(binning.inputs))
-    work = count * candidates * sum(fit.recipe.trees_per_pass for fit in fits)
-    tasks = min(users.sparkSession.sparkContext.defaultParallelism, 2 + work // _WORK_PER_LANE)
-    bands = math.ceil(count / band_rows)
-
-    with closing(TrainingTable(rows, bands, max(1, tasks // bands), binning.categorical)) as table:
-        passes = 0
-        while trees := [tree for model in models for tree in model.trees_for_next_pass()]:
-            passes += 1
-            search = SplitSearch(
-                fits,
-                Forest([model.recent() for model in models]),
-                [tree.request() for tree in trees],
-                binning.draw_candidates(candidates, seed=[len(starts[0].trees), passes]),
-                binning.categorical,
-            )
-            for tree, findings in zip(trees, table.search(search)):
-                tree.learn(findings)
-            for model in models:
-                model.take_finished_trees()
-            _settle_if_due(table, models)
-            if after_pass:
-                after_pass([model.snapshot() for model in models])
-    log.info("%d trees after %d passes", sum(len(model.trees) for model in models), passes)
-    return [model.snapshot() for model in models]
-
-
-def _settle_if_due(table: TrainingTable, models: Sequence[GrowingModel]) -> None:
-    """Now and then, assess the recent trees for early stopping and add them to the margins."""
-    recent = Forest([model.recent() for model in models])
-    costly = len(recent.splits) > _MAX_RECENT_SPLITS * min(table.lanes, len(models))
-    if not costly and not any(model.needs_assessment() for model in models):
-        return
-    if unassessed := [model for model in models if model.has_unassessed_rounds()]:
-        areas = table.areas(recent, {model.number: model.stop_on for model in unassessed})
-        for model in unassessed:
-            model.assess([areas.get((model.number, i)) for i in range(len(model.recent()))])
-    if not all(model.finished() for model in models):
-        table.advance(recent)
-    for model in models:
-        model.settled = len(model.trees)
+    fit, inputs = Fit(recipe), ModelInputs.of(inputs)
+    labelled = _Labelled(users, inputs, [fit], F.lit(0))
+    model = BoostedTrees.load(store) if store.exists() else labelled.empty_model(fit)
+    if (model.recipe, model.inputs) != (recipe, inputs):
+        raise ValueError(f"{store.path} holds a model with another recipe or other inputs")
+    log.info("%s holds %d of %d rounds", store.path, len(model.trees), recipe.rounds)
+    goal = min(stop_after or recipe.rounds, recipe.rounds)
+    while len(model.trees) < goal:
+        (model,) = labelled.grow([_Job(fit, model, min(len(model.trees) + save_every, goal))])
+        model.save(store)
+    return model
+
+
+class _Labelled:
+    """The labelled users of some fits, and the size of each class in each part."""
+
+    def __init__(self, users: DataFrame, inputs: ModelInputs, fits: Sequence[Fit], part: Column):
+        if len({fit.recipe.max_users for fit in fits}) != 1:
+            raise ValueError("Models that are fitted together need the same max_users")
+        self._inputs, self._max_users = inputs, fits[0].recipe.max_users
+        self._parts = sorted({number for fit in fits for number in (*fit.learn_on, *fit.stop_on)})
+        marked = users.withColumns({"part": part.cast("int"), "draw": seeded_hash(0, USER)})
+        self._users = marked.where(F.col("part").isin(self._parts))
+        self._sizes = self._users.groupBy("part", FLAG).count().collect()
+        if not self._sizes:
+            raise ValueError("There are no users to fit a model on")
+
+    def empty_model(self, fit: Fit) -> BoostedTrees:
+        """The model without trees, which gives the share of positives among its users."""
+        negatives, positives = (
+            0.5 + sum(n for part, own, n in self._sizes if part in fit.learn_on and own == flag)
+            for flag in (0, 1)
+        )
+        return BoostedTrees(fit.recipe, self._inputs, math.log(positives / negatives), [])
+
+    def grow(self, jobs: Sequence[_Job]) -> list[BoostedTrees]:
+        """The models that the jobs end with."""
+        if self._max_users is None:
+            return list(map(self._grow_on_everybody, jobs))
+        return self._grow_on_sample(jobs)
+
+    def _grow_on_everybody(self, job: _Job) -> BoostedTrees:
+        (recipe, learn_on, stop_on), start, last_round = job
+        learns = F.col("part").isin(*learn_on)
+        binning = Binning.of_table(self._inputs, self._users.where(learns), recipe.bins)
+        rows = self._users.where(F.col("part").isin(*learn_on, *stop_on)).select(
+            "draw", FLAG, F.lit(1.0).alias("weight"), learns.alias("learns"), self._inputs.parents()
+        )
+        with closing(TrainingTable(spread(rows), start, binning)) as table:
+            return boost(start, table, binning, last_round)
+
+    def _grow_on_sample(self, jobs: Sequence[_Job]) -> list[BoostedTrees]:
+        spark = self._users.sparkSession
+        tasks = _share_out(jobs, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+        sample = spark.sparkContext.broadcast(self._sample())
+        schema = TREES_SCHEMA.append(pa.field("job_no", pa.int64()))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for own in (tasks[number] for batch in batches for number in batch["id"].to_pylist()):
+                for job_no, model in zip(
+                    own, _grow_in_task(sample.value, [jobs[no] for no in own])
+                ):
+                    yield pa.RecordBatch.from_pylist(
+                        [model.tree_row() | {"job_no": job_no}], schema
+                    )
+
+        numbers = spark.range(0, len(tasks), 1, len(tasks))
+        grown = numbers.mapInArrow(run, from_arrow_schema(schema)).toArrow().sort_by("job_no")
+        sample.unpersist()
+        return [job.start.with_tree_row(grown.slice(no, 1)) for no, job in enumerate(jobs)]
+
+    def _sample(self) -> pa.Table:
+        """An equal share of ``max_users`` per class and part, so a rare class stays whole."""
+        quota = max(1, self._max_users // (2 * len(self._parts)))
+        schema = f"part int, {FLAG} int, users long"
+        sizes = constant_table(self._users.sparkSession, self._sizes, schema)
+        lot = uniform(1, USER)
+        # Only a little more than the quota, by eight standard deviations, reaches the shuffle.
+        likely = lot * F.col("users") < quota + 8 * math.sqrt(quota) + 32
+        candidates = self._users.join(F.broadcast(sizes), ["part", FLAG]).where(likely)
+        weight = F.greatest(F.col("users") / quota, F.lit(1.0)).alias("weight")
+        drawn = first_rows(candidates, quota, [lot], within=["part", FLAG])
+        return drawn.select(
+            "draw", FLAG, "part", weight, self._inputs.parents()
+        ).toArrow().sort_by("draw")
+
+
+def _share_out(jobs: Sequence[_Job], tasks: int) -> list[list[int]]:
+    """The numbers of each task's jobs, which agree in their users and bins."""
+    alike = defaultdict(list)
+    for number, (fit, _, _) in enumerate(jobs):
+        alike[fit.learn_on, fit.stop_on, fit.recipe.bins].append(number)
+    each = math.ceil(tasks / len(alike))
+    return [own[first::each] for first in range(each) for own in alike.values() if own[first:]]
+
+
+def _grow_in_task(sample: pa.Table, jobs: Sequence[_Job]) -> Iterator[BoostedTrees]:
+    (recipe, learn_on, stop_on), inputs = jobs[0].fit, jobs[0].start.inputs
+    parts = sample["part"].to_numpy()
+    own = np.isin(parts, learn_on + stop_on)
+    learns, parents = np.isin(parts[own], learn_on), to_matrix(sample["parents"])[own]
+    rows = sample.drop_columns("parents").filter(own).append_column("learns", pa.array(learns))
+    binning = Binning.of_sample(inputs, parents[learns], recipe.bins)
+    bins = binning.encode(parents)
+    for _, start, last_round in jobs:
+        block = TrainingBlock(rows, bins, start.margins(parents), start.recipe, inputs.categorical)
+        yield boost(start, block, binning, last_round)

@@ -1,4 +1,4 @@
-"""Trees as arrays, and how a block of users is routed through them within a task."""
+"""Trees as arrays, and how a task routes its users through them."""
 
 from __future__ import annotations
 
@@ -6,80 +6,63 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
-from inclina.functions.arrow import unpack_rows
-
-NO_SPLITS = np.empty((0, 3), np.int32)
-NO_VALUES = np.empty(0)
+# The n-th split of a tree moves those users of ``leaf`` who go right into a new leaf n. ``gain`` is
+# the drop in loss that it was credited with.
+SPLIT = np.dtype([("leaf", "i4"), ("input", "i4"), ("cut", "f4"), ("gain", "f8")])
 
 _TREES_AT_ONCE = 128
 
 
 class Tree(NamedTuple):
-    """Splits in the order they were made, and what each leaf adds to the log-odds.
-
-    The n-th split ``(leaf, input, cut)`` moves the users of that leaf who go right into leaf n.
-    """
+    """Splits in the order they were made, and what each leaf adds to the log-odds."""
 
     splits: np.ndarray
     values: np.ndarray
 
 
-class Forest:
-    """The trees of several models in a few flat arrays, which are cheap to send to tasks.
-
-    Trees are numbered throughout; ``of_model[i]`` holds the numbers of the i-th model's trees.
-    """
-
-    def __init__(self, models: Sequence[Sequence[Tree]]):
-        trees = [tree for model in models for tree in model]
-        self.of_model = np.split(np.arange(len(trees)), np.cumsum(list(map(len, models)))[:-1])
-        self.sizes = np.array([len(tree.splits) for tree in trees], int)
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.splits = np.concatenate([NO_SPLITS, *(tree.splits for tree in trees)])
-        self.values = np.concatenate([NO_VALUES, *(tree.values for tree in trees)])
-
-
-class Block:
-    """The bins of some users. Results have one row per cut or tree, and one column per user."""
-
-    def __init__(self, packed: pa.Array | pa.ChunkedArray, categorical: np.ndarray):
-        self.users = len(packed)
-        self._bins = np.ascontiguousarray(unpack_rows(packed, np.uint8).T)
-        self._categorical = categorical
-
-    def goes_right(self, inputs: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-        """Which users each cut sends right."""
-        bins, unordered = self._bins[inputs], self._categorical[inputs]
-        right = bins > cuts.astype(np.uint8)[:, None]
-        if unordered.any():
-            right[unordered] = (cuts[unordered, None] >> bins[unordered]) & 1
-        return right
-
-    def leaves(self, forest: Forest, trees: np.ndarray) -> np.ndarray:
-        """The leaf of each tree that the users end in."""
-        largest_first = np.argsort(-forest.sizes[trees])
-        sizes, starts = forest.sizes[trees[largest_first]], forest.starts[trees[largest_first]]
-        leaves = np.zeros((len(trees), self.users), np.min_scalar_type(sizes[0]))
-        for split_no in range(sizes[0]):
-            old, inputs, cuts = forest.splits[starts[sizes > split_no] + split_no].T
-            old, current = old.astype(leaves.dtype)[:, None], leaves[: len(old)]
-            moved = self.goes_right(inputs, cuts) & (current == old)
-            current += moved.view(np.uint8) * (split_no + 1 - old)
-        return leaves[np.argsort(largest_first)]
-
-    def total(self, forest: Forest, model: int) -> np.ndarray:
-        """What all trees of one model add to each user's log-odds."""
-        subtotals = (steps.sum(axis=0) for steps in self._steps(forest, model))
-        return sum(subtotals, np.zeros(self.users))
-
-    def running_total(self, forest: Forest, model: int) -> np.ndarray:
-        """:meth:`total` after each of the model's trees."""
-        return np.concatenate(list(self._steps(forest, model))).cumsum(axis=0)
-
-    def _steps(self, forest: Forest, model: int) -> Iterator[np.ndarray]:
-        for start in range(0, len(forest.of_model[model]), _TREES_AT_ONCE):
-            trees = forest.of_model[model][start : start + _TREES_AT_ONCE]
-            first_leaves = forest.starts[trees] + trees
-            yield forest.values.take(first_leaves[:, None] + self.leaves(forest, trees))
+def goes_right(values: np.ndarray, cuts: np.ndarray, categorical: np.ndarray) -> np.ndarray:
+    """For each cut and its row of values, who is above it or, for categories, in its bit mask."""
+    right = values > cuts[:, None]
+    if categorical.any():
+        right[categorical] = cuts[
+            categorical, None
+        ].astype(int) >> values[categorical].astype(int) & 1
+    return right
+
+
+class Forest(NamedTuple):
+    """Many trees in three flat arrays, which are cheap to store and to send to tasks."""
+
+    sizes: np.ndarray
+    splits: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, trees: Sequence[Tree]) -> Forest:
+        """Pack trees."""
+        return cls(
+            np.array([len(tree.splits) for tree in trees], np.int64),
+            np.frombuffer(b"".join(tree.splits.tobytes() for tree in trees), SPLIT),
+            np.concatenate([[], *(tree.values for tree in trees)]),
+        )
+
+    def trees(self) -> list[Tree]:
+        """The inverse of :meth:`of`."""
+        splits = np.split(self.splits, np.cumsum(self.sizes))
+        return list(map(Tree, splits[:-1], np.split(self.values, np.cumsum(self.sizes + 1))))
+
+    def steps(self, values: np.ndarray, categorical: np.ndarray) -> Iterator[np.ndarray]:
+        """What each tree adds for each user, a few trees at a time, from inputs by users."""
+        starts = np.cumsum(self.sizes) - self.sizes
+        for first in range(0, len(starts), _TREES_AT_ONCE):
+            trees = first + np.argsort(-self.sizes[first : first + _TREES_AT_ONCE])
+            sizes = self.sizes[trees]
+            leaves = np.zeros((len(trees), values.shape[1]), np.min_scalar_type(sizes[0]))
+            for split_no in range(sizes[0]):
+                splits = self.splits[starts[trees[sizes > split_no]] + split_no]
+                old, current = splits["leaf"].astype(leaves.dtype)[:, None], leaves[: len(splits)]
+                inputs = splits["input"]
+                moved = goes_right(values[inputs], splits["cut"], categorical[inputs])
+                current += (moved & (current == old)).view(np.uint8) * (split_no + 1 - old)
+            yield self.values.take((starts[trees] + trees)[:, None] + leaves)[np.argsort(trees)]

@@ -1,144 +1,185 @@
-"""The bookkeeping between passes: which trees start, split and finish, and when a model stops."""
+"""Newton boosting over histograms (Friedman, 2001; Chen and Guestrin, 2016).
+
+Every round has fresh gradients, and every bin of every drawn input is tried as a cut. The users
+stay behind :class:`Learners`, which hands out nothing but sums.
+"""
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Sequence
-from dataclasses import replace
-from itertools import takewhile
+from dataclasses import dataclass, replace
+from typing import Protocol
 
 import numpy as np
 
-from inclina.models.forest import NO_SPLITS, NO_VALUES, Tree
+from inclina.models.binning import Binning
+from inclina.models.forest import SPLIT, Tree
 from inclina.models.recipes import Recipe
-from inclina.models.split_search import Finding, Fit, Request
 from inclina.models.trees import BoostedTrees
 
-log = logging.getLogger(__name__)
-
-_VALUE_UNIT = 2.0**-32
 _LEAST_GAIN = 1e-9
+# Gains that differ by less than this share are equal but for the order in which sums were added.
+_TIE = 1e-11
 
 
-def as_exact_summand(log_odds: float) -> float:
-    """Round to a fixed binary unit, so that a margin is the same in any order of addition."""
-    return round(log_odds / _VALUE_UNIT) * _VALUE_UNIT
-
+class Learners(Protocol):
+    """The users of a fit, with their margins and leaves in the growing tree. Cuts are bins."""
 
-class GrowingTree:
-    """An unfinished tree. Once no leaf is open to a search, one more pass gives its values."""
+    def start_tree(self, round_no: int) -> None:
+        """Take new gradients, and put the users drawn for this round into leaf 0."""
 
-    def __init__(self, fit_no: int, recipe: Recipe, round_no: int):
-        self.tree = Tree(NO_SPLITS, NO_VALUES)
-        self.open_leaves = [0]
-        self._fit_no, self._recipe, self._round_no = fit_no, recipe, round_no
-        self._depths = [0]
-        self._untaken_splits: list[Finding] = []
+    def split(self, leaf: int, input_no: int, cut: int) -> int:
+        """Move who goes right into a new leaf; return the one of the two that is cheaper to sum."""
 
-    def finished(self) -> bool:
-        """Whether the leaves have their values."""
-        return len(self.tree.values) > 0
+    def sums(self, leaves: Sequence[int]) -> Sequence[np.ndarray]:
+        """Per leaf: gradient and hessian, by bin and input, summed over that bin and all lower."""
 
-    def request(self) -> Request:
-        """What this tree needs from the next pass."""
-        leaves = self.open_leaves or range(len(self._depths))
-        return Request(self._fit_no, self._round_no, self.tree, leaves, bool(self.open_leaves))
-
-    def learn(self, findings: Sequence[Finding]) -> None:
-        """Take in the answer to :meth:`request`."""
-        if not self.open_leaves:
-            self.tree = Tree(self.tree.splits, np.array(list(map(self._newton_step, findings))))
-            return
-        self._untaken_splits += [found for found in findings if found.gain > _LEAST_GAIN]
-        self._untaken_splits.sort(key=lambda found: -found.gain)
-        self.open_leaves = []
-        while self._untaken_splits and not self.open_leaves and self._room_for_leaves():
-            self._take_best_splits()
-        if not self._room_for_leaves():
-            self.open_leaves = []
-
-    def _newton_step(self, leaf: Finding) -> float:
-        step = -leaf.gradient / (leaf.hessian + self._recipe.l2)
-        return as_exact_summand(self._recipe.learning_rate * step)
-
-    def _room_for_leaves(self) -> float:
-        return (self._recipe.max_leaves or math.inf) - len(self._depths)
-
-    def _take_best_splits(self) -> None:
-        """Split every leaf that can be or, under a limit on leaves, the better half of them."""
-        count = len(self._untaken_splits)
-        if self._recipe.max_leaves:
-            count = min(math.ceil(len(self._depths) / 2), self._room_for_leaves())
-        taken, self._untaken_splits = self._untaken_splits[:count], self._untaken_splits[count:]
-        splits = np.array([(found.leaf, found.input_no, found.cut) for found in taken], np.int32)
-        self.tree = Tree(np.concatenate([self.tree.splits, splits]), NO_VALUES)
-        for found in taken:
-            self._depths[found.leaf] += 1
-            self._depths.append(self._depths[found.leaf])
-            if self._depths[-1] < (self._recipe.max_depth or math.inf):
-                self.open_leaves += [found.leaf, len(self._depths) - 1]
+    def add_tree(self, tree: Tree) -> None:
+        """Add a finished tree to everybody's margin."""
 
+    def stopping_area(self) -> float | None:
+        """The ROC area of the users set aside; ``None`` if they lack a class."""
 
-class GrowingModel:
-    """One model under way: its finished trees, and the growing ones that follow them.
 
-    The first ``settled`` trees are included in the margins of the training table.
-    """
-
-    def __init__(self, number: int, fit: Fit, start: BoostedTrees):
-        self.number, self.recipe, self.stop_on = number, fit.recipe, fit.stop_on
-        self.trees = list(start.trees)
-        self.settled = 0
-        self._start = start
-        self._growing: list[GrowingTree] = []
-        self._last_round = fit.recipe.rounds
-        self._best_round, self._best_area = None, None
-
-    def snapshot(self) -> BoostedTrees:
-        """The model of the finished trees."""
-        return replace(self._start, trees=list(self.trees), best_round=self._best_round)
-
-    def recent(self) -> list[Tree]:
-        """The finished trees that are not settled."""
-        return self.trees[self.settled :]
-
-    def finished(self) -> bool:
-        """Whether the last round is done."""
-        return len(self.trees) >= self._last_round
-
-    def trees_for_next_pass(self) -> list[GrowingTree]:
-        """Start new trees, and list those that the pass is to finish or to grow."""
-        pace = self.recipe.trees_per_pass
-        if self.recipe.overlap or not self._growing:
-            started = len(self.trees) + len(self._growing)
-            rounds = range(started + 1, min(started + pace, self._last_round) + 1)
-            self._growing += [GrowingTree(self.number, self.recipe, number) for number in rounds]
-        to_finish = takewhile(lambda tree: not tree.open_leaves, self._growing[:pace])
-        return [*to_finish, *(tree for tree in self._growing if tree.open_leaves)]
-
-    def take_finished_trees(self) -> None:
-        """Append the trees that the last pass finished."""
-        while self._growing and self._growing[0].finished():
-            self.trees.append(self._growing.pop(0).tree)
-
-    def has_unassessed_rounds(self) -> bool:
-        """Whether the model stops early and has rounds whose ROC area is unknown."""
-        return self.recipe.patience is not None and len(self.trees) > self.settled
-
-    def needs_assessment(self) -> bool:
-        """Whether those rounds are the last ones, or enough to be worth a job."""
-        return self.has_unassessed_rounds() and (
-            self.finished() or len(self.recent()) >= 2 * self.recipe.patience
-        )
-
-    def assess(self, areas: Sequence[float | None]) -> None:
-        """Follow the areas of the recent rounds, and cut the model where patience runs out."""
-        for round_no, area in enumerate(areas, self.settled + 1):
-            if self._best_round is None or (area is not None and area > self._best_area):
-                self._best_round, self._best_area = round_no, area
-            if round_no - self._best_round >= self.recipe.patience:
-                self.trees, self._growing, self._last_round = self.trees[:round_no], [], round_no
+def boost(start: BoostedTrees, users: Learners, binning: Binning, last_round: int) -> BoostedTrees:
+    """Add trees to ``start`` until ``last_round``, or until its recipe's patience runs out."""
+    recipe, trees, categorical = start.recipe, list(start.trees), start.inputs.categorical
+    best_round = best_area = None
+    for round_no in range(len(trees) + 1, last_round + 1):
+        users.start_tree(round_no)
+        drawn = drawn_inputs(len(categorical), recipe.seed, round_no, recipe.column_share)
+        tree = _GrowingTree(recipe, drawn, categorical).grow(users)
+        users.add_tree(tree)
+        trees.append(_with_values_as_cuts(tree, binning.edges, categorical))
+        if recipe.patience is not None:
+            area = users.stopping_area()
+            if best_round is None or (area is not None and area > best_area):
+                best_round, best_area = round_no, area
+            if round_no - best_round >= recipe.patience:
                 break
-        if self.finished():
-            log.info("Best round: %d, with ROC area %s", self._best_round, self._best_area)
+    return replace(start, trees=trees, best_round=best_round)
+
+
+def drawn_inputs(width: int, seed: int, round_no: int, share: float) -> np.ndarray:
+    """Which inputs the tree of one round may split on."""
+    return np.random.default_rng([seed, round_no]).permutation(width) < math.ceil(share * width)
+
+
+def _with_values_as_cuts(tree: Tree, edges: np.ndarray, categorical: np.ndarray) -> Tree:
+    splits = tree.splits.copy()
+    ordered = ~categorical[splits["input"]]
+    splits["cut"][ordered] = edges[splits["input"][ordered], splits["cut"][ordered].astype(int)]
+    return Tree(splits, tree.values)
+
+
+@dataclass
+class _Leaf:
+    """A leaf's gradient and hessian ``total`` and, once it is searched, its best split."""
+
+    total: np.ndarray
+    depth: int
+    gain: float = 0.0
+    input_no: int = 0
+    cut: int = 0
+    left: np.ndarray | None = None
+    sums: np.ndarray | None = None
+
+
+class _GrowingTree:
+    def __init__(self, recipe: Recipe, drawn: np.ndarray, categorical: np.ndarray):
+        self._recipe, self._drawn, self._categorical = recipe, drawn, categorical
+        self._leaves: list[_Leaf] = []
+        self._splits: list[tuple] = []
+
+    def grow(self, users: Learners) -> Tree:
+        """Of two siblings, only one is summed; the other gets the rest of their parent's sums."""
+        (sums,) = users.sums([0])
+        self._leaves.append(_Leaf(sums[:, -1, 0].copy(), 0))
+        self._search(0, sums)
+        while due := self._leaves_to_split():
+            siblings = [self._split(number, users) for number in due]
+            siblings = [two for two in siblings if self._is_open(two[0]) or self._is_open(two[1])]
+            for (summed, other, rest), sums in zip(siblings, users.sums([s[0] for s in siblings])):
+                rest -= sums
+                self._search(summed, sums)
+                self._search(other, rest)
+        gradients, hessians = np.transpose([leaf.total for leaf in self._leaves])
+        steps = -gradients / (hessians + self._recipe.l2)
+        return Tree(np.array(self._splits, SPLIT), self._recipe.learning_rate * steps)
+
+    def _leaves_to_split(self) -> list[int]:
+        """All that gain or, under a limit on leaves, the one that gains most."""
+        gains = np.array([leaf.gain for leaf in self._leaves])
+        if not self._has_room() or gains.max() <= _LEAST_GAIN:
+            return []
+        if self._recipe.max_leaves:
+            return [_first_best(gains)]
+        return np.flatnonzero(gains > _LEAST_GAIN).tolist()
+
+    def _has_room(self) -> bool:
+        return len(self._leaves) < (self._recipe.max_leaves or math.inf)
+
+    def _is_open(self, number: int) -> bool:
+        leaf, recipe = self._leaves[number], self._recipe
+        heavy = leaf.total[1] >= 2 * recipe.min_child_weight
+        return heavy and leaf.depth < (recipe.max_depth or math.inf) and self._has_room()
+
+    def _split(self, number: int, users: Learners) -> tuple[int, int, np.ndarray]:
+        leaf, new = self._leaves[number], len(self._leaves)
+        self._splits.append((number, leaf.input_no, leaf.cut, leaf.gain))
+        self._leaves[number] = _Leaf(leaf.left, leaf.depth + 1)
+        self._leaves.append(_Leaf(leaf.total - leaf.left, leaf.depth + 1))
+        cheaper = users.split(number, leaf.input_no, leaf.cut)
+        return cheaper, number + new - cheaper, leaf.sums
+
+    def _search(self, number: int, sums: np.ndarray) -> None:
+        if not self._is_open(number):
+            return
+        leaf, unordered = self._leaves[number], self._categorical
+        leaf.sums = sums
+        if unordered.any():
+            sums = sums.copy()
+            sums[:, :, unordered], orders = _by_mean_gradient(sums[:, :, unordered])
+        gains = _gains(sums, leaf.total, self._recipe)
+        best = np.where(self._drawn, gains.max(axis=0), -np.inf)
+        leaf.input_no, leaf.gain = _first_best(best), best.max()
+        leaf.cut = _first_best(gains[:, leaf.input_no])
+        leaf.left = sums[:, leaf.cut, leaf.input_no].copy()
+        if unordered[leaf.input_no]:
+            leaf.cut = (1 << orders[leaf.cut + 1 :, unordered[: leaf.input_no].sum()]).sum()
+
+
+def _first_best(gains: np.ndarray) -> int:
+    best = gains.max()
+    return int((gains >= best - _TIE * abs(best)).argmax())
+
+
+def _gains(left: np.ndarray, total: np.ndarray, recipe: Recipe) -> np.ndarray:
+    """The second-order drop in loss from each cut; not positive where a side is too light.
+
+    That is half of ``G^2 / (H + l2)`` for both sides less the same for the whole, rearranged to a
+    single quotient and computed in place, because this is the innermost step of a fit.
+    """
+    gradient, both = total[0], total[1] + 2 * recipe.l2
+    least = recipe.min_child_weight + recipe.l2
+    gains = left[1] + recipe.l2
+    product = both - gains
+    product *= gains
+    gains *= -gradient / both
+    gains += left[0]
+    gains *= gains
+    gains /= product
+    gains *= product >= least * (both - least)
+    gains *= both / 2
+    gains += gradient**2 / 2 * (1 / both - 1 / (both - recipe.l2))
+    return gains
+
+
+def _by_mean_gradient(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order categories so that the best subset is a cut (Fisher, 1958). Absent ones come first."""
+    gradients, hessians = singles = np.diff(sums, axis=1, prepend=0)
+    present = hessians > 1e-12 * sums[1, -1]
+    means = np.divide(gradients, hessians, np.full_like(gradients, -np.inf), where=present)
+    orders = np.argsort(means, axis=0, kind="stable")
+    return np.take_along_axis(singles, orders[None], axis=1).cumsum(axis=1), orders

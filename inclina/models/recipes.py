@@ -13,11 +13,11 @@ class Recipe:
 
     ``min_child_weight`` is the least sum of hessians on either side of a split, and ``l2`` shrinks
     leaf values. A tree sees a random ``row_share`` of the users and ``column_share`` of the inputs.
-    With ``max_leaves``, the leaves that gain most are split first. With ``patience``, boosting ends
-    after that many rounds without a higher ROC area on the stopping users.
+    With ``max_leaves``, the leaf that gains most is always split next. With ``patience``, boosting
+    ends after that many rounds without a higher ROC area on the stopping users.
 
-    ``overlap`` lets consecutive trees share passes over the data: it is the summed learning rate of
-    the trees that start in one pass. At 0, a tree starts only when the one before it is finished.
+    Each input is divided into at most ``bins`` bins. ``max_users`` bounds the labelled users that a
+    fit learns from and stops on; ``None`` takes them all. See :mod:`inclina.models.boosting`.
     """
 
     rounds: int
@@ -31,7 +31,8 @@ class Recipe:
     column_share: float = 1.0
     patience: int | None = None
     seed: int = 0
-    overlap: float = 0.2
+    bins: int = 64
+    max_users: int | None = 100_000
 
     def __post_init__(self):
         if self.max_depth is None and self.max_leaves is None:
@@ -40,11 +41,8 @@ class Recipe:
             raise ValueError("Shares must lie in (0, 1]")
         if min(self.rounds, self.learning_rate, self.l2, self.redraw_rows_every) <= 0:
             raise ValueError("rounds, learning_rate, l2 and redraw_rows_every must be positive")
-
-    @property
-    def trees_per_pass(self) -> int:
-        """How many trees start, and at most finish, in one pass."""
-        return max(1, round(self.overlap / self.learning_rate))
+        if not 16 <= self.bins <= 256:
+            raise ValueError("bins must lie between 16 and 256")
 
 
 MAIN = Recipe(

@@ -1,100 +1,120 @@
-"""The table that boosting passes over: one row of bins and current margins per user."""
+"""Boosting on every labelled user: each request for sums is one aggregation over a Spark table."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inclina.functions.arrow import from_matrix, to_matrix
-from inclina.models.binning import BINS
-from inclina.models.forest import Block, Forest
-from inclina.models.split_search import Finding, SplitSearch
+from inclina.functions.arrow import from_matrix, pack_rows, to_matrix, unpack_rows
+from inclina.models.binning import Binning
+from inclina.models.forest import Tree
+from inclina.models.training_block import TrainingBlock
+from inclina.models.trees import BoostedTrees
 from inclina.operators.roc import roc_auc
-from inclina.schema import FLAG
 from inclina.sources import files
 
+# A pass replays the trees that the stored margins lack. After this many, the table is rewritten.
+_MAX_RECENT_TREES = 32
+
 
 class TrainingTable:
-    """Rows ``(draw, flag, part, margins, bins)``, with one margin per model being fitted.
+    """:class:`~inclina.models.growth.Learners` as a table with a byte per user and input.
 
-    The rows lie in the shared folder and are cached on the executors. A lost executor costs a read
-    of its bands, never a replay of earlier rounds. Each rewrite drops the copy before it.
+    A task streams its partition through one accumulator, so a pass shuffles one histogram per
+    partition and leaf. The rows lie in the shared folder and are cached: a lost executor costs a
+    read of its partitions, never a replay of earlier rounds. Each rewrite drops the copy before it.
     """
 
-    def __init__(self, rows: DataFrame, bands: int, lanes: int, categorical: np.ndarray):
-        self.bands, self.lanes = bands, lanes
-        self._spark = rows.sparkSession
-        self._categorical = categorical
+    def __init__(self, users: DataFrame, start: BoostedTrees, binning: Binning):
+        self._recipe, self._categorical = start.recipe, start.inputs.categorical
+        self._round_no, self._splits, self._recent = 0, [], []
         self._held = ExitStack()
-        self._store(rows)
+
+        @F.arrow_udf("struct<bins binary, margin double>")
+        def prepared(parents: pa.Array) -> pa.Array:
+            rows = to_matrix(parents)
+            columns = {"bins": pack_rows(binning.encode(rows).T), "margin": start.margins(rows)}
+            return pa.record_batch(columns).to_struct_array()
+
+        others = users.drop("parents").columns
+        self._store(users.withColumn("own", prepared("parents")).select(*others, "own.*"))
 
     def close(self) -> None:
         """Release the cache and the stored rows."""
         self._held.close()
 
-    def search(self, search: SplitSearch) -> Iterator[list[Finding]]:
-        """Make one pass."""
-        return search.run(self._tiles, self.bands, self.lanes)
-
-    def advance(self, recent: Forest) -> None:
-        """Add each model's recent trees to the stored margins."""
-        categorical = self._categorical
-
-        @F.arrow_udf("array<double>")
-        def advanced(margins: pa.Array, bins: pa.Array) -> pa.Array:
-            block = Block(bins, categorical)
-            totals = [block.total(recent, fit_no) for fit_no in range(len(recent.of_model))]
-            return from_matrix(to_matrix(margins) + np.column_stack(totals))
-
-        self._store(self._rows.withColumn("margins", advanced("margins", BINS)))
-
-    def areas(
-        self, recent: Forest, parts: Mapping[int, Sequence[int]]
-    ) -> dict[tuple[int, int], float | None]:
-        """The ROC area after each recent tree, by ``(model, tree)``, on the model's ``parts``."""
-        categorical = self._categorical
-
-        def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def start_tree(self, round_no: int) -> None:
+        self._round_no, self._splits = round_no, []
+
+    def split(self, leaf: int, input_no: int, cut: int) -> int:
+        self._splits.append((leaf, input_no, cut))
+        return len(self._splits)
+
+    def sums(self, leaves: Sequence[int]) -> Sequence[np.ndarray]:
+        if not leaves:
+            return []
+        block_of, round_no, splits = self._block_reader(), self._round_no, self._splits
+        shape = (len(leaves), 2, self._recipe.bins, len(self._categorical))
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(shape)
+            for block in map(block_of, batches):
+                block.start_tree(round_no)
+                for split in splits:
+                    block.split(*split)
+                total += block.sums(leaves)
+            lines = total.reshape(-1, shape[-1])
+            yield pa.record_batch({"line": np.arange(len(lines)), "sums": from_matrix(lines)})
+
+        partial_sums = self._rows.where("learns").mapInArrow(
+            add_up, "line long, sums array<double>"
+        )
+        total = vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")
+        lines = partial_sums.groupBy("line").agg(total).toArrow().sort_by("line")
+        return to_matrix(lines["sums"]).reshape(shape).copy()
+
+    def add_tree(self, tree: Tree) -> None:
+        self._recent.append(tree)
+        if len(self._recent) >= _MAX_RECENT_TREES:
+            self._store(self._with_current_margins(self._rows))
+            self._recent = []
+
+    def stopping_area(self) -> float | None:
+        aside = self._with_current_margins(self._rows.where("NOT learns"))
+        return roc_auc(aside, score="margin").first().auc
+
+    def _block_reader(self) -> Callable[[pa.RecordBatch], TrainingBlock]:
+        recipe, categorical, recent = self._recipe, self._categorical, self._recent
+
+        def block_of(batch: pa.RecordBatch) -> TrainingBlock:
+            bins = unpack_rows(batch["bins"], np.uint8).T
+            block = TrainingBlock(batch, bins, batch["margin"].to_numpy(), recipe, categorical)
+            block.add_tree(*recent)
+            return block
+
+        return block_of
+
+    def _with_current_margins(self, rows: DataFrame) -> DataFrame:
+        block_of = self._block_reader()
+
+        def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for fit_no, own_parts in parts.items():
-                    rows = batch.filter(np.isin(batch["part"], own_parts))
-                    if len(rows):
-                        yield _trace(rows, Block(rows[BINS], categorical), recent, fit_no)
+                yield batch.drop_columns("margin").append_column("margin", block_of(batch).margins)
 
-        watched = self._rows.where(F.col("part").isin(sorted(set().union(*parts.values()))))
-        traced = watched.mapInArrow(trace, f"fit_no long, tree_no long, {FLAG} int, margin double")
-        areas = roc_auc(traced, ["fit_no", "tree_no"], score="margin")
-        return {(row.fit_no, row.tree_no): row.auc for row in areas.collect()}
+        return rows.mapInArrow(advance, rows.schema)
 
     def _store(self, rows: DataFrame) -> None:
         with ExitStack() as held:
-            path = f"{held.enter_context(files.scratch(self._spark))}/rows"
+            path = f"{held.enter_context(files.scratch(rows.sparkSession))}/rows"
             rows.write.parquet(path)
-            self._rows = self._spark.read.schema(rows.schema).parquet(path)
-            first = (F.pmod(F.xxhash64("draw"), self.bands) * self.lanes).cast("int")
-            self._tiles = (
-                self._rows.withColumn("tile", F.explode(F.sequence(first, first + self.lanes - 1)))
-                .repartitionById(self.bands * self.lanes, "tile")
-                .persist(StorageLevel.MEMORY_AND_DISK_DESER)
-            )
-            held.callback(self._tiles.unpersist)
+            self._rows = rows.sparkSession.read.schema(rows.schema).parquet(path).persist()
+            held.callback(self._rows.unpersist)
             self._held.close()
             self._held = held.pop_all()
-
-
-def _trace(rows: pa.RecordBatch, block: Block, recent: Forest, fit_no: int) -> pa.RecordBatch:
-    margins = to_matrix(rows["margins"])[:, fit_no] + block.running_total(recent, fit_no)
-    return pa.record_batch(
-        {
-            "fit_no": np.full(margins.size, fit_no),
-            "tree_no": np.repeat(np.arange(len(margins)), len(rows)),
-            FLAG: np.tile(rows[FLAG], len(margins)),
-            "margin": margins.ravel(),
-        }
-    )

@@ -3,25 +3,37 @@
 from __future__ import annotations
 
 import json
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inclina.functions.arrow import from_matrix
+from inclina.functions.arrow import from_matrix, to_matrix
 from inclina.functions.literals import constant_table
-from inclina.models.binning import BINS, Binning
-from inclina.models.forest import Block, Forest, Tree
+from inclina.models.forest import SPLIT, Forest, Tree
+from inclina.models.model_inputs import ModelInputs
 from inclina.models.recipes import Recipe
 from inclina.operators.crosses import Cross, names_of
 from inclina.schema import TARGET
 from inclina.session import spread
 from inclina.sources.store import Table
 
+# A model's trees as one row: the splits per tree, a list per field of all splits, and all leaves.
+TREES_SCHEMA = pa.schema(
+    {
+        "best_round": pa.int32(),
+        "sizes": pa.list_(pa.int64()),
+        **{name: pa.list_(pa.from_numpy_dtype(SPLIT[name])) for name in SPLIT.names},
+        "leaf_values": pa.list_(pa.float64()),
+    }
+)
+
+_USERS_AT_ONCE = 4096
+
 
 def probability(margin: Column) -> Column:
     """The probability that log-odds stand for."""
@@ -36,7 +48,7 @@ class BoostedTrees:
     """
 
     recipe: Recipe
-    binning: Binning
+    inputs: ModelInputs
     base_margin: float
     trees: list[Tree]
     best_round: int | None = None
@@ -45,86 +57,119 @@ class BoostedTrees:
         """The model as it was after that many rounds."""
         return replace(self, trees=self.trees[:rounds], best_round=None)
 
+    def margins(self, parents: np.ndarray) -> np.ndarray:
+        """Within a task, the log-odds of some users."""
+        return _margins_under([self])(parents)[:, 0]
+
     def score(self, users: DataFrame, name: str = TARGET) -> DataFrame:
         """Add each user's probability of flag 1. It depends on that user's row alone."""
-        scored = score_by_part([[self]], users, F.lit(0))
-        return scored.withColumn(name, F.col("targets")[0]).drop("targets")
+        return score_together([self], users).withColumn(name, F.col("targets")[0]).drop("targets")
 
     def score_by_round(self, users: DataFrame) -> DataFrame:
         """One row per user and ``round_no``, with the ``target`` after that round."""
-        forest, base, categorical = Forest([self.trees]), self.base_margin, self.binning.categorical
+        forest, base, inputs = Forest.of(self.trees), self.base_margin, self.inputs
 
         @F.arrow_udf("array<double>")
-        def margins(bins: pa.Array) -> pa.Array:
-            return from_matrix(base + Block(bins, categorical).running_total(forest, 0).T)
+        def margins(parents: pa.Array) -> pa.Array:
+            blocks = _in_blocks(inputs, to_matrix(parents))
+            steps = [np.vstack([*forest.steps(block, inputs.categorical)]) for _, block in blocks]
+            return from_matrix(base + np.hstack(steps).cumsum(axis=0).T)
 
-        traced = F.posexplode(margins(BINS)).alias("_at", "_margin")
-        by_round = self.binning.with_bins(spread(users)).select(*users.columns, traced)
+        traced = F.posexplode(margins(inputs.parents())).alias("_at", "_margin")
+        by_round = spread(users).select("*", traced)
         return by_round.select(
             *users.columns,
             (F.col("_at") + 1).alias("round_no"),
             probability(F.col("_margin")).alias(TARGET),
         )
 
-    def input_usage(self, spark: SparkSession) -> DataFrame:
-        """``(position, input, splits)``: the inputs in order, and the splits made on each."""
-        used = Counter(Forest([self.trees[: self.best_round]]).splits[:, 1].tolist())
-        rows = [(i, name, used[i]) for i, name in enumerate(names_of(self.binning.inputs))]
-        return constant_table(spark, rows, "position int, input string, splits int")
+    def importance(self, spark: SparkSession) -> DataFrame:
+        """``(feature, splits, gain_share, rank_no)`` for every input, used or not.
+
+        ``gain_share`` is an input's part in the drop in loss from all splits. Ties rank by name.
+        """
+        names = names_of(self.inputs.features)
+        splits = Forest.of(self.trees[: self.best_round]).splits
+        counts = np.bincount(splits["input"], minlength=len(names))
+        shares = np.bincount(splits["input"], splits["gain"], len(names)) / (
+            splits["gain"].sum() or 1
+        )
+        rows = sorted(zip(names, counts.tolist(), shares.tolist()), key=lambda r: (-r[2], r[0]))
+        return constant_table(
+            spark,
+            ((*row, rank) for rank, row in enumerate(rows, 1)),
+            "feature string, splits bigint, gain_share double, rank_no int",
+        )
+
+    def tree_row(self) -> dict:
+        """The trees as a row of :data:`TREES_SCHEMA`."""
+        sizes, splits, values = Forest.of(self.trees)
+        fields = {name: splits[name].copy() for name in SPLIT.names}
+        return {"best_round": self.best_round, "sizes": sizes, **fields, "leaf_values": values}
+
+    def with_tree_row(self, row: pa.Table) -> BoostedTrees:
+        """This model with the trees of such a row in place of its own."""
+        lists = {name: pc.list_flatten(row[name]).to_numpy() for name in TREES_SCHEMA.names[1:]}
+        splits = np.empty(len(lists["leaf"]), SPLIT)
+        for name in SPLIT.names:
+            splits[name] = lists[name]
+        trees = Forest(lists["sizes"], splits, lists["leaf_values"]).trees()
+        return replace(self, trees=trees, best_round=row["best_round"][0].as_py())
 
     def save(self, table: Table) -> None:
         """Store the model as one row, with the names, order and formulas of its inputs."""
         description = {
             "recipe": asdict(self.recipe),
-            "inputs": self.binning.inputs,
+            "features": self.inputs.features,
+            "levels": self.inputs.levels,
             "base_margin": self.base_margin,
-            "best_round": self.best_round,
-        }
-        row = {
-            "description": [json.dumps(description)],
-            "input_names": [names_of(self.binning.inputs)],
-            "categorical": [self.binning.categorical],
-            "points": [self.binning.points],
-            "splits": [[tree.splits.ravel() for tree in self.trees]],
-            "leaf_values": [[tree.values for tree in self.trees]],
         }
-        table.write(table.spark.createDataFrame(pa.table(row)))
+        row = pa.Table.from_pylist([self.tree_row()], TREES_SCHEMA)
+        row = row.append_column("description", pa.array([json.dumps(description)]))
+        row = row.append_column("input_names", pa.array([names_of(self.inputs.features)]))
+        table.write(table.spark.createDataFrame(row))
 
     @classmethod
     def load(cls, table: Table) -> BoostedTrees:
         """Read what :meth:`save` stored."""
-        (row,) = table.read().toArrow().to_pylist()
-        description = json.loads(row["description"])
-        inputs = [i if isinstance(i, str) else Cross(*i) for i in description["inputs"]]
-        points = [np.array(own, np.float32) for own in row["points"]]
-        binning = Binning(inputs, points, np.array(row["categorical"]))
-        trees = [
-            Tree(np.array(splits, np.int32).reshape(-1, 3), np.array(values))
-            for splits, values in zip(row["splits"], row["leaf_values"])
-        ]
-        recipe = Recipe(**description["recipe"])
-        return cls(recipe, binning, description["base_margin"], trees, description["best_round"])
-
-
-def score_by_part(
-    models: Sequence[Sequence[BoostedTrees]], users: DataFrame, part: Column
-) -> DataFrame:
-    """Add ``targets``: the probabilities from ``models[part]``, which were fitted together."""
-    binning = models[0][0].binning
-    categorical = binning.categorical
-    bases = np.array([[model.base_margin for model in own] for own in models])
-    forests = [Forest([model.trees[: model.best_round] for model in own]) for own in models]
+        row = table.read().toArrow()
+        description = json.loads(row["description"][0].as_py())
+        features = [f if isinstance(f, str) else Cross(*f) for f in description["features"]]
+        inputs = ModelInputs(features, description["levels"])
+        empty = cls(Recipe(**description["recipe"]), inputs, description["base_margin"], [])
+        return empty.with_tree_row(row)
+
+
+def score_together(models: Sequence[BoostedTrees], users: DataFrame) -> DataFrame:
+    """Add ``targets``: the probabilities from several models with the same inputs."""
+    margins_of = _margins_under(models)
 
     @F.arrow_udf("array<double>")
-    def margins(bins: pa.Array, parts: pa.Array) -> pa.Array:
-        result = bases[parts.to_numpy()]
-        for part_no in np.unique(parts):
-            rows = np.flatnonzero(parts.to_numpy() == part_no)
-            block = Block(bins.take(rows), categorical)
-            for model_no in range(result.shape[1]):
-                result[rows, model_no] += block.total(forests[part_no], model_no)
-        return from_matrix(result)
+    def margins(parents: pa.Array) -> pa.Array:
+        return from_matrix(margins_of(to_matrix(parents)))
 
     # Unmarked, the function would be copied into every later filter on its result and run again.
-    targets = F.transform(margins.asNondeterministic()(BINS, part), probability)
-    return binning.with_bins(spread(users)).withColumn("targets", targets).drop(BINS)
+    targets = F.transform(margins.asNondeterministic()(models[0].inputs.parents()), probability)
+    return spread(users).withColumn("targets", targets)
+
+
+def _margins_under(models: Sequence[BoostedTrees]) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from rows of parent columns to log-odds, users by models."""
+    inputs, bases = models[0].inputs, [model.base_margin for model in models]
+    forests = [Forest.of(model.trees[: model.best_round]) for model in models]
+
+    def margins_of(parents: np.ndarray) -> np.ndarray:
+        totals, categorical = np.zeros((len(forests), len(parents))), inputs.categorical
+        for users, block in _in_blocks(inputs, parents):
+            for total, forest in zip(totals[:, users], forests):
+                for steps in forest.steps(block, categorical):
+                    total[:] = sum(steps, total)
+        return totals.T + bases
+
+    return margins_of
+
+
+def _in_blocks(inputs: ModelInputs, parents: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    for start in range(0, len(parents), _USERS_AT_ONCE):
+        users = slice(start, start + _USERS_AT_ONCE)
+        yield users, np.array(list(inputs.values(parents[users])))

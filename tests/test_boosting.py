@@ -1,4 +1,4 @@
-"""The distributed booster, against plain single-machine boosting and its own guarantees."""
+"""The booster, against plain boosting that tries one cut after another, and its own guarantees."""
 
 from dataclasses import replace
 from pathlib import Path
@@ -8,27 +8,33 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from inclina.models.boosting import fit_boosted_trees, fit_resumably, fit_together
+from inclina.functions.randomness import seeded_hash
+from inclina.models import recipes
+from inclina.models.boosting import Fit, fit_boosted_trees, fit_resumably, fit_together
+from inclina.models.growth import drawn_inputs
 from inclina.models.recipes import Recipe
-from inclina.models.split_search import GRADIENT_UNITS, Fit, drawn_inputs, drawn_rows
+from inclina.models.training_block import drawn_rows
 from inclina.models.training_table import TrainingTable
 from inclina.models.trees import BoostedTrees
-from inclina.models.validation import cross_validate
-from inclina.operators.crosses import pairwise_crosses
+from inclina.models.validation import cross_validate, fit_without_each_fold
+from inclina.operators.crosses import feature_values, pairwise_crosses
 from inclina.operators.splits import is_held_out, with_folds
 from inclina.session import checkpoint, shared_folder
 from inclina.sources.store import Table
 from tests.support import pairwise_auc
 
 INPUTS = ["a", "b", "c"]
+NOISE = list("defg")
+WIDE = [*INPUTS, *NOISE, *pairwise_crosses(INPUTS + NOISE)]
 SMALL = Recipe(rounds=6, learning_rate=0.1, max_depth=3, row_share=0.8, column_share=0.7)
 
 
 @pytest.fixture(scope="module")
 def frame():
-    """Inputs have eight values each, so that every pass tries every possible split."""
+    """Input c has eight values, and all others are continuous."""
     rng = np.random.default_rng(5)
-    frame = pd.DataFrame(rng.integers(0, 8, (1500, 3)) * 1.0, columns=INPUTS)
+    frame = pd.DataFrame(rng.uniform(0, 8, (1500, 7)), columns=INPUTS + NOISE)
+    frame["c"] //= 1
     odds = np.exp(0.15 * frame.a * (frame.b - 3) + 2 * frame.c.isin([1, 4, 6]) - 2)
     return frame.assign(usrid=frame.index, flag=(rng.random(1500) < odds / (1 + odds)).astype("i4"))
 
@@ -46,64 +52,117 @@ def as_lists(trees):
     return [(tree.splits.tolist(), tree.values.tolist()) for tree in trees]
 
 
-def textbook_boosting(x, y, recipe):
-    """Exact greedy Newton boosting, one tree after another."""
-
-    def grow(rows, depth):
-        def worth(side):
-            return g[side].sum() ** 2 / (h[side].sum() + recipe.l2)
-
-        sides = [(rows & (v <= cut), rows & (v > cut)) for v in x.T for cut in np.unique(v)]
-        allowed = [two for two in sides if min(h[s].sum() for s in two) >= recipe.min_child_weight]
-        best = max(allowed, key=lambda pair: sum(map(worth, pair)), default=None)
-        if depth < recipe.max_depth and best and sum(map(worth, best)) > worth(rows):
-            return sum(grow(side, depth + 1) for side in best)
-        return rows * -g[rows].sum() / (h[rows].sum() + recipe.l2)
-
-    margin = np.full(len(y), np.log((y.sum() + 0.5) / ((1 - y).sum() + 0.5)))
-    for _ in range(recipe.rounds):
-        p = 1 / (1 + np.exp(-margin))
-        g, h = np.rint(np.array([p - y, p * (1 - p)]) * GRADIENT_UNITS) / GRADIENT_UNITS
-        margin += recipe.learning_rate * grow(np.ones(len(y), bool), 0)
-    return 1 / (1 + np.exp(-margin))
-
-
-def test_without_overlap_it_is_textbook_boosting(users, frame):
-    recipe = Recipe(rounds=5, learning_rate=0.3, max_depth=3, min_child_weight=9, overlap=0)
-    expected = textbook_boosting(frame[INPUTS].values, frame.flag.values, recipe)
-    found = scores(fit_boosted_trees(users, INPUTS, recipe), users)
-    np.testing.assert_allclose(found, expected, atol=1e-8)
+def textbook_boosting(columns, y, draws, recipe):
+    """Newton boosting that sums over the users anew for every leaf and cut, without rounding."""
+    quantiles = (1 - np.cos(np.pi * np.arange(1, recipe.bins) / recipe.bins)) / 2
+    cuts = [
+        (number, values <= cut)
+        for number, values in enumerate(np.float32(columns))
+        for cut in np.unique(
+            values if len(set(values)) <= recipe.bins
+            else np.quantile(values, quantiles, method="inverted_cdf")
+        )
+    ]
+    owners, lefts = map(np.array, zip(*cuts))
+
+    def leaf(rows, depth):
+        sides = lefts[usable[owners]][:, rows]
+        sums = [(side @ g[rows], side @ h[rows]) for side in (sides, ~sides, sides | True)]
+        left, right, whole = (gradient**2 / (hessian + recipe.l2) for gradient, hessian in sums)
+        allowed = np.minimum(sums[0][1], sums[1][1]) >= recipe.min_child_weight
+        gains = (left + right - whole) / 2 * allowed * (depth != recipe.max_depth)
+        return gains.max(), rows, depth, sides[(gains > gains.max() - 1e-11).argmax()]
+
+    margin, credited = np.full(len(y), np.log((y.sum() + 0.5) / ((1 - y).sum() + 0.5))), 0
+    for round_no in range(1, recipe.rounds + 1):
+        p, sample_no = 1 / (1 + np.exp(-margin)), (round_no - 1) // recipe.redraw_rows_every
+        g, h = [p - y, p * (1 - p)] * drawn_rows(draws, recipe.seed, sample_no, recipe.row_share)
+        usable = drawn_inputs(len(columns), recipe.seed, round_no, recipe.column_share)
+        leaves = [leaf(np.arange(len(y)), 0)]
+        while len(leaves) != recipe.max_leaves and max(found[0] for found in leaves) > 1e-9:
+            best = np.round([found[0] for found in leaves], 9).argmax()
+            gain, rows, depth, left = leaves[best]
+            leaves[best] = leaf(rows[left], depth + 1)
+            leaves.append(leaf(rows[~left], depth + 1))
+            credited += gain
+        for _, rows, _, _ in leaves:
+            margin[rows] -= recipe.learning_rate * g[rows].sum() / (h[rows].sum() + recipe.l2)
+    return 1 / (1 + np.exp(-margin)), credited
+
+
+@pytest.mark.parametrize(
+    "recipe",
+    [
+        replace(recipes.MAIN, rounds=8),
+        replace(recipes.EARLY_STOPPED, rounds=3, patience=None, row_share=1),
+    ],
+    ids=["by_depth", "best_leaf_first"],
+)
+def test_it_is_textbook_boosting(users, frame, recipe):
+    draws = users.orderBy("usrid").select(seeded_hash(0, "usrid")).toArrow()[0].to_numpy()
+    columns = list(feature_values(WIDE, frame[INPUTS + NOISE].values))
+    expected, credited = textbook_boosting(columns, frame.flag.values, draws, recipe)
+    model = fit_boosted_trees(users, WIDE, recipe)
+    np.testing.assert_allclose(scores(model, users), expected, atol=1e-12)
+    assert sum(tree.splits["gain"].sum() for tree in model.trees) == pytest.approx(credited)
+
+
+def test_every_round_has_its_own_gradients(users):
+    model = fit_boosted_trees(users, INPUTS, Recipe(rounds=100, learning_rate=0.01, max_depth=3))
+    assert len({tuple(tree.values) for tree in model.trees}) == 100
+
+
+@pytest.mark.parametrize("usual", ["0", "id / 30000"], ids=["constant", "continuous"])
+def test_a_rare_value_is_told_apart(spark, usual):
+    users = spark.range(30_000).selectExpr(
+        "id AS usrid", f"if(id < 60, -1, {usual}) AS x", "int(id < 60 OR id % 11 = 0) AS flag"
+    )
+    model = fit_boosted_trees(users, ["x"], Recipe(rounds=30, learning_rate=0.3, max_depth=2))
+    found = scores(model, users)
+    assert found[:60].min() > 0.9 and found[60:].max() < 0.2
 
 
-def test_overlapping_trees_fit_about_as_well(users, frame):
-    recipe = Recipe(rounds=150, learning_rate=0.04, max_depth=3, min_child_weight=9)
-    expected = textbook_boosting(frame[INPUTS].values, frame.flag.values, recipe)
-    found = scores(fit_boosted_trees(users, INPUTS, recipe), users)
-    assert pairwise_auc(frame.flag, found) > pairwise_auc(frame.flag, expected) - 0.02
+def test_a_rare_class_in_a_sampled_table_is_learned_and_stays_calibrated(spark):
+    users = spark.range(2_000_000).selectExpr(
+        "id AS usrid", "double(id % 4) AS x", "int(id % 20000 IN (0, 1)) AS flag"
+    )
+    model = fit_boosted_trees(users, ["x"], replace(recipes.MAIN, rounds=60, min_child_weight=5))
+    assert all(len(tree.splits) for tree in model.trees)
+    traced = model.score_by_round(users.limit(4)).toPandas()
+    np.testing.assert_allclose(traced.groupby("round_no").target.mean(), 1e-4, rtol=0.03)
+    assert traced[traced.x < 2].target.min() > traced[traced.x >= 2].target.max()
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-@pytest.mark.parametrize("band_rows", [500, 40], ids=["one_shuffle", "two_shuffles"])
-def test_the_model_does_not_depend_on_the_partitioning(users, band_rows):
-    inputs, recipe = [*INPUTS, *pairwise_crosses(INPUTS)], replace(SMALL, rounds=4, max_depth=2)
-    whole = fit_boosted_trees(users, inputs, recipe)
-    (banded,) = fit_together(users.repartition(3), inputs, [Fit(recipe)], F.lit(0), None, band_rows)
-    assert as_lists(banded.trees) == as_lists(whole.trees)
+def test_the_sample_and_the_model_do_not_depend_on_the_partitioning(users):
+    recipe = replace(SMALL, max_users=400)
+    one, other = (fit_boosted_trees(own, WIDE, recipe) for own in (users, users.repartition(3)))
+    assert as_lists(one.trees) == as_lists(other.trees)
+    assert as_lists(one.trees) != as_lists(fit_boosted_trees(users, WIDE, SMALL).trees)
 
 
-def test_losing_every_cached_block_changes_nothing(spark, users, monkeypatch):
-    undisturbed, search = fit_boosted_trees(users, INPUTS, SMALL), TrainingTable.search
+@pytest.mark.usefixtures("like_a_cluster")
+def test_aggregating_over_a_table_gives_the_same_model_despite_lost_blocks(
+    spark, users, monkeypatch
+):
+    recipe, sums = replace(SMALL, rounds=3, max_depth=2, patience=2), TrainingTable.sums
+    levels = {"c": [float(level) for level in range(8)]}
 
-    def lose_and_search(table, question):
+    def lose_and_sum(table, leaves):
         spark.catalog.clearCache()
-        return search(table, question)
+        return sums(table, leaves)
 
-    monkeypatch.setattr(TrainingTable, "search", lose_and_search)
-    monkeypatch.setattr("inclina.models.boosting._MAX_RECENT_SPLITS", 0)
-    assert as_lists(fit_boosted_trees(users, INPUTS, SMALL).trees) == as_lists(undisturbed.trees)
+    monkeypatch.setattr(TrainingTable, "sums", lose_and_sum)
+    monkeypatch.setattr("inclina.models.training_table._MAX_RECENT_TREES", 2)
+    in_task, on_table = (
+        fit_boosted_trees(users, WIDE, replace(recipe, max_users=bound), levels=levels)
+        for bound in (recipe.max_users, None)
+    )
+    assert on_table.best_round == in_task.best_round
+    np.testing.assert_allclose(scores(on_table, users), scores(in_task, users), atol=1e-12)
 
 
-def test_models_that_share_passes_do_not_affect_each_other(spark, users):
+def test_models_fitted_together_do_not_affect_each_other(spark, users):
     leafy = replace(SMALL, max_depth=None, max_leaves=7, learning_rate=0.05, seed=3)
     together = fit_together(users, INPUTS, [Fit(SMALL), Fit(leafy)], F.lit(0))
     assert as_lists(together[1].trees) == as_lists(fit_boosted_trees(users, INPUTS, leafy).trees)
@@ -121,7 +180,7 @@ def test_row_and_column_shares(users):
     model = fit_boosted_trees(users, INPUTS, replace(SMALL, column_share=0.3))
     for round_no, tree in enumerate(model.trees, 1):
         allowed = drawn_inputs(3, SMALL.seed, round_no, 0.3)
-        assert allowed.sum() == 1 and allowed[tree.splits[:, 1]].all()
+        assert allowed.sum() == 1 and allowed[tree.splits["input"]].all()
 
 
 def test_early_stopping_picks_the_first_best_round(users):
@@ -163,15 +222,39 @@ def test_resuming_keeps_the_stored_trees(spark, users, tmp_path):
 def test_out_of_fold_scores_never_see_the_flags_of_their_fold(users):
     folded = checkpoint(with_folds(users, 3))
     flipped = folded.withColumn("flag", F.expr("if(fold = 0, 1 - flag, flag)"))
-    recipes = [SMALL, replace(SMALL, patience=3)]
+    both = [SMALL, replace(SMALL, patience=3)]
     before, after = (
-        cross_validate(table, INPUTS, recipes, 3)[0].toPandas().set_index(["usrid", "recipe_no"])
+        cross_validate(table, INPUTS, both, 3)[0].toPandas().set_index(["usrid", "recipe_no"])
         for table in (folded, flipped)
     )
     unchanged = (before.target - after.target == 0).groupby(before.fold).all()
     assert unchanged.tolist() == [True, False, False]
 
 
+@pytest.mark.parametrize("max_users", [100_000, 600])
+def test_a_model_owes_nothing_to_the_features_of_its_scored_fold(users, max_users):
+    folded = checkpoint(with_folds(users, 3))
+    changes = {"flag": "1 - flag", "a": "a * 100", "b": "-b"}
+    changed = folded.withColumns({n: F.expr(f"if(fold = 0, {x}, {n})") for n, x in changes.items()})
+    both = [replace(SMALL, max_users=max_users, patience=patience) for patience in (None, 3)]
+    before, after = (
+        [[as_lists(m.trees) for m in own] for own in fit_without_each_fold(table, INPUTS, both, 3)]
+        for table in (folded, changed)
+    )
+    assert [one == other for one, other in zip(before, after)] == [True, False, False]
+
+
+def test_importance_goes_to_the_inputs_that_matter(spark, users):
+    constants = users.withColumns({"z": F.lit(0), "y": F.lit(0)})
+    model = fit_boosted_trees(constants, ["z", "y", *NOISE, *INPUTS], SMALL)
+    rows = model.importance(spark).toPandas()
+    assert set(rows.feature[:3]) == set(INPUTS) and rows.rank_no.tolist() == list(range(1, 10))
+    assert rows.values[-2:].tolist() == [["y", 0, 0, 8], ["z", 0, 0, 9]]
+    assert rows.gain_share.sum() == pytest.approx(1)
+    assert rows.splits.sum() == sum(len(tree.splits) for tree in model.trees)
+    assert not model.up_to(0).importance(spark).toPandas().gain_share.any()
+
+
 def test_invalid_recipes_and_empty_tables_are_refused(users):
     for settings in ({"max_depth": None}, {"row_share": 0}, {"learning_rate": -1}):
         with pytest.raises(ValueError):
