@@ -12,6 +12,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -38,6 +39,8 @@ Job = Callable[..., DataFrame]
 STORING_JOBS: tuple[Job, ...] = (
     scoring.propensity_scores,
     scoring.propensity_scores_from_files,
+    scoring.any_width_scores,
+    scoring.selected_input_scores,
     scoring.baseline_scores,
     scoring.score_users,
     features.train_feature_table,
@@ -55,7 +58,9 @@ STORING_JOBS: tuple[Job, ...] = (
     selection.cross_pruning,
     selection.cross_pruning_from_matrix,
     selection.prune_matrix_file,
+    selection.prune_stored_matrix,
     selection.pruned_cross_table,
+    preparation.named_indicator_table,
     score_history.export_score_files,
     score_history.latest_scores_upsert,
     live.log_features_refresh,
@@ -76,6 +81,7 @@ RETURNING_JOBS: tuple[Job, ...] = (
     evaluation.offline_validation,
     evaluation.grid_search_report,
     evaluation.boosting_round_curve,
+    evaluation.input_importance,
     evaluation.model_comparison,
     evaluation.feature_set_comparison,
     features.design_matrix,
@@ -93,6 +99,7 @@ RETURNING_JOBS: tuple[Job, ...] = (
     event_log.log_value_domains,
     event_log.user_lookup,
     exploration.input_audit,
+    exploration.train_test_drift,
     exploration.class_preview,
     exploration.class_profiles,
     exploration.approx_class_quartiles,
@@ -119,11 +126,11 @@ RETURNING_JOBS: tuple[Job, ...] = (
 )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(package: ModuleType, jobs: Sequence[Job]) -> argparse.ArgumentParser:
     """One subcommand per job."""
-    parser = argparse.ArgumentParser(prog="inclina", description=inclina.__doc__)
+    parser = argparse.ArgumentParser(prog=package.__name__, description=package.__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in sorted(STORING_JOBS + RETURNING_JOBS, key=lambda job: job.__name__):
+    for job in sorted(jobs, key=lambda job: job.__name__):
         about = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -146,7 +153,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job."""
-    options = vars(build_parser().parse_args(arguments))
+    run(build_parser(inclina, STORING_JOBS + RETURNING_JOBS).parse_args(arguments))
+
+
+def run(parsed: argparse.Namespace) -> None:
+    """Run the job that a parser from :func:`build_parser` has picked."""
+    options = vars(parsed)
     job, source, output_dir = (options.pop(name) for name in ("job", "source", "output_dir"))
     parameters = inspect.signature(job).parameters
     if "recipe" in options:
@@ -158,7 +170,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("inclina").setLevel(logging.INFO)
     spark = get_session()
     result = job(spark, source, **options)
-    if job in RETURNING_JOBS:
+    if job not in STORING_JOBS:
         Output(spark, output_dir).store(f"results/{job.__name__}", result)
 
 
@@ -172,6 +184,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif isinstance(default, bool):
         switch = argparse.BooleanOptionalAction
         command.add_argument(flag, action=switch, default=default, help=shown)
+    elif isinstance(default, tuple):
+        command.add_argument(flag, nargs="*", default=default, metavar="NAME", help=shown)
     else:
         parse = json.loads if isinstance(default, dict) else type(default)
         command.add_argument(flag, type=parse, default=default, help=shown)

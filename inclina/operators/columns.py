@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from inclina.functions.event_labels import code_number
 from inclina.functions.literals import double_array, quoted
@@ -47,6 +48,12 @@ def nan_as_null(df: DataFrame) -> DataFrame:
     return df.replace(float("nan"), None, [name for name, kind in df.dtypes if kind == "double"])
 
 
+def round_statistics(df: DataFrame, among: Iterable[str] | None = None) -> DataFrame:
+    """Round means and deviations to six decimals, so that rounding noise is no value of its own."""
+    names = df.columns if among is None else among
+    return df.withColumns({n: F.round(n, 6) for n in names if n.endswith(("_mean", "_std"))})
+
+
 def codes_as_numbers(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Turn text columns of numeric codes into model inputs."""
     return df.withColumns({name: code_number(name) for name in names})

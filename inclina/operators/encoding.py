@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from inclina.functions.literals import (
 from inclina.functions.statistics import varies
 from inclina.operators.columns import name_entries
 from inclina.operators.ordering import number_rows
-from inclina.operators.profiling import categorical_levels
+from inclina.operators.profiling import categorical_levels, text_levels
 from inclina.sources.store import Table
 
 
@@ -30,12 +31,16 @@ class OneHot:
     """The columns that stay ``numbers``, and the ``(column, level)`` of each indicator."""
 
     numbers: list[str]
-    indicators: list[tuple[str, float]]
+    indicators: list[tuple[str, float | str]]
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], max_distinct: int = 10) -> OneHot:
         """Give every level of each column with at most ``max_distinct`` values an indicator."""
-        levels = categorical_levels(df, columns, max_distinct)
+        text = [name for name, kind in df.dtypes if kind == "string" and name in columns]
+        levels = categorical_levels(
+            df, [name for name in columns if name not in text], max_distinct
+        )
+        levels |= text_levels(df, text, max_distinct)
         numbers = [name for name in columns if name not in levels]
         return cls(numbers, [(name, level) for name in levels for level in levels[name]])
 
@@ -45,7 +50,7 @@ class OneHot:
 
     def indicator_list(self) -> Column:
         """0 or 1 per indicator. A missing or unseen value sets none of its column's."""
-        tests = (f"{quoted(name)} <=> double('{level!r}')" for name, level in self.indicators)
+        tests = (f"{quoted(name)} <=> {_literal(level)}" for name, level in self.indicators)
         return F.expr(f"array({', '.join(tests)})").cast("array<int>")
 
     def encoded(self) -> Column:
@@ -53,8 +58,12 @@ class OneHot:
         return F.concat(self.number_list(), self.indicator_list())
 
     def as_columns(self, df: DataFrame) -> DataFrame:
-        """Replace each categorical column by indicator columns named ``column_level``."""
-        names = [f"{name}_{level}" for name, level in self.indicators]
+        """Replace each categorical column by indicator columns named ``column_level``.
+
+        A level is spelled in the way of its column's type, and never with an exponent.
+        """
+        kinds = dict(df.dtypes)
+        names = [f"{name}_{_spelled(level, kinds[name])}" for name, level in self.indicators]
         listed = df.withColumn("_indicators", self.indicator_list()).drop(*dict(self.indicators))
         return name_entries(listed, "_indicators", names)
 
@@ -158,5 +167,17 @@ def vectorize_records(
     )
 
 
+def _literal(level: float | str) -> str:
+    return f"string(X'{level.encode().hex()}')" if isinstance(
+        level, str
+    ) else f"double('{level!r}')"
+
+
+def _spelled(level: float | str, kind: str) -> str:
+    if kind in ("double", "float"):
+        return np.format_float_positional(level, trim="0")
+    return level if kind == "string" else np.format_float_positional(level, trim="-")
+
+
 def _term(column: str) -> Column:
     return F.concat(F.lit(f"{column}="), column)

@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inclina.operators.columns import codes_as_numbers, fill_missing, nan_as_null
-from inclina.operators.crosses import pairwise_crosses, pairwise_products
+from inclina.operators.crosses import Cross, Feature, names_of, pairwise_crosses, pairwise_products
 from inclina.operators.events import event_counts
 from inclina.operators.log_features import CALENDAR_GRAINS, bucket_features, user_log_features
 from inclina.operators.population import attach_features, attach_profile
-from inclina.schema import EVENT_COUNTS, FLAG, LOG_FEATURES, PROFILE_COLUMNS, TEXT_FEATURES
+from inclina.schema import (
+    EVENT_COUNTS,
+    FLAG,
+    LOG_FEATURES,
+    PROFILE_COLUMNS,
+    TEXT_FEATURES,
+    profile_columns,
+)
 from inclina.session import spread
 
 # Hand-picked columns: those that each table leaves out, and those that exploration centres on.
@@ -23,10 +32,24 @@ PROFILE_CROSSES = tuple(pairwise_crosses(PROFILE_COLUMNS))
 BASELINE_PRODUCTS = tuple(pairwise_products([*PROFILE_COLUMNS, "evt_lbl_len"]))
 
 BASELINE_INPUTS = PROFILE_COLUMNS + EVENT_COUNTS
-PROFILE_INPUTS = tuple(name for name in PROFILE_COLUMNS if name not in DROPPED_FROM_DESIGN)
-LOG_INPUTS = tuple(name for name in LOG_FEATURES if name not in DROPPED_FROM_DESIGN)
-# A dropped column still takes part in crosses.
-DESIGN_INPUTS = PROFILE_INPUTS + LOG_INPUTS + PROFILE_CROSSES
+
+
+def profile_crosses_of(users: DataFrame) -> list[Cross]:
+    """All crosses of the profile columns that ``users`` has."""
+    return pairwise_crosses(profile_columns(users.columns))
+
+
+def design_inputs(users: DataFrame, drop: Collection[str] | None = None) -> list[Feature]:
+    """The main model's inputs: the profile columns of ``users``, log features and crosses.
+
+    Left out is what ``drop`` names, all of which must exist, or else whichever of the usual four
+    are there. A dropped column still takes part in crosses.
+    """
+    features = [*profile_columns(users.columns), *LOG_FEATURES, *profile_crosses_of(users)]
+    if unknown := sorted(set(drop or ()) - set(names_of(features))):
+        raise ValueError(f"Cannot drop inputs that do not exist: {', '.join(unknown)}")
+    drop = DROPPED_FROM_DESIGN if drop is None else drop
+    return [feature for feature, name in zip(features, names_of(features)) if name not in drop]
 
 
 def feature_table(
@@ -48,7 +71,7 @@ def baseline_table(
 
 def model_ready(features: DataFrame) -> DataFrame:
     """A :func:`feature_table` in which every feature is a number and none is missing."""
-    filled = fill_missing(features, columns=PROFILE_COLUMNS + LOG_FEATURES)
+    filled = fill_missing(features, columns=profile_columns(features.columns) + LOG_FEATURES)
     return codes_as_numbers(filled, TEXT_FEATURES)
 
 

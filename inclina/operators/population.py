@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inclina.operators.columns import fill_missing
-from inclina.schema import FLAG, SIDE, UNLABELLED, USER
+from inclina.schema import FLAG, SIDE, UNLABELLED, USER, profile_columns
 
 
 def stack(*tables: DataFrame) -> DataFrame:
@@ -21,8 +21,15 @@ def stack_named(name_column: str, /, **tables: DataFrame) -> DataFrame:
     return stack(*(t.select(F.lit(name).alias(name_column), "*") for name, t in tables.items()))
 
 
+def require_same_profiles(train: DataFrame, test: DataFrame) -> None:
+    """Fail if only one side has some profile column; filling it with zeros would hide that."""
+    if odd := set(profile_columns(train.columns)) ^ set(profile_columns(test.columns)):
+        raise ValueError(f"Training and test profiles differ in {', '.join(sorted(odd))}")
+
+
 def stack_sides(train: DataFrame, test: DataFrame) -> DataFrame:
     """Stack training and test rows under a ``side`` column."""
+    require_same_profiles(train, test)
     return stack_named(SIDE, train=train, test=test)
 
 
@@ -71,4 +78,5 @@ def stack_population(train: DataFrame, test: DataFrame, labels: DataFrame) -> Da
 
     Test rows have flag -1. A training profile without a label counts as class 0.
     """
+    require_same_profiles(train, test)
     return fill_missing(stack(attach_labels(train, labels), mark_unlabelled(test)))

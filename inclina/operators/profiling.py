@@ -50,6 +50,14 @@ def categorical_levels(
     return _exact_levels(df, features, _estimate_cardinality(df, features, 0.05), max_distinct)
 
 
+def text_levels(df: DataFrame, columns: Sequence[str], max_distinct: int) -> dict[str, list[str]]:
+    """:func:`categorical_levels` for null-free text columns."""
+    seen = {name: df.select(name).distinct().take(max_distinct + 1) for name in columns}
+    return {
+        n: sorted(row[0] for row in rows) for n, rows in seen.items() if len(rows) <= max_distinct
+    }
+
+
 def approx_cardinality(
     df: DataFrame, features: Sequence[Feature], max_distinct: int, error: float = 0.0125
 ) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inclina.operators import profiling
-from inclina.operators.columns import fill_missing, select_from
+from inclina.operators.columns import fill_missing, round_statistics, select_from
 from inclina.operators.correlation import (
     correlation_matrix,
     correlations_with_gaps,
     label_correlation,
 )
+from inclina.operators.drift import feature_drift
 from inclina.operators.feature_tables import (
     BASELINE_INPUTS,
     BASELINE_PRODUCTS,
@@ -21,6 +22,7 @@ from inclina.operators.feature_tables import (
     with_bucket_lists,
 )
 from inclina.operators.ordering import first_rows
+from inclina.operators.population import stack_sides
 from inclina.operators.quantiles import approx_describe_by_class, describe_by_class
 from inclina.plans import datasets
 from inclina.schema import FLAG, LOG_FEATURES, NUMERIC_FEATURES, PROFILE_COLUMNS, USER
@@ -37,6 +39,13 @@ def input_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     return profiling.audit_inputs({n: read_input(spark, input_dir, n) for n in AUDITED_INPUTS})
 
 
+def train_test_drift(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How far apart training and test users are distributed, for each numeric feature."""
+    train = datasets.training_features(spark, input_dir)
+    users = stack_sides(train, datasets.scoring_features(spark, input_dir))
+    return feature_drift(checkpoint(users), NUMERIC_FEATURES)
+
+
 def class_preview(spark: SparkSession, input_dir: str, *, rows: int = 10) -> DataFrame:
     """The first users of each class, with the six chosen features."""
     first = first_rows(datasets.training_baseline(spark, input_dir), rows, [USER], [FLAG])
@@ -61,8 +70,7 @@ def categorical_columns(spark: SparkSession, input_dir: str) -> DataFrame:
     Means and deviations are rounded first, so that rounding noise does not count as a value.
     """
     filled = fill_missing(datasets.training_features(spark, input_dir))
-    rounded = {name: F.round(name, 6) for name in LOG_FEATURES if name.endswith(("_mean", "_std"))}
-    features = spread(filled).withColumns(rounded)
+    features = round_statistics(spread(filled))
     values = F.col("distinct_values")
     counted = profiling.column_cardinality(features, PROFILE_COLUMNS + LOG_FEATURES)
     return counted.withColumns({"under_ten": values < 10, "at_most_ten": values <= 10})

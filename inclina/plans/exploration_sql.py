@@ -7,6 +7,7 @@ from inclina.plans.datasets_sql import (
     CHOSEN,
     FILLED_FEATURES,
     PRODUCTS,
+    SCORING_FEATURES,
     TRAINING_FEATURES,
     correlation,
     each,
@@ -61,17 +62,38 @@ CLASS_PROFILES = f"""
            quantile_cont(x, 0.75) AS q75, max(x) AS max_value
     FROM ({PRODUCT_VALUES}) GROUP BY ALL"""
 
-_ROUNDED = {
+ROUNDED = {
     name: f"round({name}::DECIMAL(38, 12), 6)" if name.endswith(("_mean", "_std")) else name
     for name in PROFILE_COLUMNS + LOG_FEATURES
 }
 
 CATEGORICAL_COLUMNS = f"""
     SELECT *, distinct_values < 10 AS under_ten, distinct_values <= 10 AS at_most_ten
-    FROM (SELECT unnest([{each("'#'", _ROUNDED)}]) AS feature,
-                 unnest([{each("count(DISTINCT #)", _ROUNDED.values())}]) AS distinct_values
+    FROM (SELECT unnest([{each("'#'", ROUNDED)}]) AS feature,
+                 unnest([{each("count(DISTINCT #)", ROUNDED.values())}]) AS distinct_values
           FROM (SELECT {FILLED_FEATURES} FROM ({TRAINING_FEATURES})))"""
 
+_BOTH_SIDES = f"""
+    SELECT 'train' AS side, * FROM ({TRAINING_FEATURES})
+    UNION ALL BY NAME SELECT 'test' AS side, * FROM ({SCORING_FEATURES})"""
+
+TRAIN_TEST_DRIFT = f"""
+    WITH cells AS (
+        SELECT side, feature, (x IS NULL)::INT AS missing, coalesce(x, 0) AS value,
+               if(regexp_matches(feature, '_(mean|std)$'),
+                  round(value::DECIMAL(38, 12), 6)::DOUBLE, value) AS rounded
+        FROM ({long_form(_BOTH_SIDES, "side", NUMERIC_FEATURES)})
+    ), shares AS (
+        SELECT *, {each("count(*) FILTER (side = '#') OVER up_to"
+                        " / nullif(count(*) FILTER (side = '#') OVER whole, 0) AS #",
+                        ("train", "test"))}
+        FROM cells WINDOW whole AS (PARTITION BY feature), up_to AS (whole ORDER BY rounded)
+    )
+    SELECT feature, {each("avg(missing) FILTER (side = '#') AS #_missing", ("train", "test"))},
+           {each("avg(value) FILTER (side = '#') AS #_mean", ("train", "test"))},
+           max(abs(train - test)) AS distance
+    FROM shares GROUP BY feature"""
+
 
 def _correlations(table: str, columns: Iterable[str]) -> str:
     names, values = each("'#'", columns), each('"#"::DOUBLE', columns)

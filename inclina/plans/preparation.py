@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from inclina.functions.literals import constant_table, double_array
-from inclina.operators.columns import fill_missing, name_entries
+from inclina.functions.literals import constant_array, constant_table, double_array
+from inclina.operators.columns import fill_missing, name_entries, round_statistics
 from inclina.operators.encoding import (
     OneHot,
     ProfileEncoder,
@@ -27,10 +30,13 @@ from inclina.schema import (
     TEXT_FEATURES,
     USER,
 )
-from inclina.session import checkpoint
+from inclina.session import case_sensitive, checkpoint
 from inclina.sources.inputs import read_input, read_inputs
 from inclina.sources.store import Output
 
+# Each level becomes a column, so even a feature that is asked for by name cannot have any number.
+_MAX_LEVELS = 1000
+
 
 def one_hot_profiles(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, max_distinct: int = 10
@@ -46,6 +52,50 @@ def one_hot_profiles(
     return profiles.select(SIDE, USER, numbers.alias("numbers"), indicators.alias("indicators"))
 
 
+def named_indicator_table(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    encode: Sequence[str] = (),
+    max_distinct: int = 10,
+) -> DataFrame:
+    """Store both feature tables with a named 0/1 column for each level of a categorical feature.
+
+    These are the features with at most ``max_distinct`` training values, or those that ``encode``
+    names. Returns, as read back, the tables' widths and each user's ``active`` indicators.
+    """
+    train = datasets.training_features(spark, input_dir)
+    users = checkpoint(
+        fill_missing(stack_sides(train, datasets.scoring_features(spark, input_dir)))
+    )
+    features = users.drop(SIDE, USER, FLAG).columns
+    fitting = round_statistics(users.where(F.col(SIDE) == "train"))
+    one_hot = OneHot.fit(fitting, encode or features, _MAX_LEVELS if encode else max_distinct)
+    if encode and one_hot.numbers:
+        raise ValueError(f"More than {_MAX_LEVELS} levels in {', '.join(one_hot.numbers)}")
+
+    output, folded = Output(spark, output_dir), {str(pair).lower() for pair in one_hot.indicators}
+    with case_sensitive(spark, needed=len(folded) < len(one_hot.indicators)):
+        wide = one_hot.as_columns(round_statistics(users, dict(one_hot.indicators)))
+        stored = stack_sides(
+            output.store("train_indicators", wide.where(F.col(SIDE) == "train").drop(SIDE)),
+            output.store("test_indicators", wide.where(F.col(SIDE) == "test").drop(SIDE, FLAG)),
+        )
+        names = sorted(set(stored.columns) - set(users.columns))
+        named = F.zip_with(
+            double_array(names), constant_array(names, "string"), lambda on, n: F.when(on == 1, n)
+        )
+        summary = stored.select(
+            SIDE,
+            USER,
+            F.lit(len(names)).alias("indicator_columns"),
+            F.lit(len(set(features) & set(stored.columns))).alias("plain_columns"),
+            F.array_compact(named).alias("active"),
+        )
+        return checkpoint(summary)
+
+
 def standardized_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every profile column scaled to mean 0 and population deviation 1; null if it is constant."""
     profiles, values = datasets.all_profiles(spark, input_dir), double_array(PROFILE_COLUMNS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from inclina.operators import selection
 from inclina.operators.columns import drop_features, fill_missing
@@ -17,7 +18,8 @@ from inclina.plans import datasets
 from inclina.schema import FLAG, NUMERIC_FEATURES, PROFILE_COLUMNS, SIDE, USER
 from inclina.session import checkpoint, spread
 from inclina.sources.inputs import read_input
-from inclina.sources.matrix_files import read_matrix, write_matrix
+from inclina.sources.lines import read_lines
+from inclina.sources.matrix_files import delivered_cross_correlations, read_matrix, write_matrix
 from inclina.sources.store import Output
 
 log = logging.getLogger(__name__)
@@ -46,10 +48,36 @@ def cross_pruning_from_matrix(
     users = datasets.labelled_profiles(spark, input_dir)
     path = output.new_path("cross_correlations", ".csv")
     write_matrix(correlation_matrix(users, (FLAG, *PROFILE_COLUMNS, *PROFILE_CROSSES)), path)
-    return prune_matrix_file(spark, path, output.folder)
+    return prune_stored_matrix(spark, path, output.folder)
 
 
 def prune_matrix_file(
+    spark: SparkSession,
+    matrices: str,
+    output_dir: str | None = None,
+    *,
+    redundant_above: float = REDUNDANT_ABOVE,
+    weak_up_to: float = WEAK_UP_TO,
+) -> DataFrame:
+    """Assess the crosses of correlation matrices that were made elsewhere and may have flaws.
+
+    ``matrices`` is a matrix file, a folder of them, or an input folder with ``corr_lines``. The
+    table ``crosses_dropped`` tells how many crosses each file loses.
+    """
+    try:
+        lines = read_input(spark, matrices, "corr_lines")
+    except FileNotFoundError:
+        lines = read_lines(spark, matrices)
+    output, correlations = Output(spark, output_dir), delivered_cross_correlations(lines)
+    verdicts = selection.prune_crosses(correlations, redundant_above, weak_up_to)
+    verdicts = output.store("matrix_verdicts", verdicts)
+    counts = verdicts.groupBy("file_name").agg(F.count_if("dropped").alias("dropped"))
+    for name, dropped in output.store("crosses_dropped", counts).toLocalIterator():
+        log.info("Crosses to drop in %s: %d", name, dropped)
+    return verdicts
+
+
+def prune_stored_matrix(
     spark: SparkSession,
     matrix_file: str,
     output_dir: str | None = None,

@@ -49,3 +49,34 @@ WEAK_FEATURE_REMOVAL = f"""
     SELECT feature, {correlation("x", "flag")} AS corr_flag,
            coalesce(corr_flag < 0.01, false) AS dropped
     FROM ({long_form(_FILLED, "flag", NUMERIC_FEATURES)}) GROUP BY feature"""
+
+PRUNE_MATRIX_FILE = r"""
+    WITH lines AS (
+        SELECT file_name, line_no, string_split(regexp_replace(raw_line, '\r$', ''), ',') AS fields
+        FROM corr_lines
+    ), headers AS (
+        SELECT file_name, fields[2:] AS names FROM lines WHERE line_no = 1
+    ), cells AS (
+        SELECT file_name, row_name, name, first(text ORDER BY line_no, place) AS text
+        FROM (SELECT file_name, line_no, fields[1] AS row_name, unnest(names) AS name,
+                     unnest(fields[2:]) AS text, generate_subscripts(names, 1) AS place
+              FROM lines JOIN headers USING (file_name)
+              WHERE line_no > 1 AND len(fields) = len(names) + 1)
+        GROUP BY file_name, row_name, name
+    ), numbers AS (
+        SELECT file_name AS file, row_name, name, try_cast(text AS DOUBLE) AS x FROM cells
+        WHERE regexp_full_match(text, '-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') AND isfinite(x)
+    ), crosses AS (
+        SELECT DISTINCT file_name, cross_name, split_part(cross_name, '_', 1) AS one,
+               regexp_replace(cross_name[length(one) + 2:], '_(plus|sub|mul)$', '') AS other
+        FROM (SELECT file_name, unnest(names) AS cross_name FROM headers)
+        WHERE starts_with(cross_name, 'V') AND contains(cross_name, '_')
+    )
+    SELECT file_name, cross_name, a.x AS corr_left, b.x AS corr_right, c.x AS corr_flag,
+           coalesce(a.x > 0.85 OR b.x > 0.85, false) AS redundant,
+           coalesce(c.x <= 0.1, false) AS weak, redundant OR weak AS dropped
+    FROM crosses
+    LEFT JOIN numbers a ON a.file = file_name AND a.row_name = one AND a.name = cross_name
+    LEFT JOIN numbers b ON b.file = file_name AND b.row_name = other AND b.name = cross_name
+    LEFT JOIN numbers c ON c.file = file_name AND c.row_name = cross_name AND c.name = 'FLAG'
+"""

@@ -1,5 +1,8 @@
 """Names and types of the input tables and of the features derived from them."""
 
+import re
+from collections.abc import Iterable
+
 USER = "usrid"
 FLAG = "flag"
 LABEL = "evt_lbl"
@@ -11,6 +14,7 @@ TARGET = "target"
 
 UNLABELLED = -1
 
+# The usual profile. The scoring jobs take whichever columns an input has.
 PROFILE_COLUMNS = tuple(f"v{number}" for number in range(1, 31))
 EVENT_COLUMNS = (USER, LABEL, TIME, CHANNEL)
 
@@ -21,6 +25,16 @@ CHANNELS = {"app": 0, "web": 1, "h5": 2}
 LEVELS = (1, 2, 3)
 
 
+def profile_columns(names: Iterable[str]) -> tuple[str, ...]:
+    """Those of the names that are v and a number, in their order and in lower case."""
+    return tuple(name.lower() for name in names if re.fullmatch("[vV][0-9]+", name))
+
+
+def profile_schema(columns: Iterable[str]) -> str:
+    """The types of a profile table with these columns."""
+    return ", ".join([f"{USER} bigint", *(f"{name} double" for name in columns)])
+
+
 def summary_names(prefix: str) -> tuple[str, ...]:
     """The names of the four statistics that summarize one quantity."""
     return tuple(f"{prefix}_{statistic}" for statistic in ("mean", "std", "min", "max"))
@@ -43,7 +57,7 @@ LOG_FEATURES = (
 )
 NUMERIC_FEATURES = PROFILE_COLUMNS + tuple(n for n in LOG_FEATURES if n not in TEXT_FEATURES)
 
-PROFILE_SCHEMA = ", ".join([f"{USER} bigint", *(f"{name} double" for name in PROFILE_COLUMNS)])
+PROFILE_SCHEMA = profile_schema(PROFILE_COLUMNS)
 FLAG_SCHEMA = f"{USER} bigint, {FLAG} int"
 EVENT_SCHEMA = f"{USER} bigint, {LABEL} string, {TIME} timestamp_ntz, {CHANNEL} int"
 LINE_SCHEMA = "file_name string, line_no bigint, raw_line string"
@@ -59,5 +73,6 @@ INPUT_SCHEMAS = {
     "log_lines": LINE_SCHEMA,
     "agg_lines": LINE_SCHEMA,
     "flg_lines": LINE_SCHEMA,
+    "corr_lines": LINE_SCHEMA,
     "tagged_text": "text_id bigint, tagged string",
 }

@@ -6,8 +6,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 from urllib.parse import unquote, urlsplit
 
@@ -93,6 +94,17 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(shuffle_partitions(df.sparkSession))
 
 
+@contextmanager
+def case_sensitive(spark: SparkSession, needed: bool = True) -> Iterator[None]:
+    """Within the block, let column names differ by case alone."""
+    setting = "spark.sql.caseSensitive"
+    with ExitStack() as restore:
+        if needed:
+            restore.callback(spark.conf.set, setting, spark.conf.get(setting))
+            spark.conf.set(setting, "true")
+        yield
+
+
 def side_by_side(
     spark: SparkSession, steps: Mapping[Key, Callable[[], Result]], at_once: int = 4
 ) -> dict[Key, Result]:

@@ -55,7 +55,7 @@ class Layout(NamedTuple):
 
 
 _ID = Rule("usrid", "bigint", "[0-9]{1,18}")
-_NUMBER = Rule("number", "double", _DECIMAL, MISSING_NUMBERS)
+NUMBER = Rule("number", "double", _DECIMAL, MISSING_NUMBERS)
 
 EVENT_FILES = Layout(
     {
@@ -67,7 +67,7 @@ EVENT_FILES = Layout(
     one_line_per_user=False,
 )
 PROFILE_FILES = Layout(
-    {USER: _ID, **dict.fromkeys(PROFILE_COLUMNS, _NUMBER)}, one_line_per_user=True
+    {USER: _ID, **dict.fromkeys(PROFILE_COLUMNS, NUMBER)}, one_line_per_user=True
 )
 LABEL_FILES = Layout({USER: _ID, FLAG: Rule("flag", "int", "[01]")}, one_line_per_user=True)
 
@@ -79,7 +79,7 @@ def check_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """
     rules = layout.rules
     places = ", ".join(f"int(array_position(header, '{name.upper()}')) - 1" for name in rules)
-    headers = _headers(lines).selectExpr(
+    headers = header_fields(lines).selectExpr(
         "file_name", "size(header) AS width", f"array({places}) AS places"
     )
     failures = [
@@ -90,7 +90,7 @@ def check_lines(lines: DataFrame, layout: Layout) -> DataFrame:
         failures.append((f"{name} IS NULL AND NOT {rule.is_missing(f'{name}_text')}", rule.status))
     cases = " ".join(f"WHEN {test} THEN '{status}'" for test, status in failures)
     checked = checkpoint(
-        _records(lines)
+        record_fields(lines)
         .join(broadcast_if_small(headers, _MAX_BROADCAST_HEADERS), "file_name", "left")
         .selectExpr("*", *(f"get(fields, places[{i}]) {name}_text" for i, name in enumerate(rules)))
         .selectExpr("*", *(f"{rule.value(f'{name}_text')} {name}" for name, rule in rules.items()))
@@ -115,16 +115,16 @@ def rejected(checked: DataFrame) -> DataFrame:
 
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """Name, narrowest type and counts of present and missing values, per file and header field."""
-    headers = _headers(lines)
+    headers = header_fields(lines)
     widths = headers.select("file_name", F.size("header").alias("width"))
-    present = ~F.expr(_NUMBER.is_missing("text"))
+    present = ~F.expr(NUMBER.is_missing("text"))
     # Each type holds all values of those before it, which is also their alphabetical order.
     narrowest = F.expr(
         f"""CASE WHEN {_matches("text", _INTEGER)} THEN 'bigint'
                  WHEN {_matches("text", _DECIMAL)} THEN 'double' ELSE 'string' END"""
     )
     observed = (
-        _records(lines)
+        record_fields(lines)
         .withColumn("width", F.size("fields"))
         .join(broadcast_if_small(widths, _MAX_BROADCAST_HEADERS), ["file_name", "width"])
         .select("file_name", F.posexplode("fields").alias("position", "text"))
@@ -152,15 +152,17 @@ def _matches(text: str, pattern: str) -> str:
     return rf"{text} RLIKE r'\A(?:{pattern})\z'"
 
 
-def _headers(lines: DataFrame) -> DataFrame:
+def header_fields(lines: DataFrame, separator: str = "\t") -> DataFrame:
+    """``(file_name, header)``: the fields of each file's first line."""
     text = F.regexp_replace("raw_line", r"\A\x{FEFF}|\r\z", "")
-    return lines.where("line_no = 1").select("file_name", F.split(text, "\t").alias("header"))
+    return lines.where("line_no = 1").select("file_name", F.split(text, separator).alias("header"))
 
 
-def _records(lines: DataFrame) -> DataFrame:
+def record_fields(lines: DataFrame, separator: str = "\t") -> DataFrame:
+    """The non-empty later lines, with their ``fields``."""
     records = lines.where((F.col("line_no") > 1) & ~F.col("raw_line").isin("", "\r"))
     text = F.expr(r"if(endswith(raw_line, '\r'), left(raw_line, length(raw_line) - 1), raw_line)")
-    return records.withColumn("fields", F.split(text, "\t"))
+    return records.withColumn("fields", F.split(text, separator))
 
 
 def _mark_superseded(checked: DataFrame) -> DataFrame:

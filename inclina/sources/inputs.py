@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-from inclina.schema import EVENT_SCHEMA, INPUT_SCHEMAS, LINE_SCHEMA
+from inclina.schema import (
+    EVENT_SCHEMA,
+    INPUT_SCHEMAS,
+    LINE_SCHEMA,
+    PROFILE_SCHEMA,
+    profile_columns,
+    profile_schema,
+)
 from inclina.sources import files
 from inclina.sources.lines import read_lines
 
@@ -45,15 +52,20 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
     It is ``NAME.parquet`` or else the tab-separated ``NAME.csv``, which may also lie in a
     ``train`` or ``test`` subfolder. A table of lines may instead be a folder ``NAME`` that holds
-    the delivered files themselves.
+    the delivered files themselves. Profiles have the columns v and a number that the input has.
     """
-    schema = INPUT_SCHEMAS[name]
-    if files.exists(spark, f"{folder}/{name}.parquet"):
-        return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet")
+    schema, parquet = INPUT_SCHEMAS[name], f"{folder}/{name}.parquet"
+    if files.exists(spark, parquet):
+        if schema == PROFILE_SCHEMA:
+            schema = profile_schema(profile_columns(spark.read.parquet(parquet).columns))
+        return spark.read.schema(schema).parquet(parquet)
     if schema == LINE_SCHEMA and files.exists(spark, f"{folder}/{name}"):
         return read_lines(spark, f"{folder}/{name}")
     for path in (f"{folder}/{name}.csv", f"{folder}/{name.partition('_')[0]}/{name}.csv"):
         if files.exists(spark, path):
+            if schema == PROFILE_SCHEMA:
+                header = spark.read.csv(path, sep="\t", header=True).columns
+                schema = profile_schema(profile_columns(header))
             return read_table(spark, path, schema)
     raise FileNotFoundError(f"No input named {name} in {folder}")
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inclina.functions.literals import constant_array, constant_table
 from inclina.operators.correlation import Matrix
+from inclina.operators.crosses import OPERATIONS
+from inclina.sources.deliveries import NUMBER, header_fields, record_fields
 
 
 def write_matrix(matrix: Matrix, path: str) -> None:
@@ -37,3 +39,52 @@ def read_matrix(spark: SparkSession, path: str) -> Matrix:
     )
     rows = lines.where(F.col("value") != header).select(F.split("value", ",").alias("fields"))
     return Matrix(names, rows.select(F.col("fields")[0].alias("name"), cells.alias("cells")))
+
+
+def delivered_cross_correlations(lines: DataFrame) -> DataFrame:
+    """``(file_name, cross_name, corr_left, corr_right, corr_flag)`` from lines of matrices.
+
+    Each file goes by its own header and row names, which compare exactly; of equal names, the first
+    counts. A cross is a column like ``V2_V10_sub`` or ``V9_EVT_LBL_len``. It is looked up in its
+    parents' rows, and the flag in its own. A line with the wrong number of fields is ignored, and a
+    cell that is absent or no finite number is null. Rows stay whole; three cells per cross are
+    read.
+    """
+    columns = (
+        header_fields(lines, ",")
+        .select(
+            "file_name", F.size("header").alias("width"), F.posexplode("header").alias("at", "name")
+        )
+        .where("at > 0")
+        .repartition("file_name")
+        .groupBy("file_name", "width", "name")
+        .agg(F.min("at").alias("at"))
+    )
+    name, flag_at = F.col("name"), F.max(F.when(F.col("name") == "FLAG", F.col("at")))
+    crosses = columns.withColumn("flag_at", flag_at.over(Window.partitionBy("file_name"))).where(
+        name.startswith("V") & name.contains("_")
+    )
+    right = F.regexp_extract(name, rf"(?s)_(.*?)(?:_(?:{'|'.join(OPERATIONS)}))?\z", 1)
+    cells = {
+        "corr_left": (F.substring_index(name, "_", 1), "at"),
+        "corr_right": (right, "at"),
+        "corr_flag": (name, "flag_at"),
+    }
+    wanted = (
+        F.struct(F.lit(role).alias("role"), row.alias("row_name"), F.col(at).alias("place"))
+        for role, (row, at) in cells.items()
+    )
+    rows = (
+        record_fields(lines, ",")
+        .groupBy("file_name", F.size("fields").alias("width"), F.get("fields", 0).alias("row_name"))
+        .agg(F.min_by(F.array_join("fields", ","), "line_no").alias("line"))
+        .withColumn("fields", F.split("line", ","))
+    )
+    return (
+        crosses.select("file_name", "width", name.alias("cross_name"), F.inline(F.array(*wanted)))
+        .join(rows, ["file_name", "width", "row_name"], "left")
+        .withColumn("text", F.get("fields", "place"))
+        .withColumn("value", F.expr(NUMBER.value("text")))
+        .groupBy("file_name", "cross_name")
+        .agg(*(F.max(F.when(F.col("role") == role, F.col("value"))).alias(role) for role in cells))
+    )

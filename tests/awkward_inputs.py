@@ -107,6 +107,21 @@ DELIVERIES = {
         "b.csv": [_PROFILE_HEADER, _profile_line(777, "NA"), "1\t2"],
         "c.csv": ["V1\tUSRID", "1\t2"],
     },
+    "corr_lines": {
+        "a.csv": [
+            "\ufeff,V1_V2_plus,FLAG,V1_EVT_LBL_len,V1_V2_plus,v1_v2,V2_V1_sub_mul\r",
+            "V1,0.1,0.2",
+            "V1,0.85,0,9e-1,0.99,0, 0.9\r",
+            "V1,1,1,1,1,1,1",
+            "",
+            "V2,-0.9,0,0,0,0,1e999",
+            "EVT_LBL_len,0,0,NaN,0,0,0",
+            "V1_sub,0,0,0,0,0,0.86",
+            "V1_V2_plus,1,0.1,0,0,0,0",
+        ],
+        "flagless.csv": ["V0_V0,V1_V2", "V1_V2,0.0", "V2,.5"],
+        "headless.csv": [None, ",V1_V2"],
+    },
 }
 
 TEXTS = [

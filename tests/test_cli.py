@@ -10,11 +10,11 @@ from inclina.sources.score_files import read_runs
 from inclina.sources.store import Output
 
 
-@pytest.mark.parametrize("job", cli.STORING_JOBS + cli.RETURNING_JOBS)
-def test_every_job_explains_itself(job, capsys):
-    with pytest.raises(SystemExit, match="0"):
-        cli.main([job.__name__, "--help"])
-    assert "OUTPUT_DIR" in capsys.readouterr().out
+def test_every_job_explains_itself(capsys):
+    for job in cli.STORING_JOBS + cli.RETURNING_JOBS:
+        with pytest.raises(SystemExit, match="0"):
+            cli.main([job.__name__, "--help"])
+        assert "OUTPUT_DIR" in capsys.readouterr().out
 
 
 def test_options_reach_the_job_and_reports_the_log(spark, small_dir, tmp_path, caplog):

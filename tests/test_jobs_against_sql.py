@@ -31,6 +31,7 @@ ROWS_WITHOUT_DATA = {
     "baseline_label_correlation": 32,
     "feature_correlation_matrix": 65 * 65,
     "bucketed_feature_correlation": 17 * 17,
+    "train_test_drift": 64,
     "cross_pruning": 1305,
     "product_screening": 471,
     "weak_feature_removal": 64,

@@ -1,16 +1,24 @@
 """The scoring and evaluation jobs, with their real recipes, judged on held-out users."""
 
+from dataclasses import replace
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from inclina.models import recipes
+from inclina.models.factorization import balance_and_encode
 from inclina.plans import datasets, evaluation, scoring
+from inclina.plans.datasets_sql import CROSSES
 from inclina.plans.features_sql import DESIGN_MATRIX
-from inclina.schema import PROFILE_COLUMNS
+from inclina.plans.selection_sql import CROSS_PRUNING
+from inclina.schema import LOG_FEATURES, PROFILE_COLUMNS
 from inclina.sources.score_files import read_runs
 from tests.support import assert_same_rows, pairwise_auc, run_sql
 
+BRIEF = replace(recipes.MAIN, rounds=20, learning_rate=0.1)
+
 
 @pytest.fixture(scope="module")
 def labelled(spark, medium_dir):
@@ -50,6 +58,44 @@ def test_scoring_jobs(spark, medium_dir, tmp_path, labelled, unlabelled, job):
     assert_same_rows(read_runs(spark, str(tmp_path / "scores")).drop("run_name"), scores)
 
 
+@pytest.mark.parametrize("width", [27, 32])
+def test_profiles_of_any_width(spark, medium_dir, tmp_path, width):
+    columns = ["V40", "v31", *PROFILE_COLUMNS][:width]
+    for name in ("train_flg", "train_log", "test_log"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{medium_dir}/{name}.parquet")
+    for name in ("train_agg", "test_agg"):
+        profiles = pd.read_parquet(f"{medium_dir}/{name}.parquet").set_index("usrid")
+        profiles = profiles.assign(V40=profiles.v12.abs(), v31=-profiles.v7)[columns]
+        profiles.to_parquet(tmp_path / f"{name}.parquet")
+    scored = scoring.any_width_scores(spark, str(tmp_path), recipe=BRIEF).toPandas()
+    inputs, own = np.stack(scored.features), profiles.loc[scored.usrid].fillna(0)
+    crosses = [x for a, b in combinations(own.values.T, 2) for x in (a + b, a - b, a * b)]
+    np.testing.assert_array_equal(inputs[:, : width - 3], own.drop(columns=["v3", "v14", "v21"]))
+    np.testing.assert_array_equal(inputs[:, width - 3 + 36 :].T, crosses)
+    assert len(scored) == len(profiles) and scored.target.nunique() > 50
+
+    profiles.drop(columns="v31").to_parquet(tmp_path / "test_agg.parquet")
+    with pytest.raises(ValueError, match="differ in v31"):
+        scoring.propensity_scores(spark, str(tmp_path))
+
+
+def test_scoring_on_selected_inputs(spark, medium_dir, labelled, unlabelled):
+    scored = scoring.selected_input_scores(spark, medium_dir, recipe=BRIEF).toPandas()
+    assert_plausible(scored, labelled, unlabelled)
+    dropped = run_sql(f"SELECT cross_name FROM ({CROSS_PRUNING}) WHERE dropped", medium_dir)
+    design = run_sql(f"FROM ({DESIGN_MATRIX}) WHERE side = 'test' ORDER BY usrid", medium_dir)
+    names = [
+        n
+        for n in (*PROFILE_COLUMNS, *LOG_FEATURES, *CROSSES)
+        if n not in ("v3", "v14", "v21", "app")
+    ]
+    expected = pd.DataFrame(design["features"].to_pylist(), columns=names)
+    expected = expected.drop(columns=["v9", "web", *dropped[0].to_pylist()])
+    np.testing.assert_allclose(np.stack(scored.sort_values("usrid").features), expected, rtol=1e-9)
+    with pytest.raises(ValueError, match="v99"):
+        scoring.selected_input_scores(spark, medium_dir, drop=["v1", "v99"])
+
+
 def test_a_stored_model_gives_the_same_scores(spark, medium_dir, labelled, unlabelled):
     scores = scoring.saved_model_scoring(spark, medium_dir).toPandas()
     assert_plausible(scores, labelled, unlabelled)
@@ -84,6 +130,17 @@ def test_factorization_machine(spark, data_root, tmp_path):
     assert_same_rows(read_runs(spark, str(tmp_path / "scores")).drop("run_name"), delivered)
 
 
+def test_indicators_are_made_after_balancing_unless_asked_otherwise(spark):
+    users = spark.range(60).selectExpr(
+        "id AS usrid", "int(id < 6) AS flag", "id % 2D AS mixed", "double(id div 20) AS steady"
+    )
+    one_hot, rows = balance_and_encode(users, ["mixed", "steady"])
+    assert one_hot.numbers == ["mixed"] and len(one_hot.indicators) == 3
+    features = np.stack(rows.toPandas().features)
+    assert features.shape == (108, 4) and set(features[:, 1:].ravel()) == {0, 1}
+    assert balance_and_encode(users, ["mixed", "steady"], encode_first=True)[0].numbers == []
+
+
 def test_resumed_boosting(spark, medium_dir):
     rows = scoring.resumed_boosting(spark, medium_dir).toPandas()
     assert (rows.target_at_stop == rows.target_at_resume).all() and set(rows.rounds) == {800}

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from inclina.operators.correlation import correlation_matrix
 from inclina.operators.encoding import ProfileEncoder
-from inclina.plans import features, ingestion, preparation, score_history, selection
+from inclina.plans import features, ingestion, live, preparation, score_history, selection
 from inclina.plans.datasets import all_profiles, labelled_profiles
 from inclina.schema import LOG_FEATURES, PROFILE_COLUMNS
 from inclina.session import shared_folder
+from inclina.sources.bucketed import BucketedTable
 from inclina.sources.inputs import read_event_log, read_input, read_table
 from inclina.sources.lines import read_lines
 from inclina.sources.matrix_files import read_matrix, write_matrix
@@ -49,6 +50,24 @@ def test_batches_apply_once_across_compactions(spark, tmp_path):
     assert dict(reopened.read().collect()) == {0: 3, 1: 9, 2: 9, 3: 9, 4: 9}
 
 
+def test_one_user_reads_and_rewrites_one_bucket(spark, tmp_path):
+    def reopened():
+        return BucketedTable(spark, str(tmp_path), newest_by("usrid"), compact_after=3)
+
+    assert reopened().add("nothing", pairs(spark)) and reopened().read().collect() == []
+    reopened().add("everybody", pairs(spark, *((user, 0.0) for user in range(100))))
+    before = reopened().folders()
+    for number in (1, 2, 3):
+        reopened().add(str(number), pairs(spark, (7, float(number))))
+    (bucket,) = {folder.name for folder in tmp_path.glob("version=[3-9]/bucket=*")}
+    assert len(before) == 8 and len(set(before) - set(reopened().folders())) == 1
+
+    one = reopened().read(among=spark.range(7, 8).toDF("usrid"))
+    assert one.collect() == [(7, 3.0)]
+    assert [path.split("/")[-2] for path in one.inputFiles()] == [bucket] * 2
+    assert dict(reopened().read().collect()) == dict.fromkeys(range(100), 0.0) | {7: 3.0}
+
+
 def test_a_cluster_must_name_its_shared_folder(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
@@ -98,6 +117,23 @@ def test_ingestion_of_real_files_quarantines_and_can_be_rerun(spark, tmp_path):
         ]
 
 
+def test_files_of_one_name_in_two_folders_keep_their_own_headers(spark, tmp_path):
+    landing = tmp_path / "with space" / "log_lines"
+    texts = {
+        "d1": "USRID\tEVT_LBL\tOCC_TIM\tTCH_TYP\n7\ta\t\t1",
+        "d 2+": "TCH_TYP\tOCC_TIM\tEVT_LBL\tUSRID\n2\t\tb\t8",
+    }
+    for folder, text in texts.items():
+        (landing / folder).mkdir(parents=True)
+        (landing / folder / "log.csv").write_text(text)
+    batch = ingestion.ingest_event_log(spark, str(landing.parent))
+    stream = live.stream_log_ingest(spark, "", landing=str(landing))
+    for result in (batch, stream):
+        found = sorted(result.select("file_name", "usrid", "evt_lbl", "tch_typ").collect())
+        assert found == [("d 2+/log.csv", 8, "b", 2), ("d1/log.csv", 7, "a", 1)]
+    assert read_lines(spark, str(landing / "d1" / "log.csv")).first().file_name == "log.csv"
+
+
 def test_profile_upsert_twice_leaves_the_same_profiles(spark, awkward_dir, tmp_path):
     first, second = (ingestion.profile_upsert(spark, awkward_dir, str(tmp_path)) for _ in range(2))
     assert_same_rows(second.drop("origin"), first.drop("origin"))
@@ -122,11 +158,12 @@ def test_score_files_round_trip_and_are_never_replaced(spark, tmp_path):
     }
 
 
-def test_export_keeps_other_runs(spark, awkward_dir, tmp_path):
+def test_export_keeps_other_runs_but_returns_only_its_own(spark, awkward_dir, tmp_path):
     exported = set(score_history.export_score_files(spark, awkward_dir, str(tmp_path)).collect())
     write_scores(pairs(spark, (1, 0.5)), str(tmp_path / "scores"), datetime(2024, 1, 1))
     again = set(score_history.export_score_files(spark, awkward_dir, str(tmp_path)).collect())
-    assert again == exported | {("2024-01-01_00-00-00", 1, 0.5)}
+    stored = set(read_runs(spark, str(tmp_path / "scores")).collect())
+    assert again == exported and stored == exported | {("2024-01-01_00-00-00", 1, 0.5)}
 
 
 def test_an_older_or_repeated_run_never_overwrites_a_newer_score(spark, tmp_path):
@@ -154,7 +191,7 @@ def test_pruning_from_a_matrix_made_elsewhere(spark, tmp_path):
     frame.loc["V1_V2_plus", "V2"], frame.loc["V1_V2", "FLAG"] = 0.9, -0.4
     frame.loc["V1_V2_sub"] = None
     frame.to_csv(tmp_path / "matrix.csv")
-    dropped = selection.prune_matrix_file(spark, str(tmp_path / "matrix.csv"))
+    dropped = selection.prune_stored_matrix(spark, str(tmp_path / "matrix.csv"))
     assert sorted(dropped.collect()) == [("V1_V2", False, True), ("V1_V2_plus", True, False)]
 
 
