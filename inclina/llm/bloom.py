@@ -5,7 +5,8 @@ level up to that. Reading probes level after level until one is absent. A level
 too low, and too high by d with a probability of about ``0.01 ** d``.
 
 The top bits of a key name its *cell*, a small filter of its own that is sized by what it holds. Any
-run of cells can be built and read alone, and the bits do not depend on how the cells were dealt out.
+run of cells can be built and read alone, and the bits do not depend on how the cells were dealt
+out.
 """
 
 from __future__ import annotations

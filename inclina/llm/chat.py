@@ -75,14 +75,20 @@ class PartVisitor:
         return _flat("text", escape(part["text"]), F.lit(None), F.lit(0))
 
     def visit_image(self, part: Column) -> Column:
-        across, down = (_at_least_one(part[side] / self.patch_pixels) for side in ("width", "height"))
+        across, down = (
+            _at_least_one(part[side] / self.patch_pixels) for side in ("width", "height")
+        )
         return self.placeholder("image", part, across * down)
 
     def visit_audio(self, part: Column) -> Column:
-        return self.placeholder("audio", part, _at_least_one(part["seconds"]) * self.tokens_per_second)
+        return self.placeholder(
+            "audio", part, _at_least_one(part["seconds"]) * self.tokens_per_second
+        )
 
     def visit_document(self, part: Column) -> Column:
-        return self.placeholder("document", part, _at_least_one(part["pages"]) * self.tokens_per_page)
+        return self.placeholder(
+            "document", part, _at_least_one(part["pages"]) * self.tokens_per_page
+        )
 
     def visit_file(self, part: Column) -> Column:
         return self.placeholder("file", part, F.lit(1))
@@ -167,7 +173,9 @@ def parse_turns(formatted: Column) -> Column:
 
 def masked_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped."""
-    pieces = F.transform(loss_spans, lambda span: formatted.substr(span["start"] + 1, span["length"]))
+    pieces = F.transform(
+        loss_spans, lambda span: formatted.substr(span["start"] + 1, span["length"])
+    )
     return unescape(F.array_join(pieces, ""))
 
 

@@ -26,8 +26,8 @@ class Matching:
     """When a document contains an item.
 
     Windows have ``window`` tokens. A shorter item is one window, and an item under
-    ``min_item_tokens`` cannot be told from chance. Alignments with ``min_consistency`` must together
-    cover ``min_coverage`` of the item, or ``enough_tokens`` of it.
+    ``min_item_tokens`` cannot be told from chance. Alignments with ``min_consistency`` must
+    together cover ``min_coverage`` of the item, or ``enough_tokens`` of it.
     """
 
     window: int = 8
@@ -64,7 +64,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     alignments = pairs.groupBy(DOC_ID, ITEM_ID, "length", "names", "shift").agg(
         F.collect_set("token_no").alias("covered"), F.collect_set(slot).alias("bindings")
     )
-    values = F.least(*(F.size(F.array_distinct(f"bindings.{side}")) for side in ("expected", "found")))
+    values = F.least(
+        *(F.size(F.array_distinct(f"bindings.{side}")) for side in ("expected", "found"))
+    )
     consistent = alignments.where(values >= matching.min_consistency * F.size("bindings"))
     changed = F.exists("bindings", lambda binding: binding["expected"] != binding["found"])
     leaks = (
@@ -83,7 +85,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     return leaks.where(enough | (F.col("coverage") >= matching.min_coverage)).drop("length")
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+def contamination(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+) -> DataFrame:
     """For every row of ``docs``: whether it is ``contaminated``, and a summary of its leaks."""
     found = (
         find_leaks(docs, benchmark, matching)
@@ -99,9 +103,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
     return joined.select(DOC_ID, contaminated, *found.columns[1:]).fillna(0).fillna(False)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+) -> DataFrame:
     """The documents without a leak, with all their columns."""
-    leaking = id_list(find_leaks(docs, benchmark, matching).select(DOC_ID).distinct().toDF("leaking"))
+    leaking = id_list(
+        find_leaks(docs, benchmark, matching).select(DOC_ID).distinct().toDF("leaking")
+    )
     return docs.join(leaking, docs[DOC_ID].eqNullSafe(leaking["leaking"]), "anti")
 
 
@@ -160,7 +168,7 @@ def _within_window(array: str) -> Column:
 
 
 def _token_pairs() -> Column:
-    """For each token of a matching window: its values on both sides and, if it counts, its place."""
+    """Per token of a matching window: its values on both sides and, if it counts, its place."""
     found = F.transform("tokens", lambda token: F.xxhash64(token))
     mostly_literal = 2 * F.size(F.array_remove("slots", True)) >= F.col("width")
     counts = mostly_literal | (found == F.col("values"))

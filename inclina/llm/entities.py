@@ -1,7 +1,7 @@
 """Finding personal data in a text, and describing the form that a replacement must have.
 
-An entity is a sequence of *symbols*, each from an *alphabet* of look-alikes: a digit among digits, a
-Cyrillic vowel among Cyrillic vowels, a woman's given name among women's given names.
+An entity is a sequence of *symbols*, each from an *alphabet* of look-alikes: a digit among digits,
+a Cyrillic vowel among Cyrillic vowels, a woman's given name among women's given names.
 """
 
 from __future__ import annotations
@@ -75,7 +75,7 @@ _STRUCTURED = regex.compile(
             rf"{_HEX_GROUPS}{{0,5}})(?![\w:])",
             r"(?<![\w-])(?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])",
             r"\+[0-9]{1,3}[ .-]?(?P<phone>\(?[0-9](?:[ .()-]{0,2}[0-9]){6,11})(?![0-9]|\.[0-9])",
-            r"(?<!\w)(?P<phone>(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4})(?![0-9])",
+            r"(?<!\w)(?P<phone>(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})(?![0-9])",
             r"(?<![0-9][.,]?)[0-9](?P<card>[0-9]{11,17}|[0-9]{3}(?:[ -][0-9]{4}){2}[ -][0-9]{3}"
             r"|[0-9]{3}[ -][0-9]{6}[ -][0-9]{4})[0-9](?![0-9])",
             rf"(?P<han_name>[{_HAN_SURNAMES}]\p{{Han}}{{0,2}}?)(?:{_HAN_TITLES})",
@@ -134,7 +134,9 @@ class Detector:
 
     def _people(self, text: str) -> Iterator[Mention]:
         """Once a person is named in full or by title, each part of the name counts on its own."""
-        parts = {part.lower() for name in self._person.finditer(text) for part in name.captures("part")}
+        parts = {
+            part.lower() for name in self._person.finditer(text) for part in name.captures("part")
+        }
         for word in _NAME_WORD.finditer(text) if parts else ():
             if (name := word[0].lower()) not in parts:
                 continue
@@ -152,7 +154,9 @@ def _structured(text: str) -> Iterator[Mention]:
         kind = match.lastgroup
         part, places = match[kind], _characters(*match.span(kind))
         if kind == "ipv4":
-            places = [octet.span() for octet in regex.finditer("[0-9]+", text, 0, *match.span(kind))]
+            places = [
+                octet.span() for octet in regex.finditer("[0-9]+", text, 0, *match.span(kind))
+            ]
             alphabets = [_OCTETS[end - start - 1] for start, end in places]
         elif kind in ("secret", "ipv6") and regex.fullmatch("[0-9A-Fa-f:]+", part):
             alphabets = [_HEX_LETTERS if mark.isalpha() else _look_alikes(mark) for mark in part]
@@ -168,7 +172,9 @@ def _characters(start: int, end: int) -> Iterator[tuple[int, int]]:
 
 
 def _mention(
-    kind: str, match: regex.Match, places: Iterable[tuple[int, int]], alphabets: Iterable[Sequence[str]]
+    kind: str, match: regex.Match, places: Iterable[tuple[int, int]], alphabets: Iterable[
+        Sequence[str]
+    ]
 ) -> Mention:
     """Places without an alphabet hold punctuation, which stays as it is."""
     replaceable = [(place, alphabet) for place, alphabet in zip(places, alphabets) if alphabet]

@@ -22,7 +22,9 @@ from inclina.llm.warc import PAGE_ID, read_warc, write_warc
 from inclina.session import new_folder
 
 
-def top_vectors(spark: SparkSession, input_dir: str, *, k: int = 10, query_every: int = 100) -> DataFrame:
+def top_vectors(
+    spark: SparkSession, input_dir: str, *, k: int = 10, query_every: int = 100
+) -> DataFrame:
     """Find the embeddings with the highest inner product for every hundredth one, exactly."""
     rows = quantized(read_corpus_table(spark, input_dir, "embeddings"))
     return top_inner_products(rows, rows.where(F.col(VEC_ID) % query_every == 0), k)

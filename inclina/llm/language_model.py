@@ -109,10 +109,10 @@ class BloomLanguageModel:
     ) -> DataFrame:
         """``keep``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` for every row.
 
-        ``score`` is the model's log10 probability of the whole text. ``base_score`` is the yardstick
-        for it: the same from exact token counts, without context. ``n_known`` counts the tokens
-        seen in training. A null or empty text has one token, its end. ``keep`` passes through as it
-        is, nulls and repeats included, and other columns are ignored.
+        ``score`` is the model's log10 probability of the whole text. ``base_score`` is the
+        yardstick for it: the same from exact token counts, without context. ``n_known`` counts the
+        tokens seen in training. A null or empty text has one token, its end. ``keep`` passes
+        through as it is, nulls and repeats included, and other columns are ignored.
         """
         if self.size > max_broadcast_bytes:
             return self._score_at_shards(docs, keep)
@@ -130,7 +130,8 @@ class BloomLanguageModel:
     def _score_at_shards(self, docs: DataFrame, keep: Kept) -> DataFrame:
         """Slices of rows wait as compressed *parcels* while the shards answer their n-grams.
 
-        Where one shard would get too many questions, they are divided among *lanes* with a copy each.
+        Where one shard would get too many questions, they are divided among *lanes* with a copy
+        each.
         """
         smoothing, shard_count = self.smoothing, self.shard_count
         schema = result_schema(docs, keep, _SCORES)
@@ -185,7 +186,9 @@ def _unwrap(parcel: bytes) -> pa.RecordBatch:
 
 def _answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
     counts = Counts.unpack(shard.to_pylist()[0])
-    found = [counts.look_up(np.frombuffer(keys, np.uint64)) for keys in questions["keys"].to_pylist()]
+    found = [
+        counts.look_up(np.frombuffer(keys, np.uint64)) for keys in questions["keys"].to_pylist()
+    ]
     answers = questions.select(["parcel", "shard"])
     for place, name in enumerate(("levels", "counts")):
         packed = pa.array([answer[place].tobytes() for answer in found], pa.binary())

@@ -31,7 +31,9 @@ class LanguageProfiles:
     log_chances: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, label: str = "lang", max_languages: int = 256) -> LanguageProfiles:
+    def fit(
+        cls, docs: DataFrame, label: str = "lang", max_languages: int = 256
+    ) -> LanguageProfiles:
         """Count the trigrams of every ``text`` whose ``label`` is neither null nor 'und'.
 
         The profiles take 256 KB per language; more than ``max_languages`` labels are an error.
@@ -64,7 +66,9 @@ class LanguageProfiles:
 
         def weigh(texts: pa.Array) -> list:
             buckets, bounds = _trigrams(texts)
-            sums = [np.add.reduceat(own.astype(float)[buckets], bounds[:-1]) for own in shared.value]
+            sums = [
+                np.add.reduceat(own.astype(float)[buckets], bounds[:-1]) for own in shared.value
+            ]
             letters = np.add.reduceat(buckets > 0, bounds[:-1], dtype=np.int64)
             return [letters, from_matrix(np.column_stack(sums) / 3)]
 
@@ -92,5 +96,7 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             counts[language] += np.bincount(buckets, minlength=1 + _BUCKETS)
     for language, own in counts.items():
         seen = np.flatnonzero(own)
-        columns = {"language": pa.repeat(language, len(seen)), "bucket": seen, "trigrams": own[seen]}
+        columns = {
+            "language": pa.repeat(language, len(seen)), "bucket": seen, "trigrams": own[seen]
+        }
         yield pa.record_batch(columns)

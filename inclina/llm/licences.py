@@ -52,7 +52,9 @@ class _Texts:
     def agree(self, text_nos: np.ndarray, starts: np.ndarray, wording: np.ndarray) -> np.ndarray:
         """For each start, which words of ``wording`` stand in their place within the given text."""
         places = starts[:, None] + np.arange(len(wording))
-        inside = (self.bounds[text_nos, None] <= places) & (places < self.bounds[text_nos + 1, None])
+        inside = (self.bounds[text_nos, None] <= places) & (
+            places < self.bounds[text_nos + 1, None]
+        )
         return inside & (self.words.take(places, mode="clip") == wording)
 
 
@@ -116,7 +118,9 @@ class LicenceIndex:
         templates. A null or empty text has no words and no matches. ``keep`` passes through as it
         is, nulls and repeats included, and other columns are ignored.
         """
-        return map_texts(docs, lambda texts: self._scan(texts, drift, min_coverage), _FINDINGS, keep)
+        return map_texts(
+            docs, lambda texts: self._scan(texts, drift, min_coverage), _FINDINGS, keep
+        )
 
     def _scan(self, raw: pa.Array, drift: int, min_coverage: float) -> list:
         texts = _Texts(raw, self._vocabulary)

@@ -37,7 +37,7 @@ class MinHash:
     seed: int = 1
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
-        """Each text's distinct shingles. A text shorter than a shingle has itself as the only one."""
+        """Each text's distinct shingles. A text shorter than a shingle is its only one."""
         words, bounds = hash_words(texts)
         width = self.shingle_words
         places = max(len(words) - width + 1, 0)
@@ -48,7 +48,9 @@ class MinHash:
                 own = np.sort(shingles[start : stop - width + 1])
                 sets.append(own[run_starts(own)])
             else:
-                sets.append(reduce(extended, words[start:stop, None]) if stop > start else words[:0])
+                sets.append(
+                    reduce(extended, words[start:stop, None]) if stop > start else words[:0]
+                )
         return sets
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:

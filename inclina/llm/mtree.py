@@ -93,7 +93,8 @@ class _Search:
         self.row_ids = np.full((len(queries), k), _LONG.max)
         self.reach = np.full(len(queries), np.inf)
         self.computed = 0
-        # Least possible distance, page, its radius, the queries that want it, their distances to it.
+        # Least possible distance, page, its radius, the queries that want it, their distances to
+        # it.
         self.queue = [(0.0, 0, np.inf, np.arange(len(queries)), np.zeros(len(queries)))]
 
     def run(self) -> Found:
@@ -158,7 +159,8 @@ def _divide(
 ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """Groups of rows, with the routing row and the covering radius of each.
 
-    A group with most of the rows, such as the copies of one vector, is halved. That bounds the depth.
+    A group with most of the rows, such as the copies of one vector, is halved. That bounds the
+    depth.
     """
     nearest = (points[rows] @ points[routers].T).argmax(axis=1)
     distances = np.linalg.norm(points[rows] - points[routers[nearest]], axis=1)

@@ -1,7 +1,7 @@
 """Counting every n-gram of a corpus into the shards of a log-frequency Bloom filter.
 
-Tasks add up their own n-grams and ship them as sorted, packed runs, one per shard. A frequent n-gram
-therefore costs one entry per run, like any other, and the shards come out even.
+Tasks add up their own n-grams and ship them as sorted, packed runs, one per shard. A frequent
+n-gram therefore costs one entry per run, like any other, and the shards come out even.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ SHARD_SCHEMA = (
     "cell_sizes binary, bits binary, token_keys binary, token_counts binary"
 )
 
-# Keys of tokens are odd. Those of longer n-grams and of the start mark, which is no token, are even.
+# Keys of tokens are odd. Those of longer n-grams and of the start mark, which is no token, are
+# even.
 _ODD = np.uint64(1)
 _START, _END = np.uint64(2), np.uint64(3)
 _SLICES_PER_RUN = 6
@@ -152,7 +153,9 @@ def _add_runs(runs: Iterator[dict]) -> tuple[np.ndarray, np.ndarray]:
     """Merge whenever the waiting runs outgrow the sum so far, so memory follows distinct keys."""
     held, waiting = [], 0
     for run in runs:
-        held.append((np.frombuffer(run["keys"], np.uint64), np.frombuffer(run["counts"], np.uint32)))
+        held.append(
+            (np.frombuffer(run["keys"], np.uint64), np.frombuffer(run["counts"], np.uint32))
+        )
         waiting += len(held[-1][0])
         if waiting > max(len(held[0][0]), _MIN_KEYS_PER_MERGE):
             held, waiting = [_merge(held)], 0

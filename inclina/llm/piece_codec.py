@@ -1,8 +1,8 @@
 """SentencePiece BPE on flat numpy arrays.
 
 No piece spans two words, so words merge independently. The distinct words of many texts lie in one
-array of symbols. In each sweep, a segmented minimum finds every word's best pair, the leftmost among
-equals; all these merge at once; and the array is compacted. Finished words leave it.
+array of symbols. In each sweep, a segmented minimum finds every word's best pair, the leftmost
+among equals; all these merge at once; and the array is compacted. Finished words leave it.
 """
 
 from __future__ import annotations
@@ -149,7 +149,8 @@ class PieceDecoder:
             normal = piece.removeprefix(" ") if opens_text and model.adds_space else piece
             return {CONTROL: "", UNKNOWN: model.unknown_text}.get(kind, normal).encode()
 
-        # Each piece within a text, then each at the start of a text, then a byte that makes no sense.
+        # Each piece within a text, then each at the start of a text, then a byte that makes no
+        # sense.
         entries = list(zip(model.pieces, model.types))
         surfaces = [surface(*entry, opens) for opens in (False, True) for entry in entries]
         self._surfaces = pa.array([*surfaces, "\ufffd".encode()])

@@ -59,7 +59,10 @@ def replace_personal_data(
         counts[np.flatnonzero(suspect)] = [len(made) for _, made in results]
         replacements = pa.array(chain.from_iterable(made for _, made in results), _REPLACEMENT)
         rewritten = pa.array([text for text, _ in results], texts.type)
-        return [pc.replace_with_mask(texts, suspect, rewritten), as_lists(replacements, bounds_of(counts))]
+        return [
+            pc.replace_with_mask(texts, suspect, rewritten),
+            as_lists(replacements, bounds_of(counts)),
+        ]
 
     replaced = map_texts(docs, replace, _RESULT, [*keep, F.isnotnull(TEXT).alias("_has_text")])
     return replaced.withColumn(TEXT, F.when(F.col("_has_text"), F.col(TEXT))).drop("_has_text")

@@ -11,7 +11,10 @@ from inclina.llm.tables import TEXT
 NUMBER, NAME, UNIT = 1, 2, 3
 
 # A number with its separators, a currency or percent sign, an ideograph or kana, or a word.
-_TOKEN = r"[0-9]++(?:[.,/:][0-9]++)*+|[$€£¥%]|[\u3041-\u9fff]|[a-zA-Z[\p{L}\p{M}&&[^\u3041-\u9fff]]]++"
+_TOKEN = (
+    r"[0-9]++(?:[.,/:][0-9]++)*+|[$€£¥%]|[\u3041-\u9fff]"
+    r"|[a-zA-Z[\p{L}\p{M}&&[^\u3041-\u9fff]]]++"
+)
 _SIGNS = "$ € £ ¥ %".split()
 _NUMBER_WORDS = (
     "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen "

@@ -32,7 +32,8 @@ def encode_texts(
     """``keep`` and the ``ids`` of the whole text, as the sentencepiece library gives them.
 
     There are no begin or end ids, and control strings in a text are ordinary text. Of equally good
-    merges, the leftmost is made. With ``round_trip``, the ids are also ``decoded`` in the same pass.
+    merges, the leftmost is made. With ``round_trip``, the ids are also ``decoded`` in the same
+    pass.
 
     A null or empty text has no ids, and bytes that are not UTF-8 count as U+FFFD. ``keep`` passes
     through as it is, nulls and repeats included, and other columns are ignored.

@@ -68,7 +68,8 @@ def top_inner_products(
             found = list(_from_pages(pages).search(*_matrix(block), k)[:3])
         return pa.table(found, ["query_id", VEC_ID, "score"])
 
-    index = rows.withColumn("shard", _one_of(shards)).groupBy("shard").applyInArrow(load, _PAGE_SCHEMA)
+    dealt = rows.withColumn("shard", _one_of(shards))
+    index = dealt.groupBy("shard").applyInArrow(load, _PAGE_SCHEMA)
     pages = index.withColumn("block", _each_of(blocks)).groupBy("shard", "block")
     asked = queries.withColumn("shard", _each_of(shards)).withColumn("block", _one_of(blocks))
     found = pages.cogroup(asked.groupBy("shard", "block")).applyInArrow(

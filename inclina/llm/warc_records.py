@@ -84,7 +84,7 @@ class Archive:
                     yield record
 
     def _is_top_level(self, candidate: Record) -> bool:
-        """An archive within a payload has valid members too, but their chain ends with its block."""
+        """An archive in a payload has valid members too, but their chain ends with its block."""
         record, far_enough = candidate, min(candidate.offset + _LONGEST_STORED_BLOCK + 1, self.size)
         while record and record.end < far_enough:
             record = self._record_at(record.end)
