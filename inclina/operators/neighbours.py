@@ -5,21 +5,28 @@ k-means centres. For the exact answer, a profile first searches its own cell, an
 cell that the triangle inequality cannot rule out. For the approximate one, it searches only as many
 of the nearest cells as a trial on a few profiles shows to be enough.
 
-Cells are cut into tiles with a bounded number of profiles on either side, so no task grows with the
-data or with a crowded cell. A tile emits only the best few matches of each profile, never pairs.
+There are about twice the square root of the profiles in cells, so cells get finer as the class
+grows. Adjacent cells form *districts* of about one task's worth of residents. A profile travels
+once to each district that it needs, with the list of the cells to search there. A crowded or
+much-visited district is cut into tiles, and a tile emits only the best few matches of each profile,
+never pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+import math
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from inclina.functions.arrow import to_matrix
 from inclina.functions.literals import constant_array
@@ -27,19 +34,32 @@ from inclina.operators.ordering import first_rows
 from inclina.schema import USER
 from inclina.session import checkpoint, shuffle_partitions, spread
 
+log = logging.getLogger(__name__)
+
 POINT = "point"
 NEIGHBOUR = "neighbour_usrid"
 
-# Every task holds all centres, so their number is bounded; beyond that, cells get more tiles.
-_MIN_CELLS, _MAX_CELLS, _POINTS_PER_CELL = 16, 4096, 2048
+_VISITS = pa.schema(
+    {
+        "profile": pa.int64(),
+        "query": pa.list_(pa.float64()),
+        "district": pa.int64(),
+        "cells": pa.list_(pa.int64()),
+        "pairs": pa.int64(),
+    }
+)
+_MIN_CELLS = 16
 _TRIAL_PROFILES = 512
 _BLOCK_ROWS = 128
 # Relative room for rounding, wherever a distance rules something out.
 _SLACK = 1e-12
 
+# From points and the distance within which each looks, a mask of the cells that each is to search.
+_Choice = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 def nearest_neighbours(
-    points: DataFrame, k: int = 5, exact: bool = True, recall: float = 0.9, tile_rows: int = 8192
+    points: DataFrame, k: int = 5, exact: bool = True, recall: float = 0.9, tile_rows: int = 65536
 ) -> DataFrame:
     """Each user's ``k`` nearest others among ``(usrid, point)``; ties go to the smaller id.
 
@@ -55,8 +75,7 @@ def nearest_neighbours(
     if exact:
         matches = _exact_matches(cells, profiles)
     else:
-        enough = cells.nearest(_enough_cells(cells, profiles, recall))
-        matches = cells.search(_route(profiles, enough))
+        matches = cells.search(profiles, cells.nearest(_enough_cells(cells, profiles, recall)))
 
     ranked = F.sort_array(F.collect_list(F.struct("distance", NEIGHBOUR))).alias("matches")
     lists = matches.groupBy("profile").agg(ranked).join(profiles, "profile")
@@ -71,18 +90,20 @@ def nearest_neighbours(
 
 
 def _exact_matches(cells: _Cells, profiles: DataFrame) -> DataFrame:
-    near = _route(profiles, cells.nearest(1))
-    matches = checkpoint(cells.search(near))
-    reaches = matches.groupBy("profile").agg(F.max("distance").alias("reach"))
-    remaining = F.array_except(cells.within(F.col("reach")), "cells")
-    return matches.union(cells.search(_route(near.join(reaches, "profile"), remaining)))
+    near, within = cells.nearest(1), cells.within_reach()
+    matches = checkpoint(cells.search(profiles, near))
+    reaching = profiles.join(
+        matches.groupBy("profile").agg(F.max("distance").alias("reach")), "profile"
+    )
+    further = cells.search(reaching, lambda *own: within(*own) & ~near(*own), F.col("reach"))
+    return matches.union(further)
 
 
 def _enough_cells(cells: _Cells, profiles: DataFrame, recall: float) -> int:
     """How many of its nearest cells a profile must search, judged by a full search for a few."""
-    everywhere = F.sequence(F.lit(0), F.lit(len(cells.centres) - 1))
-    trial = _route(profiles.orderBy(F.xxhash64("profile")).limit(_TRIAL_PROFILES), everywhere)
-    truth = cells.search(trial).where(F.col(NEIGHBOUR) != F.col("profile"))
+    trial = checkpoint(profiles.orderBy(F.xxhash64("profile")).limit(_TRIAL_PROFILES))
+    truth = cells.search(trial, cells.nearest(len(cells.centres)))
+    truth = truth.where(F.col(NEIGHBOUR) != F.col("profile"))
     found = truth.join(trial, "profile").select(POINT, "cell").toArrow()
     if not len(found):
         return 1
@@ -91,16 +112,13 @@ def _enough_cells(cells: _Cells, profiles: DataFrame, recall: float) -> int:
     return 1 + int(np.quantile(places, recall, method="higher"))
 
 
-def _route(profiles: DataFrame, cells: Column) -> DataFrame:
-    return checkpoint(profiles.select("profile", POINT, cells.alias("cells")))
-
-
 class _Cells(NamedTuple):
     """The candidates for neighbours, each a resident of the ``cell`` of its nearest centre."""
 
     residents: DataFrame
     centres: np.ndarray
     sizes: np.ndarray
+    districts: np.ndarray
     wanted: int
     tile_rows: int
 
@@ -108,14 +126,23 @@ class _Cells(NamedTuple):
     def build(cls, candidates: DataFrame, wanted: int, tile_rows: int) -> _Cells:
         candidates = checkpoint(spread(candidates))
         centres = _centres(candidates.where("row_no = 1").select(POINT))
-
-        def home(points: np.ndarray, _: np.ndarray) -> np.ndarray:
-            return _by_nearness(points, centres)[:, :1] == np.arange(len(centres))
-
-        residents = checkpoint(candidates.withColumn("cell", _chosen_cells(home, F.lit(0.0))[0]))
-        return cls(residents, centres, _rows_per_cell(residents, len(centres)), wanted, tile_rows)
-
-    def nearest(self, count: int) -> Column:
+        centres = centres[_adjacent_order(centres)]
+
+        @F.arrow_udf("bigint")
+        def home(points: pa.Array) -> pa.Array:
+            blocks = np.split(to_matrix(points), range(_BLOCK_ROWS, len(points), _BLOCK_ROWS))
+            nearest = [
+                _squared_distance_bounds(block, centres)[1].argmin(axis=1) for block in blocks
+            ]
+            return pa.array(np.concatenate(nearest))
+
+        residents = checkpoint(candidates.withColumn("cell", home(POINT)))
+        sizes = _as_array(residents.groupBy("cell").count().collect(), len(centres))
+        districts = (np.cumsum(sizes) - sizes) // tile_rows
+        residents = residents.withColumn("district", _looked_up(districts, "cell"))
+        return cls(residents, centres, sizes, districts, wanted, tile_rows)
+
+    def nearest(self, count: int) -> _Choice:
         """The ``count`` cells nearest to a point, or more if those have too few residents."""
         centres, sizes, wanted = self.centres, self.sizes, self.wanted
 
@@ -125,10 +152,10 @@ class _Cells(NamedTuple):
             needed = (np.arange(len(centres)) < count) | (seen_before < wanted)
             return np.take_along_axis(needed, order.argsort(axis=1), axis=1)
 
-        return _chosen_cells(choose, F.lit(0.0))
+        return choose
 
-    def within(self, reach: Column) -> Column:
-        """The cells that may have a resident within ``reach`` of a point.
+    def within_reach(self) -> _Choice:
+        """The cells that may have a resident within reach of a point.
 
         A cell lies beyond the plane halfway between its centre and the point's nearest one.
         """
@@ -140,25 +167,51 @@ class _Cells(NamedTuple):
             excess = low - high.min(axis=1, keepdims=True) - (high - low)
             return ~(excess > 2 * apart * reaches[:, None])
 
-        return _chosen_cells(choose, reach)
+        return choose
 
-    def search(self, routed: DataFrame) -> DataFrame:
-        """Each profile's best matches among the residents of the ``cells`` it is routed to."""
-        queries = routed.withColumnRenamed(POINT, "query")
-        visits = queries.select("profile", "query", F.explode("cells").alias("cell"))
-        xs, ys = self._strips(self.sizes), self._strips(_rows_per_cell(visits, len(self.sizes)))
+    def search(
+        self, profiles: DataFrame, choose: _Choice, reach: Column | None = None
+    ) -> DataFrame:
+        """Each profile's best matches among the residents of the cells chosen for it."""
+        visits = self._visits(profiles, choose, F.lit(0.0) if reach is None else reach)
+        traffic = visits.groupBy("district").agg(F.count("*"), F.sum("pairs")).collect()
+        log.info(
+            "Comparing %d pairs among %d users", sum(row[2] for row in traffic), self.sizes.sum()
+        )
+        populations = np.bincount(self.districts, self.sizes)
+        xs, ys = self._strips(populations), self._strips(_as_array(traffic, len(populations)))
         visitors = _in_tiles(visits, x=_every_strip(xs), y=F.pmod(F.xxhash64("profile"), ys))
         residents = _in_tiles(self.residents, x=F.pmod(F.xxhash64(USER), xs), y=_every_strip(ys))
         wanted = self.wanted
         matches = visitors.cogroup(residents).applyInArrow(
             lambda left, right: _match_tile(left, right, wanted),
-            f"profile bigint, {NEIGHBOUR} bigint, distance double, cell int",
+            f"profile bigint, {NEIGHBOUR} bigint, distance double, cell bigint",
         )
         return first_rows(matches, wanted, ["distance", NEIGHBOUR], within=["profile"])
 
-    def _strips(self, rows_per_cell: np.ndarray) -> Column:
-        counts = np.maximum(np.ceil(rows_per_cell / self.tile_rows), 1).astype(int)
-        return F.get(constant_array(counts.tolist(), "bigint"), "cell")
+    def _visits(self, profiles: DataFrame, choose: _Choice, reach: Column) -> DataFrame:
+        """One row per profile and district, with its ``cells`` there and their residents in all."""
+        districts, sizes = self.districts, self.sizes
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in (
+                b.slice(at, _BLOCK_ROWS) for b in batches for at in range(0, len(b), _BLOCK_ROWS)
+            ):
+                chosen = choose(to_matrix(block["query"]), block["reach"].to_numpy())
+                rows, cells = np.nonzero(chosen & (sizes > 0))
+                starts = np.flatnonzero(np.diff([rows, districts[cells]], prepend=-1).any(axis=0))
+                lists = pa.ListArray.from_arrays(
+                    np.append(starts, len(cells)).astype(np.int32), cells
+                )
+                visitors = block.select(["profile", "query"]).take(rows[starts])
+                added = districts[cells[starts]], lists, np.add.reduceat(sizes[cells], starts)
+                yield pa.record_batch([*visitors.columns, *added], _VISITS.names)
+
+        queries = profiles.select("profile", F.col(POINT).alias("query"), reach.alias("reach"))
+        return checkpoint(queries.mapInArrow(route, from_arrow_schema(_VISITS)))
+
+    def _strips(self, rows_per_district: np.ndarray) -> Column:
+        return _looked_up(np.maximum(np.ceil(rows_per_district / self.tile_rows), 1), "district")
 
 
 def _centres(distinct: DataFrame) -> np.ndarray:
@@ -166,45 +219,73 @@ def _centres(distinct: DataFrame) -> np.ndarray:
     rows = distinct.count()
     if rows <= _MIN_CELLS:
         return np.array([row[POINT] for row in distinct.collect()] or [[0.0]])
-    count = min(max(rows // _POINTS_PER_CELL, _MIN_CELLS), _MAX_CELLS)
+    count = max(2 * math.isqrt(rows), _MIN_CELLS)
     k_means = KMeans(featuresCol=POINT, k=count, initMode="random", maxIter=5, seed=0)
     vectors = distinct.withColumn(POINT, array_to_vector(POINT))
     return np.array(k_means.fit(vectors).clusterCenters())
 
 
+def _adjacent_order(centres: np.ndarray) -> np.ndarray:
+    """An order that keeps near centres together, from halving them along their widest axis."""
+    order = np.argsort(centres[:, centres.std(axis=0).argmax()])
+    if len(order) <= 2:
+        return order
+    return np.concatenate(
+        [half[_adjacent_order(centres[half])] for half in np.array_split(order, 2)]
+    )
+
+
 def _every_strip(strips: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), strips - 1))
 
 
 def _in_tiles(side: DataFrame, x: Column, y: Column) -> GroupedData:
-    placed, tile = side.withColumn("x", x).withColumn("y", y), ("cell", "x", "y")
+    placed, tile = side.withColumn("x", x).withColumn("y", y), ("district", "x", "y")
     return placed.repartition(shuffle_partitions(side.sparkSession), *tile).groupBy(*tile)
 
 
-def _rows_per_cell(df: DataFrame, cells: int) -> np.ndarray:
-    counts = dict(df.groupBy("cell").count().collect())
-    return np.array([counts.get(cell, 0) for cell in range(cells)])
+def _as_array(counts: list, length: int) -> np.ndarray:
+    """From rows that start with a number and its count."""
+    known = {row[0]: row[1] for row in counts}
+    return np.array([known.get(number, 0) for number in range(length)])
+
+
+def _looked_up(values: np.ndarray, place: str) -> Column:
+    return F.get(constant_array(values.astype(int).tolist(), "bigint"), place)
 
 
 def _match_tile(visitors: pa.Table, residents: pa.Table, wanted: int) -> pa.Table:
-    """Shortlist by a matrix product, then measure the shortlist term by term."""
+    """Cell by cell, shortlist by a matrix product, then measure the shortlist term by term."""
+    residents = residents.sort_by(USER)
     queries, points = to_matrix(visitors["query"]), to_matrix(residents[POINT])
-    users, last = residents[USER].to_numpy(), min(wanted, len(points)) - 1
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    for start in range(0, len(queries) if len(points) else 0, _BLOCK_ROWS):
-        block = queries[start : start + _BLOCK_ROWS]
-        low, high = _squared_distance_bounds(block, points)
-        rows, columns = np.nonzero(~(low > np.partition(high, last, axis=1)[:, [last]]))
-        distances = np.sqrt(np.cumsum((block[rows] - points[columns]) ** 2, axis=1)[:, -1])
-        order = np.lexsort((users[columns], distances, rows))
-        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < wanted]
-        found.append((start + rows[best], columns[best], distances[best]))
-    rows, columns, distances = map(np.concatenate, zip(*found))
+    homes, lists = residents["cell"].to_numpy(), visitors["cells"].combine_chunks()
+    asked = pc.list_flatten(lists).to_numpy()
+    by_cell = np.argsort(asked)
+    asked, askers = asked[by_cell], pc.list_parent_indices(lists).to_numpy()[by_cell]
+    nearest = np.full((len(queries), wanted), len(points))
+    distances = np.full((len(queries), wanted), np.inf)
+    for cell in np.unique(homes):
+        own = np.flatnonzero(homes == cell)
+        guests = askers[slice(*np.searchsorted(asked, [cell, cell + 1]))]
+        for start in range(0, len(guests), _BLOCK_ROWS):
+            block = guests[start : start + _BLOCK_ROWS]
+            low, high = _squared_distance_bounds(queries[block], points[own])
+            known = np.hstack([high, distances[block] ** 2 * (1 + _SLACK)])
+            rows, columns = np.nonzero(~(low > np.partition(known, wanted - 1)[:, [wanted - 1]]))
+            squares = np.cumsum((queries[block[rows]] - points[own[columns]]) ** 2, axis=1)
+            rows = np.append(rows, np.repeat(np.arange(len(block)), wanted))
+            found = np.append(own[columns], nearest[block])
+            measured = np.append(np.sqrt(squares[:, -1]), distances[block])
+            order = np.lexsort((found, measured, rows))
+            best = order[np.searchsorted(rows[order], range(len(block)))[:, None] + range(wanted)]
+            nearest[block], distances[block] = found[best], measured[best]
+    rows, places = np.nonzero(nearest < len(points))
+    columns = nearest[rows, places]
     return pa.table(
         {
             "profile": visitors["profile"].take(rows),
-            NEIGHBOUR: users[columns],
-            "distance": distances,
+            NEIGHBOUR: residents[USER].take(columns),
+            "distance": distances[rows, places],
             "cell": residents["cell"].take(columns),
         }
     )
@@ -219,17 +300,3 @@ def _squared_distance_bounds(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray,
 
 def _by_nearness(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return _squared_distance_bounds(points, centres)[1].argsort(axis=1)
-
-
-def _chosen_cells(choose: Callable[[np.ndarray, np.ndarray], np.ndarray], reach: Column) -> Column:
-    """The list of cells that ``choose`` marks for each point, given its ``reach``."""
-
-    @F.arrow_udf("array<int>")
-    def cells_of(points: pa.Array, reaches: pa.Array) -> pa.Array:
-        cuts = range(_BLOCK_ROWS, len(points), _BLOCK_ROWS)
-        blocks = zip(np.split(to_matrix(points), cuts), np.split(reaches.to_numpy(), cuts))
-        chosen = np.vstack([choose(*block) for block in blocks])
-        offsets = np.concatenate([[0], chosen.sum(axis=1).cumsum()]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.nonzero(chosen)[1].astype(np.int32))
-
-    return cells_of(POINT, reach)

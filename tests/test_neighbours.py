@@ -1,5 +1,7 @@
 """Nearest neighbours and the oversampling built on them."""
 
+import logging
+
 import numpy as np
 import pytest
 
@@ -85,6 +87,17 @@ def test_approximate_search_on_data_without_clusters(spark):
     assert hit_rate(found, points) >= 0.8
 
 
+def test_the_approximate_search_compares_a_falling_share_of_pairs(spark, caplog):
+    shares = []
+    for size in (500, 4000):
+        points = dict(enumerate(np.random.default_rng(4).standard_t(3, (size, 12))))
+        with caplog.at_level(logging.INFO, "inclina"):
+            found = nearest_neighbours(as_table(spark, points), exact=False)
+        assert hit_rate(sorted(found.collect()), points) >= 0.8
+        shares.append(caplog.records[-1].args[0] / size**2)
+    assert shares[1] < 0.7 * shares[0]
+
+
 def test_neighbour_jobs(spark, medium_dir, minority):
     exact = preparation.minority_neighbours(spark, medium_dir)
     assert sorted(exact.collect()) == all_pairs_neighbours(minority)
