@@ -13,10 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inclina.llm.intermediates import materialize
 from inclina.llm.joins import id_list
 from inclina.llm.tables import DOC_ID
 from inclina.llm.templates import is_slot, with_templates
-from inclina.session import checkpoint
 
 ITEM_ID = "item_id"
 
@@ -55,13 +55,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
         DOC_ID,
         ITEM_ID,
         "length",
-        "names",
         (F.col("place") - F.col("item_place")).alias("shift"),
         F.inline(_token_pairs()),
     )
     # An alignment holds at most one entry per token of its item.
     slot = F.when(F.col("slot"), F.struct("expected", "found"))
-    alignments = pairs.groupBy(DOC_ID, ITEM_ID, "length", "names", "shift").agg(
+    alignments = pairs.groupBy(DOC_ID, ITEM_ID, "length", "shift").agg(
         F.collect_set("token_no").alias("covered"), F.collect_set(slot).alias("bindings")
     )
     values = F.least(
@@ -119,7 +118,7 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching)
     A benchmark too large to broadcast is copied ``salts`` times, because a passage that many
     documents share would otherwise fill a single task.
     """
-    items = checkpoint(_item_windows(benchmark, matching))
+    items = materialize(_item_windows(benchmark, matching).distinct())
     sizes = dict(items.groupBy("width").count().collect())
     windows = _windows(with_templates(docs, DOC_ID), sorted(sizes) or [matching.window]).select(
         DOC_ID, "place", "window", _within_window("tokens").alias("tokens")
@@ -133,10 +132,7 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching)
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """Rows of fixed size. Items also appear without name slots, to meet copies all in one case."""
-    with_names, without = (
-        with_templates(benchmark, ITEM_ID, names).withColumn("names", F.lit(names))
-        for names in (True, False)
-    )
+    with_names, without = (with_templates(benchmark, ITEM_ID, names) for names in (True, False))
     items = with_names.union(without).withColumn("length", F.size("template"))
     windows = _windows(items, range(matching.min_item_tokens, matching.window + 1))
     return windows.where(F.col("width") == F.least("length", F.lit(matching.window))).select(
@@ -144,7 +140,6 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         "width",
         ITEM_ID,
         "length",
-        "names",
         F.col("place").alias("item_place"),
         F.transform(_within_window("template"), is_slot).alias("slots"),
         F.transform(_within_window("tokens"), lambda token: F.xxhash64(token)).alias("values"),
