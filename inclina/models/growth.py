@@ -141,10 +141,10 @@ class _GrowingTree:
         if unordered.any():
             sums = sums.copy()
             sums[:, :, unordered], orders = _by_mean_gradient(sums[:, :, unordered])
-        gains = _gains(sums, leaf.total, self._recipe)
-        best = np.where(self._drawn, gains.max(axis=0), -np.inf)
-        leaf.input_no, leaf.gain = _first_best(best), best.max()
-        leaf.cut = _first_best(gains[:, leaf.input_no])
+        contrasts = _contrasts(sums, leaf.total, self._recipe)
+        best = np.where(self._drawn, contrasts.max(axis=0), 0)
+        leaf.input_no, leaf.gain = _first_best(best), _gain(best.max(), leaf.total, self._recipe.l2)
+        leaf.cut = _first_best(contrasts[:, leaf.input_no])
         leaf.left = sums[:, leaf.cut, leaf.input_no].copy()
         if unordered[leaf.input_no]:
             leaf.cut = (1 << orders[leaf.cut + 1 :, unordered[: leaf.input_no].sum()]).sum()
@@ -155,25 +155,28 @@ def _first_best(gains: np.ndarray) -> int:
     return int((gains >= best - _TIE * abs(best)).argmax())
 
 
-def _gains(left: np.ndarray, total: np.ndarray, recipe: Recipe) -> np.ndarray:
-    """The second-order drop in loss from each cut; not positive where a side is too light.
+def _contrasts(left: np.ndarray, total: np.ndarray, recipe: Recipe) -> np.ndarray:
+    """The one term of :func:`_gain` that depends on the cut; 0 where a side is too light.
 
-    That is half of ``G^2 / (H + l2)`` for both sides less the same for the whole, rearranged to a
-    single quotient and computed in place, because this is the innermost step of a fit.
+    It is the squared excess of the left gradient over its share, divided by the weights of both
+    sides. This is the innermost step of a fit, so it works in place.
     """
-    gradient, both = total[0], total[1] + 2 * recipe.l2
-    least = recipe.min_child_weight + recipe.l2
-    gains = left[1] + recipe.l2
-    product = both - gains
-    product *= gains
-    gains *= -gradient / both
-    gains += left[0]
-    gains *= gains
-    gains /= product
-    gains *= product >= least * (both - least)
-    gains *= both / 2
-    gains += gradient**2 / 2 * (1 / both - 1 / (both - recipe.l2))
-    return gains
+    both, least = total[1] + 2 * recipe.l2, recipe.min_child_weight + recipe.l2
+    contrasts = left[1] + recipe.l2
+    weights = both - contrasts
+    weights *= contrasts
+    contrasts *= -total[0] / both
+    contrasts += left[0]
+    contrasts *= contrasts
+    contrasts /= weights
+    contrasts *= weights >= least * (both - least)
+    return contrasts
+
+
+def _gain(contrast: float, total: np.ndarray, l2: float) -> float:
+    """The second-order drop in loss: half of ``G^2 / (H + l2)`` for both sides, less the whole."""
+    gradient, both = total[0], total[1] + 2 * l2
+    return (contrast * both + gradient**2 * (1 / both - 1 / (both - l2))) / 2
 
 
 def _by_mean_gradient(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

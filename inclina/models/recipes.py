@@ -78,9 +78,9 @@ COMPACT = Recipe(
     seed=2018,
 )
 
-# What all settings of the grid search share, and what it varies.
+# What all settings of the grid search share, with as many bins as MLlib takes, and what it varies.
 SEARCH_BASE = Recipe(
-    rounds=100, learning_rate=0.1, max_depth=3, row_share=0.9, column_share=0.9, seed=2018
+    rounds=100, learning_rate=0.1, max_depth=3, row_share=0.9, column_share=0.9, seed=2018, bins=32
 )
 SEARCH_GRID = {
     "max_depth": (3, 4, 5, 6, 7, 8),

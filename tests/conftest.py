@@ -7,6 +7,8 @@ from inclina.session import get_session
 from tests.awkward_inputs import write_awkward_inputs, write_empty_inputs
 from tests.support import LIKE_A_CLUSTER
 
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +20,9 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
+            # Small inputs spend their time on compiling and on checksum files, not on rows.
+            "spark.driver.extraJavaOptions": _QUICK_START,
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.log.level": "ERROR",
         },
     )

@@ -1,5 +1,7 @@
 """The scoring and evaluation jobs, with their real recipes, judged on held-out users."""
 
+import inspect
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from itertools import combinations
 
@@ -14,10 +16,41 @@ from inclina.plans.datasets_sql import CROSSES
 from inclina.plans.features_sql import DESIGN_MATRIX
 from inclina.plans.selection_sql import CROSS_PRUNING
 from inclina.schema import LOG_FEATURES, PROFILE_COLUMNS
+from inclina.session import checkpoint
 from inclina.sources.score_files import read_runs
 from tests.support import assert_same_rows, pairwise_auc, run_sql
 
 BRIEF = replace(recipes.MAIN, rounds=20, learning_rate=0.1)
+CORNERS = {name: (values[0], values[-1]) for name, values in recipes.SEARCH_GRID.items()}
+OPTIONS = {evaluation.grid_search_report: {"grid": CORNERS, "refit_rounds": 60}}
+
+
+@pytest.fixture(scope="module")
+def started(spark, medium_dir, tmp_path_factory, request):
+    """The selected tests' jobs. A fit keeps one core busy, so several run at once."""
+
+    def run(job, folder):
+        output = [folder] if "output_dir" in inspect.signature(job).parameters else []
+        return checkpoint(
+            job(spark, medium_dir, *output, **OPTIONS.get(job, {}))
+        ), f"{folder}/scores"
+
+    jobs = [i.callspec.params["job"] for i in request.session.items if "started" in i.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(run, job, str(tmp_path_factory.mktemp("out"))) for job in jobs}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def rows(started, job):
+    """What the job returned."""
+    return started[job].result()[0].toPandas()
+
+
+@pytest.fixture
+def delivered(spark, started, job):
+    """What the job wrote to its score file."""
+    return read_runs(spark, started[job].result()[1]).drop("run_name")
 
 
 @pytest.fixture(scope="module")
@@ -52,10 +85,9 @@ def log_loss(flags, targets):
 
 
 @pytest.mark.parametrize("job", [scoring.propensity_scores, scoring.baseline_scores])
-def test_scoring_jobs(spark, medium_dir, tmp_path, labelled, unlabelled, job):
-    scores = job(spark, medium_dir, str(tmp_path))
-    assert_plausible(scores.toPandas(), labelled, unlabelled)
-    assert_same_rows(read_runs(spark, str(tmp_path / "scores")).drop("run_name"), scores)
+def test_scoring_jobs(spark, labelled, unlabelled, rows, delivered):
+    assert_plausible(rows, labelled, unlabelled)
+    assert_same_rows(delivered, spark.createDataFrame(rows))
 
 
 @pytest.mark.parametrize("width", [27, 32])
@@ -96,14 +128,14 @@ def test_scoring_on_selected_inputs(spark, medium_dir, labelled, unlabelled):
         scoring.selected_input_scores(spark, medium_dir, drop=["v1", "v99"])
 
 
-def test_a_stored_model_gives_the_same_scores(spark, medium_dir, labelled, unlabelled):
-    scores = scoring.saved_model_scoring(spark, medium_dir).toPandas()
-    assert_plausible(scores, labelled, unlabelled)
-    assert (scores.target == scores.target_before_saving).all()
+@pytest.mark.parametrize("job", [scoring.saved_model_scoring])
+def test_a_stored_model_gives_the_same_scores(labelled, unlabelled, rows):
+    assert_plausible(rows, labelled, unlabelled)
+    assert (rows.target == rows.target_before_saving).all()
 
 
-def test_early_stopping_agrees_with_its_round_curve(spark, medium_dir, labelled, unlabelled):
-    rows = scoring.early_stopped_scores(spark, medium_dir).toPandas()
+@pytest.mark.parametrize("job", [scoring.early_stopped_scores])
+def test_early_stopping_agrees_with_its_round_curve(spark, medium_dir, labelled, unlabelled, rows):
     assert rows.side.value_counts().to_dict() == {"train": len(labelled), "test": len(unlabelled)}
     assert_holdout_area(rows, 0.7)
 
@@ -115,8 +147,8 @@ def test_early_stopping_agrees_with_its_round_curve(spark, medium_dir, labelled,
     assert curve.train_loss.is_monotonic_decreasing
 
 
-def test_categorical_boosting(spark, medium_dir):
-    rows = scoring.categorical_boosted_scores(spark, medium_dir).toPandas()
+@pytest.mark.parametrize("job", [scoring.categorical_boosted_scores])
+def test_categorical_boosting(medium_dir, rows):
     assert_holdout_area(rows, 0.7)
     inputs = run_sql(f"SELECT features FROM ({DESIGN_MATRIX}) WHERE side = 'train'", medium_dir)
     values = pd.DataFrame(inputs["features"].to_pylist()).nunique()
@@ -141,15 +173,15 @@ def test_indicators_are_made_after_balancing_unless_asked_otherwise(spark):
     assert balance_and_encode(users, ["mixed", "steady"], encode_first=True)[0].numbers == []
 
 
-def test_resumed_boosting(spark, medium_dir):
-    rows = scoring.resumed_boosting(spark, medium_dir).toPandas()
+@pytest.mark.parametrize("job", [scoring.resumed_boosting])
+def test_resumed_boosting(rows):
     assert (rows.target_at_stop == rows.target_at_resume).all() and set(rows.rounds) == {800}
     assert log_loss(rows.flag, rows.target) < log_loss(rows.flag, rows.target_at_stop)
     assert pairwise_auc(rows.flag, rows.target) >= 0.7
 
 
-def test_offline_validation(spark, medium_dir, labelled):
-    rows = evaluation.offline_validation(spark, medium_dir).toPandas()
+@pytest.mark.parametrize("job", [evaluation.offline_validation])
+def test_offline_validation(labelled, rows):
     areas = {fold: pairwise_auc(own.flag, own.target) for fold, own in rows.groupby("fold")}
     assert sorted(rows.usrid) == sorted(labelled.usrid) and list(areas) == [0, 1, 2, 3, 4]
     np.testing.assert_allclose(rows.fold_auc, rows.fold.map(areas))
@@ -157,23 +189,19 @@ def test_offline_validation(spark, medium_dir, labelled):
     assert rows.mean_auc[0] >= 0.7
 
 
-def test_grid_search_on_the_corners_of_the_grid(spark, medium_dir, tmp_path, labelled, unlabelled):
+@pytest.mark.parametrize("job", [evaluation.grid_search_report])
+def test_grid_search_on_the_corners_of_the_grid(labelled, unlabelled, rows, delivered):
     assert len(set(recipes.expand_grid(recipes.SEARCH_BASE, recipes.SEARCH_GRID))) == 192
-    corners = {name: (values[0], values[-1]) for name, values in recipes.SEARCH_GRID.items()}
-    report = evaluation.grid_search_report(
-        spark, medium_dir, str(tmp_path), grid=corners, refit_rounds=60
-    ).toPandas()
-    assert len(report.drop_duplicates(list(corners))) == 8
-    assert np.stack(report.fold_aucs).shape == (8, 7)
-    np.testing.assert_allclose(report.mean_auc, np.stack(report.fold_aucs).mean(axis=1))
-    assert report.mean_auc[report.best].tolist() == [report.mean_auc.max()]
-    assert report.mean_auc.max() >= 0.7 and report.mean_auc.nunique() == 8
-    assert_plausible(read_runs(spark, str(tmp_path / "scores")).toPandas(), labelled, unlabelled)
+    assert len(rows.drop_duplicates(list(CORNERS))) == 8
+    assert np.stack(rows.fold_aucs).shape == (8, 7)
+    np.testing.assert_allclose(rows.mean_auc, np.stack(rows.fold_aucs).mean(axis=1))
+    assert rows.mean_auc[rows.best].tolist() == [rows.mean_auc.max()]
+    assert rows.mean_auc.max() >= 0.7 and rows.mean_auc.nunique() == 8
+    assert_plausible(delivered.toPandas(), labelled, unlabelled)
 
 
 @pytest.mark.parametrize("job", [evaluation.model_comparison, evaluation.feature_set_comparison])
-def test_comparisons_share_one_holdout(spark, medium_dir, labelled, job):
-    rows = job(spark, medium_dir).toPandas()
+def test_comparisons_share_one_holdout(labelled, rows):
     assert len(rows) == 4 * len(labelled) and (rows.groupby("usrid").held_out.nunique() == 1).all()
     for _, own in rows.groupby(rows.columns[0]):
         assert_holdout_area(own, 0.7)
