@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator, Sequence
-from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inclina.functions.arrow import from_matrix, to_matrix
@@ -28,6 +28,12 @@ from inclina.operators.crosses import (
 from inclina.schema import FLAG
 from inclina.session import checkpoint, spread
 
+_PAIR_MOMENTS = (
+    "users",
+    "shared",
+    *(f"{moment}_{side}" for side in "ab" for moment in ("mean", "scatter", "low", "high")),
+)
+
 
 class Matrix(NamedTuple):
     """A labelled matrix: ``rows`` holds ``(name, cells)``, with cells in the order of ``names``."""
@@ -70,20 +76,35 @@ def label_correlation(df: DataFrame, features: Sequence[Feature]) -> DataFrame:
 
 
 def correlations_with_gaps(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``(col_a, col_b, users, correlation)``, each pair over the rows that have both values."""
-    pairs = [Cross(f"{a}_{b}", a, b, "mul") for a, b in combinations_with_replacement(columns, 2)]
+    """``(col_a, col_b, users, correlation)``, each pair over the rows that have both values.
+
+    Each block of users is reduced to the moments of every pair. A pair's scatter is then that
+    within the blocks plus that of their means.
+    """
+    blocks = spread(df.select(double_array(columns))).mapInArrow(
+        lambda batches: (_pair_moments(to_matrix(batch[0])) for batch in batches),
+        ", ".join(["position long", *(f"{name} double" for name in _PAIR_MOMENTS)]),
+    )
+    users, pair = F.col("users"), Window.partitionBy("position")
+
+    def offset(mean: Column) -> Column:
+        return mean - F.sum(users * mean).over(pair) / F.sum(users).over(pair)
+
+    def total(within: str, one: str, other: str) -> Column:
+        return F.sum(F.col(within) + users * F.col(one) * F.col(other))
+
+    def deviation(side: str) -> Column:
+        varies = F.min(f"low_{side}") < F.max(f"high_{side}")
+        return F.when(varies, F.sqrt(total(f"scatter_{side}", side, side)))
+
+    ratio = F.try_divide(total("shared", "a", "b"), deviation("a") * deviation("b"))
     found = (
-        feature_rows(df, pairs)
-        .dropna(subset=["left", "right"])
+        blocks.withColumns({side: offset(F.col(f"mean_{side}")) for side in "ab"})
         .groupBy("position")
-        .agg(F.count("*").alias("users"), pearson("left", "right").alias("correlation"))
+        .agg(F.sum(users).cast("long").alias("users"), as_correlation(ratio).alias("correlation"))
     )
-    cells = [
-        (position, a, b)
-        for position, pair in enumerate(pairs)
-        for a, b in sorted({(pair.left, pair.right), (pair.right, pair.left)})
-    ]
-    layout = constant_table(df.sparkSession, cells, "position int, col_a string, col_b string")
+    cells = [(at, *names) for at, names in enumerate(itertools.product(columns, repeat=2))]
+    layout = constant_table(df.sparkSession, cells, "position long, col_a string, col_b string")
     return layout.join(found, "position", "left").select(
         "col_a",
         "col_b",
@@ -139,6 +160,23 @@ def correlation_matrix(
     return Matrix(names, sums.select(name, cells.alias("cells")))
 
 
+def _pair_moments(values: np.ndarray) -> pa.RecordBatch:
+    """The moments of each ordered pair of columns that some user has both of. NaN is missing."""
+    present, by_partner = ~np.isnan(values), []
+    for partner, has in enumerate(present.T):
+        own, both = values[has], present[has]
+        users = both.sum(axis=0)
+        means = own.sum(axis=0, where=both) / np.maximum(users, 1)
+        centred = np.where(both, own - means, 0)
+        extremes = own.min(0, initial=np.inf, where=both), own.max(0, initial=-np.inf, where=both)
+        shared, scatter = centred[:, partner] @ centred, (centred * centred).sum(axis=0)
+        by_partner.append((users, shared, means, scatter, *extremes))
+    users, shared, *of_b = np.swapaxes(by_partner, 0, 1)
+    moments = [users, (shared + shared.T) / 2, *(moment.T for moment in of_b), *of_b]
+    found = [moment[users > 0] for moment in moments]
+    return pa.record_batch([np.flatnonzero(users), *found], ["position", *_PAIR_MOMENTS])
+
+
 def _product_sums(
     users: DataFrame, features: Sequence[Feature], width: int, origin: np.ndarray
 ) -> DataFrame:

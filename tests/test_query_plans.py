@@ -40,6 +40,12 @@ def test_event_gaps_shuffle_whole_events_once(spark, small_dir):
     assert ["Aggregate" in below for below in shuffled] == [False, True, True]
 
 
+def test_pairwise_correlations_make_no_row_per_user_and_pair(spark, small_dir):
+    plan = physical_plan(exploration.feature_correlation_matrix(spark, small_dir))
+    above_blocks = plan[plan.index("HashAggregate") : plan.index("MapInArrow")]
+    assert "Generate" not in above_blocks and not re.search("SinglePartition|Cartesian", plan)
+
+
 def test_a_lookup_filters_in_the_scan(spark, small_dir):
     assert physical_plan(event_log.user_lookup(spark, small_dir)).count("EqualTo(usrid,10002)") == 2
 
@@ -58,7 +64,6 @@ def test_a_preview_is_cut_before_its_shuffle(spark, small_dir):
         exploration.input_audit,
         event_log.next_event_gaps,
         exploration.approx_class_quartiles,
-        exploration.feature_correlation_matrix,
         selection.product_screening,
         preparation.stratified_folds,
         preparation.standardized_profiles,
