@@ -173,9 +173,8 @@ class _Labelled:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for own in (tasks[number] for batch in batches for number in batch["id"].to_pylist()):
-                for job_no, model in zip(
-                    own, _grow_in_task(sample.value, [jobs[no] for no in own])
-                ):
+                models = _grow_in_task(sample.value, [jobs[job_no] for job_no in own])
+                for job_no, model in zip(own, models):
                     yield pa.RecordBatch.from_pylist(
                         [model.tree_row() | {"job_no": job_no}], schema
                     )
@@ -196,9 +195,8 @@ class _Labelled:
         candidates = self._users.join(F.broadcast(sizes), ["part", FLAG]).where(likely)
         weight = F.greatest(F.col("users") / quota, F.lit(1.0)).alias("weight")
         drawn = first_rows(candidates, quota, [lot], within=["part", FLAG])
-        return drawn.select(
-            "draw", FLAG, "part", weight, self._inputs.parents()
-        ).toArrow().sort_by("draw")
+        sample = drawn.select("draw", FLAG, "part", weight, self._inputs.parents())
+        return sample.toArrow().sort_by("draw")
 
 
 def _share_out(jobs: Sequence[_Job], tasks: int) -> list[list[int]]:

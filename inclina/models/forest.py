@@ -25,9 +25,8 @@ def goes_right(values: np.ndarray, cuts: np.ndarray, categorical: np.ndarray) ->
     """For each cut and its row of values, who is above it or, for categories, in its bit mask."""
     right = values > cuts[:, None]
     if categorical.any():
-        right[categorical] = cuts[
-            categorical, None
-        ].astype(int) >> values[categorical].astype(int) & 1
+        masks, levels = cuts[categorical, None].astype(int), values[categorical].astype(int)
+        right[categorical] = masks >> levels & 1
     return right
 
 

@@ -21,6 +21,7 @@ from inclina.functions.literals import (
 )
 from inclina.functions.statistics import varies
 from inclina.operators.columns import name_entries
+from inclina.operators.joins import salted_join
 from inclina.operators.ordering import number_rows
 from inclina.operators.profiling import categorical_levels, text_levels
 from inclina.sources.store import Table
@@ -152,7 +153,9 @@ def vectorize_records(
     located = records
     for name in text:
         lookup = vocabulary.toDF("_term", f"_slot_{name}")
-        located = located.withColumn("_term", _term(name)).join(lookup, "_term", "left")
+        sizes = records.groupBy(_term(name).alias("_term")).count()
+        located = located.withColumn("_term", _term(name))
+        located = salted_join(located, lookup, "_term", sizes, "left")
 
     text_slots = F.array(*(f"_slot_{name}" for name in text)).cast("array<int>")
     slots = F.concat(constant_array((slot_of[name] for name in numeric), "int"), text_slots)
@@ -168,9 +171,9 @@ def vectorize_records(
 
 
 def _literal(level: float | str) -> str:
-    return f"string(X'{level.encode().hex()}')" if isinstance(
-        level, str
-    ) else f"double('{level!r}')"
+    if isinstance(level, str):
+        return f"string(X'{level.encode().hex()}')"
+    return f"double('{level!r}')"
 
 
 def _spelled(level: float | str, kind: str) -> str:

@@ -30,6 +30,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from inclina.functions.arrow import to_matrix
 from inclina.functions.literals import constant_array
+from inclina.operators.joins import salted_join
 from inclina.operators.ordering import first_rows
 from inclina.schema import USER
 from inclina.session import checkpoint, shuffle_partitions, spread
@@ -81,7 +82,7 @@ def nearest_neighbours(
     lists = matches.groupBy("profile").agg(ranked).join(profiles, "profile")
     others = F.slice(F.filter("matches", lambda match: match[NEIGHBOUR] != F.col(USER)), 1, k)
     return (
-        users.join(lists, POINT)
+        salted_join(users, lists, POINT)
         .select(USER, F.posexplode(others).alias("place", "match"))
         .select(
             USER, (F.col("place") + 1).alias("neighbour_no"), f"match.{NEIGHBOUR}", "match.distance"

@@ -12,14 +12,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inclina.operators.joins import salted_join
 from inclina.schema import CHANNEL, FLAG, LABEL, PROFILE_COLUMNS, TIME, USER
-from inclina.session import broadcast_if_small, checkpoint
+from inclina.session import checkpoint
 from inclina.sources.inputs import MISSING_NUMBERS
 
 LINE_KEY = ("file_name", "line_no")
 VALID = ("ok", "superseded")
 
-# With more files, lines are shuffled to their headers, and Spark's skew join divides a long file.
+# With more files, lines are shuffled to their headers, and those of a long file are salted.
 _MAX_BROADCAST_HEADERS = 200_000
 
 _INTEGER = r"-?[0-9]{1,18}"
@@ -90,8 +91,7 @@ def check_lines(lines: DataFrame, layout: Layout) -> DataFrame:
         failures.append((f"{name} IS NULL AND NOT {rule.is_missing(f'{name}_text')}", rule.status))
     cases = " ".join(f"WHEN {test} THEN '{status}'" for test, status in failures)
     checked = checkpoint(
-        record_fields(lines)
-        .join(broadcast_if_small(headers, _MAX_BROADCAST_HEADERS), "file_name", "left")
+        _with_headers(record_fields(lines), headers)
         .selectExpr("*", *(f"get(fields, places[{i}]) {name}_text" for i, name in enumerate(rules)))
         .selectExpr("*", *(f"{rule.value(f'{name}_text')} {name}" for name, rule in rules.items()))
         .selectExpr("*", f"CASE {cases} ELSE 'ok' END status")
@@ -124,9 +124,8 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
                  WHEN {_matches("text", _DECIMAL)} THEN 'double' ELSE 'string' END"""
     )
     observed = (
-        record_fields(lines)
-        .withColumn("width", F.size("fields"))
-        .join(broadcast_if_small(widths, _MAX_BROADCAST_HEADERS), ["file_name", "width"])
+        _with_headers(record_fields(lines), widths)
+        .where(F.size("fields") == F.col("width"))
         .select("file_name", F.posexplode("fields").alias("position", "text"))
         .groupBy("file_name", "position")
         .agg(
@@ -165,6 +164,12 @@ def record_fields(lines: DataFrame, separator: str = "\t") -> DataFrame:
     return records.withColumn("fields", F.split(text, separator))
 
 
+def _with_headers(records: DataFrame, headers: DataFrame) -> DataFrame:
+    if headers.count() <= _MAX_BROADCAST_HEADERS:
+        return records.join(F.broadcast(headers), "file_name", "left")
+    return salted_join(records, headers, "file_name", how="left")
+
+
 def _mark_superseded(checked: DataFrame) -> DataFrame:
     """Of a user's valid lines, only the last stays ``ok``.
 
@@ -174,5 +179,5 @@ def _mark_superseded(checked: DataFrame) -> DataFrame:
     valid = checked.where(is_valid)
     last = valid.groupBy(USER).agg(F.max(place).alias("last"))
     status = F.when(place == F.col("last"), "ok").otherwise("superseded")
-    marked = valid.join(last, USER).withColumn("status", status).select(checked.columns)
+    marked = salted_join(valid, last, USER).withColumn("status", status).select(checked.columns)
     return marked.union(checked.where(~is_valid))

@@ -31,9 +31,8 @@ def started(spark, medium_dir, tmp_path_factory, request):
 
     def run(job, folder):
         output = [folder] if "output_dir" in inspect.signature(job).parameters else []
-        return checkpoint(
-            job(spark, medium_dir, *output, **OPTIONS.get(job, {}))
-        ), f"{folder}/scores"
+        result = job(spark, medium_dir, *output, **OPTIONS.get(job, {}))
+        return checkpoint(result), f"{folder}/scores"
 
     jobs = [i.callspec.params["job"] for i in request.session.items if "started" in i.fixturenames]
     pool = ThreadPoolExecutor(4)

@@ -85,9 +85,7 @@ def test_the_detected_indicators_are_those_of_the_categorical_columns(spark, med
     levels = exploration.categorical_columns(spark, medium_dir).where("at_most_ten").toPandas()
     found = preparation.named_indicator_table(spark, medium_dir, str(tmp_path)).toPandas()
     widths = [levels.distinct_values.sum(), 67 - len(levels)]
-    assert found[
-        ["indicator_columns", "plain_columns"]
-    ].drop_duplicates().values.tolist() == [widths]
+    assert set(zip(found.indicator_columns, found.plain_columns)) == {tuple(widths)}
     assert set(found[found.side == "train"].active.map(len)) == {len(levels)}
     train, test = (
         Output(spark, str(tmp_path)).table(f"{s}_indicators").read() for s in ("train", "test")
