@@ -9,39 +9,39 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import count, islice
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inclina.llm.intermediates import materialize
 from inclina.llm.words import extended
-from inclina.session import checkpoint
-
-_BATCHES_AT_ONCE = 100
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for both ends of all ``(left, right)`` links.
 
-    A component goes by one of its nodes, not necessarily the smallest. Links with the same ``left``
-    meet in one task unless they are too many, so a star is best given with its centre on the left.
+    A component goes by one of its nodes, not necessarily the smallest. A task never holds more links
+    than fit into a quarter of an input split, so the steps end when the graph has shrunk to that.
     """
     steps = []
     for step_no in count():
-        dealt = links.select("left", "right").hint("rebalance", "left")
-        merge = partial(_merge_locally, step_no)
-        roots = checkpoint(dealt.mapInArrow(merge, "node long, root long, rank long"))
-        if steps and roots.isEmpty():
+        links = materialize(links.select("left", "right"), min_tasks=1)
+        roots = links.mapInArrow(partial(_merge_locally, step_no), "node long, root long, rank long")
+        if links.rdd.getNumPartitions() <= 1:
             break
+        roots = materialize(roots)
         steps.append(roots.groupBy("node").agg(F.min_by("root", "rank").alias("component")))
         links = (
             roots.join(steps[-1], "node")
             .where(F.col("root") != F.col("component"))
             .select(F.col("component").alias("left"), F.col("root").alias("right"))
+            .distinct()
+            .hint("rebalance", "left")
         )
-    components = steps.pop()
+    components = roots.select("node", F.col("root").alias("component"))
     while steps:
         components = merged(steps.pop(), components)
     return components
@@ -55,7 +55,7 @@ def merged(members: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _merge_locally(step_no: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while some := list(islice(batches, _BATCHES_AT_ONCE)):
+    if some := list(batches):
         ends = np.concatenate([side.to_numpy() for side in pa.Table.from_batches(some).columns])
         drawn = extended(ends.view(np.uint64), np.uint64(step_no)).view(np.int64)
         ranks, first, numbers = np.unique(drawn, return_index=True, return_inverse=True)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inclina.session import broadcast_if_small, checkpoint, shuffle_partitions
+from inclina.llm.intermediates import materialize
+from inclina.session import broadcast_if_small, shuffle_partitions
 
 _ROWS_PER_SALT = 500
 _MAX_HOT_KEYS = 50_000
@@ -44,4 +45,4 @@ def id_list(ids: DataFrame) -> DataFrame:
 
     Up to a million rows are broadcast, so that the texts stay where they are. More are shuffled.
     """
-    return broadcast_if_small(checkpoint(ids), _MAX_BROADCAST_IDS)
+    return broadcast_if_small(materialize(ids), _MAX_BROADCAST_IDS)

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from inclina.functions.literals import constant_array, name_at
 from inclina.llm.batches import Kept
+from inclina.llm.intermediates import materialize
 from inclina.llm.joins import id_list, salted_join
 from inclina.llm.language_profiles import UNDETERMINED, LanguageProfiles
 from inclina.llm.tables import DOC_ID, TEXT
-from inclina.session import checkpoint
 
 # The country suffixes in which one language prevails.
 SUFFIXES = {
@@ -93,7 +93,7 @@ def identify_languages(
     host = F.lower(F.regexp_extract(F.coalesce("address", F.lit("")), _HOST, 1))
     carried = [F.struct(*keep).alias("row"), F.lower("declared").alias("declared"), host.alias("host")]
     vote = F.when(F.col("letters") > 0, _shares(F.col("log_likelihoods")))
-    texts = checkpoint(profiles.likelihoods(evidence, carried).withColumn("vote", vote))
+    texts = materialize(profiles.likelihoods(evidence, carried).withColumn("vote", vote))
     by_suffix = F.create_map(*(F.lit(x) for name, own in SUFFIXES.items() for s in own.split() for x in (s, name)))
     texts = _with_priors(texts, len(languages), fusion.parent_weight).withColumn(
         "local", F.try_element_at(by_suffix, F.regexp_extract("host", r"\.([^.]+)$", 1))
@@ -147,8 +147,8 @@ def _with_priors(texts: DataFrame, languages: int, weight: float) -> DataFrame:
     count = F.count("*").alias("count")
     domain = F.coalesce(F.nullif(F.regexp_extract("host", _DOMAIN, 1), F.lit("")), F.col("host"))
     hosts = texts.groupBy("host").agg(tally("vote").alias("host_votes"), count)
-    hosts = checkpoint(hosts.withColumn("domain", domain))
-    domains = checkpoint(hosts.groupBy("domain").agg(tally("host_votes").alias("domain_votes"), count))
+    hosts = materialize(hosts.withColumn("domain", domain))
+    domains = materialize(hosts.groupBy("domain").agg(tally("host_votes").alias("domain_votes"), count))
     overall = [1 + (votes or 0) for votes in domains.agg(tally("domain_votes")).first()[0]]
     corpus = constant_array((votes / sum(overall) for votes in overall), "double")
 

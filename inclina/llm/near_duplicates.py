@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from inclina.llm.batches import map_texts
 from inclina.llm.components import connected_components, merged
+from inclina.llm.intermediates import materialize
 from inclina.llm.joins import id_list, salted_join
 from inclina.llm.minhash import MinHash
 from inclina.llm.tables import DOC_ID, TEXT
-from inclina.session import checkpoint
 
 
 def near_duplicate_groups(
@@ -36,11 +36,11 @@ def near_duplicate_groups(
     other than ``doc_id`` and ``text`` are ignored, and no rows give no rows.
     """
     docs = docs.select(F.col(DOC_ID).cast("long"), TEXT)
-    signed = checkpoint(
+    signed = materialize(
         map_texts(docs, minhash.summarize, "n_shingles long, digest binary, buckets array<long>")
     )
     linkable = (F.col("n_shingles") > 0) & F.isnotnull(DOC_ID)
-    nodes = checkpoint(
+    nodes = materialize(
         signed.where(linkable)
         .groupBy("digest")
         .agg(F.min(DOC_ID).alias("node"), _count(), F.any_value("buckets").alias("buckets"))
@@ -65,7 +65,7 @@ def drop_near_duplicates(
     """
     groups = near_duplicate_groups(docs, minhash, min_percent).where(F.isnotnull(DOC_ID))
     verdicts = groups.groupBy(DOC_ID).agg(F.bool_or("kept").alias("kept"), _count())
-    affected = checkpoint(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
+    affected = materialize(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
     untouched = docs.join(id_list(affected.select(DOC_ID)), DOC_ID, "anti")
     repeated = docs.join(id_list(affected.where("kept").select(DOC_ID)), DOC_ID, "semi")
     one_row = F.min_by(F.struct("*"), F.coalesce(TEXT, F.lit(""))).alias("row")
@@ -77,20 +77,21 @@ def _components(docs: DataFrame, nodes: DataFrame, minhash: MinHash, percent: in
     candidates = _bucket_sharers(nodes)
     texts = docs.join(id_list(candidates.select(F.col("node").alias(DOC_ID))), DOC_ID, "semi")
     as_node = [F.col(DOC_ID).alias("node")]
-    sets = checkpoint(map_texts(texts, minhash.list_shingles, "shingles array<long>", as_node))
+    sets = materialize(map_texts(texts, minhash.list_shingles, "shingles array<long>", as_node))
 
     spokes = _spokes(candidates)
     to_hubs = spokes.select(F.col("hub").alias("left"), F.col("node").alias("right"))
     around_hubs = connected_components(_verified(to_hubs, sets, percent))
-    members = checkpoint(
+    members = materialize(
         merged(candidates.select("node", F.col("node").alias("component")), around_hubs)
     )
 
-    unsettled = checkpoint(sets.join(_unsettled(spokes.join(members, "node")), "node"))
-    bridges = _verified(_prefix_pairs(unsettled, percent), sets, percent).select(
+    unsettled = materialize(sets.join(_unsettled(spokes, members), "node"))
+    pairs = materialize(_prefix_pairs(unsettled, percent))
+    bridges = _verified(pairs, unsettled.select("node", "shingles"), percent).select(
         F.col("left_component").alias("left"), F.col("right_component").alias("right")
     )
-    members = checkpoint(merged(members, connected_components(bridges)))
+    members = materialize(merged(members, connected_components(bridges)))
     smallest = members.groupBy("component").agg(F.min("node").alias("component_id"))
     return salted_join(members, smallest, "component").select("node", "component_id")
 
@@ -98,8 +99,8 @@ def _components(docs: DataFrame, nodes: DataFrame, minhash: MinHash, percent: in
 def _bucket_sharers(nodes: DataFrame) -> DataFrame:
     """``(node, buckets, neighbours)``: a node's shared buckets and the sum of their sizes."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = checkpoint(entries.groupBy("bucket").count().where(F.col("count") > 1))
-    return checkpoint(
+    shared = materialize(entries.groupBy("bucket").count().where(F.col("count") > 1))
+    return materialize(
         salted_join(entries, shared, "bucket", shared)
         .groupBy("node")
         .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("neighbours"))
@@ -107,19 +108,20 @@ def _bucket_sharers(nodes: DataFrame) -> DataFrame:
 
 
 def _spokes(candidates: DataFrame) -> DataFrame:
-    """``(bucket, hub, node)`` for every member of a bucket but its hub."""
+    """``(hub, node, buckets)``: the hubs that a node has in any bucket, and in which."""
     entries = candidates.select("node", "neighbours", F.explode("buckets").alias("bucket"))
     hub = F.max(F.struct("neighbours", "node"))["node"]
-    hubs = checkpoint(entries.groupBy("bucket").agg(hub.alias("hub"), _count()))
+    hubs = materialize(entries.groupBy("bucket").agg(hub.alias("hub"), _count()))
     spokes = salted_join(entries, hubs, "bucket", hubs).where(F.col("node") != F.col("hub"))
-    return checkpoint(spokes.select("bucket", "hub", "node"))
+    return materialize(spokes.groupBy("hub", "node").agg(F.collect_list("bucket").alias("buckets")))
 
 
-def _unsettled(spokes: DataFrame) -> DataFrame:
+def _unsettled(spokes: DataFrame, members: DataFrame) -> DataFrame:
     """``(node, component)`` for the spokes that share a bucket with one of another component."""
+    spokes = spokes.join(members, "node").select("node", "component", F.explode("buckets").alias("bucket"))
     is_mixed = F.min("component") != F.max("component")
     buckets = spokes.groupBy("bucket").agg(is_mixed.alias("mixed"), _count())
-    mixed = checkpoint(buckets.where("mixed"))
+    mixed = materialize(buckets.where("mixed"))
     return salted_join(spokes, mixed, "bucket", mixed).select("node", "component").distinct()
 
 
@@ -135,9 +137,9 @@ def _prefix_pairs(sets: DataFrame, percent: int) -> DataFrame:
     )
     is_shared = F.min("component") != F.max("component")
     shingles = entries.groupBy("shingle").agg(is_shared.alias("shared"), _count())
-    shared = checkpoint(shingles.where("shared").drop("shared"))
+    shared = materialize(shingles.where("shared").drop("shared"))
     common_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
-    prefixes = checkpoint(
+    prefixes = materialize(
         salted_join(entries, shared, "shingle", shared)
         .withColumn("rest", F.row_number().over(common_first).cast("long"))
         .where(100 * F.col("rest") >= percent * F.col("size").cast("long"))
@@ -162,12 +164,12 @@ def _prefix_pairs(sets: DataFrame, percent: int) -> DataFrame:
         .join(smaller, ["shingle", "right_component"])
         .where(within_reach)
         .select("left", "right", "left_component", "right_component")
+        .distinct()
     )
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The distinct ``pairs`` whose full sets are similar enough."""
-    pairs = checkpoint(pairs.distinct())
+    """The ``pairs`` whose full sets are similar enough."""
     both = salted_join(pairs, sets.toDF("left", "left_set"), "left").join(
         sets.toDF("right", "right_set"), "right"
     )

@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from inclina.llm.batches import slices
+from inclina.llm.intermediates import materialize
 from inclina.llm.joins import id_list, salted_join
 from inclina.llm.warc_records import Archive, Record, encode_record, split_message
-from inclina.session import checkpoint, shuffle_partitions
+from inclina.session import shuffle_partitions
 from inclina.sources import files
 
 PAGE_ID = "page_id"
@@ -109,9 +110,9 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = 16 << 20) ->
 def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     """``(page_id, digest, refers_to)`` for the pages that repeat a payload. Only digests move."""
     large = pages.where((F.length("payload") >= min_bytes) & F.isnotnull(PAGE_ID))
-    digests = checkpoint(large.select(PAGE_ID, "digest"))
+    digests = materialize(large.select(PAGE_ID, "digest"))
     payloads = digests.groupBy("digest").agg(F.min(PAGE_ID).alias("refers_to"), F.count("*").alias("count"))
-    repeated = checkpoint(payloads.where(F.col("count") > 1))
+    repeated = materialize(payloads.where(F.col("count") > 1))
     copies = salted_join(digests, repeated.drop("count"), "digest", repeated)
     return copies.where(F.col(PAGE_ID) != F.col("refers_to")).distinct()
 
