@@ -23,14 +23,15 @@ from inclina.llm.words import extended
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for both ends of all ``(left, right)`` links.
 
-    A component goes by one of its nodes, not necessarily the smallest. A task never holds more links
-    than fit into a quarter of an input split, so the steps end when the graph has shrunk to that.
+    A component goes by one of its nodes, not necessarily the smallest. A task holds about a
+    quarter of an input split of links, and the steps end when the graph has shrunk to that.
     """
     steps = []
     for step_no in count():
         links = materialize(links.select("left", "right"), min_tasks=1)
-        roots = links.mapInArrow(partial(_merge_locally, step_no), "node long, root long, rank long")
-        if links.rdd.getNumPartitions() <= 1:
+        merge = partial(_merge_locally, step_no)
+        roots = links.mapInArrow(merge, "node long, root long, rank long")
+        if links.rdd.getNumPartitions() <= 1 or links.isEmpty():
             break
         roots = materialize(roots)
         steps.append(roots.groupBy("node").agg(F.min_by("root", "rank").alias("component")))

@@ -13,8 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inclina.llm.intermediates import materialize
-from inclina.llm.joins import id_list
+from inclina.llm.intermediates import id_list, materialize
 from inclina.llm.tables import DOC_ID
 from inclina.llm.templates import is_slot, with_templates
 
@@ -99,7 +98,8 @@ def contamination(
     )
     joined = docs.select(DOC_ID).join(found, F.col(DOC_ID).eqNullSafe(F.col("leaking")), "left")
     contaminated = F.isnotnull("n_items").alias("contaminated")
-    return joined.select(DOC_ID, contaminated, *found.columns[1:]).fillna(0).fillna(False)
+    if_clean = {"n_items": 0, "coverage": 0.0, "reparameterised": False}
+    return joined.select(DOC_ID, contaminated, *if_clean).fillna(if_clean)
 
 
 def drop_contaminated(

@@ -172,9 +172,10 @@ def _characters(start: int, end: int) -> Iterator[tuple[int, int]]:
 
 
 def _mention(
-    kind: str, match: regex.Match, places: Iterable[tuple[int, int]], alphabets: Iterable[
-        Sequence[str]
-    ]
+    kind: str,
+    match: regex.Match,
+    places: Iterable[tuple[int, int]],
+    alphabets: Iterable[Sequence[str]],
 ) -> Mention:
     """Places without an alphabet hold punctuation, which stays as it is."""
     replaceable = [(place, alphabet) for place, alphabet in zip(places, alphabets) if alphabet]

@@ -14,12 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inclina.functions.literals import constant_array, name_at
+from inclina.functions.literals import constant_array, constant_records, name_at
 from inclina.llm.batches import Kept
-from inclina.llm.intermediates import materialize
-from inclina.llm.joins import id_list, salted_join
+from inclina.llm.intermediates import id_list, materialize
 from inclina.llm.language_profiles import UNDETERMINED, LanguageProfiles
 from inclina.llm.tables import DOC_ID, TEXT
+from inclina.operators.joins import salted_join
 
 # The country suffixes in which one language prevails.
 SUFFIXES = {
@@ -57,7 +57,8 @@ class Fusion:
     """How much each kind of evidence counts, and what it takes to accept a verdict.
 
     The ``odds`` say how much likelier a declaration or suffix is to name a language if the text is
-    in it than if not. ``parent_weight`` is what a wider prior is worth in texts of the narrower one.
+    in it than if not. ``parent_weight`` is what a wider prior is worth in texts of the narrower
+    one.
     """
 
     declared_odds: float = 20.0
@@ -70,7 +71,9 @@ def page_evidence(pages: DataFrame) -> DataFrame:
     """Give web pages with ``url`` and ``html`` their ``text``, ``declared`` and ``address``."""
     declared = (F.nullif(F.regexp_extract("html", pattern, 1), F.lit("")) for pattern in _DECLARED)
     text = F.regexp_replace("html", _NOT_CONTENT, " ")
-    return pages.withColumns({TEXT: text, "declared": F.coalesce(*declared), "address": F.col("url")})
+    return pages.withColumns(
+        {TEXT: text, "declared": F.coalesce(*declared), "address": F.col("url")}
+    )
 
 
 def document_evidence(docs: DataFrame) -> DataFrame:
@@ -79,7 +82,10 @@ def document_evidence(docs: DataFrame) -> DataFrame:
 
 
 def identify_languages(
-    evidence: DataFrame, profiles: LanguageProfiles, keep: Kept = (DOC_ID,), fusion: Fusion = Fusion()
+    evidence: DataFrame,
+    profiles: LanguageProfiles,
+    keep: Kept = (DOC_ID,),
+    fusion: Fusion = Fusion(),
 ) -> DataFrame:
     """``keep``, ``language``, its posterior as ``confidence``, and ``kept`` for every row.
 
@@ -91,10 +97,13 @@ def identify_languages(
     """
     languages = profiles.languages
     host = F.lower(F.regexp_extract(F.coalesce("address", F.lit("")), _HOST, 1))
-    carried = [F.struct(*keep).alias("row"), F.lower("declared").alias("declared"), host.alias("host")]
+    carried = [
+        F.struct(*keep).alias("row"), F.lower("declared").alias("declared"), host.alias("host")
+    ]
     vote = F.when(F.col("letters") > 0, _shares(F.col("log_likelihoods")))
     texts = materialize(profiles.likelihoods(evidence, carried).withColumn("vote", vote))
-    by_suffix = F.create_map(*(F.lit(x) for name, own in SUFFIXES.items() for s in own.split() for x in (s, name)))
+    suffixes = [(suffix, name) for name, own in SUFFIXES.items() for suffix in own.split()]
+    by_suffix = F.map_from_entries(constant_records(suffixes, "suffix string, language string"))
     texts = _with_priors(texts, len(languages), fusion.parent_weight).withColumn(
         "local", F.try_element_at(by_suffix, F.regexp_extract("host", r"\.([^.]+)$", 1))
     )
@@ -119,7 +128,9 @@ def identify_languages(
     return verdicts.select("row.*", "language", "confidence", kept.alias("kept"))
 
 
-def keep_identified(docs: DataFrame, profiles: LanguageProfiles, fusion: Fusion = Fusion()) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, profiles: LanguageProfiles, fusion: Fusion = Fusion()
+) -> DataFrame:
     """The documents that are kept, with all their columns and the language found as ``lang``.
 
     Only the verdicts that change something are joined back. Every row is judged by its own text,
@@ -148,7 +159,9 @@ def _with_priors(texts: DataFrame, languages: int, weight: float) -> DataFrame:
     domain = F.coalesce(F.nullif(F.regexp_extract("host", _DOMAIN, 1), F.lit("")), F.col("host"))
     hosts = texts.groupBy("host").agg(tally("vote").alias("host_votes"), count)
     hosts = materialize(hosts.withColumn("domain", domain))
-    domains = materialize(hosts.groupBy("domain").agg(tally("host_votes").alias("domain_votes"), count))
+    domains = materialize(
+        hosts.groupBy("domain").agg(tally("host_votes").alias("domain_votes"), count)
+    )
     overall = [1 + (votes or 0) for votes in domains.agg(tally("domain_votes")).first()[0]]
     corpus = constant_array((votes / sum(overall) for votes in overall), "double")
 
@@ -157,7 +170,9 @@ def _with_priors(texts: DataFrame, languages: int, weight: float) -> DataFrame:
         "host", "host_votes", smoothed("domain_votes", "host_votes", corpus).alias("domain_prior")
     )
     prior = F.coalesce(smoothed("host_votes", "vote", F.col("domain_prior")), corpus)
-    return salted_join(texts, table, "host", hosts, "left").select(*texts.columns, prior.alias("prior"))
+    return salted_join(texts, table, "host", hosts, "left").select(
+        *texts.columns, prior.alias("prior")
+    )
 
 
 def _scaled(weights: Column) -> Column:

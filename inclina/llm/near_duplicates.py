@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from inclina.llm.batches import map_texts
 from inclina.llm.components import connected_components, merged
-from inclina.llm.intermediates import materialize
-from inclina.llm.joins import id_list, salted_join
+from inclina.llm.intermediates import id_list, materialize
 from inclina.llm.minhash import MinHash
 from inclina.llm.tables import DOC_ID, TEXT
+from inclina.operators.joins import salted_join
 
 
 def near_duplicate_groups(
@@ -32,8 +32,9 @@ def near_duplicate_groups(
     more. ``component_id`` is the smallest id that links lead to, and that document is ``kept``.
 
     A null or wordless text has no shingles and is its own component. A row without an id is linked
-    with nothing, has a null component and is kept. Repeated rows get repeated results. Columns
-    other than ``doc_id`` and ``text`` are ignored, and no rows give no rows.
+    with nothing, has a null component and is kept. Repeated rows get repeated results, and
+    different texts under one id may count as linked. Columns other than ``doc_id`` and ``text`` are
+    ignored, and no rows give no rows.
     """
     docs = docs.select(F.col(DOC_ID).cast("long"), TEXT)
     signed = materialize(
@@ -53,7 +54,9 @@ def near_duplicate_groups(
     linked = salted_join(rows.where(linkable), labelled, "digest", nodes)
     alone = rows.where(~linkable).withColumn("component_id", F.col(DOC_ID))
     kept = F.col(DOC_ID).eqNullSafe(F.col("component_id"))
-    return linked.unionByName(alone).select(DOC_ID, "n_shingles", "component_id", kept.alias("kept"))
+    return linked.unionByName(alone).select(
+        DOC_ID, "n_shingles", "component_id", kept.alias("kept")
+    )
 
 
 def drop_near_duplicates(
@@ -75,11 +78,7 @@ def drop_near_duplicates(
 def _components(docs: DataFrame, nodes: DataFrame, minhash: MinHash, percent: int) -> DataFrame:
     """``(node, component_id)`` for the nodes that share a bucket with another."""
     candidates = _bucket_sharers(nodes)
-    texts = docs.join(id_list(candidates.select(F.col("node").alias(DOC_ID))), DOC_ID, "semi")
-    as_node = [F.col(DOC_ID).alias("node")]
-    sets = materialize(map_texts(texts, minhash.list_shingles, "shingles array<long>", as_node))
-
-    spokes = _spokes(candidates)
+    sets, spokes = _shingle_sets(docs, candidates, minhash), _spokes(candidates)
     to_hubs = spokes.select(F.col("hub").alias("left"), F.col("node").alias("right"))
     around_hubs = connected_components(_verified(to_hubs, sets, percent))
     members = materialize(
@@ -107,6 +106,13 @@ def _bucket_sharers(nodes: DataFrame) -> DataFrame:
     )
 
 
+def _shingle_sets(docs: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """``(node, shingles)``. Repeated rows would multiply every comparison, but they are rare."""
+    texts = docs.toDF("node", TEXT).join(id_list(candidates.select("node")), "node", "semi")
+    sets = materialize(map_texts(texts, minhash.list_shingles, "shingles array<long>", ["node"]))
+    return materialize(sets.distinct()) if sets.count() > candidates.count() else sets
+
+
 def _spokes(candidates: DataFrame) -> DataFrame:
     """``(hub, node, buckets)``: the hubs that a node has in any bucket, and in which."""
     entries = candidates.select("node", "neighbours", F.explode("buckets").alias("bucket"))
@@ -118,7 +124,9 @@ def _spokes(candidates: DataFrame) -> DataFrame:
 
 def _unsettled(spokes: DataFrame, members: DataFrame) -> DataFrame:
     """``(node, component)`` for the spokes that share a bucket with one of another component."""
-    spokes = spokes.join(members, "node").select("node", "component", F.explode("buckets").alias("bucket"))
+    spokes = spokes.join(members, "node").select(
+        "node", "component", F.explode("buckets").alias("bucket")
+    )
     is_mixed = F.min("component") != F.max("component")
     buckets = spokes.groupBy("bucket").agg(is_mixed.alias("mixed"), _count())
     mixed = materialize(buckets.where("mixed"))
@@ -132,9 +140,8 @@ def _prefix_pairs(sets: DataFrame, percent: int) -> DataFrame:
     has from their first common shingle on, so only shingles with a long rest need to meet. A
     passage that many texts share comes last in all of them, and brings none of them together.
     """
-    entries = sets.select(
-        "node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
-    )
+    size, shingle = F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    entries = sets.select("node", "component", size, shingle)
     is_shared = F.min("component") != F.max("component")
     shingles = entries.groupBy("shingle").agg(is_shared.alias("shared"), _count())
     shared = materialize(shingles.where("shared").drop("shared"))

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from inclina.llm.batches import slices
-from inclina.llm.intermediates import materialize
-from inclina.llm.joins import id_list, salted_join
+from inclina.llm.intermediates import id_list, materialize
 from inclina.llm.warc_records import Archive, Record, encode_record, split_message
+from inclina.operators.joins import salted_join
 from inclina.session import shuffle_partitions
 from inclina.sources import files
 
@@ -69,9 +69,8 @@ def write_warc(
     if files.exists(pages.sparkSession, folder):
         raise FileExistsError(folder)
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    pages = pages.select(
-        F.col(PAGE_ID).cast("long"), "url", F.unhex(F.sha2(payload, 256)).alias("digest"), payload.alias("payload")
-    )
+    digest = F.unhex(F.sha2(payload, 256)).alias("digest")
+    pages = pages.select(F.col(PAGE_ID).cast("long"), "url", digest, payload.alias("payload"))
     marked = pages.join(id_list(_revisits(pages, min_revisit_bytes)), [PAGE_ID, "digest"], "left")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_archive, files.qualified(pages.sparkSession, folder), date, level)
@@ -104,14 +103,17 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = 16 << 20) ->
                 records = archive.records(start, min(start + split_bytes, archive.size))
                 yield from _in_batches(split["path"], records)
 
-    return splits.repartition(shuffle_partitions(spark)).mapInArrow(read, from_arrow_schema(_RECORDS))
+    dealt = splits.repartition(shuffle_partitions(spark))
+    return dealt.mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
 def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     """``(page_id, digest, refers_to)`` for the pages that repeat a payload. Only digests move."""
     large = pages.where((F.length("payload") >= min_bytes) & F.isnotnull(PAGE_ID))
     digests = materialize(large.select(PAGE_ID, "digest"))
-    payloads = digests.groupBy("digest").agg(F.min(PAGE_ID).alias("refers_to"), F.count("*").alias("count"))
+    payloads = digests.groupBy("digest").agg(
+        F.min(PAGE_ID).alias("refers_to"), F.count("*").alias("count")
+    )
     repeated = materialize(payloads.where(F.col("count") > 1))
     copies = salted_join(digests, repeated.drop("count"), "digest", repeated)
     return copies.where(F.col(PAGE_ID) != F.col("refers_to")).distinct()

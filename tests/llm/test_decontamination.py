@@ -47,9 +47,8 @@ def test_copies_are_caught_and_look_alikes_are_not(spark, limit):
     docs = documents(spark, verbatim + reparameterised + clean)
     items = benchmark(spark, [ITEM, SUM, SHORT, "too short"])
     result = contamination(docs, items, Matching(max_broadcast_windows=limit))
-    expected = [(True, 1, 1.0, False)] * 6 + [(True, 1, 1.0, True)] * 2 + [
-        (False, 0, 0.0, False)
-    ] * 5
+    expected = [(True, 1, 1.0, False)] * len(verbatim) + [(True, 1, 1.0, True)] * 2
+    expected += [(False, 0, 0.0, False)] * len(clean)
     assert [row[1:] for row in sorted(result.collect())] == expected
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", physical_plan(result))
 
@@ -91,4 +90,6 @@ def test_odd_rows(spark):
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns and kept.count() == len(ODD_TEXTS) + 1
     assert drop_contaminated(docs, items.limit(0)).count() == len(rows)
+    unnamed = docs.where("doc_id IS NULL")
+    assert contamination(unnamed, items).collect() == [(None, True, 1, 1.0, False)]
     assert contamination(docs.limit(0), items).collect() == []

@@ -8,7 +8,6 @@ import pyarrow as pa
 import pytest
 
 from inclina.llm.components import connected_components
-from inclina.llm.joins import salted_join
 from inclina.llm.minhash import MinHash
 from inclina.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import ODD_TEXTS, documents, random_words, table, with_clashing_columns
@@ -73,8 +72,10 @@ def test_signatures_agree_as_often_as_the_sets_overlap():
 
 def test_dropping_keeps_one_row_of_each_group(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "A  b"), (3, None), (3, None), (4, ""), (None, "a b")]
+    long, shorter = (" ".join(random_words(7, count)) for count in (50, 48))
+    rows += [(5, long), (6, shorter)] * 30
     docs = with_clashing_columns(table(spark, rows, "doc_id long, text string"), "kept", "row")
-    expected = [(1, "a b"), (3, None), (4, ""), (None, "a b")]
+    expected = [(1, "a b"), (3, None), (4, ""), (5, long), (None, "a b")]
     found = sorted(drop_near_duplicates(docs).collect(), key=str)
     assert found == [(*row, "clash", "clash") for row in expected]
 
@@ -91,11 +92,3 @@ def test_two_long_chains_are_two_components_when_no_task_can_hold_them(spark):
     found = connected_components(table(spark, links, "left long, right long")).collect()
     assert len(found) == 400 and len({(node < 0, component) for node, component in found}) == 2
     assert all((node < 0) == (component < 0) for node, component in found)
-
-
-@pytest.mark.usefixtures("like_a_cluster")
-def test_a_salted_join_spreads_a_hot_key(spark):
-    rows = spark.range(9000).selectExpr("id", "if(id < 8000, 0, id) AS key")
-    joined = salted_join(rows, spark.range(8500).selectExpr("id AS key", "-id AS value"), "key")
-    per_task = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
-    assert sum(size for _, size in per_task) == 8500 and max(size for _, size in per_task) < 4000

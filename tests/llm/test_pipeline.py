@@ -35,9 +35,8 @@ def write_inputs(spark, folder, texts):
 
 
 def test_each_stage_takes_effect_and_a_stopped_run_goes_on(spark, tmp_path, monkeypatch):
-    inputs, output = write_inputs(
-        spark, tmp_path, [*TEXTS.items(), (1, TEXTS[1])]
-    ), tmp_path / "out"
+    inputs = write_inputs(spark, tmp_path, [*TEXTS.items(), (1, TEXTS[1])])
+    output = tmp_path / "out"
     clashes, ran = ("kept", "language", "replacements", "ids", "digest"), []
 
     def watched(name, stage):

@@ -80,9 +80,8 @@ def test_archives_of_other_writers(spark, tmp_path):
     (tmp_path / "empty.warc.gz").touch()
     found = read_warc(spark, str(tmp_path)).orderBy("offset").collect()
     assert [row.record_type for row in found] == ["resource", "damaged", "revisit"]
-    assert (
-        found[0].payload, found[1].length, found[2].payload_digest
-    ) == (b"info", 7, digest.hex())
+    assert (found[0].payload, found[1].length) == (b"info", 7)
+    assert found[2].payload_digest == digest.hex()
 
 
 def test_no_pages(spark, tmp_path):
