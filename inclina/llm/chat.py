@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from inclina.llm.intermediates import id_list
+
 CONV_ID = "conv_id"
 PART_FIELDS = {
     "type": "string",
@@ -183,32 +185,36 @@ def audit_conversations(segments: DataFrame) -> DataFrame:
     """Read formatted segments back into one row of counts and digests per conversation.
 
     ``turns_sha256`` covers role, line feed, text, line feed for each turn, and ``loss_sha256`` the
-    masked text. SHA-256 cannot be computed in pieces, so unlike formatting, this last step holds a
-    conversation's text in one row.
+    masked text. A conversation of one segment is digested in place. SHA-256 cannot be computed in
+    pieces, so unlike formatting, this step brings the text of a longer one together in one row.
     """
-    parsed = segments.withColumn("turns", parse_turns(F.col("formatted")))
-    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
-    piece = F.struct(
-        F.isnull("segment"),
-        "segment",
-        F.array_join(lines, "").alias("lines"),
-        masked_text(F.col("formatted"), F.col("loss_spans")).alias("masked"),
+
+    def digests(lines: Column, masked: Column) -> Column:
+        return F.struct(
+            F.sha2(lines, 256).alias("turns_sha256"),
+            F.length(masked).cast("long").alias("loss_chars"),
+            F.sha2(masked, 256).alias("loss_sha256"),
+        )
+
+    sizes = segments.groupBy(F.col(CONV_ID).alias("divided")).count()
+    divided = id_list(sizes.where(F.col("count") > 1))
+    marked = segments.join(divided, F.col(CONV_ID).eqNullSafe(F.col("divided")), "left")
+    parsed = marked.withColumns(
+        {"turns": parse_turns(F.col("formatted")), "alone": F.isnull("count")}
     )
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    lines, masked = F.array_join(lines, ""), masked_text(F.col("formatted"), F.col("loss_spans"))
+    piece = F.struct(F.isnull("segment"), "segment", lines.alias("lines"), masked.alias("masked"))
     whole = parsed.groupBy(CONV_ID).agg(
         F.sum(F.size("turns")).alias("n_turns"),
-        F.sort_array(F.collect_list(piece)).alias("pieces"),
+        F.max(F.when(F.col("alone"), digests(lines, masked))).alias("digests"),
+        F.sort_array(F.collect_list(F.when(~F.col("alone"), piece))).alias("pieces"),
         F.sum(F.length("formatted")).alias("formatted_chars"),
         F.sum("attachment_tokens").alias("attachment_tokens"),
     )
-    masked = F.array_join("pieces.masked", "")
-    return whole.select(
-        CONV_ID,
-        "n_turns",
-        F.sha2(F.array_join("pieces.lines", ""), 256).alias("turns_sha256"),
-        F.length(masked).cast("long").alias("loss_chars"),
-        F.sha2(masked, 256).alias("loss_sha256"),
-        "formatted_chars",
-        "attachment_tokens",
+    joined = digests(F.array_join("pieces.lines", ""), F.array_join("pieces.masked", ""))
+    return whole.withColumn("digests", F.coalesce("digests", joined)).select(
+        CONV_ID, "n_turns", "digests.*", "formatted_chars", "attachment_tokens"
     )
 
 
