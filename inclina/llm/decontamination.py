@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inclina.llm.intermediates import id_list, materialize
 from inclina.llm.tables import DOC_ID
-from inclina.llm.templates import is_slot, with_templates
+from inclina.llm.templates import NAME, is_slot, with_templates
 
 ITEM_ID = "item_id"
 
@@ -131,9 +133,8 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching)
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Rows of fixed size. Items also appear without name slots, to meet copies all in one case."""
-    with_names, without = (with_templates(benchmark, ITEM_ID, names) for names in (True, False))
-    items = with_names.union(without).withColumn("length", F.size("template"))
+    """Rows of fixed size. An item shorter than a window is one window of its own length."""
+    items = with_templates(benchmark, ITEM_ID).withColumn("length", F.size("template"))
     windows = _windows(items, range(matching.min_item_tokens, matching.window + 1))
     return windows.where(F.col("width") == F.least("length", F.lit(matching.window))).select(
         "window",
@@ -147,15 +148,26 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _windows(templates: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """One row per ``width`` and ``place``, with the hash of the template there as ``window``."""
+    """A row per ``width``, ``place`` and distinct template there, whose hash is ``window``.
+
+    A window that is mostly slots is hashed by its tokens instead. Otherwise every row of numbers in
+    a document would meet every row of numbers in the benchmark.
+    """
     sized = templates.withColumn("width", F.explode(F.array(*map(F.lit, widths))))
     last = F.size("template") - F.col("width")
     placed = sized.withColumn("place", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-    symbols = (
-        F.when(F.col("width") > step, F.get("template", F.col("place") + step))
+    symbols = {
+        f"symbol_{step}": F.coalesce(
+            F.when(F.col("width") > step, F.get("template", F.col("place") + step)), F.lit(0)
+        )
         for step in range(max(widths))
-    )
-    return placed.withColumn("window", F.xxhash64(*symbols))
+    }
+    slots = sum(is_slot(F.col(symbol)).cast("int") for symbol in symbols)
+    has_name = reduce(or_, (F.col(symbol) == NAME for symbol in symbols))
+    verbatim = F.xxhash64(_within_window("tokens"))
+    window = F.when(2 * slots > F.col("width"), verbatim).otherwise(F.xxhash64(*symbols))
+    differing = placed.withColumns(symbols).where(~F.col("names") | has_name)
+    return differing.withColumn("window", window)
 
 
 def _within_window(array: str) -> Column:
@@ -163,17 +175,14 @@ def _within_window(array: str) -> Column:
 
 
 def _token_pairs() -> Column:
-    """Per token of a matching window: its values on both sides and, if it counts, its place."""
-    found = F.transform("tokens", lambda token: F.xxhash64(token))
-    mostly_literal = 2 * F.size(F.array_remove("slots", True)) >= F.col("width")
-    counts = mostly_literal | (found == F.col("values"))
+    """Per token of a matching window: its place in the item, and its values on both sides."""
 
-    def pair(value: Column, step: Column) -> Column:
+    def pair(token: Column, step: Column) -> Column:
         return F.struct(
-            F.when(counts, F.col("item_place") + step).alias("token_no"),
+            (F.col("item_place") + step).alias("token_no"),
             F.get("slots", step).alias("slot"),
             F.get("values", step).alias("expected"),
-            value.alias("found"),
+            F.xxhash64(token).alias("found"),
         )
 
-    return F.transform(found, pair)
+    return F.transform("tokens", pair)

@@ -44,29 +44,39 @@ def is_slot(symbol: Column) -> Column:
     return symbol.between(NUMBER, UNIT)
 
 
-def with_templates(texts: DataFrame, key: str, names: bool = True) -> DataFrame:
-    """``key``, the lower-cased ``tokens`` of the text, and its ``template`` of the same length.
+def with_templates(texts: DataFrame, key: str) -> DataFrame:
+    """``key``, the lower-cased ``tokens`` of the text, and a ``template`` of the same length.
 
     A number is written in digits or is an English number word. A unit is a sign, or a unit word
-    after a number. With ``names``, so is any other capitalized word but a common sentence opener.
+    after a number. A name is any other capitalized word but a common sentence opener. Capitals are
+    weak evidence, so each text gives two rows: one with ``names`` as slots, and one without.
     """
     written = F.regexp_extract_all(F.coalesce(TEXT, F.lit("")), F.lit(_TOKEN), 0)
-    tokens = texts.select(key, written.alias("written")).withColumn(
-        "tokens", F.transform("written", lambda token: F.lower(token))
-    )
 
-    def symbol(token: Column, place: Column) -> Column:
-        as_written = F.get("written", place)
-        is_name = (as_written != token) & ~token.isin(_OPENERS) & as_written.rlike(r"^\p{Lu}\p{Ll}")
+    def caseless(token: Column, place: Column) -> Column:
         is_unit = token.isin(_SIGNS) | _is_number(F.get("tokens", place - 1))
         return (
             F.when(_is_number(token), NUMBER)
             .when(token.isin(_SIGNS + _UNITS) & is_unit, UNIT)
-            .when(F.lit(names) & is_name, NAME)
             .otherwise(F.xxhash64(token))
         )
 
-    return tokens.select(key, "tokens", F.transform("tokens", symbol).alias("template"))
+    def named(symbol: Column, word: Column) -> Column:
+        capitalized = ~word.between("a", "{") & word.rlike(r"^\p{Lu}\p{Ll}")
+        is_name = capitalized & ~is_slot(symbol) & ~F.lower(word).isin(_OPENERS)
+        return F.when(is_name, NAME).otherwise(symbol)
+
+    readings = (
+        F.struct(F.lit(names).alias("names"), F.col(column).alias("template"))
+        for names, column in ((False, "caseless"), (True, "named"))
+    )
+    return (
+        texts.select(key, written.alias("written"))
+        .withColumn("tokens", F.transform("written", lambda token: F.lower(token)))
+        .withColumn("caseless", F.transform("tokens", caseless))
+        .withColumn("named", F.zip_with("caseless", "written", named))
+        .select(key, "tokens", F.inline(F.array(*readings)))
+    )
 
 
 def _is_number(token: Column) -> Column:

@@ -53,6 +53,26 @@ def test_copies_are_caught_and_look_alikes_are_not(spark, limit):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", physical_plan(result))
 
 
+def test_a_copy_is_caught_however_it_is_capitalized(spark):
+    rng = random.Random(3)
+    mixed = " ".join(rng.choice([str.lower, str.title, str.upper])(word) for word in ITEM.split())
+    renumbered = ITEM.replace("3", "8").title()
+    docs = documents(spark, [ITEM.title(), mixed, renumbered, " ".join(["Some Other Names"] * 20)])
+    leaks = find_leaks(docs, benchmark(spark, [ITEM]))
+    found = sorted((row.doc_id, row.coverage, row.reparameterised) for row in leaks.collect())
+    assert found == [(0, 1.0, False), (1, 1.0, False), (2, 1.0, True)]
+
+
+def test_tables_of_numbers_meet_only_their_own_copies(spark):
+    """Joined by template, these would make two billion pairs of windows."""
+    rng = random.Random(4)
+    items = [" ".join(map(str, rng.choices(range(1000), k=107))) for _ in range(200)]
+    figures = " ".join(map(str, rng.choices(range(1000), k=50_000)))
+    docs = documents(spark, [figures, f"{figures} {items[7]}"])
+    leaks = find_leaks(docs, benchmark(spark, items))
+    assert [row[:4] for row in leaks.collect()] == [(1, 7, 107, 50_000)]
+
+
 def test_partial_copies_equal_a_plain_window_search(spark):
     rng = random.Random(9)
     items = [random_words(seed, rng.randrange(8, 40), 30) for seed in range(25)]
