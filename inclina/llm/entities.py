@@ -31,12 +31,19 @@ GIVEN_NAMES = tuple(
 
 # Forms of address that announce a name, in English, German, French, Spanish and Russian.
 _TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Mlle Señor Señora Sr Sra Г-н Г-жа"
+# Phrases with which people introduce themselves in these languages.
+_INTRODUCTIONS = "my name is|mein name ist|ich heiße|je m['’]appelle|me llamo|меня зовут"
+# Small words inside a name, which stay as they are.
+_PARTICLES = "al|bin|da|de|del|den|der|di|du|la|le|van|von|zu"
+# Words that often follow a name and are no part of it, even in a headline.
+_FUNCTION_WORDS = "and|at|for|from|had|has|in|is|of|on|said|that|the|to|was|with|und|ist|et|est"
 # Common Chinese surnames, and the forms of address that follow a name.
 _HAN_SURNAMES = "王李张刘陈杨黄赵吴周徐孙朱胡郭林"
 _HAN_TITLES = "先生|女士|小姐"
-# Endings by which Slavic and Greek surnames show gender.
+# Endings by which Slavic and Greek surnames and patronymics show gender.
 _GENDERED_ENDING = regex.compile(
-    "(?<=..)(?:ova|eva|ov|ev|ska|ski|ова|ева|ина|ская|ский|ов|ев|ин|ου|ος|ης)$", regex.IGNORECASE
+    "(?<=..)(?:ova|eva|ov|ev|ska|ski|ова|ева|ина|ская|ский|ов|ев|ин|овна|евна|ович|евич|ου|ος|ης)$",
+    regex.IGNORECASE,
 )
 
 # Digits, then the vowels and consonants of the Latin, Cyrillic and Greek scripts.
@@ -82,8 +89,9 @@ _STRUCTURED = regex.compile(
         )
     )
 )
-_CAPITALIZED = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}+(?:-?\p{Lu}\p{Ll}+)*\b"
-_NAME_WORD = regex.compile(rf"\b(?:{_CAPITALIZED}|\p{{Lu}}{{2,}}\b)")
+_CAPITALIZED = r"(?:\p{Lu}['’])?(?:\p{Lu}\p{Ll}++)++\b"
+_ALL_CAPITALS = r"(?:\p{Lu}['’])?\p{Lu}{2,}\b"
+_NAME_WORD = regex.compile(rf"\b(?:{_CAPITALIZED}|{_ALL_CAPITALS})")
 
 
 class Entity(NamedTuple):
@@ -104,7 +112,11 @@ class Mention(NamedTuple):
 
 
 class Detector:
-    """Finds addresses, numbers and secrets by pattern, and people by given name or title."""
+    """Finds addresses, numbers and secrets by pattern, and people by what announces them.
+
+    That is a title, a phrase of introduction or a known given name. A name may go on with initials,
+    particles and two more words, or one if it is written in capitals.
+    """
 
     def __init__(self, given_names: Sequence[Sequence[str]] = GIVEN_NAMES):
         pools = [tuple(name.lower() for name in pool) for pool in given_names]
@@ -112,15 +124,16 @@ class Detector:
         if len(self._pool_of) < sum(map(len, pools)) or min(map(len, pools)) < 2:
             raise ValueError("Each pool needs two or more names that no other pool has")
         names = "|".join(regex.escape(name) for pool in given_names for name in pool)
-        titles = rf"(?:{'|'.join(_TITLES.split())})\.?"
-        self._person = regex.compile(
-            rf"\b(?:(?:{titles} )+(?P<part>{_CAPITALIZED})(?: (?P<part>{_CAPITALIZED}))?"
-            rf"|(?:(?P<part>{names}) ){{1,3}}(?:\p{{Lu}}\. )?(?P<part>{_CAPITALIZED}))"
-        )
+        titles = f"(?:{'|'.join(_TITLES.split())})"
+        announced = rf"(?:{titles}\.? ){{1,4}}|(?<=\b(?i:{_INTRODUCTIONS}) )"
+        ordinary = _full_name(announced, names, _CAPITALIZED, 2)
+        shouted = _full_name(rf"{titles.upper()}\. ", names.upper(), _ALL_CAPITALS, 1)
+        self._person = regex.compile(rf"(?=\p{{Lu}})\b(?:{ordinary}|{shouted})")
         # An RE2 pattern that every text with a mention matches; it rules most texts out quickly.
         self.cue = (
             f"[0-9@]|[A-Fa-f]::?[A-Fa-f]|(?i:{_SECRET_NAMES}|gh[pousr]_|sk-|xox[abp]-)|AKIA|ASIA"
-            f"|{_HAN_TITLES}|(?:{titles}|{names}) "
+            rf"|{_HAN_TITLES}|(?:{titles}\.?|{titles.upper()}\.|(?i:{_INTRODUCTIONS})) "
+            f"|(?:{names}|{names.upper()})[ -]"
         )
 
     def mentions(self, text: str) -> list[Mention]:
@@ -149,6 +162,16 @@ class Detector:
                 yield _mention("surname", word, places, map(_look_alikes, word[0]))
 
 
+def _full_name(announced: str, given_names: str, word: str, most_words: int) -> str:
+    """A pattern that captures each word of a name as ``part``, and each half of a double one."""
+    excluded = "|".join([_FUNCTION_WORDS, *_TITLES.split()])
+    part = rf"(?!(?i:{excluded})\b)(?P<part>{word})(?:-(?P<part>{word}))*"
+    linked = rf"(?:\p{{Lu}}\. ?){{0,3}}(?:(?i:{_PARTICLES}) ){{0,2}}{part}"
+    given = f"(?:(?P<part>{given_names})[ -])"
+    opening = f"(?:(?:{announced}){given}{{0,3}}|{given}{{1,3}})"
+    return f"{opening}{linked}(?: {linked}){{0,{most_words - 1}}}"
+
+
 def _structured(text: str) -> Iterator[Mention]:
     for match in _STRUCTURED.finditer(text):
         kind = match.lastgroup
