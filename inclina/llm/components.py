@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from inclina.llm.intermediates import materialize
 from inclina.llm.words import extended
+from inclina.operators.joins import salted_join
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def merged(members: DataFrame, components: DataFrame) -> DataFrame:
     """Replace each ``component`` of ``members`` that is itself a node of ``components``."""
     larger = components.select(F.col("node").alias("component"), F.col("component").alias("_into"))
-    joined = members.join(larger, "component", "left")
+    joined = salted_join(members, larger, "component", how="left")
     return joined.withColumn("component", F.coalesce("_into", "component")).select(*members.columns)
 
 

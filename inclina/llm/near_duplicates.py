@@ -81,9 +81,8 @@ def _components(docs: DataFrame, nodes: DataFrame, minhash: MinHash, percent: in
     sets, spokes = _shingle_sets(docs, candidates, minhash), _spokes(candidates)
     to_hubs = spokes.select(F.col("hub").alias("left"), F.col("node").alias("right"))
     around_hubs = connected_components(_verified(to_hubs, sets, percent))
-    members = materialize(
-        merged(candidates.select("node", F.col("node").alias("component")), around_hubs)
-    )
+    component = F.coalesce("component", "node").alias("component")
+    members = materialize(candidates.join(around_hubs, "node", "left").select("node", component))
 
     unsettled = materialize(sets.join(_unsettled(spokes, members), "node"))
     pairs = materialize(_prefix_pairs(unsettled, percent))
@@ -164,12 +163,15 @@ def _prefix_pairs(sets: DataFrame, percent: int) -> DataFrame:
     best_cases = smaller.groupBy("shingle", "right_component").agg(
         F.min("right_size").alias("right_size"), F.max("right_rest").alias("right_rest")
     )
-    return (
-        larger.join(best_cases, "shingle")
+    crowds = materialize(prefixes.groupBy("shingle").count())
+    visits = (
+        salted_join(larger, best_cases, "shingle", crowds)
         .where((F.col("left_component") != F.col("right_component")) & within_reach)
-        .drop("right_size", "right_rest")
-        .join(smaller, ["shingle", "right_component"])
-        .where(within_reach)
+        .select(*larger.columns, F.col("right_component").alias("visited"))
+    )
+    return (
+        salted_join(smaller, visits, "shingle", crowds)
+        .where((F.col("right_component") == F.col("visited")) & within_reach)
         .select("left", "right", "left_component", "right_component")
         .distinct()
     )
