@@ -10,17 +10,20 @@ from inclina.llm.tables import TEXT
 # In a template, a literal token is its hash and a slot is one of these.
 NUMBER, NAME, UNIT = 1, 2, 3
 
-# A number with its separators, a currency or percent sign, an ideograph or kana, or a word.
-_TOKEN = (
-    r"[0-9]++(?:[.,/:][0-9]++)*+|[$€£¥%]|[\u3041-\u9fff]"
-    r"|[a-zA-Z[\p{L}\p{M}&&[^\u3041-\u9fff]]]++"
-)
 _SIGNS = "$ € £ ¥ %".split()
 _NUMBER_WORDS = (
     "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen "
     "sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety "
     "hundred thousand million billion dozen"
 ).split()
+_NUMBER_WORD = rf"(?i:{'|'.join(_NUMBER_WORDS)})(?![\p{{L}}\p{{M}}])"
+# A number with its separators, a currency or percent sign, an ideograph or kana, a number in
+# several words, or a word.
+_TOKEN = (
+    r"[0-9]++(?:[.,/:][0-9]++)*+|[$€£¥%]|[\u3041-\u9fff]"
+    rf"|{_NUMBER_WORD}(?:[ -]{_NUMBER_WORD}){{1,12}}+"
+    r"|[a-zA-Z[\p{L}\p{M}&&[^\u3041-\u9fff]]]++"
+)
 # Units of length, mass, volume, time and money that take an s in the plural, and those that do not.
 _COUNTED_UNITS = (
     "millimeter millimetre centimeter centimetre meter metre kilometer kilometre yard mile acre "
@@ -47,7 +50,7 @@ def is_slot(symbol: Column) -> Column:
 def with_templates(texts: DataFrame, key: str) -> DataFrame:
     """``key``, the lower-cased ``tokens`` of the text, and a ``template`` of the same length.
 
-    A number is written in digits or is an English number word. A unit is a sign, or a unit word
+    A number is written in digits or in English number words. A unit is a sign, or a unit word
     after a number. A name is any other capitalized word but a common sentence opener. Capitals are
     weak evidence, so each text gives two rows: one with ``names`` as slots, and one without.
     """
@@ -80,4 +83,5 @@ def with_templates(texts: DataFrame, key: str) -> DataFrame:
 
 
 def _is_number(token: Column) -> Column:
-    return token.between("0", ":") | token.isin(_NUMBER_WORDS)
+    in_several_words = token.contains(" ") | token.contains("-")
+    return token.between("0", ":") | token.isin(_NUMBER_WORDS) | in_several_words

@@ -63,6 +63,14 @@ def test_a_copy_is_caught_however_it_is_capitalized(spark):
     assert found == [(0, 1.0, False), (1, 1.0, False), (2, 1.0, True)]
 
 
+def test_a_number_in_several_words_fills_one_slot(spark):
+    near, far = "twenty-five", "Six hundred sixteen"
+    spelled = QUESTION.format("Zoe", near, "km", "Max", far, "km", "Zoe", "Max", near, "km")
+    docs = documents(spark, [spelled, "one " * 50_000])
+    (leak,) = find_leaks(docs, benchmark(spark, [ITEM])).collect()
+    assert (leak.doc_id, leak.coverage, leak.reparameterised) == (0, 1.0, True)
+
+
 def test_tables_of_numbers_meet_only_their_own_copies(spark):
     """Joined by template, these would make two billion pairs of windows."""
     rng = random.Random(4)
