@@ -52,9 +52,8 @@ class _Texts:
     def agree(self, text_nos: np.ndarray, starts: np.ndarray, wording: np.ndarray) -> np.ndarray:
         """For each start, which words of ``wording`` stand in their place within the given text."""
         places = starts[:, None] + np.arange(len(wording))
-        inside = (self.bounds[text_nos, None] <= places) & (
-            places < self.bounds[text_nos + 1, None]
-        )
+        first, end = self.bounds[text_nos, None], self.bounds[text_nos + 1, None]
+        inside = (first <= places) & (places < end)
         return inside & (self.words.take(places, mode="clip") == wording)
 
 

@@ -47,10 +47,10 @@ class MinHash:
             if stop - start >= width:
                 own = np.sort(shingles[start : stop - width + 1])
                 sets.append(own[run_starts(own)])
+            elif stop > start:
+                sets.append(reduce(extended, words[start:stop, None]))
             else:
-                sets.append(
-                    reduce(extended, words[start:stop, None]) if stop > start else words[:0]
-                )
+                sets.append(words[:0])
         return sets
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:

@@ -93,8 +93,7 @@ class _Search:
         self.row_ids = np.full((len(queries), k), _LONG.max)
         self.reach = np.full(len(queries), np.inf)
         self.computed = 0
-        # Least possible distance, page, its radius, the queries that want it, their distances to
-        # it.
+        # Per page: its least possible distance, number and radius, who asks, and from how far.
         self.queue = [(0.0, 0, np.inf, np.arange(len(queries)), np.zeros(len(queries)))]
 
     def run(self) -> Found:

@@ -149,8 +149,7 @@ class PieceDecoder:
             normal = piece.removeprefix(" ") if opens_text and model.adds_space else piece
             return {CONTROL: "", UNKNOWN: model.unknown_text}.get(kind, normal).encode()
 
-        # Each piece within a text, then each at the start of a text, then a byte that makes no
-        # sense.
+        # Each piece within a text, then each at the start of a text, then an invalid byte.
         entries = list(zip(model.pieces, model.types))
         surfaces = [surface(*entry, opens) for opens in (False, True) for entry in entries]
         self._surfaces = pa.array([*surfaces, "\ufffd".encode()])

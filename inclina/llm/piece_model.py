@@ -41,12 +41,9 @@ class PieceModel(NamedTuple):
             "is not BPE": trainer.get(3) != _BPE,
             "has no byte fallback": not trainer.get(35),
             "normalizes characters": bool(normalizer.get(2)),
-            "removes or does not mark spaces": normalizer.get(4, True) or not normalizer.get(
-                5, True
-            ),
-            "has user-defined or unused pieces": set(model.types) - {
-                NORMAL, UNKNOWN, CONTROL, BYTE
-            },
+            "removes spaces": normalizer.get(4, True),
+            "does not mark spaces": not normalizer.get(5, True),
+            "has pieces of other types": set(model.types) - {NORMAL, UNKNOWN, CONTROL, BYTE},
             "has pieces that span words": any(" " in piece.lstrip(" ") for piece in normal),
             "has pieces made of unknown characters": set("".join(normal)) - normal,
         }
