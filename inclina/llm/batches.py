@@ -79,6 +79,18 @@ def as_lists(flat: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), flat)
 
 
+def packed(flat: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """An Arrow column with the raw bytes of each list, which Spark moves without looking inside."""
+    offsets = pa.py_buffer((bounds * flat.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(flat)])
+
+
+def unpacked(lists: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of :func:`packed`."""
+    data, bounds = utf8(lists)
+    return np.frombuffer(data, dtype), bounds // np.dtype(dtype).itemsize
+
+
 def bounds_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """The bounds of lists with these lengths."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

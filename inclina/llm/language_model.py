@@ -7,24 +7,41 @@ shards, and the distinct n-grams of each slice of texts travel to them. The scor
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inclina.llm.batches import Kept, map_texts, result_schema, run_starts, slices, with_text_last
+from inclina.llm.batches import (
+    Kept,
+    bounds_of,
+    map_texts,
+    packed,
+    result_schema,
+    run_starts,
+    slices,
+    unpacked,
+    with_text_last,
+)
 from inclina.llm.bloom import CELLS, TYPICAL_COUNTS
-from inclina.llm.ngram_counts import Counts, Ngrams, by_shard, count_ngrams, is_token
+from inclina.llm.ngram_counts import (
+    Counts,
+    Ngrams,
+    by_shard,
+    count_ngrams,
+    dealt_to_shards,
+    each_shard,
+    is_token,
+)
 from inclina.llm.tables import DOC_ID
 from inclina.session import checkpoint, shuffle_partitions
 
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 _PACKED = ("cell_sizes", "bits", "token_keys", "token_counts")
-_PARCELS_PER_TASK = 8
 
 LookUp = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -130,43 +147,35 @@ class BloomLanguageModel:
     def _score_at_shards(self, docs: DataFrame, keep: Kept) -> DataFrame:
         """Slices of rows wait as compressed *parcels* while the shards answer their n-grams.
 
-        Where one shard would get too many questions, they are divided among *lanes* with a copy
-        each.
+        A parcel asks for an n-gram once, however often it holds it, so all shards get about equally
+        many questions. These stream past the shard in its task, and the filter is never copied.
         """
         smoothing, shard_count = self.smoothing, self.shard_count
         schema = result_schema(docs, keep, _SCORES)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for parcel in (row for batch in batches for row in batch.to_pylist()):
-                texts = _unwrap(parcel["rows"]).columns[-1]
-                keys = np.sort(Ngrams.of(texts, smoothing.order).flat())
+            for parcel, rows in (row for batch in batches for row in zip(*batch.columns)):
+                keys = np.sort(Ngrams.of(_unwrap(rows).columns[-1], smoothing.order).flat())
                 keys = keys[run_starts(keys)]
-                yield pa.RecordBatch.from_pylist(
-                    [
-                        {"parcel": parcel["parcel"], "shard": shard, "keys": keys[own].tobytes()}
-                        for shard, own in by_shard(keys, shard_count)
-                    ]
-                )
+                shards, bounds = by_shard(keys, shard_count)
+                columns = [pa.repeat(parcel, len(shards)), shards, packed(keys, bounds)]
+                yield pa.record_batch(columns, ["parcel", "shard", "keys"])
 
         def finish(parcel: pa.Table, answers: pa.Table) -> pa.Table:
-            *kept, texts = _unwrap(parcel["rows"][0].as_py()).columns
-            answers = answers.sort_by("shard").to_pydict()
-            levels = np.frombuffer(b"".join(answers["levels"]), np.uint8)
-            counts = np.frombuffer(b"".join(answers["counts"]), np.int64)
+            *kept, texts = _unwrap(parcel["rows"][0]).columns
+            answers = answers.sort_by("shard")
+            levels, _ = unpacked(answers["levels"].combine_chunks(), np.uint8)
+            counts, _ = unpacked(answers["counts"].combine_chunks(), np.int64)
             scores = smoothing.score(texts, lambda _: (levels, counts))
             return pa.table([*kept, *scores], schema.names)
 
         wrapped = with_text_last(docs, keep).mapInArrow(_wrap, "rows binary")
-        parcels = checkpoint(wrapped.withColumn("parcel", F.monotonically_increasing_id()))
-        lanes = max(1, math.ceil(parcels.count() / (shard_count * _PARCELS_PER_TASK)))
-        questions = parcels.mapInArrow(ask, "parcel long, shard long, keys binary").withColumn(
-            "lane", F.pmod(F.hash("parcel"), lanes)
-        )
-        copies = self.shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-        answers = (
-            questions.groupBy("shard", "lane")
-            .cogroup(copies.groupBy("shard", "lane"))
-            .applyInArrow(_answer, "parcel long, shard long, levels binary, counts binary")
+        number = F.monotonically_increasing_id().alias("parcel")
+        parcels = checkpoint(wrapped.select(number, "rows"))
+        questions = parcels.mapInArrow(ask, "parcel long, shard long, keys binary")
+        together = self.shards.unionByName(questions, allowMissingColumns=True)
+        answers = dealt_to_shards(together, shard_count, "parcel").mapInArrow(
+            _answer, "parcel long, shard long, levels binary, counts binary"
         )
         answered = parcels.groupBy("parcel").cogroup(answers.groupBy("parcel"))
         return answered.applyInArrow(finish, schema)
@@ -180,17 +189,20 @@ def _wrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"rows": [sink.getvalue().to_pybytes()]})
 
 
-def _unwrap(parcel: bytes) -> pa.RecordBatch:
-    return pa.ipc.open_stream(parcel).read_next_batch()
+def _unwrap(rows: pa.BinaryScalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(rows.as_py()).read_next_batch()
 
 
-def _answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-    counts = Counts.unpack(shard.to_pylist()[0])
-    found = [
-        counts.look_up(np.frombuffer(keys, np.uint64)) for keys in questions["keys"].to_pylist()
-    ]
-    answers = questions.select(["parcel", "shard"])
-    for place, name in enumerate(("levels", "counts")):
-        packed = pa.array([answer[place].tobytes() for answer in found], pa.binary())
-        answers = answers.append_column(name, packed)
-    return answers
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A shard's own row has no parcel, and so comes before all questions to it."""
+    for _, rows in each_shard(batches):
+        first = next(rows)
+        shard = Counts.unpack(first[:1].to_pylist()[0])
+        for questions in slices(chain([first[1:]], rows)):
+            keys, bounds = unpacked(questions["keys"], np.uint64)
+            levels, counts = shard.look_up(keys)
+            yield (
+                questions.select(["parcel", "shard"])
+                .append_column("levels", packed(levels, bounds))
+                .append_column("counts", packed(counts, bounds_of(is_token(keys))[bounds]))
+            )

@@ -9,13 +9,22 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby, islice, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from inclina.llm.batches import bounds_of, ranges, run_starts, slices, with_text_last
+from inclina.llm.batches import (
+    bounds_of,
+    packed,
+    ranges,
+    run_starts,
+    slices,
+    unpacked,
+    with_text_last,
+)
 from inclina.llm.bloom import CELLS, LogFrequencyFilter, cell_of
 from inclina.llm.words import extended, hash_words
 
@@ -24,8 +33,7 @@ SHARD_SCHEMA = (
     "cell_sizes binary, bits binary, token_keys binary, token_counts binary"
 )
 
-# Keys of tokens are odd. Those of longer n-grams and of the start mark, which is no token, are
-# even.
+# Keys of tokens are odd. Those of longer n-grams and of the start mark are even.
 _ODD = np.uint64(1)
 _START, _END = np.uint64(2), np.uint64(3)
 _SLICES_PER_RUN = 6
@@ -94,11 +102,30 @@ def is_token(keys: np.ndarray) -> np.ndarray:
     return (keys & _ODD).astype(bool)
 
 
-def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
-    """The piece of ascending ``keys`` that belongs to each shard, if there is one."""
+def by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shards that ascending ``keys`` belong to, and the bounds of each among the keys."""
     owners = cell_of(keys) * shards // CELLS
-    for start, stop in pairwise([*run_starts(owners), len(keys)]):
-        yield int(owners[start]), slice(start, stop)
+    starts = run_starts(owners)
+    return owners[starts], np.append(starts, len(keys))
+
+
+def dealt_to_shards(rows: DataFrame, shards: int, *order: str) -> DataFrame:
+    """Give every ``shard`` a task of its own, which reads its rows in ``order``."""
+    dealt = rows.repartitionById(shards, rows["shard"].cast("int"))
+    return dealt.sortWithinPartitions("shard", *order)
+
+
+def each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each shard in a task of :func:`dealt_to_shards`, and a stream of its rows."""
+
+    def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            owners = batch["shard"].to_numpy()
+            for start, stop in pairwise([*run_starts(owners), len(batch)]):
+                yield int(owners[start]), batch[start:stop]
+
+    for shard, own in groupby(pieces(), itemgetter(0)):
+        yield shard, map(itemgetter(1), own)
 
 
 def count_ngrams(docs: DataFrame, order: int, shards: int) -> DataFrame:
@@ -107,8 +134,7 @@ def count_ngrams(docs: DataFrame, order: int, shards: int) -> DataFrame:
         partial(_count_runs, order, shards), "shard long, keys binary, counts binary"
     )
     blanks = docs.sparkSession.range(0, shards, 1, 1).selectExpr("id", "X''", "X''")
-    runs = runs.union(blanks)
-    dealt = runs.repartitionById(shards, runs["shard"].cast("int")).sortWithinPartitions("shard")
+    dealt = dealt_to_shards(runs.union(blanks), shards)
     return dealt.mapInArrow(partial(_build_shards, shards), SHARD_SCHEMA)
 
 
@@ -122,17 +148,14 @@ def _count_runs(
         keys.sort()
         starts = run_starts(keys)
         keys, counts = keys[starts], np.diff(starts, append=len(keys)).astype(np.uint32)
-        yield pa.RecordBatch.from_pylist(
-            [
-                {"shard": shard, "keys": keys[own].tobytes(), "counts": counts[own].tobytes()}
-                for shard, own in by_shard(keys, shards)
-            ]
+        owners, bounds = by_shard(keys, shards)
+        yield pa.record_batch(
+            {"shard": owners, "keys": packed(keys, bounds), "counts": packed(counts, bounds)}
         )
 
 
 def _build_shards(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for shard, runs in groupby(rows, key=lambda row: row["shard"]):
+    for shard, runs in each_shard(batches):
         keys, counts = _add_runs(runs)
         cells = range(-(-shard * CELLS // shards), -(-(shard + 1) * CELLS // shards))
         quantised, tokens = LogFrequencyFilter.build(cells, keys, counts), is_token(keys)
@@ -149,13 +172,11 @@ def _build_shards(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield pa.RecordBatch.from_pylist([row])
 
 
-def _add_runs(runs: Iterator[dict]) -> tuple[np.ndarray, np.ndarray]:
+def _add_runs(runs: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     """Merge whenever the waiting runs outgrow the sum so far, so memory follows distinct keys."""
     held, waiting = [], 0
-    for run in runs:
-        held.append(
-            (np.frombuffer(run["keys"], np.uint64), np.frombuffer(run["counts"], np.uint32))
-        )
+    for some in runs:
+        held.append((unpacked(some["keys"], np.uint64)[0], unpacked(some["counts"], np.uint32)[0]))
         waiting += len(held[-1][0])
         if waiting > max(len(held[0][0]), _MIN_KEYS_PER_MERGE):
             held, waiting = [_merge(held)], 0

@@ -63,6 +63,14 @@ def test_scores_equal_those_from_a_dictionary_up_to_false_positives(spark, model
     assert with_context > 0.6 * without_context
 
 
+def test_scores_do_not_depend_on_the_number_of_shards(spark, model, like_a_cluster):
+    divided = BloomLanguageModel.fit(documents(spark, TRAINING).repartition(37), 3, 5)
+    assert divided.shard_count == 37 != model.shard_count
+    docs = documents(spark, SCORED).repartition(12)
+    at_shards = divided.score(docs, max_broadcast_bytes=0)
+    assert sorted(at_shards.collect()) == sorted(model.score(docs).collect())
+
+
 def test_levels_are_never_too_low_and_rarely_too_high():
     rng = np.random.default_rng(3)
     stored, absent = np.split(rng.integers(0, 2**50, 200_000, dtype=np.uint64), 2)
