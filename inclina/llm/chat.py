@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -128,34 +127,26 @@ def format_conversations(
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce(F.transform("parts", visitor.visit), F.array()).alias("flat"),
     )
-    opening = F.concat(F.lit(TURN), escape(F.col("role")), F.lit(SAYS))
-    written = F.concat(opening, F.array_join("flat.piece", "\n"), F.lit(END))
-    up_to_here = (
-        Window.partitionBy(CONV_ID, "segment")
-        .orderBy("turn", "role", "flat")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    placed = flat.withColumn("start", F.sum(F.length(written)).over(up_to_here) - F.length(written))
-    parts = _with_starts(F.col("flat"), F.col("start") + F.length(opening))
-    trained = F.filter("parts", lambda p: (p["type"] == "text") & (F.col("role") == trained_role))
-    attached = F.filter("parts", lambda part: part["type"] != "text")
-    turn = F.struct(
+    is_text = F.col("part.type") == "text"
+    span = F.struct("start", F.length("part.piece").cast("long").alias("length"))
+    attachment = F.struct("part.type", "part.uri", "start", "part.tokens")
+    part = F.struct(
         "start",
-        written.alias("written"),
-        _fields(trained, "start", "length").alias("loss_spans"),
-        _fields(attached, "type", "uri", "start", "tokens").alias("attachments"),
+        "written",
+        F.when(is_text & (F.col("role") == trained_role), span).alias("loss_span"),
+        F.when(~is_text, attachment).alias("attachment"),
     )
     segments = (
-        placed.withColumn("parts", parts)
+        _placed_parts(flat)
         .groupBy(CONV_ID, "segment")
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        .agg(F.sort_array(F.collect_list(part)).alias("parts"))
     )
-    attachments = F.flatten("turns.attachments")
+    attachments = F.array_compact("parts.attachment")
     return segments.select(
         CONV_ID,
         "segment",
-        F.array_join("turns.written", "").alias("formatted"),
-        F.flatten("turns.loss_spans").alias("loss_spans"),
+        F.array_join("parts.written", "").alias("formatted"),
+        F.array_compact("parts.loss_span").alias("loss_spans"),
         attachments.alias("attachments"),
         _total(attachments["tokens"]).alias("attachment_tokens"),
     )
@@ -232,19 +223,24 @@ def _flat(kind: str, piece: Column, uri: Column, tokens: Column) -> Column:
     )
 
 
-def _with_starts(flat: Column, first_start: Column) -> Column:
-    """Give each part its ``start`` and ``length``; a line feed stands between two parts."""
-
-    def place(part: Column, number: Column) -> Column:
-        before = _total(F.transform(F.slice(flat, 1, number), lambda p: F.length(p["piece"]) + 1))
-        fields = {"start": first_start + before, "length": F.length(part["piece"]).cast("long")}
-        return reduce(lambda struct, field: struct.withField(*field), fields.items(), part)
-
-    return F.transform(flat, place)
+def _placed_parts(turns: DataFrame) -> DataFrame:
+    """A row per ``part``: what is ``written`` for it, markers included, and its piece's ``start``.
 
+    A turn without parts has one null part, which carries its markers.
+    """
+    segment = Window.partitionBy(CONV_ID, "segment")
+    turn_no = F.row_number().over(segment.orderBy("turn", "role", "flat"))
+    numbered = turns.withColumns({"turn_no": turn_no, "last_part_no": F.size("flat") - 1})
+    parts = numbered.select("*", F.posexplode_outer("flat").alias("part_no", "part")).drop("flat")
 
-def _fields(structs: Column, *names: str) -> Column:
-    return F.transform(structs, lambda one: F.struct(*(one[name].alias(name) for name in names)))
+    opening = F.concat(F.lit(TURN), escape(F.col("role")), F.lit(SAYS))
+    before = F.when(F.col("part_no") > 0, "\n").otherwise(opening)
+    after = F.when(F.col("part_no") < F.col("last_part_no"), "").otherwise(END)
+    marked = parts.withColumns({"before": before, "rest": F.concat_ws("", "part.piece", after)})
+    up_to_here = segment.orderBy("turn_no", "part_no").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.length("before") + F.length("rest")).over(up_to_here)
+    written = F.concat("before", "rest")
+    return marked.withColumns({"start": end - F.length("rest"), "written": written})
 
 
 def _total(numbers: Column) -> Column:

@@ -47,6 +47,17 @@ def test_typed_parts_become_ordered_placeholders(spark):
     assert row.attachment_tokens == 567
 
 
+def test_a_turn_of_very_many_parts_takes_one_shuffle(spark):
+    frames = [{"type": "image", "uri": f"{number}.png"} for number in range(50_000)]
+    schema = f"conv_id long, turn long, role string, parts {PARTS}"
+    segments = chat.format_conversations(table(spark, [(1, 0, "user", frames)], schema))
+    assert physical_plan(segments).count("hashpartitioning") == 1
+    (row,) = segments.collect()
+    assert [one.uri for one in row.attachments] == [frame["uri"] for frame in frames]
+    starts = [found.start() for found in re.finditer(r"<\|image\|>", row.formatted)]
+    assert [one.start for one in row.attachments] == starts
+
+
 def test_hostile_texts_and_roles_survive_the_round_trip(spark):
     rng = random.Random(6)
     pieces = [*chat.CONTROL_STRINGS, chat.TURN, chat.SAYS, chat.END, *"\\\\<|>[\n$é🧿", "$1"]
