@@ -12,6 +12,8 @@ from typing import NamedTuple
 
 import regex
 
+from inclina.llm.birth_dates import birth_dates, days_of_decade
+
 # Common given names. Each pool is of one script and one gender.
 GIVEN_NAMES = tuple(
     tuple(pool.split())
@@ -46,6 +48,14 @@ _GENDERED_ENDING = regex.compile(
     regex.IGNORECASE,
 )
 
+# Kinds of street in English, German, French and Spanish.
+_STREETS = {
+    "en": "Street|St|Road|Rd|Avenue|Ave|Boulevard|Blvd|Lane|Terrace",
+    "de": r"straße|strasse|str\.|gasse|allee|platz",
+    "fr": "rue|avenue|boulevard|chemin|impasse|quai",
+    "es": "calle|avenida|paseo|plaza",
+}
+
 # Digits, then the vowels and consonants of the Latin, Cyrillic and Greek scripts.
 _DIGITS = "0123456789"
 _LOOK_ALIKES = (
@@ -93,6 +103,16 @@ _CAPITALIZED = r"(?:\p{Lu}['’])?(?:\p{Lu}\p{Ll}++)++\b"
 _ALL_CAPITALS = r"(?:\p{Lu}['’])?\p{Lu}{2,}\b"
 _NAME_WORD = regex.compile(rf"\b(?:{_CAPITALIZED}|{_ALL_CAPITALS})")
 
+_HOUSE = r"(?P<address>[1-9][0-9]{0,4})[a-zA-Z]?\b"
+_STREET_WORD = rf"(?P<address>{_CAPITALIZED})"
+_STREET_NAME = rf"(?:(?:{_PARTICLES}|des) ){{0,2}}{_STREET_WORD}(?:[ -]{_STREET_WORD}){{0,2}}"
+_ADDRESS = regex.compile(
+    rf"\b(?:{_HOUSE} {_STREET_NAME} (?:{_STREETS['en']})\b"
+    rf"|(?P<address>\p{{Lu}}\p{{Ll}}{{2,30}})(?:{_STREETS['de']}) {_HOUSE}"
+    rf"|{_HOUSE},? (?i:{_STREETS['fr']}) {_STREET_NAME}"
+    rf"|(?i:{_STREETS['es']}) {_STREET_NAME},? {_HOUSE})"
+)
+
 
 class Entity(NamedTuple):
     """What is the same in all mentions of one thing, whatever their case and punctuation."""
@@ -112,10 +132,10 @@ class Mention(NamedTuple):
 
 
 class Detector:
-    """Finds addresses, numbers and secrets by pattern, and people by what announces them.
+    """Finds addresses, numbers and secrets by pattern; births and people by what announces them.
 
-    That is a title, a phrase of introduction or a known given name. A name may go on with initials,
-    particles and two more words, or one if it is written in capitals.
+    For a person, that is a title, a phrase of introduction or a known given name. A name may go on
+    with initials, particles and two more words, or one if it is written in capitals.
     """
 
     def __init__(self, given_names: Sequence[Sequence[str]] = GIVEN_NAMES):
@@ -139,7 +159,8 @@ class Detector:
     def mentions(self, text: str) -> list[Mention]:
         """All mentions in reading order. Of two that overlap, the one that starts first counts."""
         found, end = [], 0
-        for mention in sorted([*_structured(text), *self._people(text)], key=lambda m: m.start):
+        mentions = [*_structured(text), *_addresses(text), *_births(text), *self._people(text)]
+        for mention in sorted(mentions, key=lambda mention: mention.start):
             if mention.start >= end and mention.places:
                 found.append(mention)
                 end = mention.end
@@ -190,6 +211,24 @@ def _structured(text: str) -> Iterator[Mention]:
         yield _mention(kind, match, places, alphabets)
 
 
+def _addresses(text: str) -> Iterator[Mention]:
+    """House numbers and street names. The kind of street stays, and no number gets a leading 0."""
+    for match in _ADDRESS.finditer(text):
+        places = [place for span in match.spans("address") for place in _characters(*span)]
+        alphabets = (
+            _look_alikes(text[start]).removeprefix("0" if start in match.starts("address") else "")
+            for start, _ in places
+        )
+        yield _mention("address", match, places, alphabets)
+
+
+def _births(text: str) -> Iterator[Mention]:
+    """A date is one symbol, so it stays a real day, and the same one in all its spellings."""
+    for day, places in birth_dates(text):
+        entity = Entity("birth_date", (days_of_decade(day.year // 10),), (day.isoformat(),))
+        yield Mention(min(places)[0], max(places)[1], entity, places)
+
+
 def _characters(start: int, end: int) -> Iterator[tuple[int, int]]:
     return zip(range(start, end), range(start + 1, end + 1))
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inclina.llm.batches import Kept, as_lists, bounds_of, map_texts
+from inclina.llm.birth_dates import written_like
 from inclina.llm.entities import GIVEN_NAMES, Detector, Entity, Mention
 from inclina.llm.tables import DOC_ID, TEXT
 
@@ -40,10 +41,11 @@ def replace_personal_data(
 ) -> DataFrame:
     """``keep``, the ``text`` with surrogates, and the ``replacements`` made in it, for every row.
 
-    Replaced are names, e-mail and IP addresses, phone, card, social security and bank account
-    numbers, and access secrets. Check digits stay right if they were. A replacement gives its
-    ``kind`` and its ``start``, from 0, and ``length`` in characters of the new text; never the
-    original. Whoever has the ``key`` can undo the replacements.
+    Replaced are names, dates of birth, street, e-mail and IP addresses, phone, card, social
+    security and bank account numbers, and access secrets. Check digits stay right if they were, and
+    a date stays in its decade. A replacement gives its ``kind`` and its ``start``, from 0, and
+    ``length`` in characters of the new text; never the original. Whoever has the ``key`` can undo
+    the replacements.
 
     A text without personal data, an empty text and a null text stay as they are. ``keep`` passes
     through as it is, nulls and repeats included, and other columns are ignored.
@@ -157,8 +159,11 @@ class _Cycle:
 
 def _spell(text: str, mention: Mention, symbols: Sequence[str]) -> str:
     """Write ``symbols`` in the case and punctuation of the mention, and mend its check digits."""
+    if mention.entity.kind == "birth_date":
+        _, month, day = (text[start:end] for start, end in mention.places)
+        symbols = written_like(symbols[0], month, day)
     pieces, read = [], mention.start
-    for (start, end), symbol in zip(mention.places, symbols):
+    for (start, end), symbol in sorted(zip(mention.places, symbols)):
         old = text[start:end]
         cased = symbol.upper() if old.isupper() else symbol.title() if old[0].isupper() else symbol
         pieces += [text[read:start], cased]
