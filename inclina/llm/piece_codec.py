@@ -8,6 +8,7 @@ among equals; all these merge at once; and the array is compacted. Finished word
 from __future__ import annotations
 
 import heapq
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ class PieceEncoder:
         )
         self._pairs, self._merges = np.array([*merges, (_NO_MERGE, _NO_MERGE)]).T.copy()
         self._characters = np.array([(ord(p), no) for p, no in ids.items() if len(p) == 1]).T
+        neighbours = {ord(a) << 32 | ord(b) for piece in ids for a, b in pairwise(piece)}
+        self._neighbours = pa.array(sorted(neighbours), pa.int64())
         self._byte_ids = np.array([model.pieces.index(f"<0x{byte:02X}>") for byte in range(256)])
         self._adds_space = model.adds_space
 
@@ -72,13 +75,25 @@ class PieceEncoder:
 
         # A merged piece stays at the place of its first character.
         survives = np.zeros(len(symbols), bool)
-        starts, lengths = bounds[:-1], np.diff(bounds)
+        cuts = self._cuts(code_points, bounds)
+        starts, lengths = cuts[:-1], np.diff(cuts)
         short = lengths <= _LONGEST_SWEPT_WORD
         self._merge_in_sweeps(symbols, survives, starts[short], lengths[short])
-        for start, stop in zip(starts[~short], bounds[1:][~short]):
+        for start, stop in zip(starts[~short], cuts[1:][~short]):
             self._merge_by_heap(symbols[start:stop], survives[start:stop])
         return self._fall_back_on_bytes(symbols[survives], bounds_of(survives)[bounds])
 
+    def _cuts(self, code_points: np.ndarray, word_bounds: np.ndarray) -> np.ndarray:
+        """Cut also between characters that no piece has side by side, as no merge crosses there.
+
+        That turns text without spaces, such as Chinese or base 64, into short words too.
+        """
+        pairs = code_points[:-1].astype(np.int64) << 32 | code_points[1:]
+        opens = np.ones(len(code_points) + 1, bool)
+        opens[1:-1] = ~np.asarray(pc.is_in(pairs, self._neighbours))
+        opens[word_bounds] = True
+        return np.flatnonzero(opens)
+
     def _merge_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left << 32 | right
         places = np.searchsorted(self._pairs, pairs)

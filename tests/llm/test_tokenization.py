@@ -1,5 +1,6 @@
 """Encoding and decoding against the sentencepiece library."""
 
+import base64
 import os
 import random
 from pathlib import Path
@@ -49,6 +50,13 @@ def test_words_on_both_sides_of_the_heap_limit():
     assert ENCODER.encode(pa.array(texts)).to_pylist() == LIBRARY.encode(texts)
 
 
+def test_text_without_spaces_is_merged_in_sweeps(monkeypatch):
+    monkeypatch.delattr(PieceEncoder, "_merge_by_heap")
+    blob = base64.b64encode(random.Random(1).randbytes(30_000)).decode()
+    texts = [blob, "没有空格的句子。" * 3000, "f(x){return[x,1]};" * 2000, "line\n" * 5000]
+    assert ENCODER.encode(pa.array(texts)).to_pylist() == LIBRARY.encode(texts)
+
+
 def test_odd_rows_make_the_round_trip(spark):
     texts, model = [*ODD_TEXTS, *ODD_TEXTS, "many words " * 300_000], load_piece_model(spark)
     docs = with_clashing_columns(documents(spark, texts), "ids", "decoded")
