@@ -33,7 +33,6 @@ _FORMS = (
 _ANNOUNCED_DATE = regex.compile(
     rf"\b(?:{_ANNOUNCEMENTS}):? \K(?:{'|'.join(_FORMS)})(?![0-9])", regex.IGNORECASE
 )
-_ANY_YEAR = regex.compile(_YEAR)
 
 
 class BirthDate(NamedTuple):
@@ -43,12 +42,12 @@ class BirthDate(NamedTuple):
     places: list[tuple[int, int]]
 
 
-def birth_dates(text: str) -> Iterator[BirthDate]:
-    """The real days that are announced as dates of birth. Other dates are no personal data.
+def birth_dates(text: str, begin: int, stop: int) -> Iterator[BirthDate]:
+    """The real days that a stretch of text announces as dates of birth; no other dates.
 
     The month comes first between slashes and second between dots, unless that gives no real day.
     """
-    for match in _ANNOUNCED_DATE.finditer(text) if _ANY_YEAR.search(text) else ():
+    for match in _ANNOUNCED_DATE.finditer(text, begin, stop):
         for fields in (("year", "month", "day"), ("year", "day", "month")):
             if day := _real_day(*match.group(*fields)):
                 yield BirthDate(day, list(map(match.span, fields)))

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
+from operator import attrgetter
 from typing import NamedTuple
 
 import regex
@@ -113,6 +115,10 @@ _ADDRESS = regex.compile(
     rf"|(?i:{_STREETS['es']}) {_STREET_NAME},? {_HOUSE})"
 )
 
+# No entity spans lines, and all but people hold one of these marks, so most lines need no search.
+_LINE = regex.compile(".+")
+_MARK = regex.compile(f"[0-9@:=_-]|AKIA|ASIA|{_HAN_TITLES}")
+
 
 class Entity(NamedTuple):
     """What is the same in all mentions of one thing, whatever their case and punctuation."""
@@ -158,9 +164,10 @@ class Detector:
 
     def mentions(self, text: str) -> list[Mention]:
         """All mentions in reading order. Of two that overlap, the one that starts first counts."""
+        lines = [line.span() for line in _LINE.finditer(text) if _MARK.search(line[0])]
+        things = (find(text, *line) for line in lines for find in (_structured, _streets, _births))
         found, end = [], 0
-        mentions = [*_structured(text), *_addresses(text), *_births(text), *self._people(text)]
-        for mention in sorted(mentions, key=lambda mention: mention.start):
+        for mention in sorted(chain(*things, self._people(text)), key=attrgetter("start")):
             if mention.start >= end and mention.places:
                 found.append(mention)
                 end = mention.end
@@ -193,8 +200,8 @@ def _full_name(announced: str, given_names: str, word: str, most_words: int) ->
     return f"{opening}{linked}(?: {linked}){{0,{most_words - 1}}}"
 
 
-def _structured(text: str) -> Iterator[Mention]:
-    for match in _STRUCTURED.finditer(text):
+def _structured(text: str, begin: int, stop: int) -> Iterator[Mention]:
+    for match in _STRUCTURED.finditer(text, begin, stop):
         kind = match.lastgroup
         part, places = match[kind], _characters(*match.span(kind))
         if kind == "ipv4":
@@ -211,9 +218,9 @@ def _structured(text: str) -> Iterator[Mention]:
         yield _mention(kind, match, places, alphabets)
 
 
-def _addresses(text: str) -> Iterator[Mention]:
+def _streets(text: str, begin: int, stop: int) -> Iterator[Mention]:
     """House numbers and street names. The kind of street stays, and no number gets a leading 0."""
-    for match in _ADDRESS.finditer(text):
+    for match in _ADDRESS.finditer(text, begin, stop):
         places = [place for span in match.spans("address") for place in _characters(*span)]
         alphabets = (
             _look_alikes(text[start]).removeprefix("0" if start in match.starts("address") else "")
@@ -222,9 +229,9 @@ def _addresses(text: str) -> Iterator[Mention]:
         yield _mention("address", match, places, alphabets)
 
 
-def _births(text: str) -> Iterator[Mention]:
+def _births(text: str, begin: int, stop: int) -> Iterator[Mention]:
     """A date is one symbol, so it stays a real day, and the same one in all its spellings."""
-    for day, places in birth_dates(text):
+    for day, places in birth_dates(text, begin, stop):
         entity = Entity("birth_date", (days_of_decade(day.year // 10),), (day.isoformat(),))
         yield Mention(min(places)[0], max(places)[1], entity, places)
 
