@@ -1,8 +1,9 @@
 """Finding benchmark items in documents, even with other numbers, names and units. Spark SQL alone.
 
 Both sides become templates, and the hashes of their windows are joined. The matching windows of a
-document and an item that lie at the same distance form an *alignment*. It counts if its slots are
-filled consistently: what is one value in the item is one value in the document, and the reverse.
+document and an item that lie at the same distance form an *alignment*, along which the item's whole
+template is compared. It counts if its slots are filled consistently: what is one value in the item
+is one value in the document, and the reverse.
 """
 
 from __future__ import annotations
@@ -12,11 +13,11 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inclina.llm.intermediates import id_list, materialize
-from inclina.llm.tables import DOC_ID
+from inclina.llm.tables import DOC_ID, TEXT
 from inclina.llm.templates import NAME, is_slot, with_templates
 
 ITEM_ID = "item_id"
@@ -45,20 +46,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
     ``matched_tokens`` of the item were found, which is its ``coverage``, from token ``first_token``
     of the document on. The copy is ``reparameterised`` if a slot holds another value than in the
-    item. Case and punctuation do not matter, and a window that is mostly slots adds to the coverage
-    only if it matches verbatim.
+    item. Case and punctuation do not matter. Slots alone fit any row of values, so an alignment
+    needs one window that has a literal token or matches verbatim.
 
     Null and empty texts match nothing. Rows that share an id, null included, count as one document
     or item. Other columns are ignored.
     """
     hits = _matching_windows(docs, benchmark, matching)
-    pairs = hits.select(
-        DOC_ID,
-        ITEM_ID,
-        "length",
-        (F.col("place") - F.col("item_place")).alias("shift"),
-        F.inline(_token_pairs()),
-    )
+    pairs = hits.select(DOC_ID, ITEM_ID, "length", "shift", F.inline(_token_pairs()))
     # An alignment holds at most one entry per token of its item.
     slot = F.when(F.col("slot"), F.struct("expected", "found"))
     alignments = pairs.groupBy(DOC_ID, ITEM_ID, "length", "shift").agg(
@@ -69,14 +64,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     )
     consistent = alignments.where(values >= matching.min_consistency * F.size("bindings"))
     changed = F.exists("bindings", lambda binding: binding["expected"] != binding["found"])
+    # A template that repeats itself also fits its own copy at other distances. That neither makes
+    # a verbatim copy a changed one, nor lets a token of the document count twice.
+    same_place = Window.partitionBy(DOC_ID, ITEM_ID, "place")
+    matched = F.least(*(F.size(F.collect_set(side)) for side in ("token_no", "place")))
     leaks = (
         consistent.withColumn("changed", changed)
         .withColumn("token_no", F.explode("covered"))
+        .withColumn("place", F.col("token_no") + F.col("shift"))
+        .withColumn("changed", F.bool_and("changed").over(same_place))
         .groupBy(DOC_ID, ITEM_ID)
         .agg(
-            F.size(F.collect_set("token_no")).alias("matched_tokens"),
+            matched.alias("matched_tokens"),
             F.max("length").alias("length"),
-            F.min(F.col("token_no") + F.col("shift")).alias("first_token"),
+            F.min("place").alias("first_token"),
             F.bool_or("changed").alias("reparameterised"),
         )
         .withColumn("coverage", F.col("matched_tokens") / F.col("length"))
@@ -115,29 +116,55 @@ def drop_contaminated(
 
 
 def _matching_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Join every window of the documents to those of the benchmark.
+    """Every window of an item whose template a document has, at the ``shift`` of an alignment.
+
+    Joining the windows finds the alignments. Those of an item's windows that hold nothing but slots
+    are then looked up at the one place that each alignment gives them.
 
     A benchmark too large to broadcast is copied ``salts`` times, because a passage that many
     documents share would otherwise fill a single task.
     """
     items = materialize(_item_windows(benchmark, matching).distinct())
     sizes = dict(items.groupBy("width").count().collect())
-    windows = _windows(with_templates(docs, DOC_ID), sorted(sizes) or [matching.window]).select(
-        DOC_ID, "place", "window", _within_window("tokens").alias("tokens")
+
+    def windows_of(texts: DataFrame) -> DataFrame:
+        widths = sorted(sizes) or [matching.window]
+        return _windows(with_templates(texts, DOC_ID), widths, matching).select(
+            DOC_ID, "place", "window", "slot_run", _within_window("tokens").alias("tokens")
+        )
+
+    def meet(rows: DataFrame, item_windows: DataFrame, key: str, place: str) -> DataFrame:
+        if sum(sizes.values()) <= matching.max_broadcast_windows:
+            return rows.join(F.broadcast(item_windows), key)
+        salts = F.explode(F.sequence(F.lit(0), F.lit(matching.salts - 1)))
+        salted = rows.withColumn("salt", F.pmod(F.hash(DOC_ID, place), matching.salts))
+        return salted.join(item_windows.withColumn("salt", salts), [key, "salt"]).drop("salt")
+
+    seeds = meet(windows_of(docs).drop("slot_run"), items, "window", "place").drop("window")
+    seeds = seeds.withColumn("shift", F.col("place") - F.col("item_place"))
+    slot_runs = items.where(F.isnotnull("slot_run")).drop("window")
+    if slot_runs.isEmpty():
+        return seeds
+
+    # Inside a struct, a null id equals a null id.
+    item, doc = F.struct(ITEM_ID, "length").alias("item"), F.struct(DOC_ID).alias("doc")
+    seeds = materialize(seeds)
+    alignments = seeds.select(DOC_ID, item, "shift").distinct()
+    wanted = meet(alignments, slot_runs.select("*", item), "item", "shift").select(
+        "*", doc, (F.col("item_place") + F.col("shift")).alias("place")
     )
-    if sum(sizes.values()) <= matching.max_broadcast_windows:
-        return windows.join(F.broadcast(items), "window")
-    copies = items.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(matching.salts - 1))))
-    salt = F.pmod(F.hash(DOC_ID, "place"), matching.salts)
-    return windows.withColumn("salt", salt).join(copies, ["window", "salt"])
+    aligned = docs.select(DOC_ID, TEXT, doc).join(id_list(wanted.select("doc").distinct()), "doc")
+    present = windows_of(aligned).select(doc, "place", "slot_run", "tokens")
+    return seeds.unionByName(wanted.join(present, ["doc", "place", "slot_run"]).drop("doc", "item"))
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """Rows of fixed size. An item shorter than a window is one window of its own length."""
     items = with_templates(benchmark, ITEM_ID).withColumn("length", F.size("template"))
-    windows = _windows(items, range(matching.min_item_tokens, matching.window + 1))
+    windows = _windows(items, range(matching.min_item_tokens, matching.window + 1), matching)
     return windows.where(F.col("width") == F.least("length", F.lit(matching.window))).select(
         "window",
+        "slot_run",
         "width",
         ITEM_ID,
         "length",
@@ -147,11 +174,11 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     )
 
 
-def _windows(templates: DataFrame, widths: Sequence[int]) -> DataFrame:
+def _windows(templates: DataFrame, widths: Sequence[int], matching: Matching) -> DataFrame:
     """A row per ``width``, ``place`` and distinct template there, whose hash is ``window``.
 
-    A window that is mostly slots is hashed by its tokens instead. Otherwise every row of numbers in
-    a document would meet every row of numbers in the benchmark.
+    A window of nothing but slots has that hash as ``slot_run``, and the hash of its tokens as
+    ``window``. Otherwise every row of numbers in a document would meet every one in the benchmark.
     """
     sized = templates.withColumn("width", F.explode(F.array(*map(F.lit, widths))))
     last = F.size("template") - F.col("width")
@@ -160,14 +187,14 @@ def _windows(templates: DataFrame, widths: Sequence[int]) -> DataFrame:
         f"symbol_{step}": F.coalesce(
             F.when(F.col("width") > step, F.get("template", F.col("place") + step)), F.lit(0)
         )
-        for step in range(max(widths))
+        for step in range(matching.window)
     }
     slots = sum(is_slot(F.col(symbol)).cast("int") for symbol in symbols)
     has_name = reduce(or_, (F.col(symbol) == NAME for symbol in symbols))
-    verbatim = F.xxhash64(_within_window("tokens"))
-    window = F.when(2 * slots > F.col("width"), verbatim).otherwise(F.xxhash64(*symbols))
+    only_slots, by_template = slots == F.col("width"), F.xxhash64(*symbols)
+    window = F.when(only_slots, F.xxhash64(_within_window("tokens"))).otherwise(by_template)
     differing = placed.withColumns(symbols).where(~F.col("names") | has_name)
-    return differing.withColumn("window", window)
+    return differing.withColumns({"window": window, "slot_run": F.when(only_slots, by_template)})
 
 
 def _within_window(array: str) -> Column:

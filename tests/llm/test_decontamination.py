@@ -23,6 +23,8 @@ QUESTION = (
 ITEM = QUESTION.format("Ada", 3, "miles", "Ben", 5, "miles", "Ada", "Ben", 3, "miles")
 SUM = "what is 1 2 3 4 5 6 7 8 9 10 11 12 13"
 SHORT = "why do owls hunt at night"
+WEIGHTS = "{} has {} kg, {} has {} kg and {} has {} kg. How much do they have?"
+MEAN = "What is the mean of " + ", ".join(["{}"] * 20) + "?"
 
 
 def benchmark(spark, texts):
@@ -71,6 +73,39 @@ def test_a_number_in_several_words_fills_one_slot(spark):
     assert (leak.doc_id, leak.coverage, leak.reparameterised) == (0, 1.0, True)
 
 
+@pytest.mark.parametrize("limit", [10**6, 0], ids=["broadcast", "shuffled"])
+def test_questions_dense_with_values_are_caught_with_other_values(spark, limit):
+    weights, mean = WEIGHTS.format("Tom", 5, "Ann", 3, "Bob", 7), MEAN.format(*range(12, 32))
+    other_mean = MEAN.format(*range(50, 70))
+    rows = [
+        (0, WEIGHTS.format("Zoe", 8, "Max", 2, "Kim", 4)),
+        (None, f"Try this. {other_mean}"),
+        (2, MEAN.format(*[0] * 20)),
+        (3, other_mean.removeprefix("What is the mean of")),
+        (4, other_mean.removeprefix("What is the")),
+    ]
+    docs = table(spark, rows, "doc_id long, text string")
+    items = table(spark, [(0, weights), (None, mean)], "item_id long, text string")
+    leaks = by_id(find_leaks(docs, items, Matching(max_broadcast_windows=limit)))
+    assert {no: row[1:] for no, row in leaks.items()} == {
+        0: (0, 18, 0, True, 1.0),
+        None: (None, 25, 2, True, 1.0),
+        4: (None, 22, 0, True, 22 / 25),
+    }
+
+
+def test_a_benchmark_of_short_questions_alone_is_matched(spark):
+    docs = documents(spark, ["What is 8 + 9 * 2 - 6?", "What is 1 + 2 * 3 - 4?"])
+    leaks = find_leaks(docs, benchmark(spark, ["What is 1 + 2 * 3 - 4?"]))
+    assert sorted(leaks.collect()) == [(0, 0, 6, 0, True, 1.0), (1, 0, 6, 0, False, 1.0)]
+
+
+def test_a_template_that_repeats_itself_is_counted_once(spark):
+    item = "Tom has 5 kg, Ann has 3 kg, Bob has 7 kg, Sue has 2 kg. Who has most?"
+    docs = documents(spark, [item, "Zoe has 1 kg, Max has 9 kg."])
+    assert find_leaks(docs, benchmark(spark, [item])).collect() == [(0, 0, 19, 0, False, 1.0)]
+
+
 def test_tables_of_numbers_meet_only_their_own_copies(spark):
     """Joined by template, these would make two billion pairs of windows."""
     rng = random.Random(4)
