@@ -6,7 +6,8 @@ distributed booster, it needs a Spark job for each level of each tree: 12,000 fo
 A recipe therefore has ``max_users``, a bound on the labelled users that it learns from. Spark draws
 that sample, evenly over the classes and with weights that undo the drawing, and broadcasts it. Each
 model of a validation or search then grows in a task of its own. With ``max_users=None``, the same
-algorithm runs on all labelled users, as one aggregation per level. Scoring always covers everybody.
+algorithm runs on all labelled users, as one aggregation per level. Scoring always covers everybody,
+and early stopping goes by the ROC area of all users set aside.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
+from dataclasses import replace
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +31,7 @@ from inclina.functions.arrow import to_matrix
 from inclina.functions.literals import constant_table
 from inclina.functions.randomness import seeded_hash, uniform
 from inclina.models.binning import Binning
-from inclina.models.growth import boost
+from inclina.models.growth import Stopping, boost
 from inclina.models.model_inputs import ModelInputs
 from inclina.models.recipes import Recipe
 from inclina.models.training_block import TrainingBlock
@@ -36,8 +39,10 @@ from inclina.models.training_table import TrainingTable
 from inclina.models.trees import TREES_SCHEMA, BoostedTrees
 from inclina.operators.crosses import Feature
 from inclina.operators.ordering import first_rows
+from inclina.operators.population import stack
+from inclina.operators.roc import roc_auc
 from inclina.operators.splits import is_held_out
-from inclina.schema import FLAG, USER
+from inclina.schema import FLAG, TARGET, USER
 from inclina.session import spread
 from inclina.sources.store import Table
 
@@ -46,6 +51,8 @@ log = logging.getLogger(__name__)
 # Models that learn on the same users share a task and its bins, as long as this many remain per
 # core.
 _TASKS_PER_CORE = 24
+# A model grows this far past its earliest possible stop before Spark judges its new rounds.
+_ROUNDS_AHEAD = 60
 
 
 class Fit(NamedTuple):
@@ -134,9 +141,10 @@ class _Labelled:
         if len({fit.recipe.max_users for fit in fits}) != 1:
             raise ValueError("Models that are fitted together need the same max_users")
         self._inputs, self._max_users = inputs, fits[0].recipe.max_users
-        self._parts = sorted({number for fit in fits for number in (*fit.learn_on, *fit.stop_on)})
+        self._learning_parts = sorted({number for fit in fits for number in fit.learn_on})
+        parts = sorted({number for fit in fits for number in (*fit.learn_on, *fit.stop_on)})
         marked = users.withColumns({"part": part.cast("int"), "draw": seeded_hash(0, USER)})
-        self._users = marked.where(F.col("part").isin(self._parts))
+        self._users = marked.where(F.col("part").isin(parts))
         self._sizes = self._users.groupBy("part", FLAG).count().collect()
         if not self._sizes:
             raise ValueError("There are no users to fit a model on")
@@ -153,7 +161,42 @@ class _Labelled:
         """The models that the jobs end with."""
         if self._max_users is None:
             return list(map(self._grow_on_everybody, jobs))
-        return self._grow_on_sample(jobs)
+        return self._grow_in_stretches(jobs)
+
+    def _grow_in_stretches(self, jobs: Sequence[_Job]) -> list[BoostedTrees]:
+        """Grow on the sample and judge on all users set aside, in turns, until every job ends."""
+        models = [job.start for job in jobs]
+        going = {no: Stopping(job.fit.recipe.patience) for no, job in enumerate(jobs)}
+        while going:
+            stretches = {no: _next_stretch(jobs[no], models[no], going[no]) for no in going}
+            for no, model in zip(stretches, self._grow_on_sample(list(stretches.values()))):
+                models[no] = model
+            going = {no: own for no, own in going.items() if own.patience is not None}
+            areas = self._stopping_areas({no: stretches[no] for no in going}, models)
+            for no, stopping in list(going.items()):
+                trees = models[no].trees
+                for round_no in range(len(stretches[no].start.trees) + 1, len(trees) + 1):
+                    ends = stopping.ends_with(round_no, areas.get((no, round_no)))
+                    if ends or round_no == jobs[no].last_round:
+                        best_round = going.pop(no).best_round
+                        models[no] = replace(models[no].up_to(round_no), best_round=best_round)
+                        break
+        return models
+
+    def _stopping_areas(
+        self, stretches: Mapping[int, _Job], models: Sequence[BoostedTrees]
+    ) -> dict[tuple[int, int], float | None]:
+        """By job and round of its stretch, the exact ROC area of all users that it stops on."""
+        if not stretches:
+            return {}
+        traced = (
+            models[no]
+            .score_by_round(self._users.where(F.col("part").isin(*fit.stop_on)), len(start.trees))
+            .select(F.lit(no).alias("job_no"), "round_no", FLAG, TARGET)
+            for no, (fit, start, _) in stretches.items()
+        )
+        areas = roc_auc(stack(*traced), ["job_no", "round_no"])
+        return {row[:2]: row.auc for row in areas.collect()}
 
     def _grow_on_everybody(self, job: _Job) -> BoostedTrees:
         (recipe, learn_on, stop_on), start, last_round = job
@@ -168,7 +211,7 @@ class _Labelled:
     def _grow_on_sample(self, jobs: Sequence[_Job]) -> list[BoostedTrees]:
         spark = self._users.sparkSession
         tasks = _share_out(jobs, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-        sample = spark.sparkContext.broadcast(self._sample())
+        sample = spark.sparkContext.broadcast(self._sample)
         schema = TREES_SCHEMA.append(pa.field("job_no", pa.int64()))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,11 +227,13 @@ class _Labelled:
         sample.unpersist()
         return [job.start.with_tree_row(grown.slice(no, 1)) for no, job in enumerate(jobs)]
 
+    @cached_property
     def _sample(self) -> pa.Table:
         """An equal share of ``max_users`` per class and part, so a rare class stays whole."""
-        quota = max(1, self._max_users // (2 * len(self._parts)))
+        quota = max(1, self._max_users // (2 * len(self._learning_parts)))
         schema = f"part int, {FLAG} int, users long"
-        sizes = constant_table(self._users.sparkSession, self._sizes, schema)
+        learning = [row for row in self._sizes if row.part in self._learning_parts]
+        sizes = constant_table(self._users.sparkSession, learning, schema)
         lot = uniform(1, USER)
         # Only a little more than the quota, by eight standard deviations, reaches the shuffle.
         likely = lot * F.col("users") < quota + 8 * math.sqrt(quota) + 32
@@ -199,23 +244,32 @@ class _Labelled:
         return sample.toArrow().sort_by("draw")
 
 
+def _next_stretch(job: _Job, model: BoostedTrees, stopping: Stopping) -> _Job:
+    """The part of a job to do next; without patience, all of it."""
+    if stopping.patience is None:
+        return job
+    earliest_stop = (stopping.best_round or 1) + stopping.patience
+    return _Job(job.fit, model, min(earliest_stop + _ROUNDS_AHEAD, job.last_round))
+
+
 def _share_out(jobs: Sequence[_Job], tasks: int) -> list[list[int]]:
     """The numbers of each task's jobs, which agree in their users and bins."""
     alike = defaultdict(list)
     for number, (fit, _, _) in enumerate(jobs):
-        alike[fit.learn_on, fit.stop_on, fit.recipe.bins].append(number)
+        alike[fit.learn_on, fit.recipe.bins].append(number)
     each = math.ceil(tasks / len(alike))
     return [own[first::each] for first in range(each) for own in alike.values() if own[first:]]
 
 
 def _grow_in_task(sample: pa.Table, jobs: Sequence[_Job]) -> Iterator[BoostedTrees]:
-    (recipe, learn_on, stop_on), inputs = jobs[0].fit, jobs[0].start.inputs
-    parts = sample["part"].to_numpy()
-    own = np.isin(parts, learn_on + stop_on)
-    learns, parents = np.isin(parts[own], learn_on), to_matrix(sample["parents"])[own]
+    """Grow each job to its last round. A task holds no users to stop on."""
+    (recipe, learn_on, _), inputs = jobs[0].fit, jobs[0].start.inputs
+    own = np.isin(sample["part"].to_numpy(), learn_on)
+    learns, parents = np.ones(own.sum(), bool), to_matrix(sample["parents"])[own]
     rows = sample.drop_columns("parents").filter(own).append_column("learns", pa.array(learns))
-    binning = Binning.of_sample(inputs, parents[learns], recipe.bins)
+    binning = Binning.of_sample(inputs, parents, recipe.bins)
     bins = binning.encode(parents)
     for _, start, last_round in jobs:
         block = TrainingBlock(rows, bins, start.margins(parents), start.recipe, inputs.categorical)
-        yield boost(start, block, binning, last_round)
+        unstopped = replace(start, recipe=replace(start.recipe, patience=None))
+        yield boost(unstopped, block, binning, last_round)

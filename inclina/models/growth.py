@@ -39,26 +39,37 @@ class Learners(Protocol):
         """Add a finished tree to everybody's margin."""
 
     def stopping_area(self) -> float | None:
-        """The ROC area of the users set aside; ``None`` if they lack a class."""
+        """The ROC area of the users set aside, or ``None``. Needed only under ``patience``."""
+
+
+@dataclass
+class Stopping:
+    """The first round with the highest ROC area so far."""
+
+    patience: int | None
+    best_round: int | None = None
+    best_area: float | None = None
+
+    def ends_with(self, round_no: int, area: float | None) -> bool:
+        """Take note of the next round's area, and tell whether patience has run out."""
+        if self.best_round is None or (area is not None and area > self.best_area):
+            self.best_round, self.best_area = round_no, area
+        return round_no - self.best_round >= self.patience
 
 
 def boost(start: BoostedTrees, users: Learners, binning: Binning, last_round: int) -> BoostedTrees:
     """Add trees to ``start`` until ``last_round``, or until its recipe's patience runs out."""
     recipe, trees, categorical = start.recipe, list(start.trees), start.inputs.categorical
-    best_round = best_area = None
+    stopping = Stopping(recipe.patience)
     for round_no in range(len(trees) + 1, last_round + 1):
         users.start_tree(round_no)
         drawn = drawn_inputs(len(categorical), recipe.seed, round_no, recipe.column_share)
         tree = _GrowingTree(recipe, drawn, categorical).grow(users)
         users.add_tree(tree)
         trees.append(_with_values_as_cuts(tree, binning.edges, categorical))
-        if recipe.patience is not None:
-            area = users.stopping_area()
-            if best_round is None or (area is not None and area > best_area):
-                best_round, best_area = round_no, area
-            if round_no - best_round >= recipe.patience:
-                break
-    return replace(start, trees=trees, best_round=best_round)
+        if recipe.patience is not None and stopping.ends_with(round_no, users.stopping_area()):
+            break
+    return replace(start, trees=trees, best_round=stopping.best_round)
 
 
 def drawn_inputs(width: int, seed: int, round_no: int, share: float) -> np.ndarray:

@@ -17,7 +17,8 @@ class Recipe:
     ends after that many rounds without a higher ROC area on the stopping users.
 
     Each input is divided into at most ``bins`` bins. ``max_users`` bounds the labelled users that a
-    fit learns from and stops on; ``None`` takes them all. See :mod:`inclina.models.boosting`.
+    fit learns from, never those that it stops on; ``None`` takes them all. See
+    :mod:`inclina.models.boosting`.
     """
 
     rounds: int

@@ -68,14 +68,6 @@ class TrainingBlock:
         for steps in Forest.of(trees).steps(self._bins, self._categorical):
             self.margins = self.margins + steps.sum(axis=0)
 
-    def stopping_area(self) -> float | None:
-        aside = ~self._learns
-        _, ranks = np.unique(self.margins[aside], return_inverse=True)
-        weights, flags = self._weights[aside], self._flags[aside]
-        positives, negatives = (np.bincount(ranks, weights * own) for own in (flags, 1 - flags))
-        pairs = positives.sum() * negatives.sum()
-        return positives @ (np.cumsum(negatives) - negatives / 2) / pairs if pairs else None
-
     def _sums_of(self, users: np.ndarray) -> np.ndarray:
         (bands, _, width), bins = self._cells.shape, self._recipe.bins
         histograms = np.zeros((bands, bins * width), complex)

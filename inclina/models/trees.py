@@ -65,21 +65,24 @@ class BoostedTrees:
         """Add each user's probability of flag 1. It depends on that user's row alone."""
         return score_together([self], users).withColumn(name, F.col("targets")[0]).drop("targets")
 
-    def score_by_round(self, users: DataFrame) -> DataFrame:
-        """One row per user and ``round_no``, with the ``target`` after that round."""
-        forest, base, inputs = Forest.of(self.trees), self.base_margin, self.inputs
+    def score_by_round(self, users: DataFrame, after: int = 0) -> DataFrame:
+        """One row per user and ``round_no`` beyond ``after``, with the ``target`` at that round."""
+        forest, base, inputs = Forest.of(self.trees[after:]), self.base_margin, self.inputs
+        earlier = _margins_under([replace(self.up_to(after), base_margin=0.0)])
 
         @F.arrow_udf("array<double>")
         def margins(parents: pa.Array) -> pa.Array:
-            blocks = _in_blocks(inputs, to_matrix(parents))
+            rows = to_matrix(parents)
+            blocks = _in_blocks(inputs, rows)
             steps = [np.vstack([*forest.steps(block, inputs.categorical)]) for _, block in blocks]
-            return from_matrix(base + np.hstack(steps).cumsum(axis=0).T)
+            totals = np.vstack([earlier(rows).T, np.hstack(steps)]).cumsum(axis=0)
+            return from_matrix(base + totals[1:].T)
 
         traced = F.posexplode(margins(inputs.parents())).alias("_at", "_margin")
         by_round = spread(users).select("*", traced)
         return by_round.select(
             *users.columns,
-            (F.col("_at") + 1).alias("round_no"),
+            (F.col("_at") + after + 1).alias("round_no"),
             probability(F.col("_margin")).alias(TARGET),
         )
 

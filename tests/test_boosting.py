@@ -192,6 +192,19 @@ def test_early_stopping_picks_the_first_best_round(users):
     np.testing.assert_array_equal(scores(model, users.where(is_held_out())), at_best)
 
 
+def test_early_stopping_goes_by_the_whole_holdout_however_few_users_learn(users, monkeypatch):
+    monkeypatch.setattr("inclina.models.boosting._ROUNDS_AHEAD", 10, raising=False)
+    recipe = replace(SMALL, rounds=1000, patience=8, max_users=160)
+    model = fit_boosted_trees(users, INPUTS, recipe)
+    traced = model.score_by_round(users.where(is_held_out())).toPandas()
+    areas = [pairwise_auc(rows.flag, rows.target) for _, rows in traced.groupby("round_no")]
+    assert traced.usrid.nunique() > recipe.max_users
+    assert model.best_round == np.argmax(areas) + 1 == len(areas) - 8
+    in_one_go = replace(recipe, rounds=model.best_round, patience=None)
+    expected = scores(fit_boosted_trees(users.where(~is_held_out()), INPUTS, in_one_go), users)
+    np.testing.assert_allclose(scores(model, users), expected, atol=1e-12)
+
+
 def test_a_single_class_stops_at_the_first_round(users):
     model = fit_boosted_trees(users.where("flag = 0"), INPUTS, replace(SMALL, patience=2))
     assert (model.best_round, len(model.trees)) == (1, 3)
