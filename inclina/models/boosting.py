@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import replace
@@ -141,7 +141,7 @@ class _Labelled:
         if len({fit.recipe.max_users for fit in fits}) != 1:
             raise ValueError("Models that are fitted together need the same max_users")
         self._inputs, self._max_users = inputs, fits[0].recipe.max_users
-        self._learning_parts = sorted({number for fit in fits for number in fit.learn_on})
+        self._learn_on = {fit.learn_on for fit in fits}
         parts = sorted({number for fit in fits for number in (*fit.learn_on, *fit.stop_on)})
         marked = users.withColumns({"part": part.cast("int"), "draw": seeded_hash(0, USER)})
         self._users = marked.where(F.col("part").isin(parts))
@@ -229,21 +229,46 @@ class _Labelled:
 
     @cached_property
     def _sample(self) -> pa.Table:
-        """An equal share of ``max_users`` per class and part, so a rare class stays whole."""
-        quota = max(1, self._max_users // (2 * len(self._learning_parts)))
-        schema = f"part int, {FLAG} int, users long"
-        learning = [row for row in self._sizes if row.part in self._learning_parts]
-        sizes = constant_table(self._users.sparkSession, learning, schema)
-        lot = uniform(1, USER)
+        """Per class and part, its first users by lot: as many as any one fit learns from."""
+        most = Counter()
+        for learn_on in self._learn_on:
+            own = {(part, flag): n for part, flag, n in self._sizes if part in learn_on}
+            most |= _quotas(own, self._max_users)
+        groups = [(part, flag, n, most[part, flag]) for part, flag, n in self._sizes]
+        schema = f"part int, {FLAG} int, users long, quota long"
+        sizes = constant_table(self._users.sparkSession, groups, schema)
+        lot, quota = uniform(1, USER), F.col("quota")
         # Only a little more than the quota, by eight standard deviations, reaches the shuffle.
-        likely = lot * F.col("users") < quota + 8 * math.sqrt(quota) + 32
+        likely = lot * F.col("users") < quota + 8 * F.sqrt(quota) + 32
         candidates = self._users.join(F.broadcast(sizes), ["part", FLAG]).where(likely)
-        weight = F.greatest(F.col("users") / quota, F.lit(1.0)).alias("weight")
-        drawn = first_rows(candidates, quota, [lot], within=["part", FLAG])
-        sample = drawn.select("draw", FLAG, "part", weight, self._inputs.parents())
+        drawn = first_rows(candidates, max(most.values(), default=1), [lot], within=["part", FLAG])
+        sample = drawn.where(F.col("row_no") <= quota).select(
+            "draw", FLAG, "part", "users", "row_no", self._inputs.parents()
+        )
         return sample.toArrow().sort_by("draw")
 
 
+def _quotas(sizes: Mapping[tuple[int, int], int], max_users: int) -> Counter:
+    """Equal shares of ``max_users`` by part and class. What a small group leaves is handed on."""
+    groups = sorted((n, part, flag) for (part, flag), n in sizes.items() if flag is not None)
+    quotas = Counter()
+    for served, (n, part, flag) in enumerate(groups):
+        share = (max_users - quotas.total()) // (len(groups) - served)
+        quotas[part, flag] = min(n, max(1, share))
+    return quotas
+
+
+def _learning_rows(sample: pa.Table, fit: Fit) -> pa.Table:
+    """A fit's own users, weighted back. Its quotas owe nothing to the parts that it leaves out."""
+    rows = sample.filter(np.isin(sample["part"].to_numpy(), fit.learn_on))
+    groups = list(zip(rows["part"].to_pylist(), rows[FLAG].to_pylist()))
+    quotas = _quotas(dict(zip(groups, rows["users"].to_pylist())), fit.recipe.max_users)
+    quota = np.array([quotas[group] for group in groups])
+    rows = rows.append_column("weight", pa.array(rows["users"].to_numpy() / quota))
+    rows = rows.append_column("learns", pa.repeat(True, len(rows)))
+    return rows.filter(rows["row_no"].to_numpy() <= quota)
+
+
 def _next_stretch(job: _Job, model: BoostedTrees, stopping: Stopping) -> _Job:
     """The part of a job to do next; without patience, all of it."""
     if stopping.patience is None:
@@ -263,11 +288,10 @@ def _share_out(jobs: Sequence[_Job], tasks: int) -> list[list[int]]:
 
 def _grow_in_task(sample: pa.Table, jobs: Sequence[_Job]) -> Iterator[BoostedTrees]:
     """Grow each job to its last round. A task holds no users to stop on."""
-    (recipe, learn_on, _), inputs = jobs[0].fit, jobs[0].start.inputs
-    own = np.isin(sample["part"].to_numpy(), learn_on)
-    learns, parents = np.ones(own.sum(), bool), to_matrix(sample["parents"])[own]
-    rows = sample.drop_columns("parents").filter(own).append_column("learns", pa.array(learns))
-    binning = Binning.of_sample(inputs, parents, recipe.bins)
+    fit, inputs = jobs[0].fit, jobs[0].start.inputs
+    rows = _learning_rows(sample, fit)
+    parents = to_matrix(rows["parents"])
+    binning = Binning.of_sample(inputs, parents, fit.recipe.bins)
     bins = binning.encode(parents)
     for _, start, last_round in jobs:
         block = TrainingBlock(rows, bins, start.margins(parents), start.recipe, inputs.categorical)

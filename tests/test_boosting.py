@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from inclina.functions.randomness import seeded_hash
-from inclina.models import recipes
+from inclina.models import boosting, recipes
 from inclina.models.boosting import Fit, fit_boosted_trees, fit_resumably, fit_together
 from inclina.models.growth import drawn_inputs
+from inclina.models.model_inputs import ModelInputs
 from inclina.models.recipes import Recipe
 from inclina.models.training_block import drawn_rows
 from inclina.models.training_table import TrainingTable
@@ -133,6 +134,25 @@ def test_a_rare_class_in_a_sampled_table_is_learned_and_stays_calibrated(spark):
     assert traced[traced.x < 2].target.min() > traced[traced.x >= 2].target.max()
 
 
+def test_nobody_is_left_out_up_to_max_users(users):
+    skewed, thirds = users.withColumn("flag", F.expr("flag * int(a > 6)")), F.col("usrid") % 3
+
+    def trees(bound):
+        fits = [Fit(replace(SMALL, max_users=bound), parts) for parts in ((0, 1), (1, 2))]
+        return [as_lists(model.trees) for model in fit_together(skewed, INPUTS, fits, thirds)]
+
+    assert trees(1000) == trees(100_000)
+
+
+def test_what_a_rare_class_leaves_of_max_users_goes_to_the_other(spark):
+    users = spark.range(500).selectExpr("id AS usrid", "double(id) AS x", "int(id < 9) AS flag")
+    fit = Fit(replace(SMALL, max_users=100))
+    labelled = boosting._Labelled(users, ModelInputs.of(["x"]), [fit], F.lit(0))
+    weights = boosting._learning_rows(labelled._sample, fit).to_pandas().groupby("flag").weight
+    assert weights.size().tolist() == [91, 9]
+    assert weights.sum().tolist() == pytest.approx([491, 9])
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_the_sample_and_the_model_do_not_depend_on_the_partitioning(users):
     recipe = replace(SMALL, max_users=400)
