@@ -199,6 +199,11 @@ def test_grid_search_on_the_corners_of_the_grid(labelled, unlabelled, rows, deli
     assert_plausible(delivered.toPandas(), labelled, unlabelled)
 
 
+def test_the_grid_search_cuts_inputs_as_finely_as_the_main_model():
+    settings = recipes.expand_grid(recipes.SEARCH_BASE, recipes.SEARCH_GRID)
+    assert {setting.bins for setting in settings} == {recipes.MAIN.bins}
+
+
 @pytest.mark.parametrize("job", [evaluation.model_comparison, evaluation.feature_set_comparison])
 def test_comparisons_share_one_holdout(labelled, rows):
     assert len(rows) == 4 * len(labelled) and (rows.groupby("usrid").held_out.nunique() == 1).all()
