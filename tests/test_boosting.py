@@ -108,6 +108,19 @@ def test_it_is_textbook_boosting(users, frame, recipe):
     assert sum(tree.splits["gain"].sum() for tree in model.trees) == pytest.approx(credited)
 
 
+def test_bundled_inputs_give_the_textbook_model_on_many_users(spark):
+    rng, recipe = np.random.default_rng(7), replace(recipes.MAIN, rounds=2, max_depth=3)
+    many = pd.DataFrame(rng.uniform(0, 8, (9000, 3)), columns=INPUTS).round({"b": 1, "c": 0})
+    flags = (rng.random(9000) < many.a * many.b / 64).astype("i4")
+    users = checkpoint(spark.createDataFrame(many.assign(usrid=many.index, flag=flags)))
+    inputs = [*INPUTS, *pairwise_crosses(INPUTS)]
+    draws = users.orderBy("usrid").select(seeded_hash(0, "usrid")).toArrow()[0].to_numpy()
+    columns = list(feature_values(inputs, many.values))
+    expected, _ = textbook_boosting(columns, flags.values, draws, recipe)
+    model = fit_boosted_trees(users, inputs, recipe)
+    np.testing.assert_allclose(scores(model, users), expected, atol=1e-12)
+
+
 def test_every_round_has_its_own_gradients(users):
     model = fit_boosted_trees(users, INPUTS, Recipe(rounds=100, learning_rate=0.01, max_depth=3))
     assert len({tuple(tree.values) for tree in model.trees}) == 100
