@@ -59,3 +59,18 @@ def pairwise_auc(flags, scores) -> float | None:
 
 def physical_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def plan_metric(df, name: str) -> list[int]:
+    """Run ``df``, and give the named metric of every step of its plan that has one."""
+    df.collect()
+    values, steps = [], [df._jdf.queryExecution().executedPlan()]
+    for step in steps:
+        if step.metrics().contains(name):
+            values.append(step.metrics().apply(name).value())
+        if step.nodeName() == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        steps += map(step.children().apply, range(step.children().size()))
+    return values
