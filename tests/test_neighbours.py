@@ -4,8 +4,9 @@ import logging
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from inclina.operators.neighbours import nearest_neighbours
+from inclina.operators.neighbours import _Cells, nearest_neighbours
 from inclina.operators.oversampling import smote
 from inclina.plans import datasets, preparation
 from inclina.schema import PROFILE_COLUMNS
@@ -81,6 +82,15 @@ def test_few_distinct_profiles_with_many_copies_each(spark, distinct, exact):
     assert sorted(found.collect()) == all_pairs_neighbours(points)
 
 
+def test_a_visit_takes_a_bit_per_cell(spark):
+    centres = np.random.default_rng(9).normal(size=(800, 3))
+    cells = _Cells(None, centres, np.ones(800, int), np.arange(800) // 400, 6, 400)
+    profiles = as_table(spark, dict(enumerate(centres[:50]))).toDF("profile", "point")
+    visits = cells._visits(profiles, cells.nearest(800), F.lit(1.0)).toArrow()
+    assert visits["pairs"].to_pylist() == [400] * 100
+    assert visits["cells"].nbytes < 60 * len(visits)
+
+
 def test_approximate_search_on_data_without_clusters(spark):
     points = dict(enumerate(np.random.default_rng(4).normal(size=(3000, 30))))
     found = sorted(nearest_neighbours(as_table(spark, points), exact=False).collect())
