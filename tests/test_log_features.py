@@ -18,7 +18,7 @@ from inclina.plans import event_log
 from inclina.schema import EVENT_COLUMNS, EVENT_SCHEMA, LOG_FEATURES, summary_names
 from inclina.sources.inputs import read_input
 from tests.awkward_inputs import EVENTS, write_inputs
-from tests.support import assert_same_rows, physical_plan, run_sql
+from tests.support import assert_same_rows, physical_plan, plan_metric, run_sql
 
 START = datetime(2023, 3, 1)
 
@@ -75,6 +75,12 @@ def test_a_log_with_very_many_labels_is_not_gathered_by_user(log):
     assert_same_rows(divided, log_features.user_log_features(log))
 
 
+def test_totals_add_no_rows_to_the_shuffle_of_codes(spark):
+    log = spark.range(100).selectExpr("id % 100 AS usrid", "'1-2-3' AS evt_lbl", "0 AS tch_typ")
+    features = log_features.label_features(log_features.label_counts(log))
+    assert max(plan_metric(features, "shuffleRecordsWritten")) == 300
+
+
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.integers(-130, 130), min_size=3, max_size=40), min_size=8, max_size=12))
 def test_gap_statistics_survive_any_division_into_batches(spark, users):
