@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inclina.functions.literals import double_array
 from inclina.operators.columns import round_statistics
 from inclina.operators.crosses import feature_rows, name_positions
 from inclina.operators.ordering import running_totals
@@ -28,7 +29,8 @@ def feature_drift(users: DataFrame, features: Sequence[str]) -> DataFrame:
         for name, measure in measures.items()
         for side in _SIDES
     )
-    summaries = feature_rows(users, features, [SIDE]).groupBy("position").agg(*averages)
+    cells = F.posexplode(double_array(features)).alias("position", "value")
+    summaries = users.select(SIDE, cells).groupBy("position").agg(*averages)
 
     tallies = (
         feature_rows(round_statistics(users), features, [SIDE])
