@@ -19,6 +19,8 @@ QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 _GROUP = [FLAG, "position"]
 _BUCKETS_PER_DOUBLING = 16
+# A task that meets 128 groups stops keeping a sketch for each, and sorts all its values instead.
+_SKETCHED_PER_TASK = 40
 
 
 def approx_describe_by_class(
@@ -26,7 +28,7 @@ def approx_describe_by_class(
 ) -> DataFrame:
     """Per class and feature: count, extremes, and quartiles within ``rank_error``, in one pass."""
     estimates = F.percentile_approx("value", list(QUARTILES.values()), round(1 / rank_error))
-    described = _values(df, features).groupBy(*_GROUP).agg(
+    described = _values(df, features, _SKETCHED_PER_TASK).groupBy(*_GROUP).agg(
         F.count("*").alias("users"),
         F.min("value").alias("min_value"),
         *(estimates[i].alias(name) for i, name in enumerate(QUARTILES)),
@@ -101,8 +103,8 @@ def _exact_quartiles(bucketed: DataFrame, histogram: DataFrame) -> DataFrame:
     )
 
 
-def _values(df: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    rows = feature_rows(df, features, keep=[FLAG]).dropna(subset=["value"])
+def _values(df: DataFrame, features: Sequence[Feature], per_task: int | None = None) -> DataFrame:
+    rows = feature_rows(df, features, [FLAG], per_task).dropna(subset=["value"])
     return rows.select(*_GROUP, (F.col("value") + 0.0).alias("value"))
 
 
