@@ -1,0 +1,23 @@
+"""What the per-user tables shuffle."""
+
+import pytest
+
+from inclina.operators.log_features import user_log_features
+from inclina.plans import features
+from tests.support import physical_plan, plan_metric
+
+pytestmark = pytest.mark.usefixtures("like_a_cluster")
+
+
+def test_a_label_is_shuffled_twice_and_its_codes_never(spark):
+    log = spark.range(200).selectExpr(
+        "id % 10 AS usrid",
+        "concat_ws('-', id, id, id) AS evt_lbl",
+        "if(id < 0, TIMESTAMP_NTZ '2018-03-01', NULL) AS occ_tim",
+        "0 AS tch_typ",
+    )
+    assert sum(plan_metric(user_log_features(log), "shuffleRecordsWritten")) == 400
+
+
+def test_the_design_matrix_does_not_shuffle_finished_features(spark, awkward_dir):
+    assert "RoundRobin" not in physical_plan(features.design_matrix(spark, awkward_dir))
