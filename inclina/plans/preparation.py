@@ -76,7 +76,8 @@ def named_indicator_table(
         raise ValueError(f"More than {_MAX_LEVELS} levels in {', '.join(one_hot.numbers)}")
 
     output, folded = Output(spark, output_dir), {str(pair).lower() for pair in one_hot.indicators}
-    with case_sensitive(spark, needed=len(folded) < len(one_hot.indicators)):
+    clashing = len(folded) < len(one_hot.indicators)
+    with case_sensitive(spark, needed=clashing):
         wide = one_hot.as_columns(round_statistics(users, dict(one_hot.indicators)))
         stored = stack_sides(
             output.store("train_indicators", wide.where(F.col(SIDE) == "train").drop(SIDE)),
@@ -93,7 +94,8 @@ def named_indicator_table(
             F.lit(len(set(features) & set(stored.columns))).alias("plain_columns"),
             F.array_compact(named).alias("active"),
         )
-        return checkpoint(summary)
+        # Columns that differ by case alone can be read only within this block.
+        return checkpoint(summary) if clashing else summary
 
 
 def standardized_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
